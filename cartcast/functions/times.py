@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 TIME_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}\z"
 MAX_TIME_BYTES = len("yyyy-MM-dd HH")
 
+_MAX_PREFIXES = 12
+
 
 def cast_time(text: str) -> Column:
     """The time in a column whose text is already known to be valid."""
@@ -41,25 +43,26 @@ def on_days(column: str, days: Collection[date]) -> Column:
     """Whether a date column is one of ``days``."""
     if not days:
         return F.lit(False)
-    if _has_gaps(days):
-        listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-        return F.expr(f"{column} IN ({listed})")
-    return F.expr(f"{column} >= DATE '{min(days)}' AND {column} <= DATE '{max(days)}'")
+    if (max(days) - min(days)).days < len(set(days)):
+        return F.expr(f"{column} >= DATE '{min(days)}' AND {column} <= DATE '{max(days)}'")
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"{column} IN ({listed})")
 
 
-def text_on_days(text: str, days: Collection[date]) -> Column:
-    """Whether a valid time text lies on one of ``days``, without parsing it.
+def text_near_days(text: str, days: Collection[date]) -> Column:
+    """A cheap test that every valid time on ``days`` passes, and by which Parquet can skip row groups.
 
-    Valid texts sort by day, so the range reaches the Parquet scan and skips whole row groups.
+    Prefixes are checked against a row group's dictionary, so they work even if junk spoils its value range.
     """
-    if not days:
-        return F.lit(False)
-    condition = f"{text} >= '{min(days)}' AND {text} <= '{max(days)} 99'"
-    if _has_gaps(days):
-        listed = ", ".join(f"'{day}'" for day in sorted(days))
-        condition += f" AND substring_index({text}, ' ', 1) IN ({listed})"
-    return F.expr(condition)
-
-
-def _has_gaps(days: Collection[date]) -> bool:
-    return (max(days) - min(days)).days >= len(set(days))
+    if len(days) <= _MAX_PREFIXES:
+        return F.expr(" OR ".join(f"startswith({text}, '{day} ')" for day in sorted(days)) or "false")
+    return F.expr(f"{text} >= '{min(days)}' AND {text} <= '{max(days)} 99'")
+
+
+def hour_stamps(day: date) -> dict[str, datetime]:
+    """Every valid time text of a day, with the time it stands for."""
+    return {
+        text: datetime(day.year, day.month, day.day, hour)
+        for hour in range(24)
+        for text in (f"{day} {hour}", f"{day} {hour:02}")
+    }

@@ -19,6 +19,7 @@ from cartcast.streaming import catalog_stream, feed_streams, log_streams, scorin
 _ALL = [
     recommendation.recommend_next_day,
     recommendation.recommend_next_day_variant,
+    recommendation.recommendation_scorecard,
     recommendation.recommend_from_scores,
     recommendation.recommend_by_weighted_score,
     recommendation.cart_rescue_submission,
@@ -71,6 +72,7 @@ _ALL = [
     behavior_studies.window_length_comparison,
     behavior_studies.purchase_rate_by_recency,
     profiles.score_profile,
+    profiles.model_score_profile,
     profiles.approx_score_percentiles,
     profiles.feature_profile,
     profiles.feature_drift,

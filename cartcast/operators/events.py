@@ -12,20 +12,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.columns import EVENT, PAIR
-from cartcast.functions.behavior import BUY
+from cartcast.functions.behavior import BUY, has_code
 from cartcast.functions.metrics import sums
 from cartcast.functions.times import (
     MAX_TIME_BYTES,
     cast_time,
+    hour_stamps,
     is_missing_time,
     is_valid_time,
     on_days,
     parse_time,
-    text_on_days,
+    text_near_days,
 )
+from cartcast.runtime import small_table
 
 _HAS_IDS_AND_CODE = "user_id IS NOT NULL AND item_id IS NOT NULL AND behavior_type IS NOT NULL"
 
+# A day has 34 valid time texts, so the lookup table of this many days takes a few megabytes.
+_MAX_LOOKUP_DAYS = 2000
+
 
 def parse_events(raw: DataFrame, *carry: str) -> DataFrame:
     """The events among raw rows, after the columns in ``carry``. Repeats and unknown codes stay."""
@@ -80,6 +85,11 @@ class EventLog(ABC):
     def totals(self) -> dict[date, DayTotals]:
         """The size of each day with events, counted once. The calendar bounds the number of entries."""
 
+    @property
+    def days(self) -> list[date]:
+        """The days with events, in order."""
+        return sorted(self.totals)
+
     @property
     def first_day(self) -> date | None:
         return min(self.totals, default=None)
@@ -96,7 +106,26 @@ class RawLog(EventLog):
         self.rows = rows
 
     def events(self, days: Collection[date] | None = None) -> DataFrame:
-        return parse_events(self.rows if days is None else self.rows.where(text_on_days("time_text", days)))
+        if days is None:
+            return parse_events(self.rows)
+        if len(days) > _MAX_LOOKUP_DAYS:
+            return parse_events(self.rows).where(on_days("event_date", days))
+        # Looking a text up among the days' stamps selects, checks and parses it at a fraction of the cost.
+        stamps = small_table(
+            self.rows.sparkSession,
+            "time_text string, event_time timestamp_ntz, event_date date",
+            (
+                {"time_text": text, "event_time": time, "event_date": day}
+                for day in sorted(set(days))
+                for text, time in hour_stamps(day).items()
+            ),
+        )
+        near = self.rows.where(text_near_days("time_text", days) & F.expr(_HAS_IDS_AND_CODE))
+        return near.join(F.broadcast(stamps), "time_text").selectExpr(*EVENT)
+
+    def only(self, *codes: int) -> RawLog:
+        """The part of the log with these behaviour codes; the times of the other rows are never parsed."""
+        return RawLog(self.rows.where(has_code(*codes)))
 
     @cached_property
     def totals(self) -> dict[date, DayTotals]:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.columns import PAIR, PAIR_WINDOW
-from cartcast.functions.behavior import BUY, has_code
+from cartcast.columns import PAIR_WINDOW
+from cartcast.functions.behavior import BUY
 from cartcast.functions.metrics import is_finite
-from cartcast.operators.events import EventLog
+from cartcast.functions.times import on_days
+from cartcast.operators.events import EventLog, RawLog
+from cartcast.operators.selection import purchases
 from cartcast.operators.thresholds import as_outcomes
 
 
@@ -28,12 +33,14 @@ def past_scores(scores: DataFrame, log: EventLog) -> DataFrame:
     return scores.where(f"label_day <= DATE '{log.last_day}'" if log.totals else "false")
 
 
-def score_outcomes(scores: DataFrame, log: EventLog) -> DataFrame:
-    """The scored pairs as outcomes, positive if bought on the label day. Unscored buys count nowhere.
+def score_outcomes(scores: DataFrame, log: RawLog, days: Collection[date] | None = None) -> DataFrame:
+    """The scored pairs of all label days, or of ``days``, as outcomes. Unscored buys count nowhere.
 
     Scores and buys go through one aggregation, which removes repeats and matches them in a single shuffle.
     """
-    buys = log.events().where(has_code(BUY)).selectExpr("event_date AS label_day", *PAIR, "1 AS label")
+    if days is not None:
+        scores = scores.where(on_days("label_day", days))
+    buys = purchases(log.only(BUY).events(days)).selectExpr(*PAIR_WINDOW, "1 AS label")
     pairs = (
         usable_scores(scores)
         .unionByName(buys, allowMissingColumns=True)

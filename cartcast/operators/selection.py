@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.columns import PAIR, PAIR_WINDOW
-from cartcast.functions.behavior import CART, has_code
+from cartcast.functions.behavior import BUY, CART, has_code
+from cartcast.functions.metrics import ratio_or_zero
 from cartcast.operators.catalog import Catalog
 
 
@@ -15,6 +16,11 @@ def cart_picks(events: DataFrame) -> DataFrame:
     return events.where(has_code(CART)).selectExpr("date_add(event_date, 1) AS label_day", *PAIR)
 
 
+def purchases(events: DataFrame) -> DataFrame:
+    """What the rules try to predict, one row per buy event: the pair, the label day and the ``event_time``."""
+    return events.where(has_code(BUY)).selectExpr("event_date AS label_day", *PAIR, "event_time")
+
+
 def decide(candidates: DataFrame, threshold: float, catalog: Catalog) -> DataFrame:
     """Mark as ``recommended`` the candidates that reach the threshold or were carted on the last day.
 
@@ -43,6 +49,49 @@ def funnel(decisions: DataFrame) -> DataFrame:
     )
 
 
+def compare_strategies(
+    days: DataFrame, by_score: DataFrame, by_cart: DataFrame, bought: DataFrame, catalog: Catalog
+) -> DataFrame:
+    """For each ``label_day`` in ``days``, how well either rule's picks and their union match the purchases.
+
+    The three inputs name a label day and a pair per row and may repeat. Only catalogue items count, and
+    recall is measured against all their purchases, also of pairs that had not been seen before.
+    """
+    pairs = (
+        by_score.selectExpr(*PAIR_WINDOW, "true AS by_score", "false AS by_cart", "false AS bought")
+        .union(by_cart.selectExpr(*PAIR_WINDOW, "false", "true", "false"))
+        .union(bought.selectExpr(*PAIR_WINDOW, "false", "false", "true"))
+        .groupBy(*PAIR_WINDOW)
+        .agg(*(F.expr(f"bool_or({flag}) AS {flag}") for flag in ("by_score", "by_cart", "bought")))
+    )
+    strategies = {"score": "by_score", "cart": "by_cart", "union": "(by_score OR by_cart)"}
+    counts = (
+        catalog.restrict(pairs)
+        .groupBy("label_day")
+        .agg(
+            F.expr("count_if(bought) AS n_bought"),
+            *(F.expr(f"count_if({picked}) AS {name}_picked") for name, picked in strategies.items()),
+            *(F.expr(f"count_if({picked} AND bought) AS {name}_hit") for name, picked in strategies.items()),
+        )
+    )
+    per_strategy = ", ".join(f"'{name}', {name}_picked, {name}_hit" for name in strategies)
+    return (
+        days.join(counts, "label_day", "left")
+        .fillna(0)
+        .selectExpr("*", f"stack({len(strategies)}, {per_strategy}) AS (strategy, n_picked, n_hit)")
+        .select(
+            "label_day",
+            "strategy",
+            "n_picked",
+            "n_bought",
+            "n_hit",
+            ratio_or_zero("n_hit", "n_picked").alias("hit_rate"),
+            ratio_or_zero("n_hit", "n_bought").alias("recall"),
+            ratio_or_zero("2 * n_hit", "n_picked + n_bought").alias("f1"),
+        )
+    )
+
+
 def top_per_user(scored: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` best pairs with their ``item_rank``; ties go to the lower item id.
 

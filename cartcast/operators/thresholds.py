@@ -7,12 +7,14 @@ Thresholds are whole hundredths until they are used, which keeps their means exa
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions.metrics import f1_score, grid_floor, sums
+from cartcast.operators.windows import search_backwards
 from cartcast.settings import Settings
 
 # The threshold of a day on which no threshold finds a buyer.
@@ -103,10 +105,16 @@ def summarise_history(history: DataFrame) -> DataFrame:
     )
 
 
-def tuned_threshold(outcomes: DataFrame, settings: Settings) -> float | None:
-    """The threshold to use after the last day of ``outcomes``; None if no day is eligible."""
-    summary = summarise_history(threshold_history(outcomes, [settings])).collect()
-    return summary[0].final_threshold if summary else None
+def tuned_threshold(
+    days: list[date], outcomes_on: Callable[[list[date]], DataFrame], settings: Settings
+) -> float | None:
+    """The threshold that the latest eligible of ``days`` give; None if none is eligible."""
+
+    def best_hundredths(label_days: list[date]) -> list[int]:
+        best = sorted(best_per_day(outcomes_on(label_days), [settings]).collect(), key=lambda day: day.label_day)
+        return [day.hundredths for day in best if day.pos_n >= settings.min_positives]
+
+    return recent_mean(search_backwards(days, settings.threshold_windows, best_hundredths), settings)
 
 
 def recent_mean(hundredths: Sequence[int], settings: Settings) -> float | None:

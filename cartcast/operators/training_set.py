@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from cartcast.columns import FEATURES, PAIR_WINDOW
 from cartcast.functions.metrics import sums
 from cartcast.functions.times import on_days
-from cartcast.operators.events import DayTotals, EventLog
+from cartcast.operators.events import EventLog
 from cartcast.operators.features import labelled_pairs
 from cartcast.operators.sampling import class_counts, mark_sample, negative_quota
-from cartcast.operators.windows import training_days
+from cartcast.operators.windows import search_backwards, training_days, with_enough_buys
 from cartcast.runtime import cached
 from cartcast.settings import Settings
 from cartcast.sources.locations import output_folder
@@ -39,28 +39,21 @@ class TrainingWindow:
 def eligible_windows(
     log: EventLog, settings: Settings, latest: int | None = None, with_features: bool = True
 ) -> Iterator[tuple[list[TrainingWindow], DataFrame]]:
-    """The windows with enough positives, oldest first, and their labelled pairs, cached for the block.
+    """All windows with enough positives or the ``latest`` few, oldest first, and their labelled pairs.
 
-    If only the ``latest`` few are wanted, the search goes back in doubling steps and stops when it has
-    them, so the features of the older history are never built.
+    The pairs are cached for the length of the block.
     """
-    untried = [
-        day
-        for day in training_days(log, settings)
-        if log.totals.get(day, DayTotals()).n_buys >= settings.min_positives
-    ]
+    columns = [*PAIR_WINDOW, *(FEATURES if with_features else []), "label"]
+    days = with_enough_buys(training_days(log, settings), log, settings)
+    parts = []
+    with ExitStack() as caches:
 
-    def pairs_of(days: list[date]) -> DataFrame:
-        return labelled_pairs(log, settings, days).select(*PAIR_WINDOW, *(FEATURES if with_features else []), "label")
+        def examine(label_days: list[date]) -> list[TrainingWindow]:
+            parts.append(caches.enter_context(cached(labelled_pairs(log, settings, label_days).select(*columns))))
+            return _describe_eligible(parts[-1], settings)
 
-    wanted = step = latest or len(untried)
-    windows, parts = [], []
-    with ExitStack() as caches:
-        while untried and len(windows) < wanted:
-            parts.append(caches.enter_context(cached(pairs_of(untried[-step:]))))
-            windows = (_describe_eligible(parts[-1], settings) + windows)[-wanted:]
-            untried, step = untried[:-step], 2 * step
-        pairs = reduce(DataFrame.unionByName, parts or [pairs_of([])])
+        windows = search_backwards(days, latest or len(days), examine) if days else examine([])
+        pairs = reduce(DataFrame.unionByName, parts)
         yield windows, pairs.where(on_days("label_day", [window.label_day for window in windows]))
 
 

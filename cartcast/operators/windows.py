@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.operators.events import EventLog
 from cartcast.settings import Settings
 
+Found = TypeVar("Found")
+
 
 def shifted(days: Iterable[date], offsets: range) -> list[date]:
     """Every day that lies one of ``offsets`` days after one of ``days``, in order."""
@@ -22,14 +25,31 @@ def training_days(log: EventLog, settings: Settings) -> list[date]:
     first, last = log.first_day, log.last_day
     return [
         day
-        for day in shifted(log.totals, range(1, settings.window_days + 1))
+        for day in shifted(log.days, range(1, settings.window_days + 1))
         if (day - first).days >= settings.window_days and settings.first_label_day <= day <= last
     ]
 
 
 def prediction_days(log: EventLog) -> list[date]:
     """The day after the last event, as a list that is empty if there are no events."""
-    return shifted([log.last_day] if log.totals else [], range(1, 2))
+    return shifted(log.days[-1:], range(1, 2))
+
+
+def with_enough_buys(days: Iterable[date], log: EventLog, settings: Settings) -> list[date]:
+    """Those of ``days`` that could be eligible, judging by the log's daily totals alone."""
+    return [day for day in days if day in log.totals and log.totals[day].n_buys >= settings.min_positives]
+
+
+def search_backwards(days: list[date], wanted: int, examine: Callable[[list[date]], list[Found]]) -> list[Found]:
+    """The last ``wanted`` things that ``examine`` finds on ``days``; both it and the result keep date order.
+
+    Days are examined from the end in doubling steps, so the older history is usually never read.
+    """
+    found, step = [], wanted
+    while days and len(found) < wanted:
+        found = (examine(days[-step:]) + found)[-wanted:]
+        days, step = days[:-step], 2 * step
+    return found
 
 
 def calendar(spark: SparkSession, log: EventLog, column: str, skip: int = 0) -> DataFrame:

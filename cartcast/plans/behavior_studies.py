@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartcast.columns import COUNTS, PAIR
-from cartcast.functions.behavior import BUY, CART, CODES, behavior_counts, cart_ratio, event_weight, has_code
+from cartcast.functions.behavior import BUY, CART, CODES, behavior_counts, cart_ratio, event_weight
 from cartcast.functions.metrics import sums
 from cartcast.functions.times import hours_until
 from cartcast.operators.features import labelled_pairs
@@ -53,13 +53,8 @@ def category_conversion(spark: SparkSession, data_dir: PathName) -> DataFrame:
 def cart_to_buy_lag(spark: SparkSession, data_dir: PathName) -> DataFrame:
     """How many days after the pair's latest cart people buy; -1 for buys that no cart precedes."""
     # With one row per pair and hour, the calendar bounds what the as-of lookup sorts for a pair.
-    pair_hours = (
-        open_log(spark, data_dir)
-        .events()
-        .where(has_code(CART, BUY))
-        .groupBy(*PAIR, "event_time")
-        .agg(*behavior_counts())
-    )
+    events = open_log(spark, data_dir).only(CART, BUY).events()
+    pair_hours = events.groupBy(*PAIR, "event_time").agg(*behavior_counts())
     so_far = Window.partitionBy(*PAIR).orderBy("event_time")
     hours = hours_until("date(event_time)", "cart_time") + F.hour("event_time")
     lags = checkpointed(
@@ -87,7 +82,7 @@ def window_length_comparison(
     last_label_day = f"DATE '{log.last_day or date.min}'"
     in_order = Window.partitionBy(*PAIR).orderBy("event_date")
     active_days = (
-        log.events()
+        log.events(log.days)
         .groupBy(*PAIR, "event_date")
         .agg(F.expr(f"bool_or(behavior_type = {BUY}) AND event_date >= {first_label_day} AS bought"))
         .withColumn("previous_day", F.lag("event_date").over(in_order))

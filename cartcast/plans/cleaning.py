@@ -46,7 +46,7 @@ def behavior_quarantine(spark: SparkSession, data_dir: PathName, output_dir: Pat
 def log_summary(spark: SparkSession, data_dir: PathName) -> DataFrame:
     """One row with the log's date range, size and catalogue coverage after cleaning."""
     log = open_log(spark, data_dir)
-    pairs = log.events().groupBy(*PAIR).agg(
+    pairs = log.events(log.days).groupBy(*PAIR).agg(
         F.expr("count(*) AS n_events"),
         F.count_if(~has_known_code()).alias("n_unknown_code"),
         F.expr("bit_or(shiftleft(1, hour(event_time))) AS hours_seen"),

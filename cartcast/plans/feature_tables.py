@@ -94,6 +94,6 @@ def purchase_labels(spark: SparkSession, data_dir: PathName, settings: Settings
     """Each label day's bought pairs, and whether its window saw them: no model can predict the others."""
     log = open_log(spark, data_dir)
     first_day = log.first_day
-    label_days = [day for day in log.totals if (day - first_day).days >= settings.window_days]
+    label_days = [day for day in log.days if (day - first_day).days >= settings.window_days]
     bought = pair_outcomes(log, settings, label_days).where("n_buys > 0")
     return bought.selectExpr(*PAIR_WINDOW, "n_buys", "last_time IS NOT NULL AS in_window")

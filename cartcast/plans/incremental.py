@@ -69,7 +69,7 @@ def upsert_features_from_feed(
     )
 
     log = CombinedLog(history, arrivals.log())
-    reached, stored_days = shifted(feed.totals, range(settings.window_days + 1)), table.partitions()
+    reached, stored_days = shifted(feed.days, range(settings.window_days + 1)), table.partitions()
     stale = [day for day in training_days(log, settings) if day in reached or str(day) not in stored_days]
     with cached(labelled_pairs(log, settings, stale).select(*initial.columns)) as rebuilt:
         changes = write_table(_changed_rows(table.read(stale), rebuilt), output / "changes")

@@ -12,7 +12,8 @@ from cartcast.operators.ranking import compare_distributions, describe
 from cartcast.operators.training_set import eligible_windows
 from cartcast.operators.windows import prediction_days
 from cartcast.plans.common import open_log
-from cartcast.settings import MAIN, Settings
+from cartcast.plans.training import train_latest_model
+from cartcast.settings import MAIN, QUICK_MAIN, Settings
 from cartcast.sources.inputs import read_scores
 from cartcast.sources.locations import PathName
 from cartcast.sources.tables import read_table, table_path
@@ -20,10 +21,14 @@ from cartcast.sources.tables import read_table, table_path
 SCORE_PERCENTS = (50, 70, 80, 90, 95, 99)
 
 
+def profile_scores(scores: DataFrame) -> DataFrame:
+    """One row of summary statistics and exact upper percentiles of the finite values of ``score``."""
+    return describe(scores.where(is_finite("score")).selectExpr("score AS value", "1L AS n"), [], SCORE_PERCENTS)
+
+
 def run_score_profile(spark: SparkSession, scores_path: PathName) -> DataFrame:
-    """One row of summary statistics and exact upper percentiles of the finite scores in CSV or Parquet."""
-    scores = read_scores(spark, scores_path).where(is_finite("score"))
-    return describe(scores.selectExpr("score AS value", "1L AS n"), [], SCORE_PERCENTS)
+    """Profile the ``score`` column of a CSV or Parquet file or folder."""
+    return profile_scores(read_scores(spark, scores_path))
 
 
 def score_profile(spark: SparkSession, data_dir: PathName) -> DataFrame:
@@ -31,6 +36,13 @@ def score_profile(spark: SparkSession, data_dir: PathName) -> DataFrame:
     return run_score_profile(spark, table_path(data_dir, "pair_scores"))
 
 
+def model_score_profile(
+    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = QUICK_MAIN
+) -> DataFrame:
+    """Train the production model and profile its scores for tomorrow, to see how many pairs a cut-off passes."""
+    return profile_scores(train_latest_model(spark, data_dir, output_dir, settings))
+
+
 def approx_score_percentiles(spark: SparkSession, data_dir: PathName, accuracy: int = 10_000) -> DataFrame:
     """Each day's upper score percentiles in one pass, off by at most ``1 / accuracy`` of the day in rank."""
     fractions = [percent / 100 for percent in SCORE_PERCENTS]

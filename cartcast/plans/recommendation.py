@@ -11,10 +11,18 @@ from cartcast.operators.catalog import Catalog
 from cartcast.operators.events import EventLog, RawLog
 from cartcast.operators.features import candidate_pairs, labelled_pairs
 from cartcast.operators.scores import score_by_interest, score_outcomes, scored_pairs, usable_scores
-from cartcast.operators.selection import cart_picks, decide, final_pairs, funnel, top_per_user
+from cartcast.operators.selection import (
+    cart_picks,
+    compare_strategies,
+    decide,
+    final_pairs,
+    funnel,
+    purchases,
+    top_per_user,
+)
 from cartcast.operators.thresholds import as_outcomes, tuned_threshold
 from cartcast.operators.tuning import fit_model_and_threshold
-from cartcast.operators.windows import prediction_days
+from cartcast.operators.windows import prediction_days, training_days, with_enough_buys
 from cartcast.plans.common import open_catalog, open_log
 from cartcast.runtime import run_concurrently, small_table
 from cartcast.settings import MAIN, QUICK_MAIN, QUICK_VARIANT, Settings
@@ -93,13 +101,32 @@ def recommend_next_day_variant(
     return recommend_next_day(spark, data_dir, output_dir, settings)
 
 
+def recommendation_scorecard(
+    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = QUICK_MAIN
+) -> DataFrame:
+    """Recommend from the log alone, then judge the picks by the purchases that the feed brought for that day."""
+    decisions = recommend_next_day(spark, data_dir, output_dir, settings)
+    feed = RawLog(read_table(spark, data_dir, "behavior_feed"))
+    return compare_strategies(
+        days=decisions.select("label_day").distinct(),
+        by_score=decisions.where("score >= threshold"),
+        by_cart=decisions.where("carted"),
+        bought=purchases(feed.only(BUY).events()),
+        catalog=open_catalog(spark, data_dir, feed.rows),
+    )
+
+
 def recommend_from_scores(
     spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = MAIN
 ) -> DataFrame:
     """Recommend with an outside scorer: tune its threshold on past days, add last-day carts and export."""
     log, scores = open_log(spark, data_dir), read_table(spark, data_dir, "pair_scores")
     catalog = open_catalog(spark, data_dir, log.rows)
-    threshold = tuned_threshold(score_outcomes(scores, log), settings)
+    threshold = tuned_threshold(
+        with_enough_buys((day for day in log.days if day >= settings.first_label_day), log, settings),
+        lambda days: score_outcomes(scores, log, days),
+        settings,
+    )
     candidates = _candidates_with_scores(log, scores, settings)
     return _publish_picks(log, candidates, threshold, catalog, output_folder(spark, output_dir))
 
@@ -110,7 +137,11 @@ def recommend_by_weighted_score(
     """Recommend by the hand-weighted interest alone: the baseline that a model has to beat."""
     log = open_log(spark, data_dir)
     catalog = open_catalog(spark, data_dir, log.rows)
-    threshold = tuned_threshold(as_outcomes(score_by_interest(labelled_pairs(log, settings))), settings)
+    threshold = tuned_threshold(
+        with_enough_buys(training_days(log, settings), log, settings),
+        lambda days: as_outcomes(score_by_interest(labelled_pairs(log, settings, days))),
+        settings,
+    )
     candidates = score_by_interest(candidate_pairs(log, settings))
     return _publish_picks(log, candidates, threshold, catalog, output_folder(spark, output_dir))
 
@@ -118,8 +149,7 @@ def recommend_by_weighted_score(
 def cart_rescue_submission(spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None) -> DataFrame:
     """Export, without any model, every catalogue item that a user put in the cart on the last day."""
     log = open_log(spark, data_dir)
-    last_day = log.events([log.last_day] if log.totals else [])
-    carted = cart_picks(last_day).groupBy(*PAIR_WINDOW).agg(F.expr("count(*) AS last_day_cart_cnt"))
+    carted = cart_picks(log.events(log.days[-1:])).groupBy(*PAIR_WINDOW).agg(F.expr("count(*) AS last_day_cart_cnt"))
     output = output_folder(spark, output_dir)
     stored = write_table(open_catalog(spark, data_dir, log.rows).restrict(carted), output / "carted_pairs")
     write_submission(stored, output / "submission")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartcast.columns import PAIR, PAIR_WINDOW
-from cartcast.functions.behavior import BUY, CART, has_code
-from cartcast.functions.metrics import f1_score, grid_floor, ratio_or_zero, sums
+from cartcast.functions.behavior import BUY, CART
+from cartcast.functions.metrics import f1_score, grid_floor, sums
 from cartcast.operators.ranking import ranking_quality
 from cartcast.operators.scores import past_scores, score_outcomes, usable_scores
+from cartcast.operators.selection import cart_picks, compare_strategies, purchases
 from cartcast.operators.thresholds import (
     best_per_day,
     confusion_counts,
@@ -61,47 +61,12 @@ def fusion_backtest(spark: SparkSession, data_dir: PathName, threshold: float =
     """Compare score picks, the cart rule and their union against all catalogue purchases of each past day."""
     log = open_log(spark, data_dir)
     scores = usable_scores(past_scores(read_table(spark, data_dir, "pair_scores"), log))
-    score_picks = scores.where(F.col("score") >= threshold).selectExpr(*PAIR_WINDOW, "true AS by_score")
-    carts_and_buys = log.events().where(has_code(CART, BUY)).selectExpr(
-        f"date_add(event_date, int(behavior_type = {CART})) AS label_day", *PAIR, "behavior_type"
-    )
-    pairs = (
-        score_picks.unionByName(carts_and_buys, allowMissingColumns=True)
-        .groupBy(*PAIR_WINDOW)
-        .agg(
-            F.expr("count(by_score) > 0 AS by_score"),
-            F.expr(f"count_if(behavior_type = {CART}) > 0 AS by_cart"),
-            F.expr(f"count_if(behavior_type = {BUY}) > 0 AS bought"),
-        )
-    )
-    strategies = {"score": "by_score", "cart": "by_cart", "union": "(by_score OR by_cart)"}
-    counts = (
-        open_catalog(spark, data_dir, log.rows)
-        .restrict(pairs)
-        .groupBy("label_day")
-        .agg(
-            F.expr("count_if(bought) AS n_bought"),
-            *(F.expr(f"count_if({picked}) AS {name}_picked") for name, picked in strategies.items()),
-            *(F.expr(f"count_if({picked} AND bought) AS {name}_hit") for name, picked in strategies.items()),
-        )
-    )
-    per_strategy = ", ".join(f"'{name}', {name}_picked, {name}_hit" for name in strategies)
-    return (
-        scores.select("label_day")
-        .distinct()
-        .join(counts, "label_day", "left")
-        .fillna(0)
-        .selectExpr("*", f"stack({len(strategies)}, {per_strategy}) AS (strategy, n_picked, n_hit)")
-        .select(
-            "label_day",
-            "strategy",
-            "n_picked",
-            "n_bought",
-            "n_hit",
-            ratio_or_zero("n_hit", "n_picked").alias("hit_rate"),
-            ratio_or_zero("n_hit", "n_bought").alias("recall"),
-            ratio_or_zero("2 * n_hit", "n_picked + n_bought").alias("f1"),
-        )
+    return compare_strategies(
+        days=scores.select("label_day").distinct(),
+        by_score=scores.where(F.col("score") >= threshold),
+        by_cart=cart_picks(log.only(CART).events()),
+        bought=purchases(log.only(BUY).events()),
+        catalog=open_catalog(spark, data_dir, log.rows),
     )
 
 

@@ -60,7 +60,7 @@ def traffic_by_day_and_hour(spark: SparkSession, data_dir: PathName) -> DataFram
     """Events by behaviour and distinct users for every hour of the log, to spot sale days and logging gaps."""
     log = open_log(spark, data_dir)
     hours = (
-        log.events()
+        log.events(log.days)
         .groupBy("event_time", "user_id")
         .agg(*behavior_counts(), F.count_if(~has_known_code()).alias("other_cnt"))
         .groupBy(F.expr("date(event_time) AS event_date"), F.expr("hour(event_time) AS hour"))
@@ -77,7 +77,7 @@ def approx_window_sizes(spark: SparkSession, data_dir: PathName, settings: Setti
     """
     log = open_log(spark, data_dir)
     counted = {"users": "user_id", "items": "item_id", "pairs": "xxhash64(user_id, item_id)"}
-    days = log.events().groupBy("event_date").agg(
+    days = log.events(log.days).groupBy("event_date").agg(
         F.expr("count(*) AS n_events"),
         *(F.expr(f"hll_sketch_agg({key}, {_SKETCH_BITS}) AS {name}") for name, key in counted.items()),
     )

@@ -27,8 +27,8 @@ def write_csv(rows: DataFrame, target: Location) -> None:
 
 
 def write_submission(pairs: DataFrame, target: Location) -> None:
-    """Export recommended pairs as CSV with the header ``user_id,item_id``."""
-    write_csv(pairs.select(*PAIR), target)
+    """Export recommended pairs as CSV with the header ``user_id,item_id``; a short list makes a single part."""
+    write_csv(pairs.select(*PAIR).hint("rebalance", *PAIR), target)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

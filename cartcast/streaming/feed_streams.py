@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.columns import PAIR, PAIR_WINDOW
-from cartcast.functions.behavior import BUY, has_code
+from cartcast.columns import PAIR_WINDOW
+from cartcast.functions.behavior import BUY
 from cartcast.functions.metrics import sums
 from cartcast.functions.times import on_days
 from cartcast.operators.event_store import EventStore
 from cartcast.operators.events import parse_events
 from cartcast.operators.scores import scored_pairs
+from cartcast.operators.selection import purchases
 from cartcast.plans.common import open_catalog
 from cartcast.sources.locations import PathName, output_folder
 from cartcast.sources.partitioned import UpdatableTable
@@ -81,12 +82,9 @@ def stream_recommendation_hits(
     output = output_folder(spark, output_dir)
     scores = read_table(spark, data_dir, "pair_scores")
     catalog = open_catalog(spark, data_dir, read_table(spark, data_dir, "behavior_feed"))
-    buys = (
-        parse_events(stream_table(spark, data_dir, "behavior_feed", pace.files_per_batch))
-        .where(has_code(BUY))
-        .selectExpr("event_date AS label_day", *PAIR, "hour(event_time) AS hour")
-    )
-    purchases = UpdatableTable(output / "purchases", buys.schema, "label_day")
+    events = parse_events(stream_table(spark, data_dir, "behavior_feed", pace.files_per_batch))
+    buys = purchases(events).selectExpr(*PAIR_WINDOW, "hour(event_time) AS hour")
+    bought = UpdatableTable(output / "purchases", buys.schema, "label_day")
     hits = UpdatableTable(
         output / "hits", "label_day date, hour int, n_bought bigint, n_scored bigint, n_hit bigint", "label_day"
     )
@@ -96,10 +94,10 @@ def stream_recommendation_hits(
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = catalog.restrict(earliest(batch))
-        days = purchases.merge(arrived, batch_id, lambda old, new: earliest(old.unionByName(new)))
+        days = bought.merge(arrived, batch_id, lambda old, new: earliest(old.unionByName(new)))
         published = scored_pairs(scores.where(on_days("label_day", [date.fromisoformat(day) for day in days])))
         hits.replace_partitions(
-            purchases.read(days)
+            bought.read(days)
             .join(published, PAIR_WINDOW, "left")
             .groupBy("label_day", "hour")
             .agg(

@@ -17,13 +17,13 @@ from cartcast.operators.features import (
 )
 from cartcast.operators.selection import cart_picks
 from cartcast.plans.common import open_catalog
-from cartcast.runtime import small_table
+from cartcast.runtime import cached, small_table
 from cartcast.settings import MAIN, Settings
 from cartcast.sources.locations import PathName, output_folder
 from cartcast.sources.partitioned import AppendOnlyTable, UpdatableTable
 from cartcast.sources.sinks import write_table
 from cartcast.sources.tables import read_table, stream_table
-from cartcast.streaming.runner import CATCH_UP, Pace, run_stream
+from cartcast.streaming.runner import CATCH_UP, Pace, large_state, run_stream
 
 _FEATURE_COLUMNS = [
     *PAIR_WINDOW,
@@ -113,5 +113,13 @@ def stream_positive_labels(
         .where("first_buy_time IS NOT NULL AND last_time IS NOT NULL")
     )
     table = UpdatableTable(output / "positive_labels", matches.schema, "label_day")
-    run_stream(matches, output, lambda batch, batch_id: table.upsert(batch, batch_id, PAIR_WINDOW), pace, "update")
+
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            # Only reading a batch advances the state, so it is read even if the table already has its rows.
+            if batch.count():
+                table.upsert(batch, batch_id, PAIR_WINDOW)
+
+    with large_state(spark):
+        run_stream(matches, output, take_batch, pace, "update")
     return table.read()

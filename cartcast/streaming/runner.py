@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.sources.locations import Location
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -45,17 +50,21 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
-    # State is kept off the heap unless the session asks for another store. A query copies settings at its start.
-    settings = rows.sparkSession.conf
-    choose_store = settings.get(_STATE_STORE_SETTING, None) is None
-    if choose_store:
-        settings.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        query = writer.foreachBatch(take_batch).start()
-    finally:
-        if choose_store:
-            settings.unset(_STATE_STORE_SETTING)
+    query = writer.foreachBatch(take_batch).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def large_state(spark: SparkSession) -> Iterator[None]:
+    """Let streams started in the block keep their state in RocksDB, unless the session says otherwise."""
+    unset = [name for name in _OFF_HEAP_STATE if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _OFF_HEAP_STATE[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

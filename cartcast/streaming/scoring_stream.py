@@ -56,7 +56,7 @@ class LiveScores:
 
     def _label_days(self) -> list[date]:
         """Tomorrow, or no day at all while there are no events."""
-        days = sorted([*self.history.totals, *map(date.fromisoformat, self.arrivals.events.partitions())])
+        days = sorted([*self.history.days, *map(date.fromisoformat, self.arrivals.events.partitions())])
         return shifted(days[-1:], range(1, 2))
 
     def _score_new_day(self, label_days: list[date]) -> bool:
