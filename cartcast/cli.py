@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -21,15 +22,21 @@ from cartcast.plans.traffic import run_hourly_traffic
 from cartcast.plans.training import run_backtest, run_training
 from cartcast.settings import MAIN, PRESETS, Settings
 from cartcast.sources.csv_files import read_csv_lines
-from cartcast.sources.locations import output_folder
+from cartcast.sources.locations import output_folder, read_report
 from cartcast.sources.sinks import write_table
 from cartcast.streaming.runner import Pace
 
 _PREVIEW_ROWS = 30
 
+# The flags that make up each of these job parameters.
+_FLAGS = {
+    "settings": ["preset", "trees", "min_leaf_rows", "window_days", "first_window_start", "seed"],
+    "pace": ["files_per_batch", "poll_seconds"],
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and show the start of its result. A missing or unusable input gives status 1."""
+    """Run one command and show the start of its result. Input that is missing or of no use gives status 1."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
         for name, job in JOBS.items():
@@ -64,9 +71,7 @@ def _parser() -> argparse.ArgumentParser:
 
     recommend = commands.add_parser("recommend", parents=[log, output, model], help="export tomorrow's pairs")
     recommend.add_argument("--catalog", required=True, help="target items, as CSV or Parquet")
-    recommend.set_defaults(
-        action=lambda spark, given: run_recommendation(spark, given.log, given.catalog, given.output, _settings(given))
-    )
+    recommend.set_defaults(action=_recommend)
 
     backtest = commands.add_parser("backtest", parents=[log, output, model], help="fit and tune every window")
     backtest.set_defaults(action=lambda spark, given: run_backtest(spark, given.log, given.output, _settings(given)))
@@ -94,6 +99,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for the job's tables and, if it keeps none, for its result")
     run.add_argument("--files-per-batch", type=int, help="streams: the most files in one batch")
     run.add_argument("--poll-seconds", type=int, help="streams: keep running and look for files this often")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a job's own parameter, such as strict=true"
+    )
     run.set_defaults(action=_run_job)
     return parser
 
@@ -109,6 +117,13 @@ def _settings(given: argparse.Namespace, default: Settings = MAIN) -> Settings:
     return settings.with_trees(**chosen(n_trees=given.trees, min_leaf_rows=given.min_leaf_rows))
 
 
+def _recommend(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    decisions = run_recommendation(spark, given.log, given.catalog, given.output, _settings(given))
+    if not read_report(output_folder(spark, given.output))["published"]:
+        raise ValueError("no window has enough bought pairs to train on, so no submission was written")
+    return decisions.where("recommended")
+
+
 def _ingest(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return ingest_lines(read_csv_lines(spark, given.files, given.kind), given.kind, given.output)
 
@@ -116,7 +131,11 @@ def _ingest(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 def _run_job(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     job = JOBS[given.job]
     parameters = inspect.signature(job).parameters
-    options = {}
+    for parameter, flags in _FLAGS.items():
+        for flag in flags:
+            if getattr(given, flag) is not None and parameter not in parameters:
+                raise ValueError(f"{given.job} does not take --{flag.replace('_', '-')}")
+    options = dict(_own_option(assignment, parameters) for assignment in given.set)
     if "settings" in parameters:
         options["settings"] = _settings(given, parameters["settings"].default)
     if "pace" in parameters:
@@ -125,3 +144,20 @@ def _run_job(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
         return job(spark, given.data, output_dir=given.output, **options)
     result = job(spark, given.data, **options)
     return write_table(result, output_folder(spark, given.output) / given.job) if given.output else result
+
+
+def _own_option(assignment: str, parameters: Mapping[str, inspect.Parameter]) -> tuple[str, object]:
+    """Read ``NAME=VALUE`` as a value of the same kind as the parameter's default."""
+    name, _, text = assignment.partition("=")
+    own = [each for each in parameters if each not in ("spark", "data_dir", "output_dir", *_FLAGS)]
+    if name not in own:
+        raise ValueError(f"the job has no parameter {name!r}; it has: {', '.join(own) or 'none'}")
+    default = parameters[name].default
+    try:
+        if isinstance(default, date):
+            return name, date.fromisoformat(text)
+        if isinstance(default, tuple):
+            return name, tuple(json.loads(f"[{text}]"))
+        return name, text if default is None else json.loads(text)
+    except ValueError:
+        raise ValueError(f"{text!r} is no value for {name}") from None

@@ -18,8 +18,6 @@ from cartcast.sources.sinks import checkpointed
 # Boosting runs one job per tree level, so a task needs enough rows to be worth starting.
 ROWS_PER_TASK = 100_000
 
-_TREES_PER_CHECKPOINT = 25
-
 
 def feature_array() -> Column:
     """The model's inputs as an array of doubles."""
@@ -78,7 +76,6 @@ class PurchaseModel:
             subsamplingRate=shape.row_fraction,
             minInfoGain=shape.min_split_gain,
             maxBins=shape.max_bins,
-            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=settings.seed,
         )
         return cls(learner.fit(checkpointed(weighted_rows(sample, shape.min_leaf_rows))), settings)

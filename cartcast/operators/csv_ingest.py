@@ -124,11 +124,10 @@ def audit_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def judge_lines(lines: DataFrame, headers: DataFrame, kind: FileKind) -> DataFrame:
     """The lines below the headers with the kind's fields by name, and a ``reason`` if they are rejected."""
-    named = _split_under_header(lines.where("line_no > 1"), headers).withColumns(
-        {
-            name: F.expr(f"get(fields, int(array_position(header, '{name}')) - 1)")
-            for name in (*kind.needed, *kind.optional)
-        }
+    names = [*kind.needed, *kind.optional]
+    layouts = headers.selectExpr("*", *(f"int(array_position(header, '{name}')) - 1 AS {name}_at" for name in names))
+    named = _split_under_header(lines.where("line_no > 1"), layouts).selectExpr(
+        "*", *(f"get(fields, {name}_at) AS `{name}`" for name in names)
     )
     reason = (
         F.when(F.expr("missing_columns != ''"), "refused_file")

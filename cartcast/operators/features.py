@@ -43,11 +43,8 @@ def window_counts() -> list[Column]:
         f"count_if(behavior_type = {CODES[name]} AND days_before = 1) AS last_day_{name}_cnt"
         for name in ("view", "cart", "buy")
     ]
-    return [*map(F.expr, counts + last_day_counts), last_window_time()]
-
-
-def last_window_time() -> Column:
-    return F.expr("max(if(days_before > 0, event_time, NULL)) AS last_time")
+    last_time = "max(if(days_before > 0, event_time, NULL)) AS last_time"
+    return [F.expr(aggregate) for aggregate in (*counts, *last_day_counts, last_time)]
 
 
 def add_up_window_counts(parts: DataFrame) -> DataFrame:

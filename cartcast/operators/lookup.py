@@ -45,8 +45,8 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.key, how)
         n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_salts = F.when(self._is_hot, n_partitions).otherwise(1)
-        # The input partition also splits equal rows, and unlike a random number it is the same on a retry.
-        salted = rows.withColumn("salt", F.spark_partition_id() % n_salts)
+        # The input partition tells equal rows apart and, unlike a random number, is the same on a retry.
+        salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
         repeated = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return salted.join(repeated.hint("merge"), [*self.key, "salt"], how).drop("salt")
 

@@ -7,7 +7,6 @@ from datetime import date
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartcast.columns import PAIR_WINDOW
 from cartcast.functions.metrics import f1_score

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.columns import PAIR, PAIR_WINDOW
+from cartcast.functions.behavior import BUY
 from cartcast.functions.times import on_days
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.events import EventLog, RawLog
@@ -74,9 +75,10 @@ def run_recommendation(
     Training and tuning use all items; the catalogue only limits what is published. Returns every candidate
     with a catalogue item, its score, and whether it is recommended.
     """
-    log = RawLog(read_log(spark, log_path))
-    catalog = Catalog(read_catalog(spark, catalog_path), log.rows)
     output = output_folder(spark, output_dir)
+    catalog_lines = read_catalog(spark, catalog_path)
+    log = RawLog(read_log(spark, log_path, output / "staged_log"))
+    catalog = Catalog(catalog_lines, log.rows)
     trained = fit_model_and_threshold(log, settings)
     if trained is None:
         decisions = publish_nothing(log, output)

@@ -35,8 +35,8 @@ def run_backtest(
     A window's metrics are stored in ``<output>/windows`` as soon as it is done, and a restart skips it unless
     its pairs or the settings have changed. The last window's model is kept in ``<output>/models/<day>``.
     """
-    training = TrainingSet.from_log(RawLog(read_log(spark, log_path)), settings)
     output = output_folder(spark, output_dir)
+    training = TrainingSet.from_log(RawLog(read_log(spark, log_path, output / "staged_log")), settings)
 
     def metrics_of(window: TrainingWindow) -> Figures:
         model_folder = output / "models" / window.label_day
@@ -86,8 +86,8 @@ def run_training(
 
     The scores are also exported to ``<output>/scores_csv``, which the score profile can read.
     """
-    log = RawLog(read_log(spark, log_path))
     output = output_folder(spark, output_dir)
+    log = RawLog(read_log(spark, log_path, output / "staged_log"))
     fitted = fit_latest_model(log, settings)
     if fitted is None:
         report(output, first_day=log.first_day, last_day=log.last_day, trained=False)

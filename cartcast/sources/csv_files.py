@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions.csv_fields import header_fields
-from cartcast.sources.locations import PathName, existing_input
+from cartcast.runtime import CONCURRENT_JOBS, map_concurrently
+from cartcast.sources.locations import PathName, existing_input, glob_escaped
 from cartcast.sources.sinks import checkpointed
 
 
@@ -31,12 +33,11 @@ def read_csv_columns(spark: SparkSession, path: PathName, columns: Sequence[str]
         raise ValueError(f"{path} holds no CSV header")
 
     def read(width: int, positions: Sequence[int], files: list[str]) -> DataFrame:
-        schema = ", ".join(f"field_{position} string" for position in range(width))
-        return spark.read.csv(files, schema=schema, header=True, escape='"').selectExpr(
-            *(f"field_{position} AS `{name}`" for position, name in zip(positions, columns)),
-            "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
-            " AS read_order",
-        )
+        names = dict(zip(positions, columns))
+        schema = ", ".join(f"`{names.get(position, f'unused_{position}')}` string" for position in range(width))
+        rows = spark.read.csv([glob_escaped(file) for file in files], schema=schema, header=True, escape='"')
+        read_order = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
+        return rows.select(*columns, F.expr(read_order).alias("read_order"))
 
     return reduce(DataFrame.unionByName, (read(*layout, files) for layout, files in layouts.items()))
 
@@ -73,12 +74,26 @@ def _lines(spark: SparkSession, path: PathName) -> DataFrame:
 
 
 def _headers(spark: SparkSession, path: PathName) -> list[tuple[str, list[str]]]:
-    """Path and column names of each file, which is as many rows as the file listing has."""
-    headers = (
-        _lines(spark, path)
-        .where("split_start = 0 AND trim(line_text) != ''")
-        .groupBy("file_id")
-        .agg(F.min_by("line_text", "position").alias("line_text"))
-        .select("file_id", header_fields(F.col("line_text")).alias("names"))
-    )
-    return sorted((unquote(row.file_id), row.names) for row in headers.collect())
+    """Path and column names of each file, which is as many rows as the file listing has.
+
+    A few files are each opened for their first line. For many, one job goes through all their first splits.
+    """
+    lines, is_filled = _lines(spark, path), "trim(line_text) != ''"
+    names = header_fields(F.col("line_text")).alias("names")
+
+    def peek(file: str) -> list[Row]:
+        text = spark.read.text(glob_escaped(unquote(file))).toDF("line_text")
+        return text.where(is_filled).select(F.lit(file).alias("file_id"), names).take(1)
+
+    files = lines.inputFiles()
+    if len(files) <= CONCURRENT_JOBS:
+        headers = chain.from_iterable(map_concurrently(spark, peek, files))
+    else:
+        headers = (
+            lines.where(f"split_start = 0 AND {is_filled}")
+            .groupBy("file_id")
+            .agg(F.min_by("line_text", "position").alias("line_text"))
+            .select("file_id", names)
+            .collect()
+        )
+    return sorted((unquote(header.file_id), header.names) for header in headers)

@@ -8,16 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.sources.csv_files import read_csv_columns
 from cartcast.sources.locations import Location, PathName, existing_input
+from cartcast.sources.sinks import write_table
 
 
-def read_log(spark: SparkSession, path: PathName) -> DataFrame:
-    """The raw behaviour log as (user_id, item_id, behavior_type, time_text). CSV ids keep their text."""
+def read_log(spark: SparkSession, path: PathName, staging: Location | None = None) -> DataFrame:
+    """The raw behaviour log as (user_id, item_id, behavior_type, time_text). CSV ids keep their text.
+
+    A job that makes several passes gives a ``staging`` folder, to which a CSV log is first copied as Parquet.
+    """
     source = existing_input(spark, path)
     if _is_parquet(source):
         return _parquet_columns(source, ["user_id", "item_id", "behavior_type", "time_text"])
-    return read_csv_columns(spark, path, ["user_id", "item_id", "behavior_type", "time"]).selectExpr(
+    rows = read_csv_columns(spark, path, ["user_id", "item_id", "behavior_type", "time"]).selectExpr(
         "user_id", "item_id", "try_cast(behavior_type AS int) AS behavior_type", "`time` AS time_text"
     )
+    return write_table(rows, staging) if staging else rows
 
 
 def read_log_times(spark: SparkSession, path: PathName) -> DataFrame:

@@ -6,6 +6,7 @@ import json
 import logging
 import os
 import posixpath
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -34,6 +35,10 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def matches_anything(self) -> bool:
+        file_system, pattern = self._resolve()
+        return bool(file_system.globStatus(pattern))
+
     def is_file(self) -> bool:
         file_system, path = self._resolve()
         return file_system.isFile(path)
@@ -71,9 +76,15 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def glob_escaped(path: str) -> str:
+    """The pattern that matches only ``path``; Spark's readers take every path as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def existing_input(spark: SparkSession, path: PathName) -> Location:
+    """A file, a folder or a pattern that matches at least one."""
     location = Location(spark, os.fspath(path))
-    if not location.exists():
+    if not location.matches_anything():
         raise FileNotFoundError(f"input not found: {location.path}")
     return location
 
@@ -108,6 +119,10 @@ def report(folder: Location, **figures: Any) -> None:
     logger.info("%s: %s", folder.path, ", ".join(f"{name}={value}" for name, value in figures.items()))
 
 
+def read_report(folder: Location) -> Figures | None:
+    return (folder / "report.json").read_json()
+
+
 def run_once(
     marker: Location,
     inputs: Figures,

@@ -112,6 +112,10 @@ class AppendOnlyTable(PartitionedTable):
         """
         self._write(self._clustered(rows).withColumn("load_id", F.lit(load_id)), "dynamic", "load_id")
 
+    def partitions_with(self, load_id: str) -> set[str]:
+        """The partitions that a load has put rows in."""
+        return {value for value in self.partitions() if (self.partition(value) / f"load_id={load_id}").exists()}
+
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add one row for each ``key`` not stored yet, so a replayed or interrupted call doubles nothing.
 

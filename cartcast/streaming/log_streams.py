@@ -2,28 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.columns import COUNTS, LAST_DAY_COUNTS, PAIR_WINDOW
+from cartcast.columns import COUNTS, LAST_DAY_COUNTS, PAIR, PAIR_WINDOW
+from cartcast.functions.behavior import BUY
 from cartcast.functions.times import cast_time, is_valid_time
 from cartcast.operators.events import parse_events
-from cartcast.operators.features import (
-    add_up_window_counts,
-    derive_features,
-    last_window_time,
-    spread_over_windows,
-    window_counts,
-)
+from cartcast.operators.features import add_up_window_counts, derive_features, spread_over_windows, window_counts
 from cartcast.operators.selection import cart_picks
+from cartcast.operators.windows import shifted
 from cartcast.plans.common import open_catalog
-from cartcast.runtime import cached, small_table
+from cartcast.runtime import small_table
 from cartcast.settings import MAIN, Settings
 from cartcast.sources.locations import PathName, output_folder
 from cartcast.sources.partitioned import AppendOnlyTable, UpdatableTable
 from cartcast.sources.sinks import write_table
 from cartcast.sources.tables import read_table, stream_table
-from cartcast.streaming.runner import CATCH_UP, Pace, large_state, run_stream
+from cartcast.streaming.runner import CATCH_UP, Pace, run_stream
 
 _FEATURE_COLUMNS = [
     *PAIR_WINDOW,
@@ -101,25 +99,39 @@ def stream_positive_labels(
 ) -> DataFrame:
     """Collect positive examples by matching purchases with earlier interest, whichever arrives first.
 
-    An aggregation holds two times per pair and window, where a stream-stream join would pair up all events
-    of a busy pair. Its state stays in Spark's store, since only the few matched rows belong in the table.
+    A stream-stream join would hold and pair up every event of a busy pair. Instead each batch appends two
+    times per pair and day to ``activity``, from which the label days that it can reach are matched anew.
     """
     output = output_folder(spark, output_dir)
-    events = parse_events(stream_table(spark, data_dir, "behavior_log", pace.files_per_batch))
-    matches = (
-        spread_over_windows(events, settings.window_days, with_outcome=True)
-        .groupBy(*PAIR_WINDOW)
-        .agg(F.expr("min(if(days_before = 0, event_time, NULL)) AS first_buy_time"), last_window_time())
-        .where("first_buy_time IS NOT NULL AND last_time IS NOT NULL")
-    )
-    table = UpdatableTable(output / "positive_labels", matches.schema, "label_day")
-
-    def take_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # Only reading a batch advances the state, so it is read even if the table already has its rows.
-            if batch.count():
-                table.upsert(batch, batch_id, PAIR_WINDOW)
-
-    with large_state(spark):
-        run_stream(matches, output, take_batch, pace, "update")
-    return table.read()
+    times = "user_id bigint, item_id bigint, first_buy_time timestamp_ntz, last_time timestamp_ntz"
+    activity = AppendOnlyTable(output / "activity", f"event_date date, {times}", "event_date")
+    labels = UpdatableTable(output / "positive_labels", f"label_day date, {times}", "label_day")
+
+    def matches_on(label_days: list[date]) -> DataFrame:
+        buys = (
+            activity.read(label_days)
+            .where("first_buy_time IS NOT NULL")
+            .groupBy(F.col("event_date").alias("label_day"), *PAIR)
+            .agg(F.expr("min(first_buy_time) AS first_buy_time"))
+        )
+        before = activity.read(shifted(label_days, range(-settings.window_days, 0))).drop("first_buy_time")
+        return (
+            spread_over_windows(before, settings.window_days)
+            .join(buys, PAIR_WINDOW)
+            .groupBy(*buys.columns)
+            .agg(F.expr("max(last_time) AS last_time"))
+        )
+
+    def take_batch(events: DataFrame, batch_id: int) -> None:
+        pair_days = events.groupBy("event_date", *PAIR).agg(
+            F.expr(f"min(if(behavior_type = {BUY}, event_time, NULL)) AS first_buy_time"),
+            F.expr("max(event_time) AS last_time"),
+        )
+        load_id = f"batch-{batch_id}"
+        activity.put(pair_days, load_id)
+        days = map(date.fromisoformat, activity.partitions_with(load_id))
+        labels.replace_partitions(matches_on(shifted(days, range(settings.window_days + 1))))
+
+    rows = stream_table(spark, data_dir, "behavior_log", pace.files_per_batch)
+    run_stream(parse_events(rows), output, take_batch, pace)
+    return labels.read()
