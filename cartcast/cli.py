@@ -69,15 +69,18 @@ def _parser() -> argparse.ArgumentParser:
     model.add_argument("--first-window-start", type=date.fromisoformat, help="skip windows that start earlier")
     model.add_argument("--seed", type=int, help="seed of the sample and of the trees")
 
-    recommend = commands.add_parser("recommend", parents=[log, output, model], help="export tomorrow's pairs")
+    training = argparse.ArgumentParser(add_help=False, parents=[log, output, model])
+    training.add_argument("--time-pattern", help="regular expression for ISO times to accept in place of hour stamps")
+
+    recommend = commands.add_parser("recommend", parents=[training], help="export tomorrow's pairs")
     recommend.add_argument("--catalog", required=True, help="target items, as CSV or Parquet")
     recommend.set_defaults(action=_recommend)
 
-    backtest = commands.add_parser("backtest", parents=[log, output, model], help="fit and tune every window")
-    backtest.set_defaults(action=lambda spark, given: run_backtest(spark, given.log, given.output, _settings(given)))
+    backtest = commands.add_parser("backtest", parents=[training], help="fit and tune every window")
+    backtest.set_defaults(action=lambda spark, given: run_backtest(spark, **_training_options(given)))
 
-    train = commands.add_parser("train", parents=[log, output, model], help="save the model and its scores")
-    train.set_defaults(action=lambda spark, given: run_training(spark, given.log, given.output, _settings(given)))
+    train = commands.add_parser("train", parents=[training], help="save the model and its scores")
+    train.set_defaults(action=lambda spark, given: run_training(spark, **_training_options(given)))
 
     traffic = commands.add_parser("hourly-traffic", parents=[log, output], help="count log rows per hour of day")
     traffic.add_argument("--strict", action="store_true", help="fail on a malformed time")
@@ -117,8 +120,17 @@ def _settings(given: argparse.Namespace, default: Settings = MAIN) -> Settings:
     return settings.with_trees(**chosen(n_trees=given.trees, min_leaf_rows=given.min_leaf_rows))
 
 
+def _training_options(given: argparse.Namespace) -> dict[str, object]:
+    return {
+        "log_path": given.log,
+        "output_dir": given.output,
+        "settings": _settings(given),
+        "time_pattern": given.time_pattern,
+    }
+
+
 def _recommend(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    decisions = run_recommendation(spark, given.log, given.catalog, given.output, _settings(given))
+    decisions = run_recommendation(spark, catalog_path=given.catalog, **_training_options(given))
     if not read_report(output_folder(spark, given.output))["published"]:
         raise ValueError("no window has enough bought pairs to train on, so no submission was written")
     return decisions.where("recommended")

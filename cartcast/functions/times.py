@@ -20,9 +20,9 @@ def cast_time(text: str) -> Column:
     return F.expr(f"try_cast({text} AS timestamp_ntz)")
 
 
-def is_valid_time(text: str) -> Column:
-    """Whether the column holds exactly a real day and an hour; null for null."""
-    return F.col(text).rlike(TIME_SHAPE) & cast_time(text).isNotNull()
+def is_valid_time(text: str, pattern: str = TIME_SHAPE) -> Column:
+    """Whether the column holds a real time of the expected shape; null for null."""
+    return F.col(text).rlike(pattern) & cast_time(text).isNotNull()
 
 
 def is_missing_time(text: str) -> Column:
@@ -34,9 +34,9 @@ def parse_time(text: str) -> Column:
     return F.when(F.col(text).rlike(TIME_SHAPE), cast_time(text))
 
 
-def hours_until(day: str, time: str) -> Column:
-    """Hours from an hour stamp to the start of a day."""
-    return F.expr(f"24 * datediff({day}, date({time})) - hour({time})")
+def hours_until(later: str, time: str) -> Column:
+    """Hours, with their fraction, from ``time`` to a later time or to the start of a later day."""
+    return F.expr(f"bigint(cast({later} AS timestamp_ntz) - {time}) / 3600")
 
 
 def on_days(column: str, days: Collection[date]) -> Column:

@@ -18,6 +18,8 @@ from cartcast.sources.sinks import checkpointed
 # Boosting runs one job per tree level, so a task needs enough rows to be worth starting.
 ROWS_PER_TASK = 100_000
 
+_MANIFEST = "manifest.json"
+
 
 def feature_array() -> Column:
     """The model's inputs as an array of doubles."""
@@ -80,9 +82,13 @@ class PurchaseModel:
         )
         return cls(learner.fit(checkpointed(weighted_rows(sample, shape.min_leaf_rows))), settings)
 
+    @staticmethod
+    def is_saved_in(folder: Location) -> bool:
+        return bool((folder / _MANIFEST).read_json())
+
     @classmethod
     def load(cls, folder: Location) -> PurchaseModel:
-        manifest = (folder / "manifest.json").read_json()
+        manifest = (folder / _MANIFEST).read_json()
         if not manifest:
             raise FileNotFoundError(f"no complete model in {folder.path}")
         if manifest["features"] != FEATURES:
@@ -92,7 +98,7 @@ class PurchaseModel:
 
     def save(self, folder: Location) -> None:
         """Store trees, settings and feature order. The manifest is filled last and vouches for the trees."""
-        manifest = folder / "manifest.json"
+        manifest = folder / _MANIFEST
         manifest.write_json({})
         self.trees.write().overwrite().save((folder / "trees").path)
         manifest.write_json({"features": FEATURES, "settings": self.settings.to_json()})

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.events import ParsedLog, parse_events, rejected_rows
 from cartcast.runtime import run_concurrently
-from cartcast.sources.locations import Location, run_once
+from cartcast.sources.locations import Location
 from cartcast.sources.partitioned import AppendOnlyTable
+from cartcast.sources.stages import Stage
 from cartcast.sources.tables import SCHEMAS
 
 _EVENT_SCHEMA = (
@@ -35,7 +36,7 @@ class EventStore:
     def seed(self, raw_log: DataFrame) -> None:
         """Start the store with the log's events, unless an earlier run has done so."""
         events = self._events_of(raw_log.withColumn("record_id", F.lit(None).cast("bigint")))
-        run_once(self.folder / "stages" / "log_stored.json", {}, lambda: self.events.put(events, "initial"))
+        Stage(self.folder / "log_stored.json").run_once(lambda: self.events.put(events, "initial"))
 
     def add(self, records: DataFrame) -> None:
         """Take in feed records, however late; those that are already stored are passed over."""

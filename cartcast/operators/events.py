@@ -16,6 +16,7 @@ from cartcast.functions.behavior import BUY, has_code
 from cartcast.functions.metrics import sums
 from cartcast.functions.times import (
     MAX_TIME_BYTES,
+    TIME_SHAPE,
     cast_time,
     hour_stamps,
     is_missing_time,
@@ -32,10 +33,10 @@ _HAS_IDS_AND_CODE = "user_id IS NOT NULL AND item_id IS NOT NULL AND behavior_ty
 _MAX_LOOKUP_DAYS = 2000
 
 
-def parse_events(raw: DataFrame, *carry: str) -> DataFrame:
+def parse_events(raw: DataFrame, *carry: str, time_pattern: str = TIME_SHAPE) -> DataFrame:
     """The events among raw rows, after the columns in ``carry``. Repeats and unknown codes stay."""
     time = cast_time("time_text")
-    return raw.where(F.expr(_HAS_IDS_AND_CODE) & is_valid_time("time_text")).select(
+    return raw.where(F.expr(_HAS_IDS_AND_CODE) & is_valid_time("time_text", time_pattern)).select(
         *carry, *PAIR, "behavior_type", time.alias("event_time"), time.cast("date").alias("event_date")
     )
 
@@ -98,6 +99,14 @@ class EventLog(ABC):
     def last_day(self) -> date | None:
         return max(self.totals, default=None)
 
+    @property
+    def n_events(self) -> int:
+        return sum(day.n_events for day in self.totals.values())
+
+    def extent(self) -> dict[str, object]:
+        """Date range and size, for a job's report."""
+        return {"first_day": self.first_day, "last_day": self.last_day, "n_events": self.n_events}
+
 
 class RawLog(EventLog):
     """Rows as the collector wrote them: (user_id, item_id, behavior_type, time_text)."""

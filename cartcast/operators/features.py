@@ -58,7 +58,7 @@ def derive_features(counts: DataFrame, settings: Settings) -> DataFrame:
         {
             "script_b_score": interest_score(settings.weights),
             "cart_ratio": cart_ratio(),
-            "hours_to_pred": hours_until("label_day", "last_time").cast("double"),
+            "hours_to_pred": hours_until("label_day", "last_time"),
         }
     )
 

@@ -49,21 +49,19 @@ def funnel(decisions: DataFrame) -> DataFrame:
     )
 
 
-def compare_strategies(
-    days: DataFrame, by_score: DataFrame, by_cart: DataFrame, bought: DataFrame, catalog: Catalog
-) -> DataFrame:
+def as_signals(rows: DataFrame, by_score: str = "false", by_cart: str = "false", bought: str = "false") -> DataFrame:
+    """Rows of a label day and a pair, with the conditions under which they stand for a pick or a purchase."""
+    return rows.selectExpr(*PAIR_WINDOW, f"{by_score} AS by_score", f"{by_cart} AS by_cart", f"{bought} AS bought")
+
+
+def compare_strategies(days: DataFrame, signals: DataFrame, catalog: Catalog) -> DataFrame:
     """For each ``label_day`` in ``days``, how well either rule's picks and their union match the purchases.
 
-    The three inputs name a label day and a pair per row and may repeat. Only catalogue items count, and
-    recall is measured against all their purchases, also of pairs that had not been seen before.
+    A pair may have any number of ``signals``. Only catalogue items count, and recall is measured against all
+    their purchases, also of pairs that had not been seen before.
     """
-    pairs = (
-        by_score.selectExpr(*PAIR_WINDOW, "true AS by_score", "false AS by_cart", "false AS bought")
-        .union(by_cart.selectExpr(*PAIR_WINDOW, "false", "true", "false"))
-        .union(bought.selectExpr(*PAIR_WINDOW, "false", "false", "true"))
-        .groupBy(*PAIR_WINDOW)
-        .agg(*(F.expr(f"bool_or({flag}) AS {flag}") for flag in ("by_score", "by_cart", "bought")))
-    )
+    flags = [F.expr(f"bool_or({flag}) AS {flag}") for flag in ("by_score", "by_cart", "bought")]
+    pairs = signals.groupBy(*PAIR_WINDOW).agg(*flags)
     strategies = {"score": "by_score", "cart": "by_cart", "union": "(by_score OR by_cart)"}
     counts = (
         catalog.restrict(pairs)

@@ -7,6 +7,7 @@ Thresholds are whole hundredths until they are used, which keeps their means exa
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -26,6 +27,13 @@ def as_outcomes(scored: DataFrame) -> DataFrame:
     return scored.selectExpr("label_day", "score", "bigint(label) AS pos_n", "bigint(1 - label) AS neg_n")
 
 
+def condense(outcomes: DataFrame, settings: Settings) -> DataFrame:
+    """Merge the outcomes that no threshold tells apart, be it on the grid or a mean of recent ones."""
+    steps = 100 * math.lcm(*range(1, settings.threshold_windows + 1))
+    score = grid_floor("score", steps) / steps if steps < 2**31 else F.col("score")
+    return outcomes.groupBy("label_day", score.alias("score")).agg(*sums("pos_n", "neg_n"))
+
+
 def confusion_counts(threshold: str) -> list[Column]:
     """The aggregates ``tp``, ``fp`` and ``fn`` of outcomes at the threshold in a column."""
     return [

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.columns import FEATURES, PAIR_WINDOW
-from cartcast.functions.metrics import sums
 from cartcast.functions.times import on_days
 from cartcast.operators.events import EventLog
 from cartcast.operators.features import labelled_pairs
@@ -26,25 +25,28 @@ from cartcast.sources.partitioned import write_partitioned
 
 @dataclass(frozen=True, order=True)
 class TrainingWindow:
-    """An eligible window. ``checksum`` tells whether its pairs have changed since an earlier run."""
+    """An eligible window: its bought and other pairs, and the size of its balanced sample."""
 
     label_day: date
     pos_n: int
     neg_n: int
     train_n: int
-    checksum: int
 
 
 @contextmanager
 def eligible_windows(
-    log: EventLog, settings: Settings, latest: int | None = None, with_features: bool = True
+    log: EventLog,
+    settings: Settings,
+    latest: int | None = None,
+    skip: Collection[date] = (),
+    with_features: bool = True,
 ) -> Iterator[tuple[list[TrainingWindow], DataFrame]]:
     """All windows with enough positives or the ``latest`` few, oldest first, and their labelled pairs.
 
-    The pairs are cached for the length of the block.
+    Label days in ``skip`` are not looked at. The pairs are cached for the length of the block.
     """
     columns = [*PAIR_WINDOW, *(FEATURES if with_features else []), "label"]
-    days = with_enough_buys(training_days(log, settings), log, settings)
+    days = with_enough_buys((day for day in training_days(log, settings) if day not in skip), log, settings)
     parts = []
     with ExitStack() as caches:
 
@@ -70,19 +72,19 @@ class TrainingSet:
     patterns: DataFrame
 
     @classmethod
-    def from_log(cls, log: EventLog, settings: Settings, latest: int | None = None) -> TrainingSet:
-        with eligible_windows(log, settings, latest) as (windows, pairs):
+    def from_log(
+        cls, log: EventLog, settings: Settings, latest: int | None = None, skip: Collection[date] = ()
+    ) -> TrainingSet:
+        with eligible_windows(log, settings, latest, skip) as (windows, pairs):
             return cls(windows, store_patterns(pairs, settings))
 
     @property
     def days(self) -> list[date]:
         return [window.label_day for window in self.windows]
 
-    def sample(self, *days: date) -> DataFrame:
-        """The balanced samples of ``days`` pooled, as features with ``pos_n`` and ``neg_n``."""
-        kept = self.patterns.where(on_days("label_day", days)).where("pos_n + neg_kept > 0")
-        kept = kept.selectExpr(*FEATURES, "pos_n", "neg_kept AS neg_n")
-        return kept if len(days) == 1 else kept.groupBy(*FEATURES).agg(*sums("pos_n", "neg_n"))
+    def sample(self, day: date) -> DataFrame:
+        """The balanced sample of one window, as features with ``pos_n`` and ``neg_n``."""
+        return self.whole(day).where("pos_n + neg_kept > 0").selectExpr(*FEATURES, "pos_n", "neg_kept AS neg_n")
 
     def whole(self, day: date) -> DataFrame:
         """All pairs of one window, as features with ``label_day``, ``pos_n`` and ``neg_n``."""
@@ -102,7 +104,7 @@ def store_patterns(pairs: DataFrame, settings: Settings) -> DataFrame:
 def _describe_eligible(pairs: DataFrame, settings: Settings) -> list[TrainingWindow]:
     windows = (
         pairs.groupBy("label_day")
-        .agg(*class_counts(), F.expr("bit_xor(xxhash64(*)) AS checksum"))
+        .agg(*class_counts())
         .where(f"pos_n >= {settings.min_positives}")
         .withColumn("train_n", negative_quota(settings) + F.col("pos_n"))
     )

@@ -32,7 +32,7 @@ def fit_window(training: TrainingSet, day: date, settings: Settings) -> WindowFi
 def fit_latest_model(log: EventLog, settings: Settings) -> PurchaseModel | None:
     """The model of the latest eligible window; None if there is no such window."""
     training = TrainingSet.from_log(log, settings, latest=1)
-    return PurchaseModel.fit(training.sample(*training.days), settings) if training.windows else None
+    return PurchaseModel.fit(training.sample(training.days[-1]), settings) if training.windows else None
 
 
 def fit_model_and_threshold(log: EventLog, settings: Settings) -> tuple[PurchaseModel, float] | None:

@@ -56,7 +56,7 @@ def cart_to_buy_lag(spark: SparkSession, data_dir: PathName) -> DataFrame:
     events = open_log(spark, data_dir).only(CART, BUY).events()
     pair_hours = events.groupBy(*PAIR, "event_time").agg(*behavior_counts())
     so_far = Window.partitionBy(*PAIR).orderBy("event_time")
-    hours = hours_until("date(event_time)", "cart_time") + F.hour("event_time")
+    hours = hours_until("event_time", "cart_time")
     lags = checkpointed(
         pair_hours.withColumn("cart_time", F.expr("max(if(cart_cnt > 0, event_time, NULL))").over(so_far))
         .where("buy_cnt > 0")

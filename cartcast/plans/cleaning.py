@@ -61,7 +61,7 @@ def log_summary(spark: SparkSession, data_dir: PathName) -> DataFrame:
     )
     return summary.select(
         F.lit(log.rows.count()).cast("bigint").alias("n_rows"),
-        F.lit(sum(day.n_events for day in log.totals.values())).cast("bigint").alias("n_events"),
+        F.lit(log.n_events).cast("bigint").alias("n_events"),
         F.lit(log.first_day).cast("date").alias("first_day"),
         F.lit(log.last_day).cast("date").alias("last_day"),
         F.lit(len(log.totals)).cast("bigint").alias("n_days"),

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.operators.catalog import Catalog
-from cartcast.operators.events import RawLog
-from cartcast.sources.locations import PathName
+from cartcast.operators.events import ParsedLog, RawLog, parse_events
+from cartcast.sources.inputs import read_log
+from cartcast.sources.locations import Location, PathName
 from cartcast.sources.tables import read_table
 
 
@@ -14,6 +15,16 @@ def open_log(spark: SparkSession, data_dir: PathName) -> RawLog:
     return RawLog(read_table(spark, data_dir, "behavior_log"))
 
 
+def open_log_at(path: PathName, output: Location, time_pattern: str | None = None) -> RawLog | ParsedLog:
+    """The CSV or Parquet log at ``path``, for a job that writes to ``output``.
+
+    ``time_pattern`` is for logs timed more finely than by the hour: a regular expression for the ISO times
+    to accept in place of hour stamps.
+    """
+    rows = read_log(output.spark, path, output / "staged_log")
+    return RawLog(rows) if time_pattern is None else ParsedLog(parse_events(rows, time_pattern=time_pattern))
+
+
 def open_catalog(spark: SparkSession, data_dir: PathName, traffic: DataFrame) -> Catalog:
     """The catalogue, ready to look up the items that occur in ``traffic``."""
     return Catalog(read_table(spark, data_dir, "item_catalog"), traffic)

@@ -8,12 +8,13 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.columns import PAIR_WINDOW
+from cartcast.columns import FEATURES, PAIR_WINDOW
 from cartcast.functions.metrics import f1_score
 from cartcast.functions.times import on_days
 from cartcast.operators.boosting import PurchaseModel
 from cartcast.operators.features import labelled_pairs
 from cartcast.operators.ranking import ranking_quality
+from cartcast.operators.sampling import balanced_sample, class_counts
 from cartcast.operators.thresholds import confusion_counts, recent_mean
 from cartcast.operators.training_set import TrainingSet, eligible_windows, store_patterns
 from cartcast.operators.tuning import fit_latest_model, fit_window
@@ -23,7 +24,7 @@ from cartcast.runtime import map_concurrently, run_concurrently, small_table
 from cartcast.settings import MAIN, PRESETS, QUICK_MAIN, Settings
 from cartcast.sources.locations import Figures, PathName, output_folder, report
 from cartcast.sources.partitioned import PartitionedTable
-from cartcast.sources.sinks import write_table
+from cartcast.sources.sinks import checkpointed, write_table
 
 _SEARCH_SCHEMA = (
     "preset string, max_leaves int, train_day date, test_day date, pos_n bigint, "
@@ -78,8 +79,8 @@ def pooled_windows_model(
         if len(windows) < 2:
             return small_table(spark, "label_day date, user_id bigint, item_id bigint, label int, score double")
         is_held_out = on_days("label_day", [windows[-1].label_day])
-        earlier = TrainingSet(windows[:-1], store_patterns(pairs.where(~is_held_out), settings))
-        model = PurchaseModel.fit(earlier.sample(*earlier.days), settings)
+        pooled = balanced_sample(pairs.where(~is_held_out), settings).groupBy(*FEATURES).agg(*class_counts())
+        model = PurchaseModel.fit(checkpointed(pooled), settings)
         scored = model.score(pairs.where(is_held_out)).select(*PAIR_WINDOW, "label", "score")
         output = output_folder(spark, output_dir)
         stored, _ = run_concurrently(

@@ -19,9 +19,10 @@ from cartcast.plans.common import open_catalog, open_log
 from cartcast.plans.recommendation import DECISIONS_SCHEMA, publish, publish_nothing
 from cartcast.runtime import cached, run_concurrently
 from cartcast.settings import MAIN, QUICK_MAIN, Settings
-from cartcast.sources.locations import Figures, PathName, output_folder, report, run_once
+from cartcast.sources.locations import Figures, PathName, output_folder, report
 from cartcast.sources.partitioned import UpdatableTable
 from cartcast.sources.sinks import write_table
+from cartcast.sources.stages import Stage
 from cartcast.sources.tables import read_table
 
 _STORED_VALUES = [*COUNTS, "last_time", "label"]
@@ -64,7 +65,7 @@ def upsert_features_from_feed(
     table = UpdatableTable(output / "features", initial.schema, "label_day")
     run_concurrently(
         spark,
-        lambda: run_once(output / "stages" / "table_built.json", {}, lambda: table.overwrite(initial)),
+        lambda: Stage(output / "table_built.json").run_once(lambda: table.overwrite(initial)),
         lambda: arrivals.add(feed.rows),
     )
 
@@ -107,7 +108,7 @@ def daily_recommendation_refresh(
     (label_day,) = prediction_days(log)
     folder = output / "days" / label_day
     # The store only grows, so its size tells whether it has changed.
-    inputs = {"n_events": sum(day.n_events for day in log.totals.values()), "settings": settings.to_json()}
+    inputs = {"n_events": log.n_events, "settings": settings.to_json()}
 
     def train() -> Figures:
         model, threshold = fit_model_and_threshold(log, settings) or (None, None)
@@ -115,7 +116,7 @@ def daily_recommendation_refresh(
             model.save(folder / "model")
         return {"threshold": threshold}
 
-    threshold = run_once(folder / "trained.json", inputs, train)["threshold"]
+    threshold = Stage(folder / "trained.json", inputs).run_once(train)["threshold"]
     if threshold is None:
         return publish_nothing(log, folder).drop("in_catalog")
 
@@ -123,7 +124,7 @@ def daily_recommendation_refresh(
         model = PurchaseModel.load(folder / "model")
         publish(log, model.score(candidate_pairs(log, settings)), threshold, catalog, folder)
 
-    run_once(folder / "published.json", inputs, score_and_publish)
+    Stage(folder / "published.json", inputs).run_once(score_and_publish)
     decisions = spark.read.schema(DECISIONS_SCHEMA).parquet((folder / "decisions").path)
     return decisions.where("in_catalog").drop("in_catalog")
 

@@ -13,6 +13,7 @@ from cartcast.operators.events import EventLog, RawLog
 from cartcast.operators.features import candidate_pairs, labelled_pairs
 from cartcast.operators.scores import score_by_interest, score_outcomes, scored_pairs, usable_scores
 from cartcast.operators.selection import (
+    as_signals,
     cart_picks,
     compare_strategies,
     decide,
@@ -24,10 +25,10 @@ from cartcast.operators.selection import (
 from cartcast.operators.thresholds import as_outcomes, tuned_threshold
 from cartcast.operators.tuning import fit_model_and_threshold
 from cartcast.operators.windows import prediction_days, training_days, with_enough_buys
-from cartcast.plans.common import open_catalog, open_log
+from cartcast.plans.common import open_catalog, open_log, open_log_at
 from cartcast.runtime import run_concurrently, small_table
 from cartcast.settings import MAIN, QUICK_MAIN, QUICK_VARIANT, Settings
-from cartcast.sources.inputs import read_catalog, read_log
+from cartcast.sources.inputs import read_catalog
 from cartcast.sources.locations import Location, PathName, output_folder, report
 from cartcast.sources.sinks import write_submission, write_table
 from cartcast.sources.tables import read_table, table_path
@@ -51,15 +52,13 @@ def publish(
         funnel(decisions).collect,
         lambda: write_submission(final_pairs(decisions), output / "submission"),
     )
-    report(
-        output, first_day=log.first_day, last_day=log.last_day, published=True, threshold=threshold, **counts.asDict()
-    )
+    report(output, **log.extent(), published=True, threshold=threshold, **counts.asDict())
     return decisions
 
 
 def publish_nothing(log: EventLog, output: Location) -> DataFrame:
     """Report that no window had enough buyers to tune on. No submission is written."""
-    report(output, first_day=log.first_day, last_day=log.last_day, published=False)
+    report(output, **log.extent(), published=False)
     return small_table(output.spark, DECISIONS_SCHEMA)
 
 
@@ -69,6 +68,7 @@ def run_recommendation(
     catalog_path: PathName,
     output_dir: PathName | None = None,
     settings: Settings = MAIN,
+    time_pattern: str | None = None,
 ) -> DataFrame:
     """From a raw log and a catalogue, each CSV or Parquet, to tomorrow's pairs in ``<output>/submission``.
 
@@ -77,7 +77,7 @@ def run_recommendation(
     """
     output = output_folder(spark, output_dir)
     catalog_lines = read_catalog(spark, catalog_path)
-    log = RawLog(read_log(spark, log_path, output / "staged_log"))
+    log = open_log_at(log_path, output, time_pattern)
     catalog = Catalog(catalog_lines, log.rows)
     trained = fit_model_and_threshold(log, settings)
     if trained is None:
@@ -109,13 +109,10 @@ def recommendation_scorecard(
     """Recommend from the log alone, then judge the picks by the purchases that the feed brought for that day."""
     decisions = recommend_next_day(spark, data_dir, output_dir, settings)
     feed = RawLog(read_table(spark, data_dir, "behavior_feed"))
-    return compare_strategies(
-        days=decisions.select("label_day").distinct(),
-        by_score=decisions.where("score >= threshold"),
-        by_cart=decisions.where("carted"),
-        bought=purchases(feed.only(BUY).events()),
-        catalog=open_catalog(spark, data_dir, feed.rows),
-    )
+    picks = as_signals(decisions, by_score="score >= threshold", by_cart="carted")
+    bought = as_signals(purchases(feed.only(BUY).events()), bought="true")
+    catalog = open_catalog(spark, data_dir, feed.rows)
+    return compare_strategies(decisions.select("label_day").distinct(), picks.union(bought), catalog)
 
 
 def recommend_from_scores(

@@ -9,9 +9,10 @@ from cartcast.functions.behavior import BUY, CART
 from cartcast.functions.metrics import f1_score, grid_floor, sums
 from cartcast.operators.ranking import ranking_quality
 from cartcast.operators.scores import past_scores, score_outcomes, usable_scores
-from cartcast.operators.selection import cart_picks, compare_strategies, purchases
+from cartcast.operators.selection import as_signals, compare_strategies
 from cartcast.operators.thresholds import (
     best_per_day,
+    condense,
     confusion_counts,
     summarise_history,
     threshold_curve,
@@ -20,6 +21,7 @@ from cartcast.operators.thresholds import (
 from cartcast.plans.common import open_catalog, open_log
 from cartcast.settings import MAIN, PRESETS, Settings
 from cartcast.sources.locations import PathName
+from cartcast.sources.sinks import checkpointed
 from cartcast.sources.tables import read_table
 
 
@@ -41,7 +43,7 @@ def final_threshold(spark: SparkSession, data_dir: PathName) -> DataFrame:
 
 def walk_forward_thresholds(spark: SparkSession, data_dir: PathName, settings: Settings = MAIN) -> DataFrame:
     """Judge each eligible day at the threshold that the days before it gave, beside its own best F1."""
-    outcomes = _outcomes(spark, data_dir)
+    outcomes = checkpointed(condense(_outcomes(spark, data_dir), settings))
     inherited = F.lag("next_threshold").over(Window.partitionBy("preset").orderBy("label_day"))
     days = (
         threshold_history(outcomes, [settings])
@@ -61,13 +63,12 @@ def fusion_backtest(spark: SparkSession, data_dir: PathName, threshold: float =
     """Compare score picks, the cart rule and their union against all catalogue purchases of each past day."""
     log = open_log(spark, data_dir)
     scores = usable_scores(past_scores(read_table(spark, data_dir, "pair_scores"), log))
-    return compare_strategies(
-        days=scores.select("label_day").distinct(),
-        by_score=scores.where(F.col("score") >= threshold),
-        by_cart=cart_picks(log.only(CART).events()),
-        bought=purchases(log.only(BUY).events()),
-        catalog=open_catalog(spark, data_dir, log.rows),
+    is_cart = f"behavior_type = {CART}"
+    actions = log.only(CART, BUY).events().withColumn("label_day", F.expr(f"date_add(event_date, int({is_cart}))"))
+    signals = as_signals(scores.where(F.col("score") >= threshold), by_score="true").union(
+        as_signals(actions, by_cart=is_cart, bought=f"behavior_type = {BUY}")
     )
+    return compare_strategies(scores.select("label_day").distinct(), signals, open_catalog(spark, data_dir, log.rows))
 
 
 def score_ranking_quality(spark: SparkSession, data_dir: PathName) -> DataFrame:

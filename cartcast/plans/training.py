@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from datetime import date
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.columns import PAIR_WINDOW
 from cartcast.operators.boosting import PurchaseModel
-from cartcast.operators.events import RawLog
+from cartcast.operators.events import EventLog
 from cartcast.operators.features import candidate_pairs
 from cartcast.operators.thresholds import recent_mean
 from cartcast.operators.training_set import TrainingSet, TrainingWindow
 from cartcast.operators.tuning import fit_latest_model, fit_window
+from cartcast.operators.windows import shifted, training_days
+from cartcast.plans.common import open_log_at
 from cartcast.runtime import map_concurrently, small_table
 from cartcast.settings import MAIN, QUICK_MAIN, QUICK_VARIANT, Settings
-from cartcast.sources.inputs import read_log
-from cartcast.sources.locations import Figures, PathName, output_folder, report, run_once
+from cartcast.sources.locations import Figures, Location, PathName, output_folder, report
 from cartcast.sources.sinks import write_csv, write_table
+from cartcast.sources.stages import Stage
 from cartcast.sources.tables import table_path
 
 _METRICS_SCHEMA = (
@@ -28,41 +30,58 @@ _SCORES_SCHEMA = "label_day date, user_id bigint, item_id bigint, n_trees int, s
 
 
 def run_backtest(
-    spark: SparkSession, log_path: PathName, output_dir: PathName | None = None, settings: Settings = MAIN
+    spark: SparkSession,
+    log_path: PathName,
+    output_dir: PathName | None = None,
+    settings: Settings = MAIN,
+    time_pattern: str | None = None,
 ) -> DataFrame:
     """Fit and tune every eligible window of a CSV or Parquet log, and return one row of metrics for each.
 
-    A window's metrics are stored in ``<output>/windows`` as soon as it is done, and a restart skips it unless
-    its pairs or the settings have changed. The last window's model is kept in ``<output>/models/<day>``.
+    A window's metrics are stored in ``<output>/windows`` as soon as it is done. A later run does not even build
+    its features, unless the settings or the event counts of its days have changed. The last window's model is
+    kept in ``<output>/models/<day>``.
     """
     output = output_folder(spark, output_dir)
-    training = TrainingSet.from_log(RawLog(read_log(spark, log_path, output / "staged_log")), settings)
-
-    def metrics_of(window: TrainingWindow) -> Figures:
-        model_folder = output / "models" / window.label_day
-        needs_model = window == training.windows[-1]
-
-        def fit() -> Figures:
-            tuned = fit_window(training, window.label_day, settings)
-            if needs_model:
-                tuned.model.save(model_folder)
-            return {"hundredths": tuned.hundredths, "f1": tuned.f1, "model_saved": needs_model}
-
-        marker = output / "windows" / f"{window.label_day}.json"
-        inputs = {"window": asdict(window), "settings": settings.to_json()}
-        figures = run_once(marker, inputs, fit, still_good=lambda done: done["model_saved"] or not needs_model)
-        return asdict(window) | figures | {"n_trees": settings.trees.n_trees, "threshold": figures["hundredths"] / 100}
-
-    # Newest first: those windows matter most if the run is stopped, and the last has the most to do.
-    metrics = map_concurrently(spark, metrics_of, training.windows[::-1])[::-1]
+    log = open_log_at(log_path, output, time_pattern)
+    stages = {day: _window_stage(log, day, settings, output) for day in training_days(log, settings)}
+    metrics = {day: figures for day, stage in stages.items() if (figures := stage.figures())}
+    training = TrainingSet.from_log(log, settings, skip=metrics.keys())
+    model_day = max([*metrics, *training.days], default=None)
+    model_folder = output / "models" / model_day
+
+    def fit(window: TrainingWindow) -> Figures:
+        tuned = fit_window(training, window.label_day, settings)
+        if window.label_day == model_day:
+            tuned.model.save(model_folder)
+        return {
+            "pos_n": window.pos_n,
+            "neg_n": window.neg_n,
+            "train_n": window.train_n,
+            "n_trees": tuned.model.n_trees,
+            "hundredths": tuned.hundredths,
+            "threshold": tuned.hundredths / 100,
+            "f1": tuned.f1,
+            "model_saved": window.label_day == model_day,
+        }
+
+    def fit_and_record(window: TrainingWindow) -> tuple[date, Figures]:
+        return window.label_day, stages[window.label_day].run(lambda: fit(window))
+
+    # Newest first: those windows matter most if the run is stopped.
+    metrics.update(map_concurrently(spark, fit_and_record, reversed(training.windows)))
+    if metrics and not metrics[model_day]["model_saved"]:
+        # The log has been cut back to a window that was not the last one when it was fitted.
+        fit_latest_model(log, settings).save(model_folder)
+    windows = [{"label_day": day, **metrics[day]} for day in sorted(metrics)]
     report(
         output,
-        n_windows=len(metrics),
-        mean_f1=fmean(window["f1"] for window in metrics) if metrics else None,
-        final_threshold=recent_mean([window["hundredths"] for window in metrics], settings),
-        model_day=max(training.days, default=None),
+        n_windows=len(windows),
+        mean_f1=fmean(window["f1"] for window in windows) if windows else None,
+        final_threshold=recent_mean([window["hundredths"] for window in windows], settings),
+        model_day=model_day,
     )
-    return write_table(small_table(spark, _METRICS_SCHEMA, metrics).coalesce(1), output / "metrics")
+    return write_table(small_table(spark, _METRICS_SCHEMA, windows).coalesce(1), output / "metrics")
 
 
 def window_backtest(
@@ -80,24 +99,28 @@ def window_backtest_variant(
 
 
 def run_training(
-    spark: SparkSession, log_path: PathName, output_dir: PathName | None = None, settings: Settings = MAIN
+    spark: SparkSession,
+    log_path: PathName,
+    output_dir: PathName | None = None,
+    settings: Settings = MAIN,
+    time_pattern: str | None = None,
 ) -> DataFrame:
     """Fit and save the production model, and score tomorrow's candidates with it as read back from storage.
 
     The scores are also exported to ``<output>/scores_csv``, which the score profile can read.
     """
     output = output_folder(spark, output_dir)
-    log = RawLog(read_log(spark, log_path, output / "staged_log"))
+    log = open_log_at(log_path, output, time_pattern)
     fitted = fit_latest_model(log, settings)
     if fitted is None:
-        report(output, first_day=log.first_day, last_day=log.last_day, trained=False)
+        report(output, **log.extent(), trained=False)
         return small_table(spark, _SCORES_SCHEMA)
     fitted.save(output / "model")
     model = PurchaseModel.load(output / "model")
     scored = model.score(candidate_pairs(log, model.settings))
     stored = write_table(scored.selectExpr(*PAIR_WINDOW, f"{model.n_trees} AS n_trees", "score"), output / "scores")
     write_csv(stored.drop("n_trees"), output / "scores_csv")
-    report(output, first_day=log.first_day, last_day=log.last_day, trained=True)
+    report(output, **log.extent(), trained=True)
     return stored
 
 
@@ -106,3 +129,8 @@ def train_latest_model(
 ) -> DataFrame:
     """Fit the model on the latest eligible window, save it, and score all of tomorrow's candidates."""
     return run_training(spark, table_path(data_dir, "behavior_log"), output_dir, settings)
+
+
+def _window_stage(log: EventLog, label_day: date, settings: Settings, output: Location) -> Stage:
+    totals = [log.totals.get(day) for day in shifted([label_day], range(-settings.window_days, 1))]
+    return Stage(output / "windows" / f"{label_day}.json", {"day_totals": totals, "settings": settings.to_json()})

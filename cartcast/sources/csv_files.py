@@ -15,6 +15,7 @@ from cartcast.functions.csv_fields import header_fields
 from cartcast.runtime import CONCURRENT_JOBS, map_concurrently
 from cartcast.sources.locations import PathName, existing_input, glob_escaped
 from cartcast.sources.sinks import checkpointed
+from cartcast.sources.tables import require_columns
 
 
 def read_csv_columns(spark: SparkSession, path: PathName, columns: Sequence[str]) -> DataFrame:
@@ -25,9 +26,7 @@ def read_csv_columns(spark: SparkSession, path: PathName, columns: Sequence[str]
     """
     layouts = defaultdict(list)
     for file, header in _headers(spark, path):
-        missing = [name for name in columns if name not in header]
-        if missing:
-            raise ValueError(f"{file} lacks the columns: {', '.join(missing)}")
+        require_columns(file, header, columns)
         layouts[len(header), tuple(header.index(name) for name in columns)].append(file)
     if not layouts:
         raise ValueError(f"{path} holds no CSV header")

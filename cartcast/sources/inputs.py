@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.sources.csv_files import read_csv_columns
 from cartcast.sources.locations import Location, PathName, existing_input
 from cartcast.sources.sinks import write_table
+from cartcast.sources.tables import require_columns
 
 
 def read_log(spark: SparkSession, path: PathName, staging: Location | None = None) -> DataFrame:
@@ -54,18 +55,11 @@ def read_scores(spark: SparkSession, path: PathName) -> DataFrame:
 
 
 def _is_parquet(source: Location) -> bool:
-    """Go by the name of the path or, for a folder, of the first data file below it."""
-    if source.path.rstrip("/").endswith(".parquet"):
-        return True
-    if source.is_file():
-        return False
-    names = [name for name in source.children() if not name.startswith(("_", "."))]
-    return bool(names) and _is_parquet(source / names[0])
+    """Go by the name of the path or, for a folder, of a data file below it."""
+    return source.path.rstrip("/").endswith(".parquet") or (source.first_file() or source).path.endswith(".parquet")
 
 
 def _parquet_columns(source: Location, columns: Sequence[str]) -> DataFrame:
     rows = source.spark.read.parquet(source.path)
-    missing = [name for name in columns if name not in rows.columns]
-    if missing:
-        raise ValueError(f"{source.path} lacks the columns: {', '.join(missing)}")
+    require_columns(source.path, rows.columns, columns)
     return rows.select(*columns)

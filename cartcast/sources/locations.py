@@ -9,7 +9,7 @@ import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -43,18 +43,24 @@ class Location:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
-    def children(self) -> list[str]:
+    def children(self) -> Iterator[str]:
         """Names directly in this folder; none if it does not exist."""
         file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        return [status.getPath().getName() for status in file_system.listStatus(path)]
+        if file_system.exists(path):
+            yield from (status.getPath().getName() for status in file_system.listStatus(path))
+
+    def first_file(self) -> Location | None:
+        """This file, or a data file somewhere below this folder; None if there is none."""
+        if self.is_file():
+            return self
+        below = ((self / name).first_file() for name in self.children() if not name.startswith(("_", ".")))
+        return next(filter(None, below), None)
 
     def write_json(self, content: Figures) -> None:
         file_system, path = self._resolve()
         stream = file_system.create(path, True)
         try:
-            stream.write(_to_json(content).encode())
+            stream.write(json.dumps(content, indent=2, default=str).encode())
         finally:
             stream.close()
 
@@ -121,30 +127,3 @@ def report(folder: Location, **figures: Any) -> None:
 
 def read_report(folder: Location) -> Figures | None:
     return (folder / "report.json").read_json()
-
-
-def run_once(
-    marker: Location,
-    inputs: Figures,
-    stage: Callable[[], Figures | None],
-    still_good: Callable[[Figures], bool] = lambda figures: True,
-) -> Figures:
-    """Run a stage of a job, and keep its figures in ``marker``.
-
-    If the stage has finished before with the same ``inputs``, and its figures are ``still_good``, those
-    figures are returned instead. This is what lets a restarted job go on where it stopped.
-    """
-    finished = marker.read_json()
-    if finished and _to_json(finished["inputs"]) == _to_json(inputs) and still_good(finished["figures"]):
-        logger.info("%s: already done", marker.path)
-        return finished["figures"]
-    if finished:
-        # The stage is about to replace its output, which must not pass for finished if it stops halfway.
-        marker.write_json({})
-    figures = json.loads(_to_json(stage() or {}))
-    marker.write_json({"inputs": inputs, "figures": figures})
-    return figures
-
-
-def _to_json(content: Figures) -> str:
-    return json.dumps(content, indent=2, default=str)

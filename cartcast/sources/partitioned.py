@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartcast.runtime import cached, small_table
-from cartcast.sources.locations import Figures, Location, run_once
+from cartcast.sources.locations import Figures, Location
+from cartcast.sources.stages import Stage
 
 
 class PartitionedTable:
@@ -76,7 +77,7 @@ class UpdatableTable(PartitionedTable):
         journal = Location(self.location.spark, f"{self.location.path}_merges")
         staged = UpdatableTable(journal / "staged", self.schema, self.partition_by)
 
-        def stage() -> Figures:
+        def prepare() -> Figures:
             if not self.partitions():
                 return {"first_load": True}
             with cached(changes.select(*self.schema.names)) as arrived:
@@ -86,7 +87,7 @@ class UpdatableTable(PartitionedTable):
             return {"first_load": False, "partitions": sorted(touched)}
 
         def publish() -> Figures:
-            plan = run_once(journal / f"{batch_id}-staged.json", {}, stage)
+            plan = Stage(journal / f"{batch_id}-staged.json").run_once(prepare)
             if plan["first_load"]:
                 self.replace_partitions(changes)
                 return {"partitions": sorted(self.partitions())}
@@ -94,7 +95,7 @@ class UpdatableTable(PartitionedTable):
                 self._write(staged.read(), "dynamic")
             return {"partitions": plan["partitions"]}
 
-        return run_once(journal / f"{batch_id}-published.json", {}, publish)["partitions"]
+        return Stage(journal / f"{batch_id}-published.json").run_once(publish)["partitions"]
 
     def upsert(self, rows: DataFrame, batch_id: int, key: Sequence[str]) -> list[str]:
         """A ``merge`` in which ``rows`` take the place of the stored rows with the same ``key``."""

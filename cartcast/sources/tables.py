@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import posixpath
 import re
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from cartcast.sources.locations import PathName, existing_input
+from cartcast.sources.locations import Location, PathName, existing_input
 
 # The columns that jobs use; the files may hold more.
 SCHEMAS = {
@@ -31,16 +33,29 @@ def table_path(data_dir: PathName, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: PathName, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(existing_input(spark, table_path(data_dir, table)).path)
+    return spark.read.schema(SCHEMAS[table]).parquet(_checked_source(spark, data_dir, table).path)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: PathName, table: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: PathName, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream of its files, including those that are added to its folder later."""
-    source = existing_input(spark, table_path(data_dir, table))
+    source = _checked_source(spark, data_dir, table)
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern, so a single file is given as a pattern that matches only it.
     return reader.parquet(re.sub(r"[^/]+\Z", r"{\g<0>}", source.path) if source.is_file() else source.path)
+
+
+def require_columns(source: object, found: Collection[str], needed: Iterable[str]) -> None:
+    missing = [name for name in needed if name not in found]
+    if missing:
+        raise ValueError(f"{source} lacks the columns: {', '.join(missing)}")
+
+
+def _checked_source(spark: SparkSession, data_dir: PathName, table: str) -> Location:
+    """Under a declared schema a missing column would read as null, and every row would be dropped unnoticed."""
+    source = existing_input(spark, table_path(data_dir, table))
+    if source.first_file() is not None:
+        found = spark.read.parquet(source.path).columns
+        require_columns(source.path, found, StructType.fromDDL(SCHEMAS[table]).names)
+    return source

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.operators.catalog import latest_lines
-from cartcast.sources.locations import PathName, output_folder, run_once
+from cartcast.sources.locations import PathName, output_folder
 from cartcast.sources.partitioned import UpdatableTable
+from cartcast.sources.stages import Stage
 from cartcast.sources.tables import stream_table
 from cartcast.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -26,7 +27,7 @@ def stream_catalog_upsert(
     """
     output = output_folder(spark, output_dir)
     lines = stream_table(spark, data_dir, "item_catalog", pace.files_per_batch)
-    layout = run_once(output / "layout.json", {}, lambda: {"n_buckets": n_buckets})
+    layout = Stage(output / "layout.json").run_once(lambda: {"n_buckets": n_buckets})
 
     def items_of(rows: DataFrame) -> DataFrame:
         return latest_lines(rows, F.expr("max(line_no) AS line_no")).selectExpr(

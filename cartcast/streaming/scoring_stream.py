@@ -17,7 +17,7 @@ from cartcast.operators.windows import shifted
 from cartcast.plans.common import open_log
 from cartcast.runtime import small_table
 from cartcast.settings import QUICK_MAIN, Settings
-from cartcast.sources.locations import Figures, Location, PathName, existing_input, output_folder, run_once
+from cartcast.sources.locations import Location, PathName, existing_input, output_folder
 from cartcast.sources.partitioned import UpdatableTable
 from cartcast.sources.tables import stream_table
 from cartcast.streaming.runner import CATCH_UP, Pace, run_stream
@@ -90,17 +90,11 @@ def stream_candidate_scores(
     records = stream_table(spark, data_dir, "behavior_feed", pace.files_per_batch)
     output = output_folder(spark, output_dir)
     model_folder = output / "model" if model_dir is None else existing_input(spark, model_dir)
-
-    def train() -> Figures:
+    if model_dir is None and not PurchaseModel.is_saved_in(model_folder):
         model = fit_latest_model(history, settings)
-        if model is not None:
-            model.save(model_folder)
-        return {"trained": model is not None}
-
-    if model_dir is None:
-        outcome = run_once(output / "trained.json", {}, train, still_good=lambda done: done["trained"])
-        if not outcome["trained"]:
+        if model is None:
             return small_table(spark, _SCORES_SCHEMA)
+        model.save(model_folder)
     scores = LiveScores(history, PurchaseModel.load(model_folder), output)
     run_stream(records, output, scores.take_batch, pace)
     return scores.current()

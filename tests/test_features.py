@@ -7,8 +7,9 @@ from cartcast import MAIN, VARIANT, BehaviorWeights
 from cartcast.columns import FEATURES, PAIR, PAIR_WINDOW
 from cartcast.operators.features import candidate_pairs, labelled_pairs
 from cartcast.operators.windows import search_backwards, training_days
-from cartcast.plans.common import open_log
+from cartcast.plans.common import open_log, open_log_at
 from cartcast.plans.feature_tables import prediction_candidates, single_window_features, training_features
+from cartcast.sources.locations import output_folder
 from tests.shops import TINY_LOG, day, write_shop
 from tests.support import assert_rows, rows_of
 
@@ -69,6 +70,14 @@ def test_the_label_day_and_later_never_reach_the_features(spark, tiny_shop, tmp_
     assert rows_of(after, "user_id", "label") == [(1, 1), (2, 1)]
 
 
+def test_finer_times_are_accepted_by_pattern_and_keep_their_minutes(spark, tmp_path):
+    log = [(1, 10, 3, "2014-12-01 22:30:00"), (2, 10, 3, "2014-12-01 25:00:00"), (3, 10, 3, "2015")]
+    path, output = write_shop(tmp_path, behavior_log=log) / "behavior_log.parquet", output_folder(spark)
+    assert open_log_at(path, output).n_events == 0
+    candidates = candidate_pairs(open_log_at(path, output, time_pattern=r" \d\d:\d\d:\d\d$"), MAIN)
+    assert rows_of(candidates, "label_day", "user_id", "hours_to_pred") == [(day(2), 1, 1.5)]
+
+
 def test_the_variant_starts_later(spark, odd_shop):
     log = open_log(spark, odd_shop)
     assert training_days(log, MAIN)[:3] == [date(2014, 3, 11), date(2014, 3, 12), day(-1)]

@@ -2,7 +2,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from cartcast.sources.locations import Location, output_folder, run_once, shared_folder
+from cartcast.sources.locations import Location, output_folder, shared_folder
+from cartcast.sources.stages import Stage
+from cartcast.sources.tables import read_table, stream_table
+from tests.shops import write_rows
 from tests.support import Stopped
 
 
@@ -34,19 +37,26 @@ def test_a_local_session_gets_a_checkpoint_folder():
 
 def test_a_stage_runs_again_only_for_other_inputs(spark, tmp_path):
     marker = Location(spark, str(tmp_path / "new" / "stage.json"))
-    assert run_once(marker, {"days": (1, 2)}, lambda: {"n": 1}) == {"n": 1}
-    assert run_once(marker, {"days": (1, 2)}, lambda: {"n": 2}) == {"n": 1}
-    assert run_once(marker, {"days": (1, 3)}, lambda: {"n": 3}) == {"n": 3}
+    assert Stage(marker, {"days": (1, 2)}).run_once(lambda: {"n": 1}) == {"n": 1}
+    assert Stage(marker, {"days": (1, 2)}).run_once(lambda: {"n": 2}) == {"n": 1}
+    assert Stage(marker, {"days": (1, 3)}).run_once(lambda: {"n": 3}) == {"n": 3}
 
 
 def test_a_stopped_stage_does_not_count_as_its_earlier_run(spark, tmp_path):
     marker = Location(spark, str(tmp_path / "stage.json"))
-    run_once(marker, {"version": 1}, lambda: {"n": 1})
+    Stage(marker, {"version": 1}).run_once(lambda: {"n": 1})
     with pytest.raises(Stopped):
-        run_once(marker, {"version": 2}, Mock(side_effect=Stopped))
-    assert run_once(marker, {"version": 1}, lambda: {"n": 3}) == {"n": 3}
+        Stage(marker, {"version": 2}).run_once(Mock(side_effect=Stopped))
+    assert Stage(marker, {"version": 1}).run_once(lambda: {"n": 3}) == {"n": 3}
 
 
 def test_a_half_written_marker_is_ignored(spark, tmp_path):
     (tmp_path / "stage.json").write_text('{"inputs": {}, "fig')
-    assert run_once(Location(spark, str(tmp_path / "stage.json")), {}, lambda: {"n": 1}) == {"n": 1}
+    assert Stage(Location(spark, str(tmp_path / "stage.json"))).run_once(lambda: {"n": 1}) == {"n": 1}
+
+
+def test_a_table_that_lacks_a_column_is_refused(spark, tmp_path):
+    write_rows(tmp_path / "behavior_log.parquet", "item_catalog", [(1, 2, 3)])
+    for open_table in (read_table, stream_table):
+        with pytest.raises(ValueError, match="lacks the columns: user_id, behavior_type, time_text"):
+            open_table(spark, tmp_path, "behavior_log")

@@ -27,6 +27,7 @@ def test_the_two_rules_and_the_catalogue_worked_by_hand(spark, tiny_shop, tmp_pa
     assert report_of(tmp_path) == {
         "first_day": "2014-12-15",
         "last_day": "2014-12-18",
+        "n_events": 13,
         "published": True,
         "threshold": 0.5,
         "n_candidates": 5,
