@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.jobs import JOBS
 from cartcast.operators.csv_ingest import FILE_KINDS
-from cartcast.plans.ingestion import ingest_lines
+from cartcast.plans.ingestion import run_ingestion
 from cartcast.plans.profiles import run_score_profile
 from cartcast.plans.recommendation import run_recommendation
 from cartcast.plans.traffic import run_hourly_traffic
 from cartcast.plans.training import run_backtest, run_training
 from cartcast.settings import MAIN, PRESETS, Settings
-from cartcast.sources.csv_files import read_csv_lines
 from cartcast.sources.locations import output_folder, read_report
 from cartcast.sources.sinks import write_table
 from cartcast.streaming.runner import Pace
@@ -93,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = commands.add_parser("ingest", parents=[output], help="load CSV files and quarantine bad lines")
     ingest.add_argument("--kind", choices=FILE_KINDS, required=True)
     ingest.add_argument("--files", required=True, help="a CSV file or a folder of them")
-    ingest.set_defaults(action=_ingest)
+    ingest.set_defaults(action=lambda spark, given: run_ingestion(spark, given.files, given.kind, given.output))
 
     commands.add_parser("list", help="name the jobs that 'run' accepts")
     run = commands.add_parser("run", parents=[model], help="run any job on a folder of the shop's tables")
@@ -136,10 +135,6 @@ def _recommend(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return decisions.where("recommended")
 
 
-def _ingest(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    return ingest_lines(read_csv_lines(spark, given.files, given.kind), given.kind, given.output)
-
-
 def _run_job(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     job = JOBS[given.job]
     parameters = inspect.signature(job).parameters

@@ -1,6 +1,6 @@
 """Checking and typing handed-in CSV files, given as rows of (file_id, kind, line_no, line_text).
 
-Every line is judged on its own against its file's header, so a huge file is spread over many tasks.
+Every line is checked on its own against its file's header, so a huge file is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -122,7 +122,7 @@ def audit_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame, headers: DataFrame, kind: FileKind) -> DataFrame:
+def classify_lines(lines: DataFrame, headers: DataFrame, kind: FileKind) -> DataFrame:
     """The lines below the headers with the kind's fields by name, and a ``reason`` if they are rejected."""
     names = [*kind.needed, *kind.optional]
     layouts = headers.selectExpr("*", *(f"int(array_position(header, '{name}')) - 1 AS {name}_at" for name in names))

@@ -12,9 +12,10 @@ from pyspark.sql.types import ArrayType, StringType, StructField
 BROADCAST_LIMIT_SETTING = "spark.cartcast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-# Keys above this share of the rows are split, which makes at most 1 / HOT_SHARE of them.
+# Keys above this share of the rows are split, so there can be only about 1 / HOT_SHARE of them.
 HOT_SHARE = 0.001
 
+_SAMPLE_ROWS = 1_000_000
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -52,10 +53,13 @@ class Lookup:
 
     @cached_property
     def _is_hot(self) -> Column:
+        """Whether a row has a hot key. A sample decides, since a wrong guess changes only the balance."""
         key_hash = f"xxhash64({', '.join(self.key)})"
-        hashes = self.traffic.selectExpr(f"{key_hash} AS key_hash")
-        ((hot,),) = hashes.freqItems(["key_hash"], HOT_SHARE).collect()
-        return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})") if hot else F.lit(False)
+        n_rows = self.traffic.count()
+        n_sampled = min(n_rows, _SAMPLE_ROWS)
+        counts = self.traffic.sample(n_sampled / max(n_rows, 1), seed=0).groupBy(F.expr(key_hash)).count()
+        hot = [f"{value}L" for value, _ in counts.where(F.col("count") > HOT_SHARE * n_sampled).collect()]
+        return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else F.lit(False)
 
 
 def _field_bytes(field: StructField) -> str:

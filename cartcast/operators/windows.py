@@ -36,7 +36,7 @@ def prediction_days(log: EventLog) -> list[date]:
 
 
 def with_enough_buys(days: Iterable[date], log: EventLog, settings: Settings) -> list[date]:
-    """Those of ``days`` that could be eligible, judging by the log's daily totals alone."""
+    """Those of ``days`` that could be eligible, going by the log's daily totals alone."""
     return [day for day in days if day in log.totals and log.totals[day].n_buys >= settings.min_positives]
 
 

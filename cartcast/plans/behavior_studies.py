@@ -74,7 +74,7 @@ def window_length_comparison(
 ) -> DataFrame:
     """For each look-back length, the pairs it produces and the share of purchases it can reach.
 
-    All lengths are judged on the label days that the longest allows. No window is built: an active day of a
+    All lengths are evaluated on the label days that the longest allows. No window is built: an active day of a
     pair stands for the label days within reach, up to the pair's next active day.
     """
     log = open_log(spark, data_dir)

@@ -35,15 +35,15 @@ seen AS (
     FROM (SELECT *, unnest(range(1, 8)) AS ahead FROM events) GROUP BY ALL),
 bought AS (
     SELECT DISTINCT event_date AS label_day, user_id, item_id, true AS bought FROM events WHERE behavior_type = 4),
-judged AS (
+evaluated AS (
     FROM seen FULL JOIN bought USING (label_day, user_id, item_id)
     WHERE label_day BETWEEN (SELECT first_day + 7 FROM span) AND (SELECT last_day FROM span))
 SELECT *, pos_n / nullif(n_pairs, 0) AS positive_rate, pos_n / nullif(n_bought, 0) AS coverage
 FROM (
     SELECT window_days,
-        (SELECT count(*) FROM judged WHERE days_before <= window_days) AS n_pairs,
-        (SELECT count(*) FROM judged WHERE bought) AS n_bought,
-        (SELECT count(*) FROM judged WHERE bought AND days_before <= window_days) AS pos_n
+        (SELECT count(*) FROM evaluated WHERE days_before <= window_days) AS n_pairs,
+        (SELECT count(*) FROM evaluated WHERE bought) AS n_bought,
+        (SELECT count(*) FROM evaluated WHERE bought AND days_before <= window_days) AS pos_n
     FROM (SELECT unnest([1, 2, 3, 7]) AS window_days))"""
 
 PURCHASE_RATE_BY_RECENCY = f"""

@@ -7,6 +7,7 @@ from datetime import date
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartcast.columns import FEATURES, PAIR_WINDOW
 from cartcast.functions.metrics import f1_score
@@ -36,7 +37,7 @@ _CURVE_SCHEMA = "n_trees int, train_day date, test_day date, train_loss double,
 def holdout_backtest(
     spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = QUICK_MAIN
 ) -> DataFrame:
-    """Real next-day quality: each eligible window is judged with the model and threshold known before it."""
+    """Real next-day quality: each eligible window is evaluated with the model and threshold known before it."""
     training = TrainingSet.from_log(open_log(spark, data_dir), settings)
     steps = list(zip(training.days, training.days[1:]))
     held_out = PartitionedTable(
@@ -62,8 +63,9 @@ def holdout_backtest(
         ),
     )
     outcomes = held_out.read(training.days[1:])
+    # One row per window, so the calendar bounds the broadcast.
     return (
-        outcomes.join(schedule, "label_day")
+        outcomes.join(F.broadcast(schedule), "label_day")
         .groupBy(*schedule.columns)
         .agg(*confusion_counts("threshold"))
         .join(ranking_quality(outcomes, ["label_day"]), "label_day")
@@ -127,7 +129,7 @@ def model_settings_search(
 ) -> DataFrame:
     """Choose between the presets' balancing and threshold grids, and between tree sizes, by held-out F1.
 
-    Each combination is fitted and tuned on the second latest eligible window and judged on the latest.
+    Each combination is fitted and tuned on the second latest eligible window and evaluated on the latest.
     Everything else, such as the number of trees, is taken from ``settings``.
     """
     presets = [

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.operators.csv_ingest import FILE_KINDS, audit_files, file_headers, judge_lines
+from cartcast.operators.csv_ingest import FILE_KINDS, audit_files, file_headers, classify_lines
 from cartcast.runtime import run_concurrently
+from cartcast.sources.csv_files import read_csv_lines
 from cartcast.sources.locations import PathName, output_folder, report
 from cartcast.sources.sinks import write_table
 from cartcast.sources.tables import read_table
@@ -22,9 +23,9 @@ def ingest_lines(lines: DataFrame, kind: str, output_dir: PathName | None = None
     output = output_folder(spark, output_dir)
     lines = lines.where(F.col("kind") == kind)
     headers = file_headers(lines)
-    judged = judge_lines(lines, headers, FILE_KINDS[kind])
-    typed = FILE_KINDS[kind].to_table(judged.where("reason IS NULL"))
-    rejected = judged.where("reason IS NOT NULL").select("file_id", "line_no", "line_text", "reason")
+    classified = classify_lines(lines, headers, FILE_KINDS[kind])
+    typed = FILE_KINDS[kind].to_table(classified.where("reason IS NULL"))
+    rejected = classified.where("reason IS NOT NULL").select("file_id", "line_no", "line_text", "reason")
     refused = headers.where("missing_columns != ''").select("file_id", "missing_columns")
     stored, n_rejected, n_refused = run_concurrently(
         spark,
@@ -36,6 +37,12 @@ def ingest_lines(lines: DataFrame, kind: str, output_dir: PathName | None = None
     return stored
 
 
+def run_ingestion(spark: SparkSession, path: PathName, kind: str, output_dir: PathName | None = None) -> DataFrame:
+    """``ingest_lines`` for a CSV file or a folder of them. A file with a later name is a later file."""
+    output = output_folder(spark, output_dir)
+    return ingest_lines(read_csv_lines(spark, path, kind, output / "staged_lines"), kind, output.path)
+
+
 def ingest_behavior_csv(spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None) -> DataFrame:
     """Load behaviour files, whatever their column order, into one table of typed actions."""
     return ingest_lines(read_table(spark, data_dir, "csv_lines"), "behavior", output_dir)

@@ -13,6 +13,7 @@ from cartcast.operators.training_set import eligible_windows
 from cartcast.operators.windows import prediction_days
 from cartcast.plans.common import open_log
 from cartcast.plans.training import train_latest_model
+from cartcast.runtime import for_sketching
 from cartcast.settings import MAIN, QUICK_MAIN, Settings
 from cartcast.sources.inputs import read_scores
 from cartcast.sources.locations import PathName
@@ -32,7 +33,7 @@ def run_score_profile(spark: SparkSession, scores_path: PathName) -> DataFrame:
 
 
 def score_profile(spark: SparkSession, data_dir: PathName) -> DataFrame:
-    """Profile the outside scorer's scores, to judge where a cut-off would fall."""
+    """Profile the outside scorer's scores, to see where a cut-off would fall."""
     return run_score_profile(spark, table_path(data_dir, "pair_scores"))
 
 
@@ -47,7 +48,7 @@ def approx_score_percentiles(spark: SparkSession, data_dir: PathName, accuracy:
     """Each day's upper score percentiles in one pass, off by at most ``1 / accuracy`` of the day in rank."""
     fractions = [percent / 100 for percent in SCORE_PERCENTS]
     return (
-        read_table(spark, data_dir, "pair_scores")
+        for_sketching(read_table(spark, data_dir, "pair_scores"))
         .where(F.isnotnull("label_day") & is_finite("score"))
         .groupBy("label_day")
         .agg(F.count("*").alias("count"), F.percentile_approx("score", fractions, accuracy).alias("percentiles"))

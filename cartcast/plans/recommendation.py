@@ -106,7 +106,7 @@ def recommend_next_day_variant(
 def recommendation_scorecard(
     spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = QUICK_MAIN
 ) -> DataFrame:
-    """Recommend from the log alone, then judge the picks by the purchases that the feed brought for that day."""
+    """Recommend from the log alone, then evaluate the picks by the purchases that the feed brought for that day."""
     decisions = recommend_next_day(spark, data_dir, output_dir, settings)
     feed = RawLog(read_table(spark, data_dir, "behavior_feed"))
     picks = as_signals(decisions, by_score="score >= threshold", by_cart="carted")

@@ -1,4 +1,4 @@
-"""Judging an outside scorer against what was really bought, and tuning its threshold."""
+"""Evaluating an outside scorer against what was really bought, and tuning its threshold."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ def final_threshold(spark: SparkSession, data_dir: PathName) -> DataFrame:
 
 
 def walk_forward_thresholds(spark: SparkSession, data_dir: PathName, settings: Settings = MAIN) -> DataFrame:
-    """Judge each eligible day at the threshold that the days before it gave, beside its own best F1."""
+    """Evaluate each eligible day at the threshold that the days before it gave, beside its own best F1."""
     outcomes = checkpointed(condense(_outcomes(spark, data_dir), settings))
     inherited = F.lag("next_threshold").over(Window.partitionBy("preset").orderBy("label_day"))
     days = (

@@ -13,7 +13,7 @@ from cartcast.operators.events import count_by_time
 from cartcast.operators.features import spread_over_windows
 from cartcast.operators.windows import calendar, training_days
 from cartcast.plans.common import open_log
-from cartcast.runtime import small_table
+from cartcast.runtime import for_sketching, small_table
 from cartcast.settings import MAIN, Settings
 from cartcast.sources.inputs import read_log_times
 from cartcast.sources.locations import PathName, output_folder, report
@@ -77,7 +77,7 @@ def approx_window_sizes(spark: SparkSession, data_dir: PathName, settings: Setti
     """
     log = open_log(spark, data_dir)
     counted = {"users": "user_id", "items": "item_id", "pairs": "xxhash64(user_id, item_id)"}
-    days = log.events(log.days).groupBy("event_date").agg(
+    days = for_sketching(log.events(log.days)).groupBy("event_date").agg(
         F.expr("count(*) AS n_events"),
         *(F.expr(f"hll_sketch_agg({key}, {_SKETCH_BITS}) AS {name}") for name, key in counted.items()),
     )
@@ -98,7 +98,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: PathName, min_share: float =
     A frequent-items summary of fixed size names the suspects and misses none; only those are then counted.
     """
     events = open_log(spark, data_dir).events()
-    ((users, items),) = events.freqItems(["user_id", "item_id"], min_share * 0.9).collect()
+    ((users, items),) = for_sketching(events).freqItems(["user_id", "item_id"], min_share * 0.9).collect()
     keys = events.selectExpr(
         f"stack(2, 'user', {_only_if_in('user_id', users)}, 'item', {_only_if_in('item_id', items)})"
         " AS (key_kind, key_id)"

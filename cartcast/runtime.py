@@ -1,4 +1,4 @@
-"""Small helpers for running Spark work: caching, concurrent jobs and tables of a few figures."""
+"""Small helpers for running Spark work: caching, sketching, concurrent jobs and tables of a few figures."""
 
 from __future__ import annotations
 
@@ -18,17 +18,35 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 16
 
+_MAX_SKETCHES = 10_000
+
+_ADAPT_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the block. The lineage stays, so blocks of a lost executor are recomputed."""
-    rows.persist()
+    # Without this setting a cache keeps all shuffle partitions, however few rows they hold.
+    session_settings = rows.sparkSession.conf
+    is_default = session_settings.get(_ADAPT_CACHES, None) is None
+    if is_default:
+        session_settings.set(_ADAPT_CACHES, "true")
+    try:
+        rows.persist()
+    finally:
+        if is_default:
+            session_settings.unset(_ADAPT_CACHES)
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Bound the number of tasks that read ``rows``: each makes a sketch, and one task must merge them all."""
+    return rows.coalesce(_MAX_SKETCHES)
+
+
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.csv_fields import header_fields
 from cartcast.runtime import CONCURRENT_JOBS, map_concurrently
-from cartcast.sources.locations import PathName, existing_input, glob_escaped
-from cartcast.sources.sinks import checkpointed
+from cartcast.sources.locations import Location, PathName, existing_input, glob_escaped
+from cartcast.sources.sinks import checkpointed, write_table
 from cartcast.sources.tables import require_columns
 
 
@@ -34,19 +35,21 @@ def read_csv_columns(spark: SparkSession, path: PathName, columns: Sequence[str]
     def read(width: int, positions: Sequence[int], files: list[str]) -> DataFrame:
         names = dict(zip(positions, columns))
         schema = ", ".join(f"`{names.get(position, f'unused_{position}')}` string" for position in range(width))
-        rows = spark.read.csv([glob_escaped(file) for file in files], schema=schema, header=True, escape='"')
+        paths = [glob_escaped(file) for file in files] if len(layouts) > 1 else [os.fspath(path)]
+        rows = spark.read.csv(paths, schema=schema, header=True, escape='"')
         read_order = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
         return rows.select(*columns, F.expr(read_order).alias("read_order"))
 
     return reduce(DataFrame.unionByName, (read(*layout, files) for layout, files in layouts.items()))
 
 
-def read_csv_lines(spark: SparkSession, path: PathName, kind: str) -> DataFrame:
+def read_csv_lines(spark: SparkSession, path: PathName, kind: str, staging: Location) -> DataFrame:
     """The lines of a CSV file or folder as (file_id, kind, line_no, line_text); the id is the file's path.
 
-    Large files stay split over tasks: only the line count of each split is brought together.
+    Large files stay split over tasks: only the line count of each split is brought together. The lines are
+    first copied to ``staging``, because a second scan may cut the files differently.
     """
-    lines = _lines(spark, path)
+    lines = write_table(_lines(spark, path), staging)
     earlier = Window.partitionBy("file_id").orderBy("split_start")
     splits = checkpointed(
         lines.groupBy("file_id", "split_start")
@@ -63,7 +66,7 @@ def read_csv_lines(spark: SparkSession, path: PathName, kind: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, path: PathName) -> DataFrame:
-    """Lines with a position that counts up within their split, the same on every scan and retry."""
+    """Lines with a position that counts up within their split."""
     return spark.read.text(existing_input(spark, path).path).selectExpr(
         "_metadata.file_path AS file_id",
         "_metadata.file_block_start AS split_start",

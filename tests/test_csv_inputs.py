@@ -5,11 +5,12 @@ import gzip
 import pytest
 
 from cartcast.operators.catalog import latest_lines
-from cartcast.plans.ingestion import ingest_behavior_csv, ingest_lines
+from cartcast.plans.ingestion import ingest_behavior_csv, ingest_lines, run_ingestion
 from cartcast.plans.profiles import run_score_profile
 from cartcast.plans.traffic import run_hourly_traffic
 from cartcast.sources.csv_files import read_csv_lines
 from cartcast.sources.inputs import read_catalog, read_log, read_scores
+from cartcast.sources.locations import output_folder
 from cartcast.sources.tables import read_table
 from tests.shops import ODD_FILES, TINY_LOG
 from tests.support import csv_parts, report_of, rows_of, session_settings
@@ -41,11 +42,12 @@ def test_the_last_catalogue_line_wins_across_splits_and_files(spark, tmp_path):
         assert rows_of(latest_lines(read_catalog(spark, tmp_path))) == [("0", 5), ("1", -1), ("2", 2998), ("3", 2999)]
 
 
-def test_lines_are_numbered_across_splits(spark, tmp_path):
+def test_lines_keep_their_numbers_however_files_are_split(spark, tmp_path):
     for name, n_lines in {"long.csv": 5000, "short.csv": 3}.items():
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, n_lines + 1)))
     with session_settings(spark, MANY_SPLITS):
-        lines = rows_of(read_csv_lines(spark, tmp_path, "scores"), "line_no", "line_text")
+        numbered = read_csv_lines(spark, tmp_path, "scores", output_folder(spark))
+    lines = rows_of(numbered, "line_no", "line_text")
     assert len(lines) == 5003 and all(str(number) == text for number, text in lines)
 
 
@@ -54,7 +56,7 @@ def test_real_files_are_ingested_like_their_lines(spark, odd_shop, tmp_path, kin
     for (number, file_kind), lines in ODD_FILES.items():
         if file_kind == kind:
             (tmp_path / f"{number}.csv").write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
-    from_files = ingest_lines(read_csv_lines(spark, tmp_path, kind), kind).drop("file_id")
+    from_files = run_ingestion(spark, tmp_path, kind).drop("file_id")
     from_table = ingest_lines(read_table(spark, odd_shop, "csv_lines"), kind).drop("file_id")
     assert from_files.count() == from_table.count() > 0 and from_files.exceptAll(from_table).isEmpty()
 

@@ -15,6 +15,7 @@ from cartcast.plans import (
     traffic_sql,
     training_sets_sql,
 )
+from cartcast.runtime import map_concurrently
 from cartcast.streaming import catalog_stream_sql, feed_streams_sql, log_streams_sql
 from tests.support import assert_matches_sql
 
@@ -72,8 +73,9 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("shop_name", ["month_shop", "odd_shop", "empty_shop"])
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, request, job, shop_name):
-    shop = request.getfixturevalue(shop_name)
-    assert_matches_sql(JOBS[job](spark, str(shop)), shop, STATEMENTS[job])
+def test_job_matches_its_statement(spark, month_shop, odd_shop, empty_shop, job):
+    def check(shop):
+        assert_matches_sql(JOBS[job](spark, str(shop)), shop, STATEMENTS[job])
+
+    map_concurrently(spark, check, [month_shop, odd_shop, empty_shop])

@@ -9,6 +9,7 @@ from cartcast.plans.common_sql import FEED_EVENTS, PAIRS
 from cartcast.plans.profiles import model_score_profile, run_score_profile
 from cartcast.plans.training import train_latest_model, window_backtest, window_backtest_variant
 from cartcast.plans.training_sets_sql import BALANCE_PLAN
+from cartcast.runtime import map_concurrently
 from cartcast.settings import QUICK_MAIN, QUICK_VARIANT
 from cartcast.sources.locations import Location
 from tests.shops import day, predictable_tables, write_shop
@@ -88,7 +89,6 @@ def test_the_exported_scores_have_the_profile_of_the_stored_ones(spark, odd_shop
     assert_rows([(count, mean, p50) for count, mean, _, _, p50, *_ in profile], query(odd_shop, expected))
 
 
-@pytest.mark.parametrize("shop_name", ["tiny_shop", "empty_shop"])
 @pytest.mark.parametrize(
     "job",
     [
@@ -106,5 +106,5 @@ def test_the_exported_scores_have_the_profile_of_the_stored_ones(spark, odd_shop
         "stream_candidate_scores",
     ],
 )
-def test_without_an_eligible_window_there_are_no_rows(spark, request, job, shop_name):
-    assert JOBS[job](spark, request.getfixturevalue(shop_name)).collect() == []
+def test_without_an_eligible_window_there_are_no_rows(spark, tiny_shop, empty_shop, job):
+    assert map_concurrently(spark, lambda shop: JOBS[job](spark, shop).collect(), [tiny_shop, empty_shop]) == [[], []]
