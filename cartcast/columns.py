@@ -10,3 +10,15 @@ LAST_DAY_COUNTS = ["last_day_view_cnt", "last_day_cart_cnt", "last_day_buy_cnt"]
 
 # The model's inputs, in the order of its feature vector.
 FEATURES = [*COUNTS, "script_b_score", *LAST_DAY_COUNTS, "cart_ratio", "hours_to_pred"]
+
+# The features with what identifies and describes their pair, in the order of the stored tables.
+FEATURE_TABLE = [
+    *PAIR_WINDOW,
+    *COUNTS,
+    "last_time",
+    "item_category",
+    "script_b_score",
+    *LAST_DAY_COUNTS,
+    "cart_ratio",
+    "hours_to_pred",
+]

@@ -27,6 +27,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= limit
 
 
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep at least the rows whose key occurs in ``keys``, to spare a later shuffle the others.
+
+    If the keys are too many to broadcast, filtering would itself need a shuffle, so all rows stay.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
 class Lookup:
     """A table with one row per ``key``, to be joined onto many rows.
 

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.columns import COUNTS, LAST_DAY_COUNTS, PAIR_WINDOW
+from cartcast.columns import FEATURE_TABLE, PAIR_WINDOW
 from cartcast.functions.metrics import sums
 from cartcast.operators.features import candidate_pairs, labelled_pairs, pair_outcomes, spread_over_windows
 from cartcast.operators.windows import calendar, prediction_days
@@ -18,17 +18,6 @@ from cartcast.settings import MAIN, VARIANT, Settings
 from cartcast.sources.locations import PathName, output_folder
 from cartcast.sources.partitioned import write_partitioned
 
-FEATURE_TABLE = [
-    *PAIR_WINDOW,
-    *COUNTS,
-    "last_time",
-    "item_category",
-    "script_b_score",
-    *LAST_DAY_COUNTS,
-    "cart_ratio",
-    "hours_to_pred",
-]
-
 
 def window_calendar(spark: SparkSession, data_dir: PathName, settings: Settings = MAIN) -> DataFrame:
     """Every training window and the prediction window with its size, and whether the variant preset uses it."""

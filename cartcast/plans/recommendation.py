@@ -91,7 +91,10 @@ def run_recommendation(
 def recommend_next_day(
     spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = QUICK_MAIN
 ) -> DataFrame:
-    """Train, tune a threshold and export the pairs likely to be bought on the day after the log ends."""
+    """Train, tune a threshold and export the pairs likely to be bought on the day after the log ends.
+
+    Like all jobs on a data folder, it fits a small model unless given a full preset such as ``MAIN``.
+    """
     log_path, catalog_path = table_path(data_dir, "behavior_log"), table_path(data_dir, "item_catalog")
     return run_recommendation(spark, log_path, catalog_path, output_dir, settings)
 

@@ -120,12 +120,14 @@ class AppendOnlyTable(PartitionedTable):
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add one row for each ``key`` not stored yet, so a replayed or interrupted call doubles nothing.
 
-        Copies of a key must share their partition: only the partitions of ``rows`` are searched.
+        Copies of a key must share their partition. Only the partitions of ``rows`` are searched, and there
+        only their range of the first key column, which skips the files of older loads if ids count upwards.
         """
         fresh = rows.dropDuplicates(list(key))
         if self.location.exists():
-            known = self.read(self.partitions_of(rows)).select(*key)
-            known = known.where(" AND ".join(f"{column} IS NOT NULL" for column in key))
+            reach = rows.agg(F.collect_set(self.partition_by), F.min(key[0]), F.max(key[0]))
+            ((partitions, lowest, highest),) = reach.collect()
+            known = self.read(partitions).where(F.col(key[0]).between(lowest, highest)).select(*key)
             fresh = fresh.join(known, list(key), "left_anti")
         self.put(fresh, f"load-{uuid.uuid4().hex}")
 

@@ -13,6 +13,7 @@ from cartcast.functions.metrics import sums
 from cartcast.functions.times import on_days
 from cartcast.operators.event_store import EventStore
 from cartcast.operators.events import parse_events
+from cartcast.operators.lookup import prefilter
 from cartcast.operators.scores import scored_pairs
 from cartcast.operators.selection import purchases
 from cartcast.plans.common import open_catalog
@@ -95,10 +96,10 @@ def stream_recommendation_hits(
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = catalog.restrict(earliest(batch))
         days = bought.merge(arrived, batch_id, lambda old, new: earliest(old.unionByName(new)))
-        published = scored_pairs(scores.where(on_days("label_day", [date.fromisoformat(day) for day in days])))
+        pairs = bought.read(days)
+        published = scores.where(on_days("label_day", [date.fromisoformat(day) for day in days]))
         hits.replace_partitions(
-            bought.read(days)
-            .join(published, PAIR_WINDOW, "left")
+            pairs.join(scored_pairs(prefilter(published, pairs.select(*PAIR_WINDOW))), PAIR_WINDOW, "left")
             .groupBy("label_day", "hour")
             .agg(
                 F.expr("count(*) AS n_bought"),

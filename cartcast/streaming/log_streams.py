@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.columns import COUNTS, LAST_DAY_COUNTS, PAIR, PAIR_WINDOW
+from cartcast.columns import FEATURE_TABLE, PAIR, PAIR_WINDOW
 from cartcast.functions.behavior import BUY
 from cartcast.functions.times import cast_time, is_valid_time
 from cartcast.operators.events import parse_events
@@ -23,15 +23,7 @@ from cartcast.sources.sinks import write_table
 from cartcast.sources.tables import read_table, stream_table
 from cartcast.streaming.runner import CATCH_UP, Pace, run_stream
 
-_FEATURE_COLUMNS = [
-    *PAIR_WINDOW,
-    *COUNTS,
-    "last_time",
-    "script_b_score",
-    *LAST_DAY_COUNTS,
-    "cart_ratio",
-    "hours_to_pred",
-]
+_FEATURE_COLUMNS = [column for column in FEATURE_TABLE if column != "item_category"]
 
 
 def stream_hourly_traffic(

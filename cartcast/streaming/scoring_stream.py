@@ -6,12 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.columns import PAIR_WINDOW
-from cartcast.functions.times import on_days
+from cartcast.columns import PAIR, PAIR_WINDOW
 from cartcast.operators.boosting import PurchaseModel
 from cartcast.operators.event_store import EventStore
 from cartcast.operators.events import CombinedLog, EventLog, ParsedLog, parse_events
-from cartcast.operators.features import candidate_pairs, spread_over_windows
+from cartcast.operators.features import candidate_pairs
+from cartcast.operators.lookup import prefilter
 from cartcast.operators.tuning import fit_latest_model
 from cartcast.operators.windows import shifted
 from cartcast.plans.common import open_log
@@ -19,6 +19,7 @@ from cartcast.runtime import small_table
 from cartcast.settings import QUICK_MAIN, Settings
 from cartcast.sources.locations import Location, PathName, existing_input, output_folder
 from cartcast.sources.partitioned import UpdatableTable
+from cartcast.sources.stages import Stage
 from cartcast.sources.tables import stream_table
 from cartcast.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -43,10 +44,9 @@ class LiveScores:
         self.arrivals.add(records)
         label_days = self._label_days()
         if not self._score_new_day(label_days):
-            spread = spread_over_windows(parse_events(records), self.model.settings.window_days)
-            changed = spread.where(on_days("label_day", label_days)).select(*PAIR_WINDOW).distinct()
-            pairs = self._candidates(label_days).join(changed, PAIR_WINDOW, "left_semi")
-            self.table.upsert(self.model.score(pairs), batch_id, PAIR_WINDOW)
+            changed = parse_events(records).select(*PAIR).distinct()
+            events = prefilter(self._window_events(label_days), changed)
+            self.table.upsert(self._score(events, label_days), batch_id, PAIR_WINDOW)
 
     def current(self) -> DataFrame:
         """Tomorrow's scores, also if no record has arrived yet."""
@@ -61,17 +61,18 @@ class LiveScores:
 
     def _score_new_day(self, label_days: list[date]) -> bool:
         """Score all of tomorrow's pairs unless that was done before, and tell whether it was needed."""
-        marker, wanted = self.output / "scored_day.json", {"label_days": [str(day) for day in label_days]}
-        if marker.read_json() == wanted:
+        stage = Stage(self.output / "scored_day.json", {"label_days": [str(day) for day in label_days]})
+        if stage.figures() is not None:
             return False
-        self.table.replace_partitions(self.model.score(self._candidates(label_days)))
-        marker.write_json(wanted)
+        stage.run(lambda: self.table.replace_partitions(self._score(self._window_events(label_days), label_days)))
         return True
 
-    def _candidates(self, label_days: list[date]) -> DataFrame:
-        settings = self.model.settings
-        arrived = self.arrivals.events.read(shifted(label_days, range(-settings.window_days, 0)))
-        return candidate_pairs(CombinedLog(self.history, ParsedLog(arrived)), settings, label_days)
+    def _window_events(self, label_days: list[date]) -> DataFrame:
+        days = shifted(label_days, range(-self.model.settings.window_days, 0))
+        return CombinedLog(self.history, ParsedLog(self.arrivals.events.read(days))).events(days)
+
+    def _score(self, events: DataFrame, label_days: list[date]) -> DataFrame:
+        return self.model.score(candidate_pairs(ParsedLog(events), self.model.settings, label_days))
 
 
 def stream_candidate_scores(

@@ -56,6 +56,15 @@ BAD_TIMES = [
     "2014-12-03 09;" * 400,
 ]
 
+NON_EVENTS = [
+    *((1, 10, 4, text) for text in (None, *BAD_TIMES)),
+    (None, 10, 4, "2015-01-01 01"),
+    (1, None, 3, "2013-01-01 01"),
+    (1, 10, None, "2015-01-02 01"),
+    (None, None, None, None),
+    (None, None, None, None),
+]
+
 ODD_FILES = {
     (1, "behavior"): [
         "\N{ZERO WIDTH NO-BREAK SPACE}time,note,item_id,user_id,behavior_type,user_id",
@@ -116,14 +125,10 @@ def odd_tables():
             for padding in rng.choices(["d", "02d"], k=per_day)
         ]
 
-    broken = [(1, 10, 4, text) for text in (None, *BAD_TIMES)]
-    broken += [(None, 10, 4, "2015-01-01 01"), (1, None, 3, "2013-01-01 01"), (1, 10, None, "2015-01-02 01")]
-    broken += [(None, None, None, None)] * 2
-
     log = actions([-2, -1, 0, 1, 2, 3, 7, 8, 10, 11], 80) + actions([9], 60, codes=(1, 2, 3)) + actions([12], 12)
     # That hour does not exist in the session's time zone.
     log += [(1, 10, 3, "2014-03-09 02"), (1, 10, 4, "2014-03-10 01"), (99, 10, 9, "2014-12-12 05")]
-    log += [(2, 11, 3, "2014-12-12 7")] * 450 + broken
+    log += [(2, 11, 3, "2014-12-12 7")] * 450 + NON_EVENTS
     rng.shuffle(log)
 
     catalog = [(90, 10, None), (5, 10, 1), (7, 11, 2), (3, 11, 3), (8, None, 4), (-4, -1, -1), (9, 2**40, 2**50)]
@@ -142,7 +147,7 @@ def odd_tables():
     sent = actions([13], 70) + actions([9, 12], 15) + [(3, 12, 1, "2014-03-08 23")] + [(2, 11, 4, "2014-12-13 3")] * 2
     feed = [
         (number, datetime(2014, 12, 12, 20) + timedelta(minutes=rng.randrange(2000)), *action)
-        for number, action in enumerate(sent + log[:5] + broken)
+        for number, action in enumerate(sent + log[:5] + NON_EVENTS)
     ]
     feed += rng.sample(feed, 30) + feed[:1] * 70
     rng.shuffle(feed)
@@ -173,9 +178,10 @@ def predictable_tables(n_pairs=400, n_days=6):
                 for pair in pairs
             ]
         )
+    unknown_codes = [(99, 1, 9, f"{day(number)} 3") for number in range(1, n_days + 1)] * 2
     sent_at = datetime(2014, 12, n_days + 2)
     return {
-        "behavior_log": [action for actions in days[:-1] for action in actions],
+        "behavior_log": [action for actions in days[:-1] for action in actions] + NON_EVENTS + unknown_codes,
         "behavior_feed": [(number, sent_at, *action) for number, action in enumerate(days[-1])],
         "item_catalog": [(item, item, 100 + item) for item in range(10)],
     }

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from statistics import fmean
 
 import numpy as np
@@ -11,7 +12,7 @@ from cartcast.plans import experiments
 from cartcast.plans.common import open_log
 from cartcast.plans.common_sql import PAIRS
 from cartcast.plans.training import window_backtest
-from cartcast.settings import QUICK_MAIN
+from cartcast.settings import QUICK_MAIN, QUICK_VARIANT
 from cartcast.sources.locations import Location
 from tests.shops import day, predictable_tables, write_shop
 from tests.support import auc, confusion, query, report_of, rows_of
@@ -78,6 +79,14 @@ def test_the_search_marks_the_best_held_out_f1(spark, month_shop):
     assert best.f1 == max(trial.f1 for trial in trials) > 1.5 * 2 * pos_n / (2 * pos_n + neg_n)
 
 
+def test_a_trial_of_the_search_equals_the_holdout_of_its_settings(spark, odd_shop):
+    trials = experiments.model_settings_search(spark, odd_shop, TWO_TREES).where("preset = 'variant'")
+    tuned_on_one_window = replace(QUICK_VARIANT, threshold_windows=1).with_trees(n_trees=2, max_leaves=8)
+    holdout = experiments.holdout_backtest(spark, odd_shop, settings=tuned_on_one_window)
+    figures = ["pos_n", "threshold", "tp", "fp", "f1"]
+    assert rows_of(trials.where("max_leaves = 8"), "test_day", *figures) == rows_of(holdout, "label_day", *figures)[-1:]
+
+
 @pytest.mark.parametrize("shop_name", ["month_shop", "odd_shop", "tiny_shop"])
 def test_learned_weights_are_at_the_minimum(spark, request, tmp_path, shop_name):
     shop = request.getfixturevalue(shop_name)

@@ -12,7 +12,7 @@ from cartcast.plans.recommendation import recommend_next_day
 from cartcast.settings import QUICK_MAIN
 from cartcast.sources.partitioned import AppendOnlyTable, UpdatableTable
 from cartcast.sources.tables import read_table
-from tests.shops import BAD_TIMES, day, odd_tables, write_shop
+from tests.shops import NON_EVENTS, day, odd_tables, write_shop
 from tests.support import Stopped, assert_matches_sql, files_in, report_of, rows_of, stopped_at, submitted_pairs
 
 TWO_TREES = QUICK_MAIN.with_trees(n_trees=2)
@@ -55,7 +55,7 @@ def test_a_stopped_and_replayed_append_adds_each_record_once(spark, odd_shop, lo
         assert_matches_sql(append_feed_to_log(spark, odd_shop, tmp_path, n_batches), odd_shop, STORED_LOG_BY_DAY)
     assert before and files_in(quiet_day) == before
     quarantined = rows_of(spark.read.parquet(str(tmp_path / "quarantine")), "record_id")
-    assert len(quarantined) == len(set(quarantined)) == len(BAD_TIMES) + 6
+    assert len(quarantined) == len(set(quarantined)) == len(NON_EVENTS)
 
 
 def test_the_upserted_table_equals_a_full_rebuild(spark, odd_shop, log_only_shop, merged_shop, tmp_path):

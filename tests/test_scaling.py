@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from cartcast import MAIN
 from cartcast.jobs import JOBS
+from cartcast.operators.events import ParsedLog
 from cartcast.operators.features import candidate_pairs, labelled_pairs
-from cartcast.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, fits_broadcast
+from cartcast.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, fits_broadcast, prefilter
+from cartcast.operators.windows import prediction_days
 from cartcast.plans.common import open_log
 from tests.support import assert_matches_sql, rows_of, session_settings
 from tests.test_jobs_match_sql import STATEMENTS
@@ -81,6 +83,20 @@ def test_the_prediction_window_is_pushed_into_the_scan(spark, month_shop, plan_o
     assert re.findall(r"StringStartsWith\(time_text,(\S+) \)", pushed) == ["2014-12-17", "2014-12-18"]
 
 
+def test_a_few_wanted_pairs_are_picked_before_their_features_are_built(spark, odd_shop, plan_of):
+    log = open_log(spark, odd_shop)
+    wanted = spark.range(2, 3).selectExpr("id AS user_id", "id + 9 AS item_id")
+
+    def candidates():
+        return candidate_pairs(ParsedLog(prefilter(log.events(), wanted)), MAIN, prediction_days(log))
+
+    plan, everything = plan_of(candidates()), candidate_pairs(log, MAIN)
+    assert plan.index("partial_count") < plan.index("LeftSemi")
+    assert rows_of(candidates()) == rows_of(everything.where("user_id = 2 AND item_id = 11")) != []
+    with session_settings(spark, AS_IF_LARGE):
+        assert rows_of(candidates()) == rows_of(everything)
+
+
 def test_top_items_are_cut_down_before_the_shuffle(spark, month_shop, plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(JOBS["top_items_per_user"](spark, month_shop)))
 
