@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions.metrics import sums
+from cartcast.runtime import for_sketching
 from cartcast.sources.sinks import checkpointed
 
+# The share of the values kept on either side of a sketched percentile: ten times the sketch's worst error.
+_BAND = 0.001
+_SKETCH_ACCURACY = 10_000
+
 
 def running_totals(rows: DataFrame, groups: Sequence[str], value: str, weights: Sequence[str]) -> DataFrame:
     """One row per group and distinct ``value``. Group columns must be non-null and have few values.
@@ -70,6 +75,33 @@ def describe(values: DataFrame, groups: Sequence[str], percents: Sequence[int])
     )
 
 
+def describe_column(values: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """``describe`` for one group of mostly distinct values, of which it shuffles only a sliver.
+
+    A first pass takes the moments and sketches a band around each percentile. Values between the bands are
+    then moved to the edge of one, where they collapse into a count and leave the ranks inside unchanged.
+    """
+    edges = [min(max(percent / 100 + side * _BAND, 0.0), 1.0) for percent in sorted(percents) for side in (-1, 1)]
+    moments = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    (overview,) = (
+        for_sketching(values)
+        .agg(
+            F.count("*").alias("n"),
+            F.percentile_approx("value", edges, _SKETCH_ACCURACY).alias("edges"),
+            *(moment("value").alias(name) for name, moment in moments.items()),
+        )
+        .collect()
+    )
+    moved = F.col("value")
+    # In a short column, a band might not reach the two values that its percentile lies between.
+    if overview.n * _BAND >= 10:
+        moved = F.lit(overview.edges[-1])
+        for low, high in reversed(list(zip(overview.edges[::2], overview.edges[1::2]))):
+            moved = F.when(F.col("value") <= high, F.greatest("value", F.lit(low))).otherwise(moved)
+    ranked = describe(values.select(moved.alias("value"), F.expr("1L AS n")), [], percents)
+    return ranked.withColumns({name: F.lit(overview[name]).cast("double") for name in moments})
+
+
 def ranking_quality(outcomes: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Class sizes, AUC with ties counting half, and average precision of rows with ``pos_n`` and ``neg_n``."""
     pos_above, neg_above = "(pos_n_total - pos_n_below)", "(neg_n_total - neg_n_below)"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartcast.columns import FEATURES
 from cartcast.functions.metrics import is_finite, sums
 from cartcast.operators.features import labelled_pairs
-from cartcast.operators.ranking import compare_distributions, describe
+from cartcast.operators.ranking import compare_distributions, describe, describe_column
 from cartcast.operators.training_set import eligible_windows
 from cartcast.operators.windows import prediction_days
 from cartcast.plans.common import open_log
@@ -24,7 +24,7 @@ SCORE_PERCENTS = (50, 70, 80, 90, 95, 99)
 
 def profile_scores(scores: DataFrame) -> DataFrame:
     """One row of summary statistics and exact upper percentiles of the finite values of ``score``."""
-    return describe(scores.where(is_finite("score")).selectExpr("score AS value", "1L AS n"), [], SCORE_PERCENTS)
+    return describe_column(scores.where(is_finite("score")).selectExpr("score AS value"), SCORE_PERCENTS)
 
 
 def run_score_profile(spark: SparkSession, scores_path: PathName) -> DataFrame:

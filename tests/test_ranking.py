@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from cartcast.operators.ranking import compare_distributions, describe, ranking_quality
+from cartcast.operators.ranking import compare_distributions, describe, describe_column, ranking_quality
 from cartcast.plans.profiles import profile_scores
 from cartcast.runtime import small_table
 from tests.support import assert_rows, auc, rows_of, session_settings
@@ -47,6 +47,25 @@ def test_description_equals_numpy(spark, groups):
     assert_rows(rows_of(describe(table_of(spark, groups), ["part"], percents)), expected)
 
 
+@pytest.mark.parametrize(
+    ("size", "value"),
+    [
+        (9_999, "randn(1)"),
+        (10_000, "randn(2)"),
+        (300_001, "-id * id"),
+        (300_000, "CASE WHEN id % 3 = 0 THEN 0.5 WHEN id % 5 = 0 THEN int(randn(3)) ELSE exp(9 * randn(4)) END"),
+        (200_000, "int(id >= 100000)"),
+    ],
+    ids=["too short for bands", "shortest with bands", "sorted", "ties and outliers", "median in a gap"],
+)
+def test_ranking_only_the_bands_is_still_exact(spark, size, value):
+    percents = [0, 50, 51, 99, 100]
+    column = spark.range(size, numPartitions=37).selectExpr(f"double({value}) AS value")
+    values = column.toArrow()["value"].to_numpy()
+    expected = (size, values.mean(), values.std(ddof=1), values.min(), *np.percentile(values, percents), values.max())
+    assert_rows(rows_of(describe_column(column, percents)), [expected])
+
+
 def test_ranking_quality_equals_its_definition(spark, groups):
     expected = []
     for part, scored in groups.items():
