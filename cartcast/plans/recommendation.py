@@ -29,7 +29,7 @@ from cartcast.plans.common import open_catalog, open_log, open_log_at
 from cartcast.runtime import run_concurrently, small_table
 from cartcast.settings import MAIN, QUICK_MAIN, QUICK_VARIANT, Settings
 from cartcast.sources.inputs import read_catalog
-from cartcast.sources.locations import Location, PathName, output_folder, report
+from cartcast.sources.locations import Location, PathName, output_folder, report, withdraw_report
 from cartcast.sources.sinks import write_submission, write_table
 from cartcast.sources.tables import read_table, table_path
 
@@ -46,6 +46,7 @@ def publish(
 
     The decisions on all candidates are kept in ``<output>/decisions`` and returned.
     """
+    withdraw_report(output)
     decisions = write_table(decide(candidates, threshold, catalog), output / "decisions")
     (counts,), _ = run_concurrently(
         output.spark,

@@ -45,6 +45,7 @@ def run_hourly_traffic(
         spark, "hour int, count bigint", ({"hour": hour, "count": counts[hour]} for hour in sorted(counts))
     )
     output = output_folder(spark, output_dir)
+    # At most 24 rows, which make one ordered file.
     write_csv(histogram.coalesce(1).sortWithinPartitions("hour"), output / "hourly_counts")
     n_missing = sum(group.n for group in groups if group.missing)
     report(output, n_hours=len(counts), n_malformed_times=n_malformed, n_missing_times=n_missing)

@@ -20,6 +20,8 @@ logger = logging.getLogger(__name__)
 PathName = str | os.PathLike
 Figures = dict[str, Any]
 
+_REPORT = "report.json"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -121,9 +123,14 @@ def output_folder(spark: SparkSession, output_dir: PathName | None = None) -> Lo
 
 def report(folder: Location, **figures: Any) -> None:
     """Log a job's key figures and keep them beside its output as ``report.json``."""
-    (folder / "report.json").write_json(figures)
+    (folder / _REPORT).write_json(figures)
     logger.info("%s: %s", folder.path, ", ".join(f"{name}={value}" for name, value in figures.items()))
 
 
+def withdraw_report(folder: Location) -> None:
+    """Empty the report before the output is replaced, so that it never vouches for a half-finished run."""
+    (folder / _REPORT).write_json({})
+
+
 def read_report(folder: Location) -> Figures | None:
-    return (folder / "report.json").read_json()
+    return (folder / _REPORT).read_json()

@@ -13,7 +13,7 @@ from cartcast.plans.training import window_backtest
 from cartcast.settings import MAIN, QUICK_MAIN, QUICK_VARIANT
 from cartcast.sources.locations import Location
 from tests.shops import day, odd_tables, predictable_tables
-from tests.support import assert_rows, query, report_of, rows_of, submitted_pairs
+from tests.support import assert_rows, query, report_of, rows_of, stopped_at, submitted_pairs
 
 TWO_TREES = QUICK_MAIN.with_trees(n_trees=2)
 
@@ -118,6 +118,15 @@ def test_a_rerun_replaces_the_submission_and_no_pairs_still_give_a_header(spark,
     assert submitted_pairs(tmp_path) == [] and (tmp_path / "notes.txt").exists()
 
 
+def test_a_stopped_run_claims_nothing_and_its_rerun_replaces_everything(spark, odd_shop, predictable_shop, tmp_path):
+    recommendation.recommend_by_weighted_score(spark, predictable_shop, tmp_path)
+    with stopped_at(recommendation, "write_submission"):
+        recommendation.recommend_from_scores(spark, odd_shop, tmp_path)
+    assert report_of(tmp_path) == {}
+    pairs = rows_of(recommendation.recommend_from_scores(spark, odd_shop, tmp_path), *PAIR)
+    assert submitted_pairs(tmp_path) == pairs and report_of(tmp_path)["published"]
+
+
 def test_no_eligible_window_means_no_submission(spark, tiny_shop, tmp_path):
     recommendation.recommend_next_day(spark, tiny_shop, tmp_path)
     assert not (tmp_path / "submission").exists() and report_of(tmp_path)["published"] is False

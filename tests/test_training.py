@@ -63,7 +63,7 @@ def test_a_restarted_backtest_fits_only_unfinished_and_changed_windows(spark, tm
     window_backtest(spark, shop, output, TWO_TREES)
     assert fitted == [day(4), day(3)]
 
-    write_shop(shop, behavior_log=[action for action in log if action[-1] < str(day(6))])
+    write_shop(shop, behavior_log=[action for action in log if (action[-1] or "") < str(day(6))])
     assert window_backtest(spark, shop, output, TWO_TREES).count() == 3
     assert PurchaseModel.is_saved_in(Location(spark, str(output / "models" / str(day(5)))))
 
