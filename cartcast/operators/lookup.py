@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
+from cartcast.runtime import shuffle_partitions
+
 BROADCAST_LIMIT_SETTING = "spark.cartcast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-# Keys above this share of the rows are split, so there can be only about 1 / HOT_SHARE of them.
-HOT_SHARE = 0.001
+# A key is split once it holds this share of the rows that an average task gets.
+_KEY_SHARE_OF_TASK = 0.25
+_SAMPLED_ROWS_PER_TASK = 400
 
-_SAMPLE_ROWS = 1_000_000
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -27,21 +30,34 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= limit
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark ``rows`` for broadcast if their measured size allows it; otherwise a join shuffles them."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Keep at least the rows whose key occurs in ``keys``, to spare a later shuffle the others.
+    """The rows whose key occurs in ``keys``."""
+    return rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
+
 
-    If the keys are too many to broadcast, filtering would itself need a shuffle, so all rows stay.
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, traffic: DataFrame | None = None
+) -> DataFrame:
+    """Join a table with one row per ``key`` onto many rows, splitting each key that would overload a task.
+
+    The rows of such a key are spread over as many salts as they fill tasks, and its table row is repeated.
+    The keys are found in a sample of ``rows``. If those are costly to compute, ``traffic`` can stand in for
+    them: anything cheap to scan whose keys are about as frequent.
     """
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+    n_salts = _salts_needed(rows if traffic is None else traffic, key)
+    # The input partition tells equal rows apart and, unlike a random number, is the same on a retry.
+    salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
+    repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated.hint("merge"), [*key, "salt"], how).drop("salt")
 
 
 class Lookup:
-    """A table with one row per ``key``, to be joined onto many rows.
-
-    A ``small`` table is broadcast. Otherwise both sides are shuffled, and the keys that are frequent in
-    ``traffic`` are salted: their rows are spread over all partitions and their table row is repeated.
-    ``traffic`` is anything cheap to scan whose keys are about as frequent as in the rows to be joined.
-    """
+    """A table with one row per ``key``, to be joined onto many rows: broadcast if ``small``, else salted."""
 
     def __init__(self, table: DataFrame, key: Sequence[str], traffic: DataFrame, small: bool) -> None:
         self.table = table
@@ -52,22 +68,23 @@ class Lookup:
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         if self.small:
             return rows.join(F.broadcast(self.table), self.key, how)
-        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_salts = F.when(self._is_hot, n_partitions).otherwise(1)
-        # The input partition tells equal rows apart and, unlike a random number, is the same on a retry.
-        salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
-        repeated = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return salted.join(repeated.hint("merge"), [*self.key, "salt"], how).drop("salt")
-
-    @cached_property
-    def _is_hot(self) -> Column:
-        """Whether a row has a hot key. A sample decides, since a wrong guess changes only the balance."""
-        key_hash = f"xxhash64({', '.join(self.key)})"
-        n_rows = self.traffic.count()
-        n_sampled = min(n_rows, _SAMPLE_ROWS)
-        counts = self.traffic.sample(n_sampled / max(n_rows, 1), seed=0).groupBy(F.expr(key_hash)).count()
-        hot = [f"{value}L" for value, _ in counts.where(F.col("count") > HOT_SHARE * n_sampled).collect()]
-        return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else F.lit(False)
+        return salted_join(rows, self.table, self.key, how, self.traffic)
+
+
+def _salts_needed(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Into how many parts a row's key is split. A sample decides, since a wrong guess changes only the balance."""
+    n_partitions = shuffle_partitions(rows.sparkSession)
+    key_hash = f"xxhash64({', '.join(key)})"
+    n_rows = rows.count()
+    n_sampled = min(n_rows, _SAMPLED_ROWS_PER_TASK * n_partitions)
+    # At most n_partitions / _KEY_SHARE_OF_TASK keys can be above this, which bounds what is collected.
+    part_rows = max(1.0, _KEY_SHARE_OF_TASK * n_sampled / n_partitions)
+    counts = rows.select(F.expr(key_hash).alias("key")).sample(n_sampled / max(n_rows, 1), 0).groupBy("key").count()
+    keys_by_salts = defaultdict(list)
+    for value, count in counts.where(F.col("count") > part_rows).collect():
+        keys_by_salts[2 ** math.ceil(math.log2(count / part_rows))].append(f"{value}L")
+    cases = [f"WHEN {key_hash} IN ({', '.join(keys)}) THEN {n_salts}" for n_salts, keys in keys_by_salts.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
 
 
 def _field_bytes(field: StructField) -> str:

@@ -42,6 +42,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def for_sketching(rows: DataFrame) -> DataFrame:
     """Bound the number of tasks that read ``rows``: each makes a sketch, and one task must merge them all."""
     return rows.coalesce(_MAX_SKETCHES)

@@ -58,14 +58,22 @@ class Location:
         below = ((self / name).first_file() for name in self.children() if not name.startswith(("_", ".")))
         return next(filter(None, below), None)
 
-    def write_json(self, content: Figures) -> None:
+    def uri(self) -> str:
+        """The path with its file system, which names the same place on every machine."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
+    def write_bytes(self, content: bytes) -> None:
         file_system, path = self._resolve()
         stream = file_system.create(path, True)
         try:
-            stream.write(json.dumps(content, indent=2, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, content: Figures) -> None:
+        self.write_bytes(json.dumps(content, indent=2, default=str).encode())
+
     def read_json(self) -> Figures | None:
         """The file's content, or None if it is absent or its writer was stopped halfway."""
         file_system, path = self._resolve()

@@ -29,9 +29,16 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def month_shop():
+def test_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def month_shop(test_data):
     """A month of traffic with about 90,000 actions."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return test_data / "sf0.01"
 
 
 @pytest.fixture(scope="session")
