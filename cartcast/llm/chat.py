@@ -57,13 +57,13 @@ def reply_examples(
     written = F.concat(F.lit(ROLE_START), escape(role), F.lit(ROLE_END), escape(text_or_empty()), F.lit(TURN_END))
     parts = _parts(turns.select("conv_id", place.alias("place"), written.alias("written")), keep_unanswered, part_turns)
 
-    is_reply = F.col("turns")[F.col("last_turn")].place.is_reply
-    end = F.length("text")
-    reply_length = F.length(F.col("turns")[F.col("last_turn")].written) - len(ROLE_START + ASSISTANT + ROLE_END)
-    # Examples that end in a later part take this one whole; their ``last_turn`` is null.
+    last = F.get("turns", "last_turn")
+    is_reply, end = last.place.is_reply, F.length("text")
+    reply_length = F.length(last.written) - len(ROLE_START + ASSISTANT + ROLE_END)
+    # Examples that end in a later part take this one whole; their ``last_turn`` lies past its end.
     n_later = (F.col("n_examples") - F.col("first_example") - F.size("last_turns")).cast("int")
-    last_turns = F.concat("last_turns", F.array_repeat(F.lit(None).cast("int"), n_later))
-    prefix = F.slice("turns.written", 1, F.coalesce(F.col("last_turn") + 1, F.size("turns")))
+    last_turns = F.concat("last_turns", F.array_repeat(F.size("turns"), n_later))
+    prefix = F.slice("turns.written", 1, F.col("last_turn") + 1)
     examples = parts.select("*", F.posexplode(last_turns).alias("nth", "last_turn"))
     return examples.withColumn("text", F.array_join(prefix, "")).select(
         "conv_id",
