@@ -15,12 +15,13 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.llm.arrays import code_points, mixed, offsets
 from cartcast.llm.components import component_roots, links_within, star_links
 from cartcast.llm.corpus import ROW_KEY, keyed_texts, text_or_empty, utf8_texts
+from cartcast.llm.edit_distance import edit_distance
 from cartcast.llm.execution import batch_function, stored
 from cartcast.operators.lookup import salted_join
 
@@ -56,6 +57,11 @@ class EditEmbedding:
         bands = np.bitwise_or.reduce(digits.reshape(len(texts), -1, _BAND_DIGITS) << shifts, axis=2)[which]
         return _in_lists(_in_lists(pa.array(bands.view(np.int32).ravel()), bands.shape[1]), len(columns))
 
+    def edit_distances(self, texts: pa.Array, others: pa.Array) -> pa.Array:
+        """For each row the exact edit distance; null if it exceeds ``max_edits`` or a text is null."""
+        pairs = zip(texts.to_pylist(), others.to_pylist())
+        return pa.array([None if None in pair else edit_distance(*pair, self.max_edits) for pair in pairs], pa.int32())
+
 
 def with_fingerprints(
     rows: DataFrame, names: dict[str, str] | None = None, embedding: EditEmbedding = EditEmbedding()
@@ -91,12 +97,16 @@ def likeness(fingerprint: Column | str, other: Column | str) -> Column:
 
 
 def verified_edits(
-    texts: tuple[str, str], fingerprints: tuple[str, str], embedding: EditEmbedding = EditEmbedding()
+    spark: SparkSession,
+    texts: tuple[str, str],
+    fingerprints: tuple[str, str],
+    embedding: EditEmbedding = EditEmbedding(),
 ) -> Column:
     """The edit distance of two text columns if banding finds them and they verify as near copies; else null."""
     shares_band = F.array_contains(F.zip_with(*fingerprints, lambda band, other: band == other), True)
     is_candidate = shares_band & (likeness(*fingerprints) >= embedding.min_likeness)
-    return F.when(is_candidate, _bounded_edits(*map(text_or_empty, texts), embedding))
+    edit_distances = batch_function(spark, embedding.edit_distances, "int")
+    return edit_distances(*(F.when(is_candidate, text_or_empty(text)) for text in texts))
 
 
 def near_copy_groups(documents: DataFrame, embedding: EditEmbedding = EditEmbedding()) -> DataFrame:
@@ -123,15 +133,12 @@ def near_copy_groups(documents: DataFrame, embedding: EditEmbedding = EditEmbedd
     firsts = members.groupBy("root").agg(F.min("key").alias("key"), F.count("*").alias("n_members"))
     firsts = firsts.where("n_members > 1").join(texts, "key").groupBy("root")
     firsts = firsts.agg(F.min("key.doc_id").alias("group_id"), F.min("text").alias("first_text"))
-    rows = salted_join(salted_join(texts, members, ["key"], "inner", prints.select(key)), firsts, ["root"], "left", members)
-    edits = _bounded_edits(F.col("text"), F.coalesce("first_text", "text"), embedding)
+    rows = salted_join(texts, members, ["key"], "inner", traffic=prints.select(key))
+    rows = salted_join(rows, firsts, ["root"], "left", traffic=members)
+    edits = batch_function(documents.sparkSession, embedding.edit_distances, "int")("text", F.nvl("first_text", "text"))
     return rows.select("key.doc_id", F.coalesce("group_id", "key.doc_id").alias("group_id"), edits.alias("edits"))
 
 
-def _bounded_edits(text: Column, other: Column, embedding: EditEmbedding) -> Column:
-    return F.when(text == other, 0).otherwise(F.nullif(F.levenshtein(text, other, embedding.max_edits), F.lit(-1)))
-
-
 def _alike_links(part: pa.Table, other: pa.Table, embedding: EditEmbedding) -> tuple[np.ndarray, np.ndarray]:
     n_bands = embedding.n_walks * embedding.bands_per_walk
     ours, theirs = (side["fingerprint"].combine_chunks().flatten().to_numpy() for side in (part, other))

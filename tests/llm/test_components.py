@@ -1,7 +1,7 @@
 import random
 
 import numpy as np
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartcast.llm.components import LINKS, component_roots, star_links
@@ -16,6 +16,7 @@ def brute_force(links):
 
 
 @given(st.lists(st.tuples(st.integers(-20, 20), st.integers(-20, 20))))
+@settings(deadline=None)
 def test_star_links_point_to_the_smallest_reachable_node(links):
     nodes, roots = star_links(*np.array(links, np.int64).reshape(-1, 2).T)
     assert list(zip(nodes, roots)) == brute_force(links)

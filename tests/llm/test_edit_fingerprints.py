@@ -2,9 +2,12 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartcast.llm.arrays import code_points, mixed, offsets
+from cartcast.llm.edit_distance import edit_distance
 from cartcast.llm.edit_fingerprints import Walk, as_hex, likeness, near_copy_groups, verified_edits, with_fingerprints
 from tests.llm.corpora import ODD_ROWS, assert_carries_columns, bag, documents, numbered, prose
 
@@ -13,7 +16,19 @@ def compared(spark, pairs):
     """Likeness and verified edit distance of each pair of texts."""
     rows = documents(spark, [(number, *pair) for number, pair in enumerate(pairs)])
     rows = with_fingerprints(rows, {"text": "ours", "source": "theirs"}).orderBy("doc_id")
-    return rows.select(likeness("ours", "theirs"), verified_edits(("text", "source"), ("ours", "theirs"))).collect()
+    edits = verified_edits(spark, ("text", "source"), ("ours", "theirs"))
+    return rows.select(likeness("ours", "theirs"), edits).collect()
+
+
+@given(st.text("ab東", max_size=14), st.text("ab東", max_size=14), st.integers(0, 14))
+@settings(max_examples=500, deadline=None)
+def test_edit_distance_equals_the_full_table(text, other, limit):
+    row = list(range(len(other) + 1))
+    for letter in text:
+        above, row = row, [row[0] + 1]
+        for at, other_letter in enumerate(other):
+            row.append(min(row[-1] + 1, above[at + 1] + 1, above[at] + (letter != other_letter)))
+    assert edit_distance(text, other, limit) == (row[-1] if row[-1] <= limit else None)
 
 
 def test_sampled_digits_equal_a_walk_taken_step_by_step():
