@@ -162,8 +162,12 @@ def _words(text: Column) -> Column:
 
 def _ngrams(words: Column) -> Column:
     """Words and pairs of neighbouring words."""
-    pairs = F.transform(F.slice(words, 2, F.size(words)), lambda word, place: F.concat(words[place], F.lit(" "), word))
-    return F.concat(words, pairs)
+
+    def with_pairs(words: Column) -> Column:
+        seconds = F.slice(words, 2, F.size(words))
+        return F.concat(words, F.transform(seconds, lambda second, place: F.concat(words[place], F.lit(" "), second)))
+
+    return let(words, with_pairs)
 
 
 def _probability(logits: Column, family_no: Column, scale: Column) -> Column:

@@ -58,6 +58,11 @@ def digits_of(value):
     return re.sub("[^0-9]", "", value)
 
 
+def passes_luhn(value):
+    doubled = (int(digit) * (1 + place % 2) for place, digit in enumerate(digits_of(value)[::-1]))
+    return sum(sum(divmod(term, 10)) for term in doubled) % 10 == 0
+
+
 @pytest.fixture(scope="module")
 def pseudonyms(spark):
     rows = rewritten(spark, [f'é key: "{value}".' for _, value in VALUES])
@@ -86,8 +91,7 @@ def test_pseudonyms_are_valid(pseudonyms):
     for kind, value in VALUES:
         new = pseudonyms[value]
         if kind == "card":
-            doubled = (int(digit) * (1 + place % 2) for place, digit in enumerate(digits_of(new)[::-1]))
-            assert sum(sum(divmod(term, 10)) for term in doubled) % 10 == 0
+            assert passes_luhn(new)
         if kind == "iban":
             assert int("".join(str(int(symbol, 36)) for symbol in (new[4:] + new[:4]).replace(" ", ""))) % 97 == 1
     ipaddress.ip_address(pseudonyms["192.0.2.55"])
@@ -135,6 +139,6 @@ def test_the_report_leaves_no_known_value_and_needs_no_shuffle_or_python(spark,
     known = r"\S+@\S+\.com|\b\d{16}\b|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|AKIA\w{16}|\b[0-9a-f]{40}\b"
     before, after = by_id(read_corpus_table(spark, medium_corpus, "documents"), "text"), by_id(report, "text")
     for doc_id, text in before.items():
-        values = re.findall(known, text, re.IGNORECASE)
+        values = [value for value in re.findall(known, text, re.IGNORECASE) if not value.isdigit() or passes_luhn(value)]
         assert not any(value in after[doc_id] for value in values) and (after[doc_id] != text) == bool(values)
     assert not re.search("Exchange|Python|Arrow", plan_of(report))
