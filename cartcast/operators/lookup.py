@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-from cartcast.runtime import shuffle_partitions
+from cartcast.runtime import cached, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.cartcast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -56,19 +56,25 @@ def salted_join(
     return salted.join(repeated.hint("merge"), [*key, "salt"], how).drop("salt")
 
 
-class Lookup:
-    """A table with one row per ``key``, to be joined onto many rows: broadcast if ``small``, else salted."""
+def lookup_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, small: bool | None = None
+) -> DataFrame:
+    """Join a table with one row per ``key`` onto many rows: broadcast if it is ``small``, else salted.
+
+    Unless the caller has measured the table already, it is measured here.
+    """
+    if fits_broadcast(table) if small is None else small:
+        return rows.join(F.broadcast(table), list(key), how)
+    with cached(rows.select(*key)) as keys:
+        return salted_join(rows, table, key, how, traffic=keys)
+
 
+class Lookup:
     def __init__(self, table: DataFrame, key: Sequence[str], traffic: DataFrame, small: bool) -> None:
-        self.table = table
-        self.key = list(key)
-        self.traffic = traffic
-        self.small = small
+        self.table, self.key, self.small = table, key, small
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
-        if self.small:
-            return rows.join(F.broadcast(self.table), self.key, how)
-        return salted_join(rows, self.table, self.key, how, self.traffic)
+        return lookup_join(rows, self.table, self.key, how, self.small)
 
 
 def _salts_needed(rows: DataFrame, key: Sequence[str]) -> Column:
