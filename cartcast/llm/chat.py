@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartcast.llm.corpus import text_or_empty
 from cartcast.llm.expressions import let
-from cartcast.operators.lookup import Lookup, fits_broadcast
+from cartcast.operators.lookup import lookup_join
 
 ROLE_START = "<|"
 ROLE_END = "|>\n"
@@ -107,7 +107,7 @@ def _parts(rows: DataFrame, keep_unanswered: bool, part_turns: int) -> DataFrame
         whole = rows.groupBy("conv_id").agg(in_order).withColumn("last_turns", _last_turns(F.lit(keep_unanswered)))
         return whole.withColumns({"part": F.lit(0), "first_example": F.lit(0), "n_examples": F.size("last_turns")})
 
-    keyed = Lookup(long_ones, ["key"], keyed, fits_broadcast(long_ones)).join(keyed, "left")
+    keyed = lookup_join(keyed, long_ones, ["key"], "left")
     stretch = F.coalesce(F.expr(f"place.number div {part_turns}"), F.lit(2**63 - 1))
     stretches = keyed.groupBy("key", F.when(F.col("count").isNull(), 0).otherwise(stretch).alias("stretch"))
     outline = stretches.agg(F.count_if("place.is_reply").alias("n_replies"), F.max("place").alias("last_place"))
