@@ -46,14 +46,16 @@ class LicenceModel:
     templates: list[list[list[int]]]
     scale: float = 1.0
 
-    def features(self, ngrams: Column) -> Column:
-        """The numbers of the known ones among ``ngrams``. A map is searched linearly, so they are in many small ones."""
-        slots: list[dict[str, int]] = [{} for _ in range(2 * len(self.ngrams) + 1)]
+    def features(self, words: Column) -> Column:
+        """The numbers of the known n-grams among ``words``. Unknown words are blanked before any pair is formed."""
+        # Spark searches a map entry by entry, so the n-grams are hashed into many small maps.
+        slots: list[dict[str, int]] = [{} for _ in range(len(self.ngrams) + 1)]
         for number, ngram in enumerate(self.ngrams):
             slots[zlib.crc32(ngram.encode()) % len(slots)][ngram] = number
         table = constant(slots, "array<map<string, int>>")
-        numbers = F.transform(ngrams, lambda ngram: table[(F.crc32(ngram) % len(slots)).cast("int")][ngram])
-        return F.array_distinct(F.array_compact(numbers))
+        known_words = sorted({word for ngram in self.ngrams for word in ngram.split()})
+        ngrams = F.array_distinct(_ngrams(F.transform(words, lambda word: F.when(word.isin(known_words), word))))
+        return F.array_compact(F.transform(ngrams, lambda ngram: table[(F.crc32(ngram) % len(slots)).cast("int")][ngram]))
 
     def logits(self, features: Column) -> Column:
         table = constant(self.weights, "array<array<double>>")
@@ -144,15 +146,9 @@ def train_licence_model(
     model = _untrained(examples, max_ngrams)
     background = _background(corpus, model, max_background)
     rows = _variants(examples, background).unionByName(background.withColumn("variant", F.lit(-1)))
-    rows = stored(
-        rows.select(
-            (F.array_position(F.lit(model.families), F.col("family")) - 1).cast("int").alias("label"),
-            _ngrams(F.col("words")).alias("ngrams"),
-            ((F.col("variant") != 0) & (_draw("words", "variant") < _HELD_OUT_SHARE)).alias("held_out"),
-        )
-        # In one sorted partition the bounded sample gives the same model on any cluster.
-        .repartition(1).sortWithinPartitions("label", "ngrams")
-    )
+    label = (F.array_position(F.lit(model.families), F.col("family")) - 1).cast("int")
+    held_out = (F.col("variant") != 0) & (_draw("words", "variant") < _HELD_OUT_SHARE)
+    rows = stored(rows.select(label.alias("label"), "words", held_out.alias("held_out")))
     return _calibrated(_fitted(model, rows.where("NOT held_out"), penalty), rows.where("held_out"))
 
 
@@ -161,11 +157,13 @@ def _words(text: Column) -> Column:
 
 
 def _ngrams(words: Column) -> Column:
-    """Words and pairs of neighbouring words."""
+    """Words and pairs of neighbouring words; null where a word is null or has no successor."""
 
     def with_pairs(words: Column) -> Column:
-        seconds = F.slice(words, 2, F.size(words))
-        return F.concat(words, F.transform(seconds, lambda second, place: F.concat(words[place], F.lit(" "), second)))
+        def pair(word: Column, place: Column) -> Column:
+            return F.when(word.isNotNull(), F.concat(word, F.lit(" "), F.get(words, place + 1)))
+
+        return F.concat(words, F.transform(words, pair))
 
     return let(words, with_pairs)
 
@@ -180,11 +178,10 @@ def _draw(*columns: Column | str) -> Column:
 
 def _untrained(examples: DataFrame, max_ngrams: int) -> LicenceModel:
     """The families, n-grams and templates of the examples, without weights."""
-    examples = examples.withColumn("ngrams", F.array_distinct(_ngrams(F.col("words"))))
-    counts = examples.select(F.explode("ngrams").alias("ngram")).groupBy("ngram").count()
+    counts = examples.select(F.explode(_ngrams(F.col("words"))).alias("ngram")).dropna().groupBy("ngram").count()
     ngrams = [ngram for ngram, _ in counts.orderBy(F.desc("count"), "ngram").limit(max_ngrams).collect()]
     model = LicenceModel([], ngrams, [], [], [])
-    examples = examples.withColumn("template", F.when(F.col("is_template"), model.features(F.col("ngrams"))))
+    examples = examples.withColumn("template", F.when(F.col("is_template"), model.features(F.col("words"))))
     templates = dict(examples.groupBy("family").agg(F.collect_list("template")).collect())
     families = [UNKNOWN, *sorted(set(templates) - {UNKNOWN})]
     if len(families) == 1:
@@ -201,7 +198,7 @@ def _background(corpus: DataFrame, model: LicenceModel, max_rows: int) -> DataFr
     def has_template(features: Column) -> Column:
         return F.exists(F.lit(list(range(len(model.families)))), lambda no: model.template_share(features, no) == 1)
 
-    sample = sample.where(~let(model.features(_ngrams(F.col("words"))), has_template))
+    sample = sample.where(~let(model.features(F.col("words")), has_template))
     return stored(sample.select(F.lit(UNKNOWN).alias("family"), "words"))
 
 
@@ -217,6 +214,9 @@ def _variants(examples: DataFrame, background: DataFrame) -> DataFrame:
 
 
 def _fitted(model: LicenceModel, rows: DataFrame, penalty: float) -> LicenceModel:
+    # In one sorted partition the bounded sample gives the same model on any cluster.
+    rows = stored(rows.repartition(1).sortWithinPartitions("label", "words"))
+    rows = rows.coalesce(1).withColumn("ngrams", F.array_compact(_ngrams(F.col("words"))))
     vectors = CountVectorizerModel.from_vocabulary(model.ngrams, "ngrams", "features", binary=True).transform(rows)
     learner = LogisticRegression(
         family="multinomial", regParam=penalty, elasticNetParam=0.5, standardization=False, maxIter=60
@@ -229,7 +229,7 @@ def _fitted(model: LicenceModel, rows: DataFrame, penalty: float) -> LicenceMode
 def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
     """The model with the scale and the shift of the unknown class that give the held-out rows the least log loss."""
     grid = [{"scale": scale, "shift": shift} for scale, shift in product(_SCALES, _UNKNOWN_SHIFTS)]
-    rows = held_out.select("label", model.logits(model.features(F.col("ngrams"))).alias("logits"))
+    rows = held_out.select("label", model.logits(model.features(F.col("words"))).alias("logits"))
     rows = rows.select("*", F.inline(constant(grid, "array<struct<scale double, shift double>>")))
     shifted = F.transform("logits", lambda logit, no: F.when(no == 0, logit + F.col("shift")).otherwise(logit))
     loss = -F.log(let(shifted, lambda logits: _probability(logits, F.col("label"), F.col("scale"))) + 1e-12)
