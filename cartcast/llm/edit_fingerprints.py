@@ -193,7 +193,8 @@ class Walk:
 
 @cache
 def _walks(embedding: EditEmbedding) -> list[Walk]:
-    return [Walk(embedding.seed, number, embedding.bands_per_walk * _BAND_DIGITS) for number in range(embedding.n_walks)]
+    n_samples = embedding.bands_per_walk * _BAND_DIGITS
+    return [Walk(embedding.seed, number, n_samples) for number in range(embedding.n_walks)]
 
 
 def _in_lists(values: pa.Array, length: int) -> pa.Array:

@@ -22,4 +22,5 @@ def constant(value: Any, data_type: str) -> Column:
 
 def refill(text: Column, pattern: str, fillers: Column) -> Column:
     """``text`` with its matches of ``pattern`` replaced by the elements of ``fillers``, in order."""
-    return F.array_join(F.zip_with(F.split(text, pattern), fillers, lambda gap, filler: F.concat_ws("", gap, filler)), "")
+    pieces = F.zip_with(F.split(text, pattern), fillers, lambda gap, filler: F.concat_ws("", gap, filler))
+    return F.array_join(pieces, "")

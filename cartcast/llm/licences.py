@@ -55,7 +55,8 @@ class LicenceModel:
         table = constant(slots, "array<map<string, int>>")
         known_words = sorted({word for ngram in self.ngrams for word in ngram.split()})
         ngrams = F.array_distinct(_ngrams(F.transform(words, lambda word: F.when(word.isin(known_words), word))))
-        return F.array_compact(F.transform(ngrams, lambda ngram: table[(F.crc32(ngram) % len(slots)).cast("int")][ngram]))
+        numbers = F.transform(ngrams, lambda ngram: table[(F.crc32(ngram) % len(slots)).cast("int")][ngram])
+        return F.array_compact(numbers)
 
     def logits(self, features: Column) -> Column:
         table = constant(self.weights, "array<array<double>>")
@@ -68,7 +69,7 @@ class LicenceModel:
     def template_share(self, features: Column, family_no: Column) -> Column:
         """How much of the family's best fitting template is there, as a share of its n-grams."""
         templates = constant(self.templates, "array<array<array<int>>>")[family_no]
-        shares = F.transform(templates, lambda template: F.size(F.array_intersect(template, features)) / F.size(template))
+        shares = F.transform(templates, lambda ngrams: F.size(F.array_intersect(ngrams, features)) / F.size(ngrams))
         return F.coalesce(F.array_max(shares), F.lit(0.0))
 
 

@@ -151,7 +151,8 @@ def date_format(layout: str) -> Format:
         fields = (value.substr(layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd"))
         day = F.date_diff(F.concat_ws("-", *fields).try_cast("date"), F.lit(_FIRST_DAY).cast("date"))
         n_high, n_low = _DAY_RADICES
-        return F.when(day.between(0, n_high * n_low - 1), _number(F.array(F.floor(day / n_low), day % n_low), _DAY_RADICES))
+        digits = F.array(F.floor(day / n_low), day % n_low)
+        return F.when(day.between(0, n_high * n_low - 1), _number(digits, _DAY_RADICES))
 
     def write(_: Column, digits: Column) -> Column:
         day = F.date_add(F.lit(_FIRST_DAY).cast("date"), digits[0] * _DAY_RADICES[1] + digits[1])
@@ -173,7 +174,8 @@ def symbol_format(kind: str, pattern: str, varying: str, n_letters: int = 26, be
 
     def read(value: Column) -> Column:
         digits = F.transform(symbols(value), lambda symbol: F.ascii(symbol) - first_of_class(symbol))
-        return _number(digits, F.transform(symbols(value), lambda symbol: F.when(symbol >= "A", n_letters).otherwise(10)))
+        radices = F.transform(symbols(value), lambda symbol: F.when(symbol >= "A", n_letters).otherwise(10))
+        return _number(digits, radices)
 
     def write(value: Column, digits: Column) -> Column:
         replaced = F.zip_with(symbols(value), digits, lambda symbol, digit: F.char(first_of_class(symbol) + digit))
@@ -196,7 +198,9 @@ FORMATS = (
         n_letters=6,
         before=r"""(?=[0-9A-Fa-f]{32})(?<=(?i:token|secret|key|password)["']? ?[:=] ?["']?)""",
     ),
-    Format("iban", "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _read_iban, _write_iban),
+    Format(
+        "iban", "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _read_iban, _write_iban
+    ),
     Format("card", "[0-9]{4}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})", _read_card, _write_card),
     Format("ssn", "[0-9]{3}-[0-9]{2}-[0-9]{4}", _read_ssn, _write_ssn),
     Format("ip", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _read_ip, _write_ip),

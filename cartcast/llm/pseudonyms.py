@@ -60,8 +60,8 @@ def _replacement(value: Column, key: str, formats: Sequence[Format], inverse: bo
         def rewrite(number: Column) -> Column:
             digits = permute(number.digits, number.radices, F.concat(F.lit(key), kind), inverse)
             written = let(digits, lambda digits: of_format(lambda f: f.write(value, digits)))
-            is_valid = number.isNotNull()
-            return F.struct(F.when(is_valid, kind).alias("kind"), F.when(is_valid, written).otherwise(value).alias("value"))
+            unchanged = F.struct(F.lit(None).alias("kind"), value.alias("value"))
+            return F.when(number.isNull(), unchanged).otherwise(F.struct(kind.alias("kind"), written.alias("value")))
 
         return let(of_format(lambda f: f.read(value)), rewrite)
 

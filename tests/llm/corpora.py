@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from string import ascii_lowercase
 
 import duckdb
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ CLASHING = (
 
 def prose(n_words, seed):
     generator = random.Random(seed)
-    return " ".join("".join(generator.choices("abcdefghijklmnopqrstuvwxyz", k=generator.randint(2, 7))) for _ in range(n_words))
+    return " ".join("".join(generator.choices(ascii_lowercase, k=generator.randint(2, 7))) for _ in range(n_words))
 
 
 LONG_TEXT = prose(60_000, seed=0)

@@ -30,8 +30,8 @@ TURNS = [
 
 
 def table(spark, rows):
-    names = ["conv_id", "turn", "role", "text"]
-    turns = small_table(spark, "conv_id long, turn long, role string, text string", [dict(zip(names, row)) for row in rows])
+    records = [dict(zip(["conv_id", "turn", "role", "text"], row)) for row in rows]
+    turns = small_table(spark, "conv_id long, turn long, role string, text string", records)
     return turns.withColumns({name: F.lit(name) for name in ("turns", "part", "example", "key", "count", "place")})
 
 

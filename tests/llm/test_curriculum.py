@@ -76,7 +76,9 @@ def test_the_order_follows_the_integrals_of_the_schedules(spark, even_sources):
     assert [position for position, _ in order] == sorted(position for position, _ in order)
     assert {source for _, source in order} == set(weights)
     progress = (np.arange(10_000) + 0.5) / 10_000
-    demand = {name: np.interp(progress, np.linspace(0, 1, len(knots)), knots).cumsum() for name, knots in weights.items()}
+    demand = {
+        source: np.interp(progress, np.linspace(0, 1, len(knots)), knots).cumsum() for source, knots in weights.items()
+    }
     n_copies_per_unit = 900 / sum(curve[-1] for curve in demand.values())
     for source, curve in demand.items():
         taken = np.searchsorted([position for position, name in order if name == source], progress)

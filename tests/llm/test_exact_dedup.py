@@ -31,7 +31,8 @@ def test_an_empty_table(no_documents):
 
 def test_groups_that_splitters_cut_are_joined_again(spark):
     opening = prose(30, seed=1)
-    texts = [opening] * 200 + ["x  y", "x\ny"] * 40 + [" x y", "x y ", "X y"] + [f"{opening} {n // 2}" for n in range(100)]
+    texts = [opening] * 200 + ["x  y", "x\ny"] * 40 + [" x y", "x y ", "X y"]
+    texts += [f"{opening} {n // 2}" for n in range(100)]
     rows = [(doc_id * 7919 % 1009, text) for doc_id, text in enumerate(texts)]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert bag(duplicate_groups(documents(spark, rows)), *RESULT) == brute_force(rows)

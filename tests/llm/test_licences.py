@@ -26,7 +26,13 @@ HELD_OUT = {
     "Our Apache server was upgraded to version 2.4.": "unknown",
 }
 
-STATED = {"MIT License": "mit", "Apache License": "apache", "GNU General": "gpl", "CC BY-NC": "cc-by-nc", "All rights": "proprietary"}
+STATED = {
+    "MIT License": "mit",
+    "Apache License": "apache",
+    "GNU General": "gpl",
+    "CC BY-NC": "cc-by-nc",
+    "All rights": "proprietary",
+}
 
 
 @pytest.fixture(scope="module")
@@ -45,9 +51,10 @@ def test_the_model_is_sparse(model):
 
 
 def test_every_paragraph_of_a_long_text_is_judged(spark, model):
-    text = f"All rights reserved.\n\n{LONG_TEXT}\n{prose(40, seed=1)} Released under the MIT License. {prose(40, seed=2)}"
+    buried = f"{prose(40, seed=1)} Released under the MIT License. {prose(40, seed=2)}"
+    text = f"All rights reserved.\n\n{LONG_TEXT}\n{buried}"
     (findings,) = by_id(scan_licences(numbered(spark, [text]), model), "findings").values()
-    assert [(found.paragraph, found.family) for found in findings if found.confirmed] == [(0, "proprietary"), (3, "mit")]
+    assert {found.paragraph: found.family for found in findings if found.confirmed} == {0: "proprietary", 3: "mit"}
 
 
 def test_a_prediction_that_no_template_backs_is_not_confirmed(spark, model):

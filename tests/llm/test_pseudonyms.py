@@ -116,7 +116,8 @@ def test_dates_are_mapped_one_to_one_onto_dates(spark):
 
 
 def test_what_fails_validation_stays(spark):
-    assert [(row.text, row.pseudonyms) for row in rewritten(spark, NOT_PERSONAL)] == [(text, []) for text in NOT_PERSONAL]
+    rows = rewritten(spark, NOT_PERSONAL)
+    assert [(row.text, row.pseudonyms) for row in rows] == [(text, []) for text in NOT_PERSONAL]
 
 
 def test_the_secret_restores_the_texts(spark):
@@ -139,6 +140,7 @@ def test_the_report_leaves_no_known_value_and_needs_no_shuffle_or_python(spark,
     known = r"\S+@\S+\.com|\b\d{16}\b|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|AKIA\w{16}|\b[0-9a-f]{40}\b"
     before, after = by_id(read_corpus_table(spark, medium_corpus, "documents"), "text"), by_id(report, "text")
     for doc_id, text in before.items():
-        values = [value for value in re.findall(known, text, re.IGNORECASE) if not value.isdigit() or passes_luhn(value)]
+        matches = re.findall(known, text, re.IGNORECASE)
+        values = [value for value in matches if not value.isdigit() or passes_luhn(value)]
         assert not any(value in after[doc_id] for value in values) and (after[doc_id] != text) == bool(values)
     assert not re.search("Exchange|Python|Arrow", plan_of(report))

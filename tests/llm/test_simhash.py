@@ -49,7 +49,8 @@ def test_an_empty_table(no_documents):
 
 def test_the_report_matches_brute_force(spark, small_corpus):
     table = pq.read_table(small_corpus / "documents.parquet").to_pydict()
-    expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in brute_force(zip(table["doc_id"], table["text"]))]
+    rows = zip(table["doc_id"], table["text"])
+    expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in brute_force(rows)]
     assert bag(queries.near_duplicate_report(spark, small_corpus)) == Counter(expected)
 
 

@@ -62,7 +62,8 @@ def test_held_out_accuracy(spark, test_data):
     folder = test_data / "sf0.1"
     labels = pq.read_table(folder / "labels.parquet").to_pydict()
     report = {row.doc_id: row for row in queries.toxicity_report(spark, folder).collect()}
-    pairs = [(toxic, report[id_].predicted) for id_, toxic in zip(labels["doc_id"], labels["toxic"]) if report[id_].held_out]
+    labelled = zip(labels["toxic"], map(report.get, labels["doc_id"]))
+    pairs = [(toxic, row.predicted) for toxic, row in labelled if row.held_out]
     hits = pairs.count((1, 1))
     assert len(report) == pq.read_metadata(folder / "documents.parquet").num_rows
     assert hits / (hits + pairs.count((0, 1))) > 0.95 and hits / (hits + pairs.count((1, 0))) > 0.9
