@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.jobs import JOBS
-from cartcast.operators.csv_ingest import FILE_KINDS
+from cartcast.operators.csv_ingest import file_kinds
 from cartcast.plans.ingestion import run_ingestion
 from cartcast.plans.profiles import run_score_profile
 from cartcast.plans.recommendation import run_recommendation
@@ -31,6 +31,7 @@ _PREVIEW_ROWS = 30
 _FLAGS = {
     "settings": ["preset", "trees", "min_leaf_rows", "window_days", "first_window_start", "seed"],
     "pace": ["files_per_batch", "poll_seconds"],
+    "time_formats": ["time_format"],
 }
 
 
@@ -67,9 +68,11 @@ def _parser() -> argparse.ArgumentParser:
     model.add_argument("--window-days", type=int, help="days of events that make a window")
     model.add_argument("--first-window-start", type=date.fromisoformat, help="skip windows that start earlier")
     model.add_argument("--seed", type=int, help="seed of the sample and of the trees")
-
-    training = argparse.ArgumentParser(add_help=False, parents=[log, output, model])
-    training.add_argument("--time-pattern", help="regular expression for ISO times to accept in place of hour stamps")
+    times = argparse.ArgumentParser(add_help=False)
+    times.add_argument(
+        "--time-format", action="append", help="a format to accept beside hour stamps, such as 'yyyy-MM-dd HH:mm:ss'"
+    )
+    training = argparse.ArgumentParser(add_help=False, parents=[log, output, model, times])
 
     recommend = commands.add_parser("recommend", parents=[training], help="export tomorrow's pairs")
     recommend.add_argument("--catalog", required=True, help="target items, as CSV or Parquet")
@@ -89,13 +92,13 @@ def _parser() -> argparse.ArgumentParser:
     profile.add_argument("--scores", required=True, help="CSV or Parquet with a score column")
     profile.set_defaults(action=lambda spark, given: run_score_profile(spark, given.scores))
 
-    ingest = commands.add_parser("ingest", parents=[output], help="load CSV files and quarantine bad lines")
-    ingest.add_argument("--kind", choices=FILE_KINDS, required=True)
+    ingest = commands.add_parser("ingest", parents=[output, times], help="load CSV files and quarantine bad lines")
+    ingest.add_argument("--kind", choices=file_kinds(), required=True)
     ingest.add_argument("--files", required=True, help="a CSV file or a folder of them")
-    ingest.set_defaults(action=lambda spark, given: run_ingestion(spark, given.files, given.kind, given.output))
+    ingest.set_defaults(action=_ingest)
 
     commands.add_parser("list", help="name the jobs that 'run' accepts")
-    run = commands.add_parser("run", parents=[model], help="run any job on a folder of the shop's tables")
+    run = commands.add_parser("run", parents=[model, times], help="run any job on a folder of the shop's tables")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder that holds <table>.parquet")
     run.add_argument("--output", help="folder for the job's tables and, if it keeps none, for its result")
@@ -124,7 +127,7 @@ def _training_options(given: argparse.Namespace) -> dict[str, object]:
         "log_path": given.log,
         "output_dir": given.output,
         "settings": _settings(given),
-        "time_pattern": given.time_pattern,
+        "time_formats": tuple(given.time_format or ()),
     }
 
 
@@ -135,6 +138,10 @@ def _recommend(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return decisions.where("recommended")
 
 
+def _ingest(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    return run_ingestion(spark, given.files, given.kind, given.output, tuple(given.time_format or ()))
+
+
 def _run_job(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     job = JOBS[given.job]
     parameters = inspect.signature(job).parameters
@@ -147,6 +154,8 @@ def _run_job(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
         options["settings"] = _settings(given, parameters["settings"].default)
     if "pace" in parameters:
         options["pace"] = Pace(given.files_per_batch, given.poll_seconds)
+    if given.time_format:
+        options["time_formats"] = tuple(given.time_format)
     if "output_dir" in parameters:
         return job(spark, given.data, output_dir=given.output, **options)
     result = job(spark, given.data, **options)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartcast.functions.metrics import is_finite
+
 # A comma and the field after it. Possessive repeats keep very long fields off the regex stack.
 _FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
@@ -31,12 +33,22 @@ def header_fields(line: Column) -> Column:
     return split_fields(F.regexp_replace(F.coalesce(line, F.lit("")), _BYTE_ORDER_MARK, ""))
 
 
-def is_integer(field: str, max_digits: int) -> Column:
-    return F.col(field).rlike(rf"\A-?[0-9]{{1,{max_digits}}}\z")
+def is_code(field: str) -> Column:
+    return _is_integer(field, max_digits=9)
+
+
+def is_category(field: str) -> Column:
+    return (F.col(field) == "") | _is_integer(field, max_digits=18)
 
 
-def is_decimal(field: str) -> Column:
-    return F.col(field).rlike(_DECIMAL)
+def is_score(field: str) -> Column:
+    """Whether the field holds a finite number, or says that the score is missing."""
+    is_number = F.col(field).rlike(_DECIMAL) & is_finite(f"try_cast({field} AS double)")
+    return F.lower(field).isin("", "nan") | is_number
+
+
+def _is_integer(field: str, max_digits: int) -> Column:
+    return F.col(field).rlike(rf"\A-?[0-9]{{1,{max_digits}}}\z")
 
 
 def _unquote(field: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 from datetime import date, datetime
 
@@ -14,24 +15,34 @@ MAX_TIME_BYTES = len("yyyy-MM-dd HH")
 
 _MAX_PREFIXES = 12
 
+# Formats to accept beside hour stamps, such as "yyyy-MM-dd HH:mm:ss" or "dd/MM/yyyy HH".
+TimeFormats = tuple[str, ...]
 
-def cast_time(text: str) -> Column:
+# The fields of such a format, with what precedes each in an ISO time.
+_FIELDS = {"yyyy": "", "MM": "-", "dd": "-", "HH": " ", "mm": ":", "ss": ":", "SSS": "."}
+
+
+def cast_time(text: str, formats: TimeFormats = ()) -> Column:
     """The time in a column whose text is already known to be valid."""
-    return F.expr(f"try_cast({text} AS timestamp_ntz)")
+    return parse_time(text, formats) if formats else F.expr(f"try_cast({text} AS timestamp_ntz)")
 
 
-def is_valid_time(text: str, pattern: str = TIME_SHAPE) -> Column:
-    """Whether the column holds a real time of the expected shape; null for null."""
-    return F.col(text).rlike(pattern) & cast_time(text).isNotNull()
+def is_valid_time(text: str, formats: TimeFormats = ()) -> Column:
+    """Whether the column holds a real time as an hour stamp or in one of ``formats``; null for null."""
+    is_valid = F.col(text).rlike(TIME_SHAPE) & cast_time(text).isNotNull()
+    for time_format in formats:
+        is_valid |= _parse_format(text, time_format).isNotNull()
+    return is_valid
 
 
 def is_missing_time(text: str) -> Column:
     return F.expr(f"{text} IS NULL OR {text} = ''")
 
 
-def parse_time(text: str) -> Column:
+def parse_time(text: str, formats: TimeFormats = ()) -> Column:
     """The time in the column, or null if it is not valid."""
-    return F.when(F.col(text).rlike(TIME_SHAPE), cast_time(text))
+    stamp = F.when(F.col(text).rlike(TIME_SHAPE), cast_time(text))
+    return F.coalesce(stamp, *(_parse_format(text, time_format) for time_format in formats))
 
 
 def hours_until(later: str, time: str) -> Column:
@@ -66,3 +77,19 @@ def hour_stamps(day: date) -> dict[str, datetime]:
         for hour in range(24)
         for text in (f"{day} {hour}", f"{day} {hour:02}")
     }
+
+
+def _parse_format(text: str, time_format: str) -> Column:
+    """The time if the whole text has one ASCII digit for each letter of the format's fields; else null."""
+    shape = re.sub("|".join(_FIELDS), lambda field: "[0-9]" * len(field[0]), re.escape(time_format))
+    fields = re.findall("|".join(_FIELDS), time_format)
+    if len(fields) < 4 or set(fields) != set(list(_FIELDS)[: len(fields)]):
+        raise ValueError(f"the time format {time_format!r} needs yyyy, MM, dd and HH, and may add mm, ss and SSS")
+    iso = F.concat(
+        *(
+            F.concat(F.lit(separator), F.substring(text, time_format.index(field) + 1, len(field)))
+            for field, separator in _FIELDS.items()
+            if field in fields
+        )
+    )
+    return F.when(F.col(text).rlike(rf"\A{shape}\z") & ~iso.startswith("0000"), iso.try_cast("timestamp_ntz"))

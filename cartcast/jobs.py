@@ -25,6 +25,7 @@ _ALL = [
     recommendation.cart_rescue_submission,
     recommendation.selection_funnel,
     recommendation.top_items_per_user,
+    recommendation.recommend_related_items,
     training.window_backtest,
     training.window_backtest_variant,
     training.train_latest_model,
@@ -35,6 +36,7 @@ _ALL = [
     experiments.model_settings_search,
     experiments.fit_behavior_weights,
     incremental.append_feed_to_log,
+    incremental.recover_quarantined_events,
     incremental.upsert_features_from_feed,
     incremental.daily_recommendation_refresh,
     ingestion.ingest_behavior_csv,
@@ -51,6 +53,7 @@ _ALL = [
     feature_tables.single_window_features,
     feature_tables.prediction_candidates,
     feature_tables.purchase_labels,
+    feature_tables.user_item_context,
     training_sets.window_eligibility,
     training_sets.balance_plan,
     training_sets.balanced_training_sample,
@@ -62,6 +65,7 @@ _ALL = [
     score_evaluation.fusion_backtest,
     score_evaluation.score_ranking_quality,
     score_evaluation.score_calibration,
+    score_evaluation.item_demand_forecast,
     traffic.hourly_traffic_report,
     traffic.traffic_by_day_and_hour,
     traffic.approx_window_sizes,

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.columns import FEATURES
+from cartcast.operators.lookup import lookup_join
 from cartcast.operators.sampling import class_weight
 from cartcast.settings import Settings
 from cartcast.sources.locations import Location
@@ -107,6 +108,11 @@ class PurchaseModel:
     def n_trees(self) -> int:
         return self.trees.getNumTrees
 
+    @property
+    def identity(self) -> str:
+        """A name that no other fit has, and that saving and loading keep."""
+        return self.trees.uid
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the buy probability, to rows that have the ten features."""
         scored = self.trees.transform(rows.withColumn("features", array_to_vector(feature_array())))
@@ -114,6 +120,12 @@ class PurchaseModel:
             "features", "rawPrediction", "probability", "prediction"
         )
 
+    def score_pairs(self, pairs: DataFrame) -> DataFrame:
+        """Like ``score``, but runs the trees once per distinct feature vector, of which there are far fewer."""
+        pairs = checkpointed(pairs)
+        scores = checkpointed(self.score(pairs.select(*FEATURES).distinct()))
+        return lookup_join(pairs, scores, FEATURES, "inner").select(*pairs.columns, "score")
+
     def importances(self) -> dict[str, float]:
         """Each feature's share of the gain of all splits; all 0 if the trees never split."""
         return dict(zip(FEATURES, self.trees.featureImportances.toArray().tolist()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.operators.lookup import Lookup, fits_broadcast
+from cartcast.operators.lookup import fits_broadcast, lookup_join
 
 UNKNOWN_CATEGORY = -1
 
@@ -19,27 +19,32 @@ def latest_lines(lines: DataFrame, *aggregates: Column) -> DataFrame:
 class Catalog:
     """Looks up items in catalogue ``lines`` without ever multiplying rows.
 
-    ``traffic`` is the table whose items will be looked up. It gives the type of the ids, and shows which
-    items are hot if the catalogue is too large to broadcast.
+    Its ids take the type that they have in ``like``, the table whose items will be looked up.
     """
 
-    def __init__(self, lines: DataFrame, traffic: DataFrame) -> None:
-        lines = lines.withColumn("item_id", F.col("item_id").try_cast(traffic.schema["item_id"].dataType))
-        items = latest_lines(lines, F.lit(True).alias("in_catalog"))
+    def __init__(self, lines: DataFrame, like: DataFrame) -> None:
+        lines = lines.withColumn("item_id", F.col("item_id").try_cast(like.schema["item_id"].dataType))
+        self._items = latest_lines(lines, F.lit(True).alias("in_catalog"))
         # There are no more items than lines, and measuring the lines needs no shuffle.
-        small = fits_broadcast(lines.select("item_id", "item_category"))
-        self._items = Lookup(items, ["item_id"], traffic, small)
+        self._small = fits_broadcast(lines.select("item_id", "item_category"))
+
+    def fingerprint(self) -> int:
+        """A number that changes whenever an item is listed or delisted."""
+        return self._items.agg(F.expr("coalesce(bit_xor(xxhash64(item_id)), 0)")).first()[0]
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows whose item is listed."""
-        return self._items.join(rows, "left_semi").select(*rows.columns)
+        return self._join(rows, "left_semi").select(*rows.columns)
 
     def flag(self, rows: DataFrame) -> DataFrame:
         """Add ``in_catalog``."""
-        return self._items.join(rows, "left").selectExpr(*rows.columns, "in_catalog IS NOT NULL AS in_catalog")
+        return self._join(rows, "left").selectExpr(*rows.columns, "in_catalog IS NOT NULL AS in_catalog")
 
     def categorise(self, rows: DataFrame) -> DataFrame:
         """Add or replace ``item_category``, which is -1 for an item that is not listed."""
         rows = rows.drop("item_category")
         category = f"coalesce(item_category, {UNKNOWN_CATEGORY}) AS item_category"
-        return self._items.join(rows, "left").selectExpr(*rows.columns, category)
+        return self._join(rows, "left").selectExpr(*rows.columns, category)
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows, self._items, ["item_id"], how, self._small)

@@ -7,15 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.csv_fields import header_fields, is_decimal, is_integer, split_fields
-from cartcast.functions.metrics import is_finite
-from cartcast.functions.times import is_valid_time
+from cartcast.functions.csv_fields import header_fields, is_category, is_code, is_score, split_fields
+from cartcast.functions.times import TimeFormats, cast_time, is_valid_time
 from cartcast.operators.catalog import latest_lines
-from cartcast.operators.lookup import Lookup, fits_broadcast
+from cartcast.operators.lookup import lookup_join
 from cartcast.sources.sinks import checkpointed
 
 FILE = ["file_id", "kind"]
@@ -38,30 +38,22 @@ class FileKind:
     to_table: Callable[[DataFrame], DataFrame]
 
 
-def _behavior_faults() -> dict[str, Column]:
+def _behavior_faults(time_formats: TimeFormats) -> dict[str, Column]:
     return {
         "missing_user": F.expr("user_id = ''"),
         "missing_item": F.expr("item_id = ''"),
-        "bad_code": ~is_integer("behavior_type", max_digits=9),
-        "bad_time": ~is_valid_time("`time`"),
+        "bad_code": ~is_code("behavior_type"),
+        "bad_time": ~is_valid_time("`time`", time_formats),
     }
 
 
-def _behavior_table(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr(
-        "file_id",
-        "user_id",
-        "item_id",
-        "try_cast(behavior_type AS int) AS behavior_type",
-        "try_cast(`time` AS timestamp_ntz) AS event_time",
-    )
+def _behavior_table(lines: DataFrame, time_formats: TimeFormats) -> DataFrame:
+    code, time = F.col("behavior_type").try_cast("int"), cast_time("`time`", time_formats)
+    return lines.select("file_id", "user_id", "item_id", code.alias("behavior_type"), time.alias("event_time"))
 
 
 def _catalog_faults() -> dict[str, Column]:
-    return {
-        "missing_item": F.expr("item_id = ''"),
-        "bad_category": F.expr("item_category != ''") & ~is_integer("item_category", max_digits=18),
-    }
+    return {"missing_item": F.expr("item_id = ''"), "bad_category": ~is_category("item_category")}
 
 
 def _catalog_table(lines: DataFrame) -> DataFrame:
@@ -72,8 +64,7 @@ def _catalog_table(lines: DataFrame) -> DataFrame:
 
 
 def _score_faults() -> dict[str, Column]:
-    is_number = is_decimal("score") & is_finite("try_cast(score AS double)")
-    return {"bad_score": ~(F.expr("lower(score) IN ('', 'nan')") | is_number)}
+    return {"bad_score": ~is_score("score")}
 
 
 def _score_table(lines: DataFrame) -> DataFrame:
@@ -85,17 +76,19 @@ def _score_table(lines: DataFrame) -> DataFrame:
     )
 
 
-FILE_KINDS = {
-    "behavior": FileKind(["user_id", "item_id", "behavior_type", "time"], [], _behavior_faults, _behavior_table),
-    "catalog": FileKind(["item_id", "item_category"], [], _catalog_faults, _catalog_table),
-    "scores": FileKind(["score"], ["user_id", "item_id"], _score_faults, _score_table),
-}
+def file_kinds(time_formats: TimeFormats = ()) -> dict[str, FileKind]:
+    faults, table = partial(_behavior_faults, time_formats), partial(_behavior_table, time_formats=time_formats)
+    return {
+        "behavior": FileKind(["user_id", "item_id", "behavior_type", "time"], [], faults, table),
+        "catalog": FileKind(["item_id", "item_category"], [], _catalog_faults, _catalog_table),
+        "scores": FileKind(["score"], ["user_id", "item_id"], _score_faults, _score_table),
+    }
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its ``header`` and, joined by commas, the needed names that are missing from it."""
     needed = F.array().cast("array<string>")
-    for name, kind in FILE_KINDS.items():
+    for name, kind in file_kinds().items():
         needed = F.when(F.col("kind") == name, F.lit(list(kind.needed))).otherwise(needed)
     return checkpointed(
         lines.selectExpr(*FILE, "if(line_no = 1, line_text, NULL) AS first_line")
@@ -141,5 +134,4 @@ def classify_lines(lines: DataFrame, headers: DataFrame, kind: FileKind) -> Data
 
 
 def _split_under_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    split = lines.withColumn("fields", split_fields(F.col("line_text")))
-    return Lookup(headers, FILE, lines, fits_broadcast(headers)).join(split, "inner")
+    return lookup_join(lines.withColumn("fields", split_fields(F.col("line_text"))), headers, FILE, "inner")

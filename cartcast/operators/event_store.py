@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.functions.times import TimeFormats
 from cartcast.operators.catalog import Catalog
-from cartcast.operators.events import ParsedLog, parse_events, rejected_rows
-from cartcast.runtime import run_concurrently
-from cartcast.sources.locations import Location
+from cartcast.operators.events import (
+    CountedLog,
+    DayTotals,
+    ParsedLog,
+    parse_events,
+    recoverable_rows,
+    rejected_rows,
+    summed_totals,
+)
+from cartcast.runtime import map_concurrently, run_concurrently
+from cartcast.sources.locations import Figures, Location
 from cartcast.sources.partitioned import AppendOnlyTable
+from cartcast.sources.sinks import checkpointed, write_table
 from cartcast.sources.stages import Stage
 from cartcast.sources.tables import SCHEMAS
 
@@ -26,33 +39,81 @@ class EventStore:
     Events of the initial log have no ``record_id``. With a ``catalog``, events are stored with their category.
     """
 
-    def __init__(self, folder: Location, catalog: Catalog | None = None) -> None:
+    def __init__(self, folder: Location, catalog: Catalog | None = None, time_formats: TimeFormats = ()) -> None:
         self.folder = folder
         self.catalog = catalog
+        self.time_formats = time_formats
         schema = _EVENT_SCHEMA + (", item_category bigint" if catalog else "")
         self.events = AppendOnlyTable(folder / "events", schema, "event_date")
         self.quarantine = AppendOnlyTable(folder / "quarantine", _QUARANTINE_SCHEMA, "sent_date")
 
     def seed(self, raw_log: DataFrame) -> None:
-        """Start the store with the log's events, unless an earlier run has done so."""
-        events = self._events_of(raw_log.withColumn("record_id", F.lit(None).cast("bigint")))
-        Stage(self.folder / "log_stored.json").run_once(lambda: self.events.put(events, "initial"))
+        """Store the log's events, unless an earlier run has done so and the log has not grown since.
+
+        Events in further time formats are a load of their own, so admitting a format leaves the others' files alone.
+        """
+        n_rows = raw_log.count()
+        if n_rows < ((self.folder / "log_size.json").read_json() or {}).get("n_rows", 0):
+            raise ValueError(f"the log has fewer rows than the one stored in {self.folder.path}")
+        (self.folder / "log_size.json").write_json({"n_rows": n_rows})
+        rows = raw_log.withColumn("record_id", F.lit(None).cast("bigint"))
+        hourly = Stage(self.folder / "log_stored.json", {"n_rows": n_rows})
+        hourly.run_once(lambda: self._replace_load(self._events_of(rows, ()), "initial"))
+        if self.time_formats:
+            further = self._events_of(recoverable_rows(rows, self.time_formats), self.time_formats)
+            stage = Stage(self.folder / "log_recovered.json", {"n_rows": n_rows, "time_formats": self.time_formats})
+            stage.run_once(lambda: self._replace_load(further, "recovered"))
 
     def add(self, records: DataFrame) -> None:
         """Take in feed records, however late; those that are already stored are passed over."""
-        rejected = rejected_rows(records).withColumn("sent_date", F.expr("date(sent_at)"))
+        rejected = rejected_rows(records, self.time_formats).withColumn("sent_date", F.expr("date(sent_at)"))
         run_concurrently(
             self.folder.spark,
-            lambda: self.events.append_new(self._events_of(records), ["record_id"]),
+            lambda: self.events.append_new(self._events_of(records, self.time_formats), ["record_id"]),
             lambda: self.quarantine.append_new(rejected, ["record_id"]),
         )
 
+    def release_quarantined(self, on_release: Callable[[DataFrame], object]) -> None:
+        """Move the quarantined records that the time formats admit to the events, and show them to ``on_release``.
+
+        The quarantine is copied first, and a run that was stopped while replacing it goes on from that copy.
+        """
+        copy, marker = self.folder / "quarantine_copy", self.folder / "releasing.json"
+        if not marker.read_json():
+            if recoverable_rows(self.quarantine.read(), self.time_formats).isEmpty():
+                return
+            write_table(self.quarantine.read(), copy)
+            marker.write_json({"is_copied": True})
+        held = self.folder.spark.read.schema(self.quarantine.schema).parquet(copy.path)
+        held = checkpointed(held.unionByName(self.quarantine.read()).dropDuplicates(["record_id"]))
+        self.events.append_new(self._events_of(held, self.time_formats), ["record_id"])
+        on_release(recoverable_rows(held, self.time_formats))
+        self.quarantine.replace_all(rejected_rows(held, self.time_formats), "remaining")
+        marker.write_json({})
+
     def log(self) -> ParsedLog:
-        """The events stored so far."""
-        return ParsedLog(self.events.read())
+        """The events stored so far. Each load is counted once, so a daily run does not recount the history."""
+        totals = map_concurrently(self.folder.spark, self._totals_of, self.events.loads())
+        return CountedLog(self.events.read(), summed_totals(totals))
+
+    def _totals_of(self, load_id: str) -> dict[date, DayTotals]:
+        def count() -> Figures:
+            load = ParsedLog(self.events.read_loads([load_id]))
+            return {str(day): counts for day, counts in load.totals.items()}
+
+        totals = Stage(self._totals_file(load_id)).run_once(count)
+        return {date.fromisoformat(day): DayTotals(*counts) for day, counts in totals.items()}
+
+    def _totals_file(self, load_id: str) -> Location:
+        return self.folder / "totals" / f"{load_id}.json"
+
+    def _replace_load(self, events: DataFrame, load_id: str) -> None:
+        """Store or replace a load, and forget what was counted of it."""
+        self._totals_file(load_id).write_json({})
+        self.events.put(events, load_id)
 
-    def _events_of(self, records: DataFrame) -> DataFrame:
-        events = parse_events(records, "record_id")
+    def _events_of(self, records: DataFrame, time_formats: TimeFormats) -> DataFrame:
+        events = parse_events(records, "record_id", time_formats=time_formats)
         return self.catalog.categorise(events) if self.catalog else events
 
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
 from functools import cached_property
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from cartcast.functions.behavior import BUY, has_code
 from cartcast.functions.metrics import sums
 from cartcast.functions.times import (
     MAX_TIME_BYTES,
-    TIME_SHAPE,
+    TimeFormats,
     cast_time,
     hour_stamps,
     is_missing_time,
@@ -33,19 +34,19 @@ _HAS_IDS_AND_CODE = "user_id IS NOT NULL AND item_id IS NOT NULL AND behavior_ty
 _MAX_LOOKUP_DAYS = 2000
 
 
-def parse_events(raw: DataFrame, *carry: str, time_pattern: str = TIME_SHAPE) -> DataFrame:
+def parse_events(raw: DataFrame, *carry: str, time_formats: TimeFormats = ()) -> DataFrame:
     """The events among raw rows, after the columns in ``carry``. Repeats and unknown codes stay."""
-    time = cast_time("time_text")
-    return raw.where(F.expr(_HAS_IDS_AND_CODE) & is_valid_time("time_text", time_pattern)).select(
+    time = cast_time("time_text", time_formats)
+    return raw.where(F.expr(_HAS_IDS_AND_CODE) & is_valid_time("time_text", time_formats)).select(
         *carry, *PAIR, "behavior_type", time.alias("event_time"), time.cast("date").alias("event_date")
     )
 
 
-def rejected_rows(raw: DataFrame) -> DataFrame:
+def rejected_rows(raw: DataFrame, time_formats: TimeFormats = ()) -> DataFrame:
     """The raw rows that are not events, each with the first ``reason`` that applies."""
     reason = (
         F.when(is_missing_time("time_text"), "missing_time")
-        .when(~is_valid_time("time_text"), "bad_time")
+        .when(~is_valid_time("time_text", time_formats), "bad_time")
         .when(F.isnull("behavior_type"), "missing_code")
         .when(F.isnull("user_id"), "missing_user")
         .when(F.isnull("item_id"), "missing_item")
@@ -53,9 +54,15 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
-def require_codes(raw: DataFrame) -> None:
+def recoverable_rows(raw: DataFrame, time_formats: TimeFormats) -> DataFrame:
+    """The raw rows that are events only thanks to ``time_formats``."""
+    needs_format = ~is_valid_time("time_text") & is_valid_time("time_text", time_formats)
+    return raw.where(F.expr(_HAS_IDS_AND_CODE) & needs_format if time_formats else F.lit(False))
+
+
+def require_codes(raw: DataFrame, time_formats: TimeFormats = ()) -> None:
     """Fail if a row with a valid time has no behaviour code, which points to a broken collector."""
-    offender = raw.where(F.isnull("behavior_type") & is_valid_time("time_text")).first()
+    offender = raw.where(F.isnull("behavior_type") & is_valid_time("time_text", time_formats)).first()
     if offender is not None:
         raise ValueError(f"a row with a valid time has no behavior_type: {offender}")
 
@@ -93,16 +100,20 @@ class EventLog(ABC):
 
     @property
     def first_day(self) -> date | None:
-        return min(self.totals, default=None)
+        return min(self.days, default=None)
 
     @property
     def last_day(self) -> date | None:
-        return max(self.totals, default=None)
+        return max(self.days, default=None)
 
     @property
     def n_events(self) -> int:
         return sum(day.n_events for day in self.totals.values())
 
+    def reaches(self, day: date) -> bool:
+        """Whether there is an event on ``day`` or later."""
+        return bool(self.days) and self.last_day >= day
+
     def extent(self) -> dict[str, object]:
         """Date range and size, for a job's report."""
         return {"first_day": self.first_day, "last_day": self.last_day, "n_events": self.n_events}
@@ -111,14 +122,15 @@ class EventLog(ABC):
 class RawLog(EventLog):
     """Rows as the collector wrote them: (user_id, item_id, behavior_type, time_text)."""
 
-    def __init__(self, rows: DataFrame) -> None:
+    def __init__(self, rows: DataFrame, time_formats: TimeFormats = ()) -> None:
         self.rows = rows
+        self.time_formats = time_formats
 
     def events(self, days: Collection[date] | None = None) -> DataFrame:
         if days is None:
-            return parse_events(self.rows)
-        if len(days) > _MAX_LOOKUP_DAYS:
-            return parse_events(self.rows).where(on_days("event_date", days))
+            return parse_events(self.rows, time_formats=self.time_formats)
+        if self.time_formats or len(days) > _MAX_LOOKUP_DAYS:
+            return self.events().where(on_days("event_date", days))
         # Looking a text up among the days' stamps selects, checks and parses it at a fraction of the cost.
         stamps = small_table(
             self.rows.sparkSession,
@@ -134,28 +146,57 @@ class RawLog(EventLog):
 
     def only(self, *codes: int) -> RawLog:
         """The part of the log with these behaviour codes; the times of the other rows are never parsed."""
-        return RawLog(self.rows.where(has_code(*codes)))
+        return RawLog(self.rows.where(has_code(*codes)), self.time_formats)
+
+    def reaches(self, day: date) -> bool:
+        # Hour stamps sort by day as text, so Parquet skips the older row groups.
+        recent = self if self.time_formats else RawLog(self.rows.where(F.col("time_text") >= str(day)))
+        return not recent.events().where(f"event_date >= DATE '{day}'").isEmpty()
+
+    def extent(self) -> dict[str, object]:
+        """Also tells how many rows are not events, so that a change of format upstream does not go unnoticed."""
+        n_rows = self.rows.count()
+        return super().extent() | {"n_rows": n_rows, "n_dropped": n_rows - self.n_events}
 
     @cached_property
     def totals(self) -> dict[date, DayTotals]:
+        if self.time_formats:
+            return ParsedLog(self.events()).totals
         by_time = count_by_time(self.rows.where(_HAS_IDS_AND_CODE), *_event_counts())
         return _fetch_totals(by_time.groupBy(F.expr("date(event_time)")).agg(*sums(*DayTotals._fields)))
 
 
 class ParsedLog(EventLog):
-    """Events that are already typed, such as a table stored by ``event_date``."""
+    """Events that are already typed. For a table stored by ``event_date``, its folders tell the ``days``."""
 
-    def __init__(self, rows: DataFrame) -> None:
+    def __init__(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         self.rows = rows.select(*EVENT)
+        self._days = days
 
     def events(self, days: Collection[date] | None = None) -> DataFrame:
         return self.rows if days is None else self.rows.where(on_days("event_date", days))
 
+    def only(self, *codes: int) -> ParsedLog:
+        """The part of the log with these behaviour codes."""
+        return ParsedLog(self.rows.where(has_code(*codes)))
+
+    @property
+    def days(self) -> list[date]:
+        return super().days if self._days is None else sorted(self._days)
+
     @cached_property
     def totals(self) -> dict[date, DayTotals]:
         return _fetch_totals(self.rows.groupBy("event_date").agg(*_event_counts()))
 
 
+class CountedLog(ParsedLog):
+    """Typed events whose daily ``totals`` were counted when they were stored."""
+
+    def __init__(self, rows: DataFrame, totals: dict[date, DayTotals]) -> None:
+        super().__init__(rows)
+        self.totals = totals
+
+
 class CombinedLog(EventLog):
     """A history and the events that arrived after it. What is known about either is not counted again."""
 
@@ -168,11 +209,15 @@ class CombinedLog(EventLog):
 
     @cached_property
     def totals(self) -> dict[date, DayTotals]:
-        totals = dict(self.history.totals)
-        for day, added in self.arrivals.totals.items():
-            known = totals.get(day, DayTotals())
-            totals[day] = DayTotals(known.n_events + added.n_events, known.n_buys + added.n_buys)
-        return totals
+        return summed_totals([self.history.totals, self.arrivals.totals])
+
+
+def summed_totals(parts: Iterable[dict[date, DayTotals]]) -> dict[date, DayTotals]:
+    totals = {}
+    for day, added in chain.from_iterable(part.items() for part in parts):
+        known = totals.get(day, DayTotals())
+        totals[day] = DayTotals(known.n_events + added.n_events, known.n_buys + added.n_buys)
+    return totals
 
 
 def _event_counts() -> list[Column]:

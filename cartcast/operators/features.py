@@ -86,13 +86,22 @@ def candidate_pairs(log: EventLog, settings: Settings, label_days: Collection[da
     """Features of the pairs worth scoring, by default for the day after the log ends."""
     if label_days is None:
         label_days = prediction_days(log)
+    return as_candidates(pair_counts(log, settings, label_days), settings)
+
+
+def pair_counts(log: EventLog, settings: Settings, label_days: Collection[date]) -> DataFrame:
+    """The ``window_counts`` of every pair seen in the windows of ``label_days``."""
     events = log.events(shifted(label_days, range(-settings.window_days, 0)))
-    counts = (
+    return (
         spread_over_windows(events, settings.window_days)
         .where(on_days("label_day", label_days))
         .groupBy(*PAIR_WINDOW)
         .agg(*window_counts())
     )
+
+
+def as_candidates(counts: DataFrame, settings: Settings) -> DataFrame:
+    """The features of those pairs whose ``window_counts`` make them worth scoring."""
     shows_interest = "script_b_score > 0"
     if settings.keep_last_day_interest:
         shows_interest += " OR last_day_view_cnt > 0 OR last_day_cart_cnt > 0"

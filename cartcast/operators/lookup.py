@@ -69,14 +69,6 @@ def lookup_join(
         return salted_join(rows, table, key, how, traffic=keys)
 
 
-class Lookup:
-    def __init__(self, table: DataFrame, key: Sequence[str], traffic: DataFrame, small: bool) -> None:
-        self.table, self.key, self.small = table, key, small
-
-    def join(self, rows: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows, self.table, self.key, how, self.small)
-
-
 def _salts_needed(rows: DataFrame, key: Sequence[str]) -> Column:
     """Into how many parts a row's key is split. A sample decides, since a wrong guess changes only the balance."""
     n_partitions = shuffle_partitions(rows.sparkSession)

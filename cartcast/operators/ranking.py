@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions.metrics import sums
@@ -79,7 +80,8 @@ def describe_column(values: DataFrame, percents: Sequence[int]) -> DataFrame:
     """``describe`` for one group of mostly distinct values, of which it shuffles only a sliver.
 
     A first pass takes the moments and sketches a band around each percentile. Values between the bands are
-    then moved to the edge of one, where they collapse into a count and leave the ranks inside unchanged.
+    then moved next to one, where they collapse into a count and leave the ranks inside unchanged. Exact counts
+    confirm that each band holds the values that its percentile lies between; if not, all values are ranked.
     """
     edges = [min(max(percent / 100 + side * _BAND, 0.0), 1.0) for percent in sorted(percents) for side in (-1, 1)]
     moments = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
@@ -92,13 +94,18 @@ def describe_column(values: DataFrame, percents: Sequence[int]) -> DataFrame:
         )
         .collect()
     )
-    moved = F.col("value")
-    # In a short column, a band might not reach the two values that its percentile lies between.
+    counted = values.selectExpr("value", "1L AS n")
+    # In a short column, a band would seldom reach the two values that its percentile lies between.
     if overview.n * _BAND >= 10:
-        moved = F.lit(overview.edges[-1])
-        for low, high in reversed(list(zip(overview.edges[::2], overview.edges[1::2]))):
-            moved = F.when(F.col("value") <= high, F.greatest("value", F.lit(low))).otherwise(moved)
-    ranked = describe(values.select(moved.alias("value"), F.expr("1L AS n")), [], percents)
+        bands = dict(zip(sorted(percents), zip(overview.edges[::2], overview.edges[1::2])))
+        moved = F.lit(math.nextafter(overview.edges[-1], math.inf))
+        for low, high in reversed(bands.values()):
+            just_below = F.lit(math.nextafter(low, -math.inf))
+            moved = F.when(F.col("value") <= high, F.greatest("value", just_below)).otherwise(moved)
+        collapsed = checkpointed(counted.groupBy(moved.alias("value")).agg(*sums("n")))
+        if _bands_hold(collapsed, bands, overview.n):
+            counted = collapsed
+    ranked = describe(counted, [], percents)
     return ranked.withColumns({name: F.lit(overview[name]).cast("double") for name in moments})
 
 
@@ -135,6 +142,19 @@ def compare_distributions(values: DataFrame, groups: Sequence[str], left: str, r
     )
 
 
+def _bands_hold(counted: DataFrame, bands: Mapping[int, tuple[float, float]], n_values: int) -> bool:
+    """Whether the ranks on both sides of each percentile's position belong to values within its band."""
+
+    def count(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    value, checks = F.col("value"), []
+    for percent, (low, high) in bands.items():
+        position = percent * (n_values - 1)
+        checks.append((100 * count(value < low) <= position) & (100 * count(value <= high) > position + 99))
+    return all(counted.agg(*checks).first())
+
+
 def _percentile(percent: int) -> str:
     """The value at position ``percent / 100 * (count - 1)``, with the position kept in whole hundredths."""
     position = f"{percent} * (n_total - 1)"

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from cartcast.columns import PAIR
 from cartcast.settings import Settings
 
-# A window's draws are counted in 2 ** _BUCKET_BITS equal ranges, of which only one is ever sorted.
-_BUCKET_BITS = 12
-
 
 def class_counts() -> list[Column]:
     """The aggregates ``pos_n`` and ``neg_n`` of labelled rows."""
@@ -30,23 +27,34 @@ def class_weight(own: str, other: str) -> Column:
     return F.expr(f"CASE WHEN {own} > 0 AND {other} > 0 THEN ({own} + {other}) / (2 * {own}) END")
 
 
-def mark_sample(pairs: DataFrame, settings: Settings) -> DataFrame:
-    """Add ``in_sample`` to labelled pairs. They are read three times, so they are best cached.
+def with_draw(pairs: DataFrame, settings: Settings) -> DataFrame:
+    """Add each pair's ``draw``, a seeded hash of its key, unless it has one already."""
+    return pairs if "draw" in pairs.columns else pairs.withColumn("draw", _seeded_hash(settings.seed, "sample"))
+
+
+def bucket_bits(neg_n: int) -> int:
+    """The draws are counted in ``2 ** bits`` ranges, of which one is sorted: both steps get the root of ``neg_n``."""
+    return max(1, (neg_n.bit_length() + 1) // 2)
 
-    Each pair draws a seeded hash of its key, and the negatives with the lowest draws fill the quota. The
-    sample is thus the same on any partitioning and after any retry.
+
+def mark_sample(pairs: DataFrame, settings: Settings, max_neg_n: int | None = None) -> DataFrame:
+    """Add ``in_sample`` to labelled pairs. They are read three times, so they are best cached ``with_draw``.
+
+    The negatives with the lowest draws fill the quota. The sample is thus the same on any partitioning and after
+    any retry. ``max_neg_n``, the most negatives in a window, only sizes the search, and is counted if not given.
     """
-    drawn = pairs.withColumn("draw", _seeded_hash(settings.seed, "sample"))
+    drawn = with_draw(pairs, settings)
+    last_kept = _last_kept_negatives(drawn, settings, bucket_bits(pairs.count() if max_neg_n is None else max_neg_n))
     kept = F.coalesce(F.struct("draw", *PAIR) <= F.col("last_kept"), F.lit(False))
     # One row per window, so the calendar bounds the broadcast.
-    return drawn.join(F.broadcast(_last_kept_negatives(drawn, settings)), "label_day", "left").select(
-        *pairs.columns, (F.expr("label = 1") | kept).alias("in_sample")
+    return drawn.join(F.broadcast(last_kept), "label_day", "left").select(
+        *pairs.drop("draw").columns, (F.expr("label = 1") | kept).alias("in_sample")
     )
 
 
-def balanced_sample(pairs: DataFrame, settings: Settings) -> DataFrame:
+def balanced_sample(pairs: DataFrame, settings: Settings, max_neg_n: int | None = None) -> DataFrame:
     """The sampled pairs, with a ``shuffle_key`` that orders them at random whatever their label."""
-    sample = mark_sample(pairs, settings).where("in_sample").drop("in_sample")
+    sample = mark_sample(pairs, settings, max_neg_n).where("in_sample").drop("in_sample")
     return sample.withColumn("shuffle_key", _seeded_hash(settings.seed, "shuffle"))
 
 
@@ -55,11 +63,9 @@ def _seeded_hash(seed: int, purpose: str) -> Column:
     return F.expr(f"xxhash64({seed}L, '{purpose}', label_day, string(user_id), string(item_id))")
 
 
-def _last_kept_negatives(drawn: DataFrame, settings: Settings) -> DataFrame:
+def _last_kept_negatives(drawn: DataFrame, settings: Settings, bits: int) -> DataFrame:
     """Per window, the negative that completes the quota: a histogram finds its bucket, a sort its place."""
-    bucketed = drawn.selectExpr(
-        "label_day", *PAIR, "label", "draw", f"shiftright(draw, {64 - _BUCKET_BITS}) AS bucket"
-    )
+    bucketed = drawn.selectExpr("label_day", *PAIR, "label", "draw", f"shiftright(draw, {64 - bits}) AS bucket")
     window = Window.partitionBy("label_day")
     last_buckets = (
         bucketed.groupBy("label_day", "bucket")

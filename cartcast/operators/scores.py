@@ -12,7 +12,7 @@ from cartcast.columns import PAIR_WINDOW
 from cartcast.functions.behavior import BUY
 from cartcast.functions.metrics import is_finite
 from cartcast.functions.times import on_days
-from cartcast.operators.events import EventLog, RawLog
+from cartcast.operators.events import EventLog, ParsedLog, RawLog
 from cartcast.operators.selection import purchases
 from cartcast.operators.thresholds import as_outcomes
 
@@ -33,12 +33,20 @@ def past_scores(scores: DataFrame, log: EventLog) -> DataFrame:
     return scores.where(f"label_day <= DATE '{log.last_day}'" if log.totals else "false")
 
 
-def score_outcomes(scores: DataFrame, log: RawLog, days: Collection[date] | None = None) -> DataFrame:
+def scored_days(scores: DataFrame) -> list[date]:
+    """The label days that occur in ``scores`` and could have events. The calendar bounds their number."""
+    days = scores.select("label_day").where(f"label_day BETWEEN DATE '{date.min}' AND DATE '{date.max}'").distinct()
+    return sorted(day for (day,) in days.collect())
+
+
+def score_outcomes(scores: DataFrame, log: RawLog | ParsedLog, days: Collection[date] | None = None) -> DataFrame:
     """The scored pairs of all label days, or of ``days``, as outcomes. Unscored buys count nowhere.
 
     Scores and buys go through one aggregation, which removes repeats and matches them in a single shuffle.
     """
-    if days is not None:
+    if days is None:
+        days = scored_days(scores)
+    else:
         scores = scores.where(on_days("label_day", days))
     buys = purchases(log.only(BUY).events(days)).selectExpr(*PAIR_WINDOW, "1 AS label")
     pairs = (

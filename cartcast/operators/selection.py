@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.columns import PAIR, PAIR_WINDOW
 from cartcast.functions.behavior import BUY, CART, has_code
 from cartcast.functions.metrics import ratio_or_zero
 from cartcast.operators.catalog import Catalog
+from cartcast.runtime import shuffle_partitions
 
 
 def cart_picks(events: DataFrame) -> DataFrame:
@@ -93,7 +94,15 @@ def compare_strategies(days: DataFrame, signals: DataFrame, catalog: Catalog) ->
 def top_per_user(scored: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` best pairs with their ``item_rank``; ties go to the lower item id.
 
-    Spark applies the limit on the rank within each task before the shuffle, so a crawler's pairs never meet.
+    Up to a limit on ``k``, Spark cuts each user's rows within each task before the shuffle, so a crawler's pairs
+    never meet. Above it, they are first cut within salted groups.
     """
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
-    return scored.withColumn("item_rank", F.row_number().over(best_first)).where(F.col("item_rank") <= k)
+
+    def best(rows: DataFrame, *groups: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("score"), "item_id"))
+        return rows.withColumn("item_rank", rank).where(F.col("item_rank") <= k)
+
+    spark = scored.sparkSession
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        scored = best(scored, "user_id", F.pmod(F.hash("item_id"), F.lit(shuffle_partitions(spark))))
+    return best(scored, "user_id")

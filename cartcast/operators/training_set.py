@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 from functools import reduce
 
@@ -15,12 +15,13 @@ from cartcast.columns import FEATURES, PAIR_WINDOW
 from cartcast.functions.times import on_days
 from cartcast.operators.events import EventLog
 from cartcast.operators.features import labelled_pairs
-from cartcast.operators.sampling import class_counts, mark_sample, negative_quota
+from cartcast.operators.sampling import class_counts, mark_sample, negative_quota, with_draw
 from cartcast.operators.windows import search_backwards, training_days, with_enough_buys
 from cartcast.runtime import cached
 from cartcast.settings import Settings
-from cartcast.sources.locations import output_folder
-from cartcast.sources.partitioned import write_partitioned
+from cartcast.sources.locations import Figures, Location, output_folder
+from cartcast.sources.partitioned import PartitionedTable, write_partitioned
+from cartcast.sources.stages import Stage
 
 
 @dataclass(frozen=True, order=True)
@@ -43,7 +44,7 @@ def eligible_windows(
 ) -> Iterator[tuple[list[TrainingWindow], DataFrame]]:
     """All windows with enough positives or the ``latest`` few, oldest first, and their labelled pairs.
 
-    Label days in ``skip`` are not looked at. The pairs are cached for the length of the block.
+    Label days in ``skip`` are not looked at. The pairs are cached, with their draws, for the length of the block.
     """
     columns = [*PAIR_WINDOW, *(FEATURES if with_features else []), "label"]
     days = with_enough_buys((day for day in training_days(log, settings) if day not in skip), log, settings)
@@ -51,7 +52,8 @@ def eligible_windows(
     with ExitStack() as caches:
 
         def examine(label_days: list[date]) -> list[TrainingWindow]:
-            parts.append(caches.enter_context(cached(labelled_pairs(log, settings, label_days).select(*columns))))
+            pairs = with_draw(labelled_pairs(log, settings, label_days).select(*columns), settings)
+            parts.append(caches.enter_context(cached(pairs)))
             return _describe_eligible(parts[-1], settings)
 
         windows = search_backwards(days, latest or len(days), examine) if days else examine([])
@@ -73,10 +75,34 @@ class TrainingSet:
 
     @classmethod
     def from_log(
-        cls, log: EventLog, settings: Settings, latest: int | None = None, skip: Collection[date] = ()
+        cls,
+        log: EventLog,
+        settings: Settings,
+        latest: int | None = None,
+        skip: Collection[date] = (),
+        output: Location | None = None,
     ) -> TrainingSet:
+        """The patterns go to ``<output>/patterns``, by default in a new shared folder."""
         with eligible_windows(log, settings, latest, skip) as (windows, pairs):
-            return cls(windows, store_patterns(pairs, settings))
+            return cls(windows, store_patterns(pairs, windows, settings, output))
+
+    @classmethod
+    def resumed(cls, log: EventLog, settings: Settings, skip: Collection[date], output: Location) -> TrainingSet:
+        """Like ``from_log``, but takes the patterns that a run on the same daily totals and settings has left."""
+
+        def build() -> Figures:
+            built = cls.from_log(log, settings, skip=skip, output=output)
+            windows = [(str(window.label_day), *astuple(window)[1:]) for window in built.windows]
+            return {"skipped": sorted(map(str, skip)), "windows": windows, "schema": built.patterns.schema.toDDL()}
+
+        totals = {str(day): log.totals[day] for day in log.days}
+        stage = Stage(output / "patterns.json", {"day_totals": totals, "settings": settings.to_json()})
+        stored = stage.figures()
+        if stored is None or not set(stored["skipped"]) <= set(map(str, skip)):
+            stored = stage.run(build)
+        windows = [TrainingWindow(date.fromisoformat(day), *sizes) for day, *sizes in stored["windows"]]
+        patterns = PartitionedTable(output / "patterns", stored["schema"], "label_day")
+        return cls([window for window in windows if window.label_day not in skip], patterns.read())
 
     @property
     def days(self) -> list[date]:
@@ -91,14 +117,20 @@ class TrainingSet:
         return self.patterns.where(on_days("label_day", [day]))
 
 
-def store_patterns(pairs: DataFrame, settings: Settings) -> DataFrame:
-    """Sample and condense labelled pairs into the shared folder, where each fit reads only its own day."""
+def most_negatives(windows: Collection[TrainingWindow]) -> int:
+    return max((window.neg_n for window in windows), default=0)
+
+
+def store_patterns(
+    pairs: DataFrame, windows: Collection[TrainingWindow], settings: Settings, output: Location | None = None
+) -> DataFrame:
+    """Sample and condense the labelled pairs of ``windows`` into a table of which each fit reads only its own day."""
     patterns = (
-        mark_sample(pairs, settings)
+        mark_sample(pairs, settings, most_negatives(windows))
         .groupBy("label_day", *FEATURES)
         .agg(*class_counts(), F.expr("count_if(label = 0 AND in_sample) AS neg_kept"))
     )
-    return write_partitioned(patterns, output_folder(pairs.sparkSession) / "patterns", "label_day")
+    return write_partitioned(patterns, (output or output_folder(pairs.sparkSession)) / "patterns", "label_day")
 
 
 def _describe_eligible(pairs: DataFrame, settings: Settings) -> list[TrainingWindow]:

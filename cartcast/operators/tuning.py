@@ -11,6 +11,7 @@ from cartcast.operators.thresholds import best_per_day, recent_mean
 from cartcast.operators.training_set import TrainingSet
 from cartcast.runtime import map_concurrently
 from cartcast.settings import Settings
+from cartcast.sources.locations import Figures, Location
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,15 @@ class WindowFit:
     f1: float
 
 
+@dataclass(frozen=True)
+class ProductionFit:
+    """Tomorrow's model and threshold, and the day, threshold and F1 of each window that they come from."""
+
+    model: PurchaseModel
+    threshold: float
+    windows: list[Figures]
+
+
 def fit_window(training: TrainingSet, day: date, settings: Settings) -> WindowFit:
     """Fit to the window's balanced sample and tune on all its pairs, whose classes are not balanced."""
     model = PurchaseModel.fit(training.sample(day), settings)
@@ -29,18 +39,23 @@ def fit_window(training: TrainingSet, day: date, settings: Settings) -> WindowFi
     return WindowFit(model, best.hundredths, best.f1)
 
 
-def fit_latest_model(log: EventLog, settings: Settings) -> PurchaseModel | None:
+def fit_latest_model(log: EventLog, settings: Settings, output: Location | None = None) -> PurchaseModel | None:
     """The model of the latest eligible window; None if there is no such window."""
-    training = TrainingSet.from_log(log, settings, latest=1)
+    training = TrainingSet.from_log(log, settings, latest=1, output=output)
     return PurchaseModel.fit(training.sample(training.days[-1]), settings) if training.windows else None
 
 
-def fit_model_and_threshold(log: EventLog, settings: Settings) -> tuple[PurchaseModel, float] | None:
+def fit_production_model(log: EventLog, settings: Settings, output: Location) -> ProductionFit | None:
     """The latest eligible window's model and the mean threshold of the latest few; None without any.
 
     Older windows cannot affect either, so they are not trained.
     """
-    training = TrainingSet.from_log(log, settings, latest=settings.threshold_windows)
-    spark = training.patterns.sparkSession
-    fits = map_concurrently(spark, lambda day: fit_window(training, day, settings), training.days)
-    return (fits[-1].model, recent_mean([fit.hundredths for fit in fits], settings)) if fits else None
+    training = TrainingSet.from_log(log, settings, latest=settings.threshold_windows, output=output)
+    fits = map_concurrently(output.spark, lambda day: fit_window(training, day, settings), training.days)
+    if not fits:
+        return None
+    windows = [
+        {"label_day": str(day), "threshold": fit.hundredths / 100, "f1": fit.f1}
+        for day, fit in zip(training.days, fits)
+    ]
+    return ProductionFit(fits[-1].model, recent_mean([fit.hundredths for fit in fits], settings), windows)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cartcast.columns import PAIR
 from cartcast.functions.behavior import behavior_flags, event_weight, has_known_code
+from cartcast.functions.times import TimeFormats
 from cartcast.operators.catalog import latest_lines
 from cartcast.operators.events import rejected_rows, require_codes
-from cartcast.plans.common import open_catalog, open_log
+from cartcast.plans.common import CLEAN_LOG, open_catalog, open_log, open_raw_log
 from cartcast.settings import MAIN, Settings
 from cartcast.sources.locations import PathName, output_folder, report
 from cartcast.sources.partitioned import write_partitioned
@@ -18,34 +19,40 @@ from cartcast.sources.tables import read_table
 
 
 def clean_behavior_log(
-    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: PathName,
+    output_dir: PathName | None = None,
+    strict: bool = False,
+    time_formats: TimeFormats = (),
 ) -> DataFrame:
     """Store the log's events by day, with parsed times, ids as text and the catalogue's category.
 
     Rows that are not events are dropped and counted in the report. ``strict`` fails instead, before
     anything is replaced, if a row has a valid time but no code.
     """
-    log = open_log(spark, data_dir)
+    log = open_raw_log(spark, data_dir, time_formats)
     if strict:
-        require_codes(log.rows)
+        require_codes(log.rows, time_formats)
     events = open_catalog(spark, data_dir, log.rows).categorise(log.events())
     events = events.withColumns({column: F.col(column).cast("string") for column in PAIR})
     output = output_folder(spark, output_dir)
-    stored = write_partitioned(events, output / "clean_log", "event_date")
+    stored = write_partitioned(events, output / CLEAN_LOG, "event_date")
     n_rows, n_events = log.rows.count(), stored.count()
     report(output, n_rows=n_rows, n_events=n_events, n_dropped=n_rows - n_events)
     return stored
 
 
-def behavior_quarantine(spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None) -> DataFrame:
+def behavior_quarantine(
+    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, time_formats: TimeFormats = ()
+) -> DataFrame:
     """Store the log rows that cleaning drops, each with its reason, so that they can be repaired."""
-    rejected = rejected_rows(read_table(spark, data_dir, "behavior_log"))
+    rejected = rejected_rows(read_table(spark, data_dir, "behavior_log"), time_formats)
     return write_table(rejected, output_folder(spark, output_dir) / "quarantine")
 
 
-def log_summary(spark: SparkSession, data_dir: PathName) -> DataFrame:
+def log_summary(spark: SparkSession, data_dir: PathName, time_formats: TimeFormats = ()) -> DataFrame:
     """One row with the log's date range, size and catalogue coverage after cleaning."""
-    log = open_log(spark, data_dir)
+    log = open_log(spark, data_dir, time_formats)
     pairs = log.events(log.days).groupBy(*PAIR).agg(
         F.expr("count(*) AS n_events"),
         F.count_if(~has_known_code()).alias("n_unknown_code"),

@@ -2,29 +2,60 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartcast.columns import PAIR
+from cartcast.functions.times import TimeFormats
 from cartcast.operators.catalog import Catalog
-from cartcast.operators.events import ParsedLog, RawLog, parse_events
+from cartcast.operators.events import ParsedLog, RawLog
 from cartcast.sources.inputs import read_log
-from cartcast.sources.locations import Location, PathName
-from cartcast.sources.tables import read_table
+from cartcast.sources.locations import Location, PathName, existing_input
+from cartcast.sources.partitioned import partition_values
+from cartcast.sources.tables import read_table, table_path
+
+# The folder that cleaning writes. A data folder may hold it in place of ``behavior_log``.
+CLEAN_LOG = "clean_log"
+
+
+def open_raw_log(spark: SparkSession, data_dir: PathName, time_formats: TimeFormats = ()) -> RawLog:
+    return RawLog(read_table(spark, data_dir, "behavior_log"), time_formats)
+
+
+def open_log(spark: SparkSession, data_dir: PathName, time_formats: TimeFormats = ()) -> RawLog | ParsedLog:
+    """The folder's raw log or, if it has none, its clean log, of which a job reads only the days that it needs."""
+    if Location(spark, table_path(data_dir, "behavior_log")).matches_anything():
+        return open_raw_log(spark, data_dir, time_formats)
+    stored = _stored_log(Location(spark, str(data_dir)) / CLEAN_LOG)
+    if stored is None:
+        raise FileNotFoundError(f"input not found: {data_dir} has neither behavior_log.parquet nor {CLEAN_LOG}")
+    # The folder's other tables have numeric ids.
+    return ParsedLog(stored.rows.withColumns({name: F.col(name).cast("bigint") for name in PAIR}), stored.days)
+
 
+def open_log_at(path: PathName, output: Location, time_formats: TimeFormats = ()) -> RawLog | ParsedLog:
+    """The raw CSV or Parquet log, or the stored clean log, at ``path``, for a job that writes to ``output``."""
+    stored = _stored_log(existing_input(output.spark, path))
+    return stored or RawLog(read_log(output.spark, path, output / "staged_log"), time_formats)
 
-def open_log(spark: SparkSession, data_dir: PathName) -> RawLog:
-    return RawLog(read_table(spark, data_dir, "behavior_log"))
 
+def log_path_in(spark: SparkSession, data_dir: PathName) -> str:
+    """Where ``open_log_at`` finds the log of a data folder."""
+    raw, clean = Location(spark, table_path(data_dir, "behavior_log")), Location(spark, str(data_dir)) / CLEAN_LOG
+    return (clean if clean.exists() and not raw.exists() else raw).path
 
-def open_log_at(path: PathName, output: Location, time_pattern: str | None = None) -> RawLog | ParsedLog:
-    """The CSV or Parquet log at ``path``, for a job that writes to ``output``.
 
-    ``time_pattern`` is for logs timed more finely than by the hour: a regular expression for the ISO times
-    to accept in place of hour stamps.
-    """
-    rows = read_log(output.spark, path, output / "staged_log")
-    return RawLog(rows) if time_pattern is None else ParsedLog(parse_events(rows, time_pattern=time_pattern))
+def open_catalog(spark: SparkSession, data_dir: PathName, like: DataFrame) -> Catalog:
+    """The catalogue, ready to look up the items that occur in ``like``."""
+    return Catalog(read_table(spark, data_dir, "item_catalog"), like)
 
 
-def open_catalog(spark: SparkSession, data_dir: PathName, traffic: DataFrame) -> Catalog:
-    """The catalogue, ready to look up the items that occur in ``traffic``."""
-    return Catalog(read_table(spark, data_dir, "item_catalog"), traffic)
+def _stored_log(folder: Location) -> ParsedLog | None:
+    """The typed events that are stored by day in ``folder``; None if it holds no such table."""
+    days = [date.fromisoformat(day) for day in partition_values(folder, "event_date")]
+    if not days:
+        return None
+    rows = folder.spark.read.parquet(folder.path)
+    return ParsedLog(rows, days) if "event_time" in rows.columns else None

@@ -17,12 +17,12 @@ from cartcast.operators.features import labelled_pairs
 from cartcast.operators.ranking import ranking_quality
 from cartcast.operators.sampling import balanced_sample, class_counts
 from cartcast.operators.thresholds import confusion_counts, recent_mean
-from cartcast.operators.training_set import TrainingSet, eligible_windows, store_patterns
+from cartcast.operators.training_set import TrainingSet, eligible_windows, most_negatives, store_patterns
 from cartcast.operators.tuning import fit_latest_model, fit_window
 from cartcast.operators.weight_fit import fit_count_weights
 from cartcast.plans.common import open_log
 from cartcast.runtime import map_concurrently, run_concurrently, small_table
-from cartcast.settings import MAIN, PRESETS, QUICK_MAIN, Settings
+from cartcast.settings import MAIN, PRESETS, Settings
 from cartcast.sources.locations import Figures, PathName, output_folder, report
 from cartcast.sources.partitioned import PartitionedTable
 from cartcast.sources.sinks import checkpointed, write_table
@@ -35,13 +35,14 @@ _CURVE_SCHEMA = "n_trees int, train_day date, test_day date, train_loss double,
 
 
 def holdout_backtest(
-    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = QUICK_MAIN
+    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = MAIN
 ) -> DataFrame:
     """Real next-day quality: each eligible window is evaluated with the model and threshold known before it."""
-    training = TrainingSet.from_log(open_log(spark, data_dir), settings)
+    log, output = open_log(spark, data_dir), output_folder(spark, output_dir)
+    training = TrainingSet.resumed(log, settings, (), output)
     steps = list(zip(training.days, training.days[1:]))
     held_out = PartitionedTable(
-        output_folder(spark, output_dir) / "held_out_scores",
+        output / "held_out_scores",
         "label_day date, score double, pos_n bigint, neg_n bigint",
         "label_day",
     )
@@ -74,16 +75,16 @@ def holdout_backtest(
 
 
 def pooled_windows_model(
-    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = QUICK_MAIN
+    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = MAIN
 ) -> DataFrame:
     """Fit and save one model on the samples of all earlier windows together, and score the latest held out."""
     with eligible_windows(open_log(spark, data_dir), settings) as (windows, pairs):
         if len(windows) < 2:
             return small_table(spark, "label_day date, user_id bigint, item_id bigint, label int, score double")
         is_held_out = on_days("label_day", [windows[-1].label_day])
-        pooled = balanced_sample(pairs.where(~is_held_out), settings).groupBy(*FEATURES).agg(*class_counts())
-        model = PurchaseModel.fit(checkpointed(pooled), settings)
-        scored = model.score(pairs.where(is_held_out)).select(*PAIR_WINDOW, "label", "score")
+        pooled = balanced_sample(pairs.where(~is_held_out), settings, most_negatives(windows))
+        model = PurchaseModel.fit(checkpointed(pooled.groupBy(*FEATURES).agg(*class_counts())), settings)
+        scored = model.score_pairs(pairs.where(is_held_out)).select(*PAIR_WINDOW, "label", "score")
         output = output_folder(spark, output_dir)
         stored, _ = run_concurrently(
             spark, lambda: write_table(scored, output / "scores"), lambda: model.save(output / "model")
@@ -91,7 +92,7 @@ def pooled_windows_model(
         return stored
 
 
-def feature_importance(spark: SparkSession, data_dir: PathName, settings: Settings = QUICK_MAIN) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: PathName, settings: Settings = MAIN) -> DataFrame:
     """Each feature's share of the split gain in the production model."""
     model = fit_latest_model(open_log(spark, data_dir), settings)
     importances = model.importances() if model else {}
@@ -105,7 +106,7 @@ def feature_importance(spark: SparkSession, data_dir: PathName, settings: Settin
     )
 
 
-def boosting_curve(spark: SparkSession, data_dir: PathName, settings: Settings = QUICK_MAIN) -> DataFrame:
+def boosting_curve(spark: SparkSession, data_dir: PathName, settings: Settings = MAIN) -> DataFrame:
     """Training and next-window loss after each tree, to choose how many trees are worth their cost."""
     training = TrainingSet.from_log(open_log(spark, data_dir), settings, latest=2)
     if len(training.windows) < 2:
@@ -125,7 +126,7 @@ def boosting_curve(spark: SparkSession, data_dir: PathName, settings: Settings =
 
 
 def model_settings_search(
-    spark: SparkSession, data_dir: PathName, settings: Settings = QUICK_MAIN, leaf_limits: tuple[int, ...] = (8, 32)
+    spark: SparkSession, data_dir: PathName, settings: Settings = MAIN, leaf_limits: tuple[int, ...] = (8, 32)
 ) -> DataFrame:
     """Choose between the presets' balancing and threshold grids, and between tree sizes, by held-out F1.
 
@@ -141,7 +142,8 @@ def model_settings_search(
     with eligible_windows(open_log(spark, data_dir), settings, latest=2) as (windows, pairs):
         if len(windows) < 2:
             return small_table(spark, _SEARCH_SCHEMA)
-        patterns = dict(zip(presets, map_concurrently(spark, lambda preset: store_patterns(pairs, preset), presets)))
+        stored = map_concurrently(spark, lambda preset: store_patterns(pairs, windows, preset), presets)
+    patterns = dict(zip(presets, stored))
     train, test = windows
 
     def try_out(choice: tuple[Settings, int]) -> Figures:

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from cartcast.columns import FEATURE_TABLE, PAIR_WINDOW
 from cartcast.functions.metrics import sums
-from cartcast.operators.features import candidate_pairs, labelled_pairs, pair_outcomes, spread_over_windows
-from cartcast.operators.windows import calendar, prediction_days
+from cartcast.operators.context import with_context
+from cartcast.operators.features import candidate_pairs, labelled_pairs, pair_counts, pair_outcomes, spread_over_windows
+from cartcast.operators.windows import calendar, prediction_days, training_days
 from cartcast.plans.common import open_catalog, open_log
 from cartcast.runtime import small_table
 from cartcast.settings import MAIN, VARIANT, Settings
 from cartcast.sources.locations import PathName, output_folder
 from cartcast.sources.partitioned import write_partitioned
+from cartcast.sources.sinks import checkpointed
 
 
 def window_calendar(spark: SparkSession, data_dir: PathName, settings: Settings = MAIN) -> DataFrame:
@@ -66,7 +68,7 @@ def single_window_features(
     log = open_log(spark, data_dir)
     settings = replace(settings, window_days=length)
     label_day = start + timedelta(days=length)
-    if log.totals and label_day <= log.last_day:
+    if log.reaches(label_day):
         pairs = labelled_pairs(log, settings, [label_day])
     else:
         pairs = candidate_pairs(log, settings, [label_day]).withColumn("label", F.lit(None).cast("int"))
@@ -86,3 +88,11 @@ def purchase_labels(spark: SparkSession, data_dir: PathName, settings: Settings
     label_days = [day for day in log.days if (day - first_day).days >= settings.window_days]
     bought = pair_outcomes(log, settings, label_days).where("n_buys > 0")
     return bought.selectExpr(*PAIR_WINDOW, "n_buys", "last_time IS NOT NULL AS in_window")
+
+
+def user_item_context(spark: SparkSession, data_dir: PathName, settings: Settings = MAIN) -> DataFrame:
+    """What each pair's user, item and category did in the same window, for training and for tomorrow."""
+    log = open_log(spark, data_dir)
+    pairs = pair_counts(log, settings, [*training_days(log, settings), *prediction_days(log)])
+    pairs = pairs.select(*PAIR_WINDOW, "buy_cnt")
+    return with_context(checkpointed(open_catalog(spark, data_dir, log.rows).categorise(pairs)))

@@ -37,3 +37,17 @@ SELECT b.*, EXISTS (
 FROM (
     SELECT event_date AS label_day, user_id, item_id, count(*) AS n_buys FROM events
     WHERE behavior_type = 4 AND event_date >= (SELECT first_day + 2 FROM span) GROUP BY ALL) b"""
+
+USER_ITEM_CONTEXT = f"""
+WITH {PAIRS}, {ITEMS}
+SELECT label_day, user_id, item_id, category AS item_category,
+    count(DISTINCT item_id) OVER by_user AS user_items, count(DISTINCT user_id) OVER by_item AS item_users,
+    count(DISTINCT user_id) OVER by_category AS category_users,
+    count(DISTINCT item_id) OVER by_both AS user_category_items,
+    (sum(buy_cnt) OVER by_user)::BIGINT AS user_buys, (sum(buy_cnt) OVER by_item)::BIGINT AS item_buys,
+    (sum(buy_cnt) OVER by_category)::BIGINT AS category_buys, (sum(buy_cnt) OVER by_both)::BIGINT AS user_category_buys
+FROM (
+    SELECT *, coalesce(item_category, -1) AS category
+    FROM (FROM training UNION ALL FROM upcoming) LEFT JOIN items USING (item_id))
+WINDOW by_user AS (PARTITION BY label_day, user_id), by_item AS (PARTITION BY label_day, item_id),
+    by_category AS (PARTITION BY label_day, category), by_both AS (PARTITION BY label_day, user_id, category)"""

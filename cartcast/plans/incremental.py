@@ -2,38 +2,46 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.columns import COUNTS, PAIR, PAIR_WINDOW
 from cartcast.functions.behavior import BUY
 from cartcast.functions.metrics import sums
-from cartcast.functions.times import on_days
+from cartcast.functions.times import TimeFormats, on_days
 from cartcast.operators.boosting import PurchaseModel
 from cartcast.operators.event_store import EventStore, delivery_batches
-from cartcast.operators.events import CombinedLog, RawLog
+from cartcast.operators.events import CombinedLog, EventLog, ParsedLog, parse_events, recoverable_rows, rejected_rows
 from cartcast.operators.features import candidate_pairs, labelled_pairs
-from cartcast.operators.tuning import fit_model_and_threshold
+from cartcast.operators.tuning import fit_production_model
 from cartcast.operators.windows import prediction_days, shifted, training_days
-from cartcast.plans.common import open_catalog, open_log
+from cartcast.plans.common import open_catalog, open_log, open_raw_log
 from cartcast.plans.recommendation import DECISIONS_SCHEMA, publish, publish_nothing
 from cartcast.runtime import cached, run_concurrently
-from cartcast.settings import MAIN, QUICK_MAIN, Settings
+from cartcast.settings import MAIN, Settings
 from cartcast.sources.locations import Figures, PathName, output_folder, report
-from cartcast.sources.partitioned import UpdatableTable
+from cartcast.sources.partitioned import AppendOnlyTable, UpdatableTable
 from cartcast.sources.sinks import write_table
 from cartcast.sources.stages import Stage
 from cartcast.sources.tables import read_table
 
+MINUTES_AND_SECONDS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm")
+
 _STORED_VALUES = [*COUNTS, "last_time", "label"]
 
 
 def append_feed_to_log(
-    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, n_batches: int = 2
+    spark: SparkSession,
+    data_dir: PathName,
+    output_dir: PathName | None = None,
+    n_batches: int = 2,
+    time_formats: TimeFormats = (),
 ) -> DataFrame:
     """Merge the feed into the stored log, each record exactly once, and sum up the stored days."""
-    log, feed = open_log(spark, data_dir), read_table(spark, data_dir, "behavior_feed")
-    store = EventStore(output_folder(spark, output_dir))
+    log, feed = open_raw_log(spark, data_dir), read_table(spark, data_dir, "behavior_feed")
+    store = EventStore(output_folder(spark, output_dir), time_formats=time_formats)
     store.seed(log.rows)
     for batch in delivery_batches(feed, n_batches):
         store.add(batch)
@@ -50,30 +58,95 @@ def append_feed_to_log(
     )
 
 
+def recover_quarantined_events(
+    spark: SparkSession,
+    data_dir: PathName,
+    output_dir: PathName | None = None,
+    time_formats: TimeFormats = MINUTES_AND_SECONDS,
+) -> DataFrame:
+    """Add to the stored log the actions that were set aside only for their time format, and return them.
+
+    The output may be that of ``append_feed_to_log``, whose earlier deliveries are then recovered too. What stays
+    unusable is in ``quarantine`` for the feed and ``log_quarantine`` for the log. A repeat adds nothing twice.
+    """
+    log, feed = open_raw_log(spark, data_dir).rows, read_table(spark, data_dir, "behavior_feed")
+    output = output_folder(spark, output_dir)
+    store = EventStore(output, time_formats=time_formats)
+
+    def recovered_from(rows: DataFrame, source: str) -> DataFrame:
+        rows = recoverable_rows(rows, time_formats).withColumn("source", F.lit(source))
+        events = parse_events(rows, "source", "record_id", "time_text", time_formats=time_formats)
+        return events.select("source", "record_id", *PAIR, "behavior_type", "time_text", "event_time", "event_date")
+
+    def take_feed() -> DataFrame:
+        from_feed = AppendOnlyTable(output / "recovered_from_feed", recovered_from(feed, "feed").schema, "event_date")
+
+        def note(records: DataFrame) -> None:
+            from_feed.append_new(recovered_from(records, "feed"), ["record_id"])
+
+        store.release_quarantined(note)
+        note(feed)
+        store.add(feed)
+        return from_feed.read()
+
+    unnumbered = log.withColumn("record_id", F.lit(None).cast("bigint"))
+    store.seed(log)
+    from_feed, from_log, set_aside = run_concurrently(
+        spark,
+        take_feed,
+        lambda: write_table(recovered_from(unnumbered, "log"), output / "recovered_from_log"),
+        lambda: write_table(rejected_rows(log, time_formats), output / "log_quarantine"),
+    )
+    recovered = from_log.unionByName(from_feed)
+    n_recovered, n_quarantined = recovered.count(), set_aside.count() + store.quarantine.read().count()
+    report(output, n_clean=store.log().n_events - n_recovered, n_recovered=n_recovered, n_quarantined=n_quarantined)
+    return recovered
+
+
 def upsert_features_from_feed(
-    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = MAIN
+    spark: SparkSession,
+    data_dir: PathName,
+    output_dir: PathName | None = None,
+    settings: Settings = MAIN,
+    time_formats: TimeFormats = (),
 ) -> DataFrame:
     """Bring the stored training table up to date with the feed, and return the rows inserted or changed.
 
-    Only the label days that the feed can reach are rebuilt, and only those that differ are replaced. They are
-    rebuilt from the events and not from the table, so a repeat changes nothing and mends a stopped run.
+    The job notes which of the stored deliveries the table reflects, and only once it has finished. It rebuilds the
+    label days that the others can reach and replaces those that differ. So a run after a stop, with the same feed
+    or the next, mends the table and returns all changes since the last finished run. Without new records a run
+    changes nothing and returns the same rows again. A changed log or changed settings start the table anew.
     """
-    history, feed = open_log(spark, data_dir), RawLog(read_table(spark, data_dir, "behavior_feed"))
+    history, feed = open_log(spark, data_dir, time_formats), read_table(spark, data_dir, "behavior_feed")
     output = output_folder(spark, output_dir)
-    arrivals = EventStore(output / "arrivals")
-    initial = labelled_pairs(history, settings).select(*PAIR_WINDOW, *_STORED_VALUES)
-    table = UpdatableTable(output / "features", initial.schema, "label_day")
+    arrivals, progress = EventStore(output / "arrivals", time_formats=time_formats), output / "applied.json"
+
+    def rows_of(log: EventLog, among: list[date] | None = None) -> DataFrame:
+        days = [day for day in training_days(log, settings) if among is None or day in among]
+        return labelled_pairs(log, settings, days).select(*PAIR_WINDOW, *_STORED_VALUES)
+
+    def start_table() -> None:
+        progress.write_json({})
+        table.overwrite(rows_of(history))
+
+    table = UpdatableTable(output / "features", rows_of(history, []).schema, "label_day")
+    origin = {"n_rows": history.rows.count(), "time_formats": time_formats, "settings": settings.to_json()}
     run_concurrently(
-        spark,
-        lambda: Stage(output / "table_built.json").run_once(lambda: table.overwrite(initial)),
-        lambda: arrivals.add(feed.rows),
+        spark, lambda: Stage(output / "table_built.json", origin).run_once(start_table), lambda: arrivals.add(feed)
     )
 
-    log = CombinedLog(history, arrivals.log())
-    reached, stored_days = shifted(feed.days, range(settings.window_days + 1)), table.partitions()
-    stale = [day for day in training_days(log, settings) if day in reached or str(day) not in stored_days]
-    with cached(labelled_pairs(log, settings, stale).select(*initial.columns)) as rebuilt:
-        changes = write_table(_changed_rows(table.read(stale), rebuilt), output / "changes")
+    loads, applied = arrivals.events.loads(), (progress.read_json() or {}).get("loads")
+    if applied == sorted(loads):
+        return spark.read.parquet((output / "changes").path)
+    applied = set(applied or ())
+    before = CombinedLog(history, ParsedLog(arrivals.events.read_loads(applied)))
+    after = CombinedLog(history, arrivals.log())
+    new_days = (date.fromisoformat(day) for load_id in loads.keys() - applied for day in loads[load_id])
+    first_seen = set(training_days(after, settings)) - set(training_days(before, settings))
+    stale = sorted(first_seen.union(shifted(new_days, range(settings.window_days + 1))))
+    with cached(rows_of(after, stale)) as rebuilt:
+        # The old rows come from the events, because a stopped run may have replaced some of them in the table.
+        changes = write_table(_changed_rows(rows_of(before, stale), rebuilt), output / "changes")
         counts = changes.groupBy("label_day", "change").count().collect()
         changed_days = sorted({row.label_day for row in counts})
         if changed_days:
@@ -84,21 +157,27 @@ def upsert_features_from_feed(
         n_updated=sum(row["count"] for row in counts if row.change == "update"),
         changed_days=[str(day) for day in changed_days],
     )
+    progress.write_json({"loads": sorted(loads)})
     return changes
 
 
 def daily_recommendation_refresh(
-    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = QUICK_MAIN
+    spark: SparkSession,
+    data_dir: PathName,
+    output_dir: PathName | None = None,
+    settings: Settings = MAIN,
+    time_formats: TimeFormats = (),
 ) -> DataFrame:
     """The daily run: take in the feed, retrain, and publish tomorrow's recommendations beside earlier ones.
 
     Model, threshold and submission go to ``<output>/days/<label day>``. Each stage leaves a marker there, so
-    a restart goes on after the last finished one, and a day is redone only if events or settings changed.
+    a restart goes on after the last finished one. A day is trained again only if events or settings changed, and
+    published again also if the catalogue did.
     """
-    history, feed = open_log(spark, data_dir), read_table(spark, data_dir, "behavior_feed")
+    history, feed = open_raw_log(spark, data_dir), read_table(spark, data_dir, "behavior_feed")
     catalog = open_catalog(spark, data_dir, feed)
     output = output_folder(spark, output_dir)
-    store = EventStore(output)
+    store = EventStore(output, time_formats=time_formats)
     store.seed(history.rows)
     store.add(feed)
     log = store.log()
@@ -111,20 +190,21 @@ def daily_recommendation_refresh(
     inputs = {"n_events": log.n_events, "settings": settings.to_json()}
 
     def train() -> Figures:
-        model, threshold = fit_model_and_threshold(log, settings) or (None, None)
-        if model is not None:
-            model.save(folder / "model")
-        return {"threshold": threshold}
-
-    threshold = Stage(folder / "trained.json", inputs).run_once(train)["threshold"]
-    if threshold is None:
+        fitted = fit_production_model(log, settings, folder)
+        if fitted is None:
+            return {"threshold": None}
+        fitted.model.save(folder / "model")
+        return {"threshold": fitted.threshold, "windows": fitted.windows}
+
+    trained = Stage(folder / "trained.json", inputs).run_once(train)
+    if trained["threshold"] is None:
         return publish_nothing(log, folder).drop("in_catalog")
 
     def score_and_publish() -> None:
-        model = PurchaseModel.load(folder / "model")
-        publish(log, model.score(candidate_pairs(log, settings)), threshold, catalog, folder)
+        candidates = PurchaseModel.load(folder / "model").score_pairs(candidate_pairs(log, settings))
+        publish(log, candidates, trained["threshold"], catalog, folder, windows=trained["windows"])
 
-    Stage(folder / "published.json", inputs).run_once(score_and_publish)
+    Stage(folder / "published.json", inputs | {"catalog": catalog.fingerprint()}).run_once(score_and_publish)
     decisions = spark.read.schema(DECISIONS_SCHEMA).parquet((folder / "decisions").path)
     return decisions.where("in_catalog").drop("in_catalog")
 

@@ -22,3 +22,15 @@ changed AS (
 SELECT label_day, user_id, item_id, if(known, 'update', 'insert') AS change, {_VALUES}
 FROM changed LEFT JOIN (SELECT label_day, user_id, item_id, true AS known FROM training)
 USING (label_day, user_id, item_id)"""
+
+RECOVERED_EVENTS = """
+SELECT *, event_time::DATE AS event_date
+FROM (
+    SELECT source, record_id, user_id, item_id, behavior_type, time_text,
+        try_strptime(time_text, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) AS event_time
+    FROM (
+        SELECT 'log' AS source, * FROM behavior_log
+        UNION ALL BY NAME SELECT DISTINCT 'feed' AS source, * FROM behavior_feed)
+    WHERE regexp_full_match(time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])(:[0-5][0-9]){1,2}')
+        AND NOT starts_with(time_text, '0000'))
+WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND behavior_type IS NOT NULL AND event_time IS NOT NULL"""

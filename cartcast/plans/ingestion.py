@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.operators.csv_ingest import FILE_KINDS, audit_files, file_headers, classify_lines
+from cartcast.functions.times import TimeFormats
+from cartcast.operators.csv_ingest import audit_files, classify_lines, file_headers, file_kinds
 from cartcast.runtime import run_concurrently
 from cartcast.sources.csv_files import read_csv_lines
 from cartcast.sources.locations import PathName, output_folder, report
@@ -13,7 +14,9 @@ from cartcast.sources.sinks import write_table
 from cartcast.sources.tables import read_table
 
 
-def ingest_lines(lines: DataFrame, kind: str, output_dir: PathName | None = None) -> DataFrame:
+def ingest_lines(
+    lines: DataFrame, kind: str, output_dir: PathName | None = None, time_formats: TimeFormats = ()
+) -> DataFrame:
     """Load the CSV lines of one ``kind`` into the typed table ``<output>/<kind>`` and return it.
 
     Files that lack a needed column are listed in ``refused_files``. Their lines, and the bad lines of other
@@ -22,9 +25,9 @@ def ingest_lines(lines: DataFrame, kind: str, output_dir: PathName | None = None
     spark = lines.sparkSession
     output = output_folder(spark, output_dir)
     lines = lines.where(F.col("kind") == kind)
-    headers = file_headers(lines)
-    classified = classify_lines(lines, headers, FILE_KINDS[kind])
-    typed = FILE_KINDS[kind].to_table(classified.where("reason IS NULL"))
+    headers, rules = file_headers(lines), file_kinds(time_formats)[kind]
+    classified = classify_lines(lines, headers, rules)
+    typed = rules.to_table(classified.where("reason IS NULL"))
     rejected = classified.where("reason IS NOT NULL").select("file_id", "line_no", "line_text", "reason")
     refused = headers.where("missing_columns != ''").select("file_id", "missing_columns")
     stored, n_rejected, n_refused = run_concurrently(
@@ -37,15 +40,19 @@ def ingest_lines(lines: DataFrame, kind: str, output_dir: PathName | None = None
     return stored
 
 
-def run_ingestion(spark: SparkSession, path: PathName, kind: str, output_dir: PathName | None = None) -> DataFrame:
+def run_ingestion(
+    spark: SparkSession, path: PathName, kind: str, output_dir: PathName | None = None, time_formats: TimeFormats = ()
+) -> DataFrame:
     """``ingest_lines`` for a CSV file or a folder of them. A file with a later name is a later file."""
     output = output_folder(spark, output_dir)
-    return ingest_lines(read_csv_lines(spark, path, kind, output / "staged_lines"), kind, output.path)
+    return ingest_lines(read_csv_lines(spark, path, kind, output / "staged_lines"), kind, output.path, time_formats)
 
 
-def ingest_behavior_csv(spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None) -> DataFrame:
+def ingest_behavior_csv(
+    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, time_formats: TimeFormats = ()
+) -> DataFrame:
     """Load behaviour files, whatever their column order, into one table of typed actions."""
-    return ingest_lines(read_table(spark, data_dir, "csv_lines"), "behavior", output_dir)
+    return ingest_lines(read_table(spark, data_dir, "csv_lines"), "behavior", output_dir, time_formats)
 
 
 def ingest_catalog_csv(spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None) -> DataFrame:

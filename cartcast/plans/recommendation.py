@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.columns import PAIR, PAIR_WINDOW
-from cartcast.functions.behavior import BUY
-from cartcast.functions.times import on_days
+from cartcast.functions.behavior import BUY, CART, CODES, has_code
+from cartcast.functions.times import TimeFormats, on_days
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.events import EventLog, RawLog
 from cartcast.operators.features import candidate_pairs, labelled_pairs
+from cartcast.operators.related import LIGHT_USER_ITEMS, related_items
 from cartcast.operators.scores import score_by_interest, score_outcomes, scored_pairs, usable_scores
 from cartcast.operators.selection import (
     as_signals,
@@ -23,14 +24,14 @@ from cartcast.operators.selection import (
     top_per_user,
 )
 from cartcast.operators.thresholds import as_outcomes, tuned_threshold
-from cartcast.operators.tuning import fit_model_and_threshold
-from cartcast.operators.windows import prediction_days, training_days, with_enough_buys
-from cartcast.plans.common import open_catalog, open_log, open_log_at
+from cartcast.operators.tuning import fit_production_model
+from cartcast.operators.windows import prediction_days, shifted, training_days, with_enough_buys
+from cartcast.plans.common import log_path_in, open_catalog, open_log, open_log_at
 from cartcast.runtime import run_concurrently, small_table
-from cartcast.settings import MAIN, QUICK_MAIN, QUICK_VARIANT, Settings
+from cartcast.settings import MAIN, VARIANT, Settings
 from cartcast.sources.inputs import read_catalog
-from cartcast.sources.locations import Location, PathName, output_folder, report, withdraw_report
-from cartcast.sources.sinks import write_submission, write_table
+from cartcast.sources.locations import Location, PathName, output_folder, read_report, report, withdraw_report
+from cartcast.sources.sinks import checkpointed, write_submission, write_table
 from cartcast.sources.tables import read_table, table_path
 
 DECISIONS_SCHEMA = (
@@ -40,9 +41,9 @@ DECISIONS_SCHEMA = (
 
 
 def publish(
-    log: EventLog, candidates: DataFrame, threshold: float, catalog: Catalog, output: Location
+    log: EventLog, candidates: DataFrame, threshold: float, catalog: Catalog, output: Location, **figures: object
 ) -> DataFrame:
-    """Decide on scored candidates, export the final pairs and report how many each rule picked.
+    """Decide on scored candidates, export the final pairs and report how many each rule picked, with ``figures``.
 
     The decisions on all candidates are kept in ``<output>/decisions`` and returned.
     """
@@ -53,13 +54,14 @@ def publish(
         funnel(decisions).collect,
         lambda: write_submission(final_pairs(decisions), output / "submission"),
     )
-    report(output, **log.extent(), published=True, threshold=threshold, **counts.asDict())
+    outcome = {"published": True, "submission_day": max(prediction_days(log), default=None), "threshold": threshold}
+    report(output, **log.extent(), **outcome, **counts.asDict(), **figures)
     return decisions
 
 
 def publish_nothing(log: EventLog, output: Location) -> DataFrame:
-    """Report that no window had enough buyers to tune on. No submission is written."""
-    report(output, **log.extent(), published=False)
+    """Report that no window had enough buyers to tune on, and for which day the submission is that stays, if any."""
+    report(output, **log.extent(), published=False, submission_day=(read_report(output) or {}).get("submission_day"))
     return small_table(output.spark, DECISIONS_SCHEMA)
 
 
@@ -69,7 +71,7 @@ def run_recommendation(
     catalog_path: PathName,
     output_dir: PathName | None = None,
     settings: Settings = MAIN,
-    time_pattern: str | None = None,
+    time_formats: TimeFormats = (),
 ) -> DataFrame:
     """From a raw log and a catalogue, each CSV or Parquet, to tomorrow's pairs in ``<output>/submission``.
 
@@ -78,45 +80,43 @@ def run_recommendation(
     """
     output = output_folder(spark, output_dir)
     catalog_lines = read_catalog(spark, catalog_path)
-    log = open_log_at(log_path, output, time_pattern)
+    log = open_log_at(log_path, output, time_formats)
     catalog = Catalog(catalog_lines, log.rows)
-    trained = fit_model_and_threshold(log, settings)
-    if trained is None:
+    fitted = fit_production_model(log, settings, output)
+    if fitted is None:
         decisions = publish_nothing(log, output)
     else:
-        model, threshold = trained
-        decisions = publish(log, model.score(candidate_pairs(log, settings)), threshold, catalog, output)
+        candidates = fitted.model.score_pairs(candidate_pairs(log, settings))
+        decisions = publish(log, candidates, fitted.threshold, catalog, output, windows=fitted.windows)
     return decisions.where("in_catalog").drop("in_catalog")
 
 
 def recommend_next_day(
-    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = QUICK_MAIN
+    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = MAIN
 ) -> DataFrame:
-    """Train, tune a threshold and export the pairs likely to be bought on the day after the log ends.
-
-    Like all jobs on a data folder, it fits a small model unless given a full preset such as ``MAIN``.
-    """
-    log_path, catalog_path = table_path(data_dir, "behavior_log"), table_path(data_dir, "item_catalog")
+    """Train, tune a threshold and export the pairs likely to be bought on the day after the log ends."""
+    log_path, catalog_path = log_path_in(spark, data_dir), table_path(data_dir, "item_catalog")
     return run_recommendation(spark, log_path, catalog_path, output_dir, settings)
 
 
 def recommend_next_day_variant(
-    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = QUICK_VARIANT
+    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = VARIANT
 ) -> DataFrame:
     """The recommendation job with the variant preset: later start, more negatives and coarser thresholds."""
     return recommend_next_day(spark, data_dir, output_dir, settings)
 
 
 def recommendation_scorecard(
-    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = QUICK_MAIN
+    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = MAIN
 ) -> DataFrame:
     """Recommend from the log alone, then evaluate the picks by the purchases that the feed brought for that day."""
     decisions = recommend_next_day(spark, data_dir, output_dir, settings)
     feed = RawLog(read_table(spark, data_dir, "behavior_feed"))
     picks = as_signals(decisions, by_score="score >= threshold", by_cart="carted")
-    bought = as_signals(purchases(feed.only(BUY).events()), bought="true")
+    days = decisions.select("label_day").distinct()
+    bought = as_signals(purchases(feed.only(BUY).events([day for (day,) in days.collect()])), bought="true")
     catalog = open_catalog(spark, data_dir, feed.rows)
-    return compare_strategies(decisions.select("label_day").distinct(), picks.union(bought), catalog)
+    return compare_strategies(days, picks.union(bought), catalog)
 
 
 def recommend_from_scores(
@@ -177,6 +177,35 @@ def top_items_per_user(spark: SparkSession, data_dir: PathName, k: int = 3) -> D
     return top_per_user(listed, k).select(*PAIR_WINDOW, "item_rank", "score")
 
 
+def recommend_related_items(
+    spark: SparkSession,
+    data_dir: PathName,
+    k: int = 3,
+    settings: Settings = MAIN,
+    light_user_items: int = LIGHT_USER_ITEMS,
+) -> DataFrame:
+    """Each user's ``k`` unseen catalogue items most like one that they favoured, carted or bought in the window.
+
+    Two items are alike by the share of their users who want both. ``light_user_items`` changes only the cost.
+    """
+    log = open_log(spark, data_dir)
+    tomorrow = prediction_days(log)
+    is_want = has_code(CODES["fav"], CART, BUY)
+    in_window = on_days("event_date", shifted(tomorrow, range(-settings.window_days, 0)))
+    flags = {"is_wanted": is_want, "is_seen": in_window, "is_seed": is_want & in_window}
+    pairs = log.events().where(is_want | in_window).groupBy(*PAIR)
+    pairs = pairs.agg(*(F.bool_or(flag).alias(name) for name, flag in flags.items()))
+    pairs = checkpointed(open_catalog(spark, data_dir, log.rows).flag(pairs))
+    seen = pairs.where("is_seen AND in_catalog").select(*PAIR)
+    return related_items(pairs.where("is_wanted"), seen, k, light_user_items).select(
+        F.lit(max(tomorrow, default=None)).cast("date").alias("label_day"),
+        *PAIR,
+        "item_rank",
+        "seed_item_id",
+        F.col("score").alias("similarity"),
+    )
+
+
 def _candidates_with_scores(log: EventLog, scores: DataFrame, settings: Settings) -> DataFrame:
     """Both sides are aggregated by the join key, so the join reuses their shuffles."""
     tomorrow = scored_pairs(scores.where(on_days("label_day", prediction_days(log))))

@@ -1,6 +1,6 @@
 """The recommendations that need no fitted model, in DuckDB SQL."""
 
-from cartcast.plans.common_sql import IN_CATALOG, OUTCOMES, PAIRS, SCORED, THRESHOLDS
+from cartcast.plans.common_sql import EVENTS, IN_CATALOG, OUTCOMES, PAIRS, SCORED, THRESHOLDS
 
 _PICKS = f"""
 FROM (
@@ -38,3 +38,21 @@ WITH {SCORED}
 SELECT label_day, user_id, item_id,
     row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id)::INT AS item_rank, score
 FROM scored WHERE label_day = (SELECT max(label_day) FROM scored) AND {IN_CATALOG} QUALIFY item_rank <= 3"""
+
+RELATED_ITEMS = f"""
+WITH {EVENTS},
+recent AS (FROM events WHERE event_date >= (SELECT last_day - 1 FROM span)),
+wants AS (
+    SELECT *, count(*) OVER (PARTITION BY item_id) AS n_users
+    FROM (SELECT DISTINCT user_id, item_id FROM events WHERE behavior_type IN (2, 3, 4))),
+alike AS (
+    SELECT a.item_id AS seed_item_id, b.item_id, count(*) / (a.n_users + b.n_users - count(*)) AS similarity
+    FROM wants a JOIN wants b USING (user_id) GROUP BY a.item_id, b.item_id, a.n_users, b.n_users),
+offers AS (
+    FROM (SELECT DISTINCT user_id, item_id AS seed_item_id FROM recent WHERE behavior_type IN (2, 3, 4))
+    JOIN alike USING (seed_item_id) ANTI JOIN recent USING (user_id, item_id) WHERE {IN_CATALOG}
+    QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY similarity DESC, seed_item_id) = 1)
+SELECT (SELECT last_day + 1 FROM span) AS label_day, user_id, item_id,
+    row_number() OVER (PARTITION BY user_id ORDER BY similarity DESC, item_id)::INT AS item_rank,
+    seed_item_id, similarity
+FROM offers QUALIFY item_rank <= 3"""

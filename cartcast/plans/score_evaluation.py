@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.behavior import BUY, CART
 from cartcast.functions.metrics import f1_score, grid_floor, sums
+from cartcast.functions.times import on_days
+from cartcast.operators.calibration import Calibration
 from cartcast.operators.ranking import ranking_quality
-from cartcast.operators.scores import past_scores, score_outcomes, usable_scores
+from cartcast.operators.scores import past_scores, score_outcomes, scored_days, scored_pairs, usable_scores
 from cartcast.operators.selection import as_signals, compare_strategies
 from cartcast.operators.thresholds import (
     best_per_day,
@@ -18,7 +20,9 @@ from cartcast.operators.thresholds import (
     threshold_curve,
     threshold_history,
 )
+from cartcast.operators.windows import prediction_days, shifted
 from cartcast.plans.common import open_catalog, open_log
+from cartcast.runtime import small_table
 from cartcast.settings import MAIN, PRESETS, Settings
 from cartcast.sources.locations import PathName
 from cartcast.sources.sinks import checkpointed
@@ -64,7 +68,8 @@ def fusion_backtest(spark: SparkSession, data_dir: PathName, threshold: float =
     log = open_log(spark, data_dir)
     scores = usable_scores(past_scores(read_table(spark, data_dir, "pair_scores"), log))
     is_cart = f"behavior_type = {CART}"
-    actions = log.only(CART, BUY).events().withColumn("label_day", F.expr(f"date_add(event_date, int({is_cart}))"))
+    actions = log.only(CART, BUY).events(shifted(scored_days(scores), range(-1, 1)))
+    actions = actions.withColumn("label_day", F.expr(f"date_add(event_date, int({is_cart}))"))
     signals = as_signals(scores.where(F.col("score") >= threshold), by_score="true").union(
         as_signals(actions, by_cart=is_cart, bought=f"behavior_type = {BUY}")
     )
@@ -90,6 +95,19 @@ def score_calibration(spark: SparkSession, data_dir: PathName, settings: Setting
     )
 
 
+def item_demand_forecast(spark: SparkSession, data_dir: PathName, settings: Settings = MAIN) -> DataFrame:
+    """Expected buyers of each catalogue item tomorrow, from its scores calibrated on the eligible past days."""
+    log, scores = open_log(spark, data_dir), read_table(spark, data_dir, "pair_scores")
+    calibration = Calibration.fit(score_outcomes(scores, log), settings.min_positives)
+    if calibration is None:
+        return small_table(spark, "label_day date, item_id bigint, n_pairs bigint, expected_buyers double")
+    tomorrow = calibration.with_probability(scored_pairs(scores.where(on_days("label_day", prediction_days(log)))))
+    items = tomorrow.groupBy("label_day", "item_id").agg(
+        F.expr("count(*) AS n_pairs"), F.expr("sum(probability) AS expected_buyers")
+    )
+    return open_catalog(spark, data_dir, scores).restrict(items)
+
+
 def _outcomes(spark: SparkSession, data_dir: PathName) -> DataFrame:
     return score_outcomes(read_table(spark, data_dir, "pair_scores"), open_log(spark, data_dir))
 

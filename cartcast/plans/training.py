@@ -8,6 +8,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.columns import PAIR_WINDOW
+from cartcast.functions.times import TimeFormats
 from cartcast.operators.boosting import PurchaseModel
 from cartcast.operators.events import EventLog
 from cartcast.operators.features import candidate_pairs
@@ -15,13 +16,12 @@ from cartcast.operators.thresholds import recent_mean
 from cartcast.operators.training_set import TrainingSet, TrainingWindow
 from cartcast.operators.tuning import fit_latest_model, fit_window
 from cartcast.operators.windows import shifted, training_days
-from cartcast.plans.common import open_log_at
+from cartcast.plans.common import log_path_in, open_log_at
 from cartcast.runtime import map_concurrently, small_table
-from cartcast.settings import MAIN, QUICK_MAIN, QUICK_VARIANT, Settings
+from cartcast.settings import MAIN, VARIANT, Settings
 from cartcast.sources.locations import Figures, Location, PathName, output_folder, report
 from cartcast.sources.sinks import write_csv, write_table
 from cartcast.sources.stages import Stage
-from cartcast.sources.tables import table_path
 
 _METRICS_SCHEMA = (
     "label_day date, pos_n bigint, neg_n bigint, train_n bigint, n_trees int, threshold double, f1 double"
@@ -34,19 +34,19 @@ def run_backtest(
     log_path: PathName,
     output_dir: PathName | None = None,
     settings: Settings = MAIN,
-    time_pattern: str | None = None,
+    time_formats: TimeFormats = (),
 ) -> DataFrame:
     """Fit and tune every eligible window of a CSV or Parquet log, and return one row of metrics for each.
 
     A window's metrics are stored in ``<output>/windows`` as soon as it is done. A later run does not even build
-    its features, unless the settings or the event counts of its days have changed. The last window's model is
-    kept in ``<output>/models/<day>``.
+    its features, unless the settings or the event counts of its days have changed. A restarted run also reuses
+    the condensed windows in ``<output>/patterns``. The last window's model is kept in ``<output>/models/<day>``.
     """
     output = output_folder(spark, output_dir)
-    log = open_log_at(log_path, output, time_pattern)
+    log = open_log_at(log_path, output, time_formats)
     stages = {day: _window_stage(log, day, settings, output) for day in training_days(log, settings)}
     metrics = {day: figures for day, stage in stages.items() if (figures := stage.figures())}
-    training = TrainingSet.from_log(log, settings, skip=metrics.keys())
+    training = TrainingSet.resumed(log, settings, metrics.keys(), output)
     model_day = max([*metrics, *training.days], default=None)
     model_folder = output / "models" / model_day
 
@@ -85,14 +85,14 @@ def run_backtest(
 
 
 def window_backtest(
-    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = QUICK_MAIN
+    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = MAIN
 ) -> DataFrame:
     """For every sliding window: balance the classes, fit boosted trees, find the best in-sample threshold."""
-    return run_backtest(spark, table_path(data_dir, "behavior_log"), output_dir, settings)
+    return run_backtest(spark, log_path_in(spark, data_dir), output_dir, settings)
 
 
 def window_backtest_variant(
-    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = QUICK_VARIANT
+    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = VARIANT
 ) -> DataFrame:
     """The backtest with the variant preset: later start, more negatives and coarser thresholds."""
     return window_backtest(spark, data_dir, output_dir, settings)
@@ -103,21 +103,21 @@ def run_training(
     log_path: PathName,
     output_dir: PathName | None = None,
     settings: Settings = MAIN,
-    time_pattern: str | None = None,
+    time_formats: TimeFormats = (),
 ) -> DataFrame:
     """Fit and save the production model, and score tomorrow's candidates with it as read back from storage.
 
     The scores are also exported to ``<output>/scores_csv``, which the score profile can read.
     """
     output = output_folder(spark, output_dir)
-    log = open_log_at(log_path, output, time_pattern)
-    fitted = fit_latest_model(log, settings)
+    log = open_log_at(log_path, output, time_formats)
+    fitted = fit_latest_model(log, settings, output)
     if fitted is None:
         report(output, **log.extent(), trained=False)
         return small_table(spark, _SCORES_SCHEMA)
     fitted.save(output / "model")
     model = PurchaseModel.load(output / "model")
-    scored = model.score(candidate_pairs(log, model.settings))
+    scored = model.score_pairs(candidate_pairs(log, model.settings))
     stored = write_table(scored.selectExpr(*PAIR_WINDOW, f"{model.n_trees} AS n_trees", "score"), output / "scores")
     write_csv(stored.drop("n_trees"), output / "scores_csv")
     report(output, **log.extent(), trained=True)
@@ -125,10 +125,10 @@ def run_training(
 
 
 def train_latest_model(
-    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = QUICK_MAIN
+    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = MAIN
 ) -> DataFrame:
     """Fit the model on the latest eligible window, save it, and score all of tomorrow's candidates."""
-    return run_training(spark, table_path(data_dir, "behavior_log"), output_dir, settings)
+    return run_training(spark, log_path_in(spark, data_dir), output_dir, settings)
 
 
 def _window_stage(log: EventLog, label_day: date, settings: Settings, output: Location) -> Stage:

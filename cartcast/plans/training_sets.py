@@ -10,7 +10,7 @@ from cartcast.functions.times import on_days
 from cartcast.operators.boosting import feature_array
 from cartcast.operators.features import labelled_pairs
 from cartcast.operators.sampling import balanced_sample, class_counts, class_weight, negative_quota
-from cartcast.operators.training_set import eligible_windows
+from cartcast.operators.training_set import eligible_windows, most_negatives
 from cartcast.operators.windows import calendar
 from cartcast.plans.common import open_log
 from cartcast.settings import MAIN, PRESETS, Settings
@@ -65,8 +65,9 @@ def balanced_training_sample(
     spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, settings: Settings = MAIN
 ) -> DataFrame:
     """Store each eligible window's positives and its quota of negatives; sort by ``shuffle_key`` to mix them."""
-    with eligible_windows(open_log(spark, data_dir), settings, with_features=False) as (_, pairs):
-        return write_table(balanced_sample(pairs, settings), output_folder(spark, output_dir) / "balanced_sample")
+    with eligible_windows(open_log(spark, data_dir), settings, with_features=False) as (windows, pairs):
+        sample = balanced_sample(pairs, settings, most_negatives(windows))
+        return write_table(sample, output_folder(spark, output_dir) / "balanced_sample")
 
 
 def design_matrix(

@@ -122,7 +122,3 @@ VARIANT = Settings(
 )
 
 PRESETS = {settings.preset: settings for settings in (MAIN, VARIANT)}
-
-# The presets with a small tree budget, for exploring and for logs with few buyers.
-QUICK_MAIN = MAIN.with_trees(n_trees=10, min_leaf_rows=5)
-QUICK_VARIANT = VARIANT.with_trees(n_trees=10, min_leaf_rows=5)

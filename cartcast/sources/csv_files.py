@@ -9,38 +9,40 @@ from functools import reduce
 from itertools import chain
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartcast.functions.csv_fields import header_fields
-from cartcast.runtime import CONCURRENT_JOBS, map_concurrently
+from cartcast.functions.csv_fields import header_fields, split_fields
+from cartcast.operators.lookup import broadcast_if_small
+from cartcast.runtime import map_concurrently
 from cartcast.sources.locations import Location, PathName, existing_input, glob_escaped
 from cartcast.sources.sinks import checkpointed, write_table
 from cartcast.sources.tables import require_columns
 
 
 def read_csv_columns(spark: SparkSession, path: PathName, columns: Sequence[str]) -> DataFrame:
-    """The named columns of a CSV file or folder as text, with null for an empty field.
+    """The named columns of a CSV file or folder as text, split exactly as ingestion splits them.
 
-    Spark binds all files to the first one's column order, so files are read in groups of equal layout.
-    The extra column ``read_order`` sorts rows as one reader would meet them, taking files by name.
+    Each file is read by its own header. Empty lines and repeats of the header give no row, and a line with too few
+    or too many fields gives a row of nulls. The extra column ``read_order`` sorts rows as one reader would meet
+    them, taking files by name.
     """
-    layouts = defaultdict(list)
-    for file, header in _headers(spark, path):
-        require_columns(file, header, columns)
-        layouts[len(header), tuple(header.index(name) for name in columns)].append(file)
-    if not layouts:
+    files_by_header = defaultdict(list)
+    for file, first_line, names in _headers(spark, path):
+        require_columns(file, names, columns)
+        files_by_header[first_line, tuple(names)].append(file)
+    if not files_by_header:
         raise ValueError(f"{path} holds no CSV header")
 
-    def read(width: int, positions: Sequence[int], files: list[str]) -> DataFrame:
-        names = dict(zip(positions, columns))
-        schema = ", ".join(f"`{names.get(position, f'unused_{position}')}` string" for position in range(width))
-        paths = [glob_escaped(file) for file in files] if len(layouts) > 1 else [os.fspath(path)]
-        rows = spark.read.csv(paths, schema=schema, header=True, escape='"')
+    def read(first_line: str, names: Sequence[str], files: list[str]) -> DataFrame:
+        paths = [glob_escaped(file) for file in files] if len(files_by_header) > 1 else [os.fspath(path)]
         read_order = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
-        return rows.select(*columns, F.expr(read_order).alias("read_order"))
+        lines = spark.read.text(paths).where(~F.col("value").isin("", first_line))
+        split = lines.select(split_fields(F.col("value")).alias("fields"), F.expr(read_order).alias("read_order"))
+        named = (f"if(size(fields) = {len(names)}, fields[{names.index(name)}], NULL) AS `{name}`" for name in columns)
+        return split.selectExpr(*named, "read_order")
 
-    return reduce(DataFrame.unionByName, (read(*layout, files) for layout, files in layouts.items()))
+    return reduce(DataFrame.unionByName, (read(*header, files) for header, files in files_by_header.items()))
 
 
 def read_csv_lines(spark: SparkSession, path: PathName, kind: str, staging: Location) -> DataFrame:
@@ -56,8 +58,7 @@ def read_csv_lines(spark: SparkSession, path: PathName, kind: str, staging: Loca
         .agg(F.count("*").alias("n_lines"), F.min("position").alias("first_position"))
         .withColumn("first_line_no", F.sum("n_lines").over(earlier) - F.col("n_lines") + 1)
     )
-    # One row per split: no larger than the file listing that Spark already holds for this scan.
-    return lines.join(F.broadcast(splits), ["file_id", "split_start"]).select(
+    return lines.join(broadcast_if_small(splits), ["file_id", "split_start"]).select(
         "file_id",
         F.lit(kind).alias("kind"),
         F.expr("first_line_no + position - first_position AS line_no"),
@@ -75,27 +76,12 @@ def _lines(spark: SparkSession, path: PathName) -> DataFrame:
     )
 
 
-def _headers(spark: SparkSession, path: PathName) -> list[tuple[str, list[str]]]:
-    """Path and column names of each file, which is as many rows as the file listing has.
+def _headers(spark: SparkSession, path: PathName) -> list[tuple[str, str, list[str]]]:
+    """Path, first line and column names of each file that is not empty. Only that line of a file is read."""
 
-    A few files are each opened for their first line. For many, one job goes through all their first splits.
-    """
-    lines, is_filled = _lines(spark, path), "trim(line_text) != ''"
-    names = header_fields(F.col("line_text")).alias("names")
-
-    def peek(file: str) -> list[Row]:
-        text = spark.read.text(glob_escaped(unquote(file))).toDF("line_text")
-        return text.where(is_filled).select(F.lit(file).alias("file_id"), names).take(1)
-
-    files = lines.inputFiles()
-    if len(files) <= CONCURRENT_JOBS:
-        headers = chain.from_iterable(map_concurrently(spark, peek, files))
-    else:
-        headers = (
-            lines.where(f"split_start = 0 AND {is_filled}")
-            .groupBy("file_id")
-            .agg(F.min_by("line_text", "position").alias("line_text"))
-            .select("file_id", names)
-            .collect()
-        )
-    return sorted((unquote(header.file_id), header.names) for header in headers)
+    def first_line(file: str) -> list[tuple[str, str, list[str]]]:
+        lines = spark.read.text(glob_escaped(file))
+        return [(file, *header) for header in lines.select("value", header_fields(F.col("value"))).take(1)]
+
+    files = sorted(map(unquote, _lines(spark, path).inputFiles()))
+    return list(chain.from_iterable(map_concurrently(spark, first_line, files)))

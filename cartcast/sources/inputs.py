@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartcast.functions.csv_fields import is_category, is_code, is_score
 from cartcast.sources.csv_files import read_csv_columns
 from cartcast.sources.locations import Location, PathName, existing_input
 from cartcast.sources.sinks import write_table
@@ -15,13 +17,17 @@ from cartcast.sources.tables import require_columns
 def read_log(spark: SparkSession, path: PathName, staging: Location | None = None) -> DataFrame:
     """The raw behaviour log as (user_id, item_id, behavior_type, time_text). CSV ids keep their text.
 
+    Exactly the CSV lines that ingestion accepts give events; the others have a null or a time that is not valid.
     A job that makes several passes gives a ``staging`` folder, to which a CSV log is first copied as Parquet.
     """
     source = existing_input(spark, path)
     if _is_parquet(source):
         return _parquet_columns(source, ["user_id", "item_id", "behavior_type", "time_text"])
-    rows = read_csv_columns(spark, path, ["user_id", "item_id", "behavior_type", "time"]).selectExpr(
-        "user_id", "item_id", "try_cast(behavior_type AS int) AS behavior_type", "`time` AS time_text"
+    rows = read_csv_columns(spark, path, ["user_id", "item_id", "behavior_type", "time"]).select(
+        F.expr("nullif(user_id, '') AS user_id"),
+        F.expr("nullif(item_id, '') AS item_id"),
+        F.when(is_code("behavior_type"), F.col("behavior_type").try_cast("int")).alias("behavior_type"),
+        F.expr("nullif(`time`, '') AS time_text"),
     )
     return write_table(rows, staging) if staging else rows
 
@@ -39,8 +45,9 @@ def read_catalog(spark: SparkSession, path: PathName) -> DataFrame:
     source = existing_input(spark, path)
     if _is_parquet(source):
         return _parquet_columns(source, ["line_no", "item_id", "item_category"])
-    return read_csv_columns(spark, path, ["item_id", "item_category"]).selectExpr(
-        "read_order AS line_no", "item_id", "try_cast(item_category AS bigint) AS item_category"
+    lines = read_csv_columns(spark, path, ["item_id", "item_category"]).where(is_category("item_category"))
+    return lines.selectExpr(
+        "read_order AS line_no", "nullif(item_id, '') AS item_id", "try_cast(item_category AS bigint) AS item_category"
     )
 
 
@@ -50,7 +57,7 @@ def read_scores(spark: SparkSession, path: PathName) -> DataFrame:
     if _is_parquet(source):
         scores = _parquet_columns(source, ["score"])
     else:
-        scores = read_csv_columns(spark, path, ["score"])
+        scores = read_csv_columns(spark, path, ["score"]).withColumn("score", F.when(is_score("score"), F.col("score")))
     return scores.selectExpr("nanvl(try_cast(score AS double), NULL) AS score")
 
 

@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartcast.runtime import cached, small_table
+from cartcast.runtime import map_concurrently, small_table
 from cartcast.sources.locations import Figures, Location
 from cartcast.sources.stages import Stage
 
+# A partition's parts are merged into one once it has this many.
+COMPACT_AT = 32
+
+
+def partition_values(folder: Location, column: str) -> set[str]:
+    """The values of ``column`` that have a subfolder."""
+    prefix = f"{column}="
+    return {name.removeprefix(prefix) for name in folder.children() if name.startswith(prefix)}
+
 
 class PartitionedTable:
     """A Parquet folder with one subfolder per value of ``partition_by``, a date or an integer."""
@@ -26,24 +36,26 @@ class PartitionedTable:
         return self.location / f"{self.partition_by}={value}"
 
     def partitions(self) -> set[str]:
-        prefix = f"{self.partition_by}="
-        return {name.removeprefix(prefix) for name in self.location.children() if name.startswith(prefix)}
+        return partition_values(self.location, self.partition_by)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` belong to."""
-        return {str(value) for (value,) in rows.select(self.partition_by).distinct().collect()}
+        """The partitions that ``rows`` belong to. They stay text, because Spark's calendar is longer than Python's."""
+        return {value for (value,) in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()}
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The stored rows. With ``partitions``, the files of the others are not even listed."""
         if partitions is None:
-            paths = [self.location.path] if self.location.exists() else []
-        else:
-            stored = sorted(self.partitions().intersection(map(str, partitions)))
-            paths = [self.partition(value).path for value in stored]
-        if not paths:
+            return self._read_folders([self.location] if self.location.exists() else [])
+        return self._read_folders([self.partition(value) for value in self._stored(partitions)])
+
+    def _stored(self, partitions: Iterable[object] | None) -> list[str]:
+        return sorted(self.partitions() if partitions is None else self.partitions() & set(map(str, partitions)))
+
+    def _read_folders(self, folders: Sequence[Location]) -> DataFrame:
+        if not folders:
             return small_table(self.location.spark, self.schema)
         reader = self.location.spark.read.schema(self.schema).option("basePath", self.location.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return reader.parquet(*(folder.path for folder in folders)).select(*self.schema.names)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather rows by partition for few, full files; a heavy partition is split over many tasks."""
@@ -65,42 +77,6 @@ class UpdatableTable(PartitionedTable):
         """Replace the partitions that occur in ``rows`` and leave the others' files alone."""
         self._write(self._clustered(rows), "dynamic")
 
-    def merge(
-        self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> list[str]:
-        """Replace the partitions a stream's batch touches by ``combine(stored, changes)``, and name them.
-
-        A batch takes effect exactly once, wherever it is stopped and however often it is replayed. Merged
-        rows are first staged beside the table, so a replay never reads a half-replaced partition. The first
-        batch has nothing to be combined with and is stored as it is.
-        """
-        journal = Location(self.location.spark, f"{self.location.path}_merges")
-        staged = UpdatableTable(journal / "staged", self.schema, self.partition_by)
-
-        def prepare() -> Figures:
-            if not self.partitions():
-                return {"first_load": True}
-            with cached(changes.select(*self.schema.names)) as arrived:
-                touched = self.partitions_of(arrived)
-                if touched:
-                    staged.overwrite(combine(self.read(touched), arrived))
-            return {"first_load": False, "partitions": sorted(touched)}
-
-        def publish() -> Figures:
-            plan = Stage(journal / f"{batch_id}-staged.json").run_once(prepare)
-            if plan["first_load"]:
-                self.replace_partitions(changes)
-                return {"partitions": sorted(self.partitions())}
-            if plan["partitions"]:
-                self._write(staged.read(), "dynamic")
-            return {"partitions": plan["partitions"]}
-
-        return Stage(journal / f"{batch_id}-published.json").run_once(publish)["partitions"]
-
-    def upsert(self, rows: DataFrame, batch_id: int, key: Sequence[str]) -> list[str]:
-        """A ``merge`` in which ``rows`` take the place of the stored rows with the same ``key``."""
-        return self.merge(rows, batch_id, lambda old, new: old.join(new, list(key), "left_anti").unionByName(new))
-
 
 class AppendOnlyTable(PartitionedTable):
     """A table that only gains rows, so no file is ever rewritten."""
@@ -113,9 +89,23 @@ class AppendOnlyTable(PartitionedTable):
         """
         self._write(self._clustered(rows).withColumn("load_id", F.lit(load_id)), "dynamic", "load_id")
 
-    def partitions_with(self, load_id: str) -> set[str]:
-        """The partitions that a load has put rows in."""
-        return {value for value in self.partitions() if (self.partition(value) / f"load_id={load_id}").exists()}
+    def replace_all(self, rows: DataFrame, load_id: str) -> None:
+        """Make ``rows`` the table's only load."""
+        self._write(self._clustered(rows).withColumn("load_id", F.lit(load_id)), "static", "load_id")
+
+    def loads(self, partitions: Iterable[object] | None = None) -> dict[str, list[str]]:
+        """Each load with the partitions, among these or all, that it has put rows in."""
+        found = defaultdict(list)
+        for value in self._stored(partitions):
+            for load_id in sorted(partition_values(self.partition(value), "load_id")):
+                found[load_id].append(value)
+        return dict(found)
+
+    def read_loads(self, load_ids: Iterable[str], partitions: Iterable[object] | None = None) -> DataFrame:
+        """The rows that these loads have put in these or all partitions."""
+        loads = self.loads(partitions)
+        folders = [self.partition(value) / f"load_id={load_id}" for load_id in load_ids for value in loads[load_id]]
+        return self._read_folders(folders)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add one row for each ``key`` not stored yet, so a replayed or interrupted call doubles nothing.
@@ -125,13 +115,73 @@ class AppendOnlyTable(PartitionedTable):
         """
         fresh = rows.dropDuplicates(list(key))
         if self.location.exists():
-            reach = rows.agg(F.collect_set(self.partition_by), F.min(key[0]), F.max(key[0]))
+            reach = rows.agg(F.collect_set(F.col(self.partition_by).cast("string")), F.min(key[0]), F.max(key[0]))
             ((partitions, lowest, highest),) = reach.collect()
             known = self.read(partitions).where(F.col(key[0]).between(lowest, highest)).select(*key)
             fresh = fresh.join(known, list(key), "left_anti")
         self.put(fresh, f"load-{uuid.uuid4().hex}")
 
 
+class FoldingTable:
+    """A table that a stream updates by appending each batch's own rows, which ``fold`` combines on reading.
+
+    A batch thus writes what it brings, however large the table is. ``fold`` must keep the columns and give the same
+    result whether or not some of the rows have been folded before, as sums and maxima do.
+    """
+
+    def __init__(
+        self,
+        location: Location,
+        schema: str | StructType,
+        partition_by: str,
+        fold: Callable[[DataFrame], DataFrame],
+        compact_at: int = COMPACT_AT,
+    ) -> None:
+        self.parts = AppendOnlyTable(location, schema, partition_by)
+        self._fold = fold
+        self._compact_at = compact_at
+        self._journal = Location(location.spark, f"{location.path}_compaction")
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows. A replayed batch replaces them, so it takes effect exactly once."""
+        self.compact(batch_id)
+        self.parts.put(rows, f"batch-{batch_id}")
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        return self._fold(self.parts.read(partitions)).select(*self.parts.schema.names)
+
+    def parts_before(self, batch_id: int, partitions: Collection[object]) -> DataFrame:
+        """The unfolded rows of the batches before the current one, which a replay sees as the first attempt did."""
+        self.compact(batch_id)
+        return self.parts.read_loads(self.parts.loads(partitions).keys() - {f"batch-{batch_id}"}, partitions)
+
+    def reset(self, partition: object, rows: DataFrame) -> None:
+        """Make ``rows`` all that a partition holds."""
+        rows = rows.select(*self.parts.schema.names).drop(self.parts.partition_by).withColumn("load_id", F.lit("base"))
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.parts.partition(partition).path, mode="overwrite", partitionBy="load_id")
+
+    def compact(self, batch_id: int) -> None:
+        """Before a batch adds its rows, fold the partitions that earlier batches have left in many parts.
+
+        The folded rows are staged beside the table first, so the replay of a stopped batch can finish the swap.
+        """
+        staged = UpdatableTable(self._journal / "staged", self.parts.schema, self.parts.partition_by)
+
+        def stage() -> Figures:
+            n_parts = Counter(value for values in self.parts.loads().values() for value in values)
+            due = sorted(value for value, count in n_parts.items() if count >= self._compact_at)
+            if due:
+                staged.overwrite(self.read(due))
+            return {"partitions": due}
+
+        def swap() -> None:
+            due = Stage(self._journal / "staged.json", {"batch_id": batch_id}).run_once(stage)["partitions"]
+            map_concurrently(staged.location.spark, lambda value: self.reset(value, staged.read([value])), due)
+
+        Stage(self._journal / "swapped.json", {"batch_id": batch_id}).run_once(swap)
+
+
 def write_partitioned(rows: DataFrame, target: Location, partition_by: str) -> DataFrame:
     """Replace the table at ``target`` by ``rows`` and return the stored rows."""
     table = UpdatableTable(target, rows.schema, partition_by)

@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
 Actions may be delivered any number of days late, so no watermark could ever expire state. State that grows
-with the data is therefore kept in partitioned tables, of which a batch touches only its own partitions.
+with the data is therefore kept in partitioned tables, to which a batch appends only its own rows.
 """

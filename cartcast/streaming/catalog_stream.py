@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartcast.operators.catalog import latest_lines
 from cartcast.sources.locations import PathName, output_folder
-from cartcast.sources.partitioned import UpdatableTable
+from cartcast.sources.partitioned import FoldingTable
 from cartcast.sources.stages import Stage
 from cartcast.sources.tables import stream_table
 from cartcast.streaming.runner import CATCH_UP, Pace, run_stream
@@ -22,8 +22,8 @@ def stream_catalog_upsert(
 ) -> DataFrame:
     """Keep each item's category current. The highest line wins, in whatever order the lines arrive.
 
-    Items are stored in hash buckets and a batch rewrites only those it touches. A table keeps the
-    ``n_buckets`` it was started with.
+    A batch stores only its own items. They lie in hash buckets, each of which is compacted on its own, and a table
+    keeps the ``n_buckets`` it was started with.
     """
     output = output_folder(spark, output_dir)
     lines = stream_table(spark, data_dir, "item_catalog", pace.files_per_batch)
@@ -34,9 +34,6 @@ def stream_catalog_upsert(
             "item_id", "line_no", "item_category", f"int(pmod(xxhash64(item_id), {layout['n_buckets']})) AS bucket"
         )
 
-    def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return items_of(stored.unionByName(arrived))
-
-    table = UpdatableTable(output / "items", items_of(lines).schema, "bucket")
-    run_stream(lines, output, lambda batch, batch_id: table.merge(items_of(batch), batch_id, keep_latest), pace)
+    table = FoldingTable(output / "items", items_of(lines).schema, "bucket", items_of)
+    run_stream(lines, output, lambda batch, batch_id: table.add(items_of(batch), batch_id), pace)
     return table.read().drop("bucket")

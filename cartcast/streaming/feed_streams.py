@@ -10,63 +10,64 @@ from pyspark.sql import functions as F
 from cartcast.columns import PAIR_WINDOW
 from cartcast.functions.behavior import BUY
 from cartcast.functions.metrics import sums
-from cartcast.functions.times import on_days
+from cartcast.functions.times import TimeFormats, on_days
 from cartcast.operators.event_store import EventStore
 from cartcast.operators.events import parse_events
 from cartcast.operators.lookup import prefilter
 from cartcast.operators.scores import scored_pairs
 from cartcast.operators.selection import purchases
 from cartcast.plans.common import open_catalog
+from cartcast.runtime import cached
 from cartcast.sources.locations import PathName, output_folder
-from cartcast.sources.partitioned import UpdatableTable
+from cartcast.sources.partitioned import FoldingTable
 from cartcast.sources.tables import read_table, stream_table
 from cartcast.streaming.runner import CATCH_UP, Pace, run_stream
 
 
 def stream_clean_feed(
-    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: PathName,
+    output_dir: PathName | None = None,
+    pace: Pace = CATCH_UP,
+    time_formats: TimeFormats = (),
 ) -> DataFrame:
     """Store each delivered event once, by day and with its category, and quarantine the other records."""
     output = output_folder(spark, output_dir)
-    store = EventStore(output, open_catalog(spark, data_dir, read_table(spark, data_dir, "behavior_feed")))
+    catalog = open_catalog(spark, data_dir, read_table(spark, data_dir, "behavior_feed"))
+    store = EventStore(output, catalog, time_formats)
     records = stream_table(spark, data_dir, "behavior_feed", pace.files_per_batch)
     run_stream(records, output, lambda batch, _: store.add(batch), pace)
     return store.events.read()
 
 
 def stream_feed_lateness(
-    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: PathName,
+    output_dir: PathName | None = None,
+    pace: Pace = CATCH_UP,
+    time_formats: TimeFormats = (),
 ) -> DataFrame:
     """Watch how late and how often each day's actions are delivered, to see when its labels can be trusted."""
     output = output_folder(spark, output_dir)
     feed = stream_table(spark, data_dir, "behavior_feed", pace.files_per_batch)
-    deliveries = parse_events(feed, "record_id", "sent_at").selectExpr(
+    deliveries = parse_events(feed, "record_id", "sent_at", time_formats=time_formats).selectExpr(
         "event_date",
         "record_id",
         "datediff(date(sent_at), event_date) AS days_late",
         f"behavior_type = {BUY} AS is_buy",
         "1L AS n_deliveries",
     )
-    records = UpdatableTable(output / "records", deliveries.schema, "event_date")
-    lateness = UpdatableTable(
-        output / "lateness",
-        "event_date date, days_late int, n_deliveries bigint, n_records bigint, n_buys bigint",
-        "event_date",
-    )
 
     def per_record(rows: DataFrame) -> DataFrame:
         return rows.groupBy("event_date", "record_id", "days_late", "is_buy").agg(*sums("n_deliveries"))
 
-    def take_batch(batch: DataFrame, batch_id: int) -> None:
-        days = records.merge(per_record(batch), batch_id, lambda old, new: per_record(old.unionByName(new)))
-        lateness.replace_partitions(
-            records.read(days)
-            .groupBy("event_date", "days_late")
-            .agg(*sums("n_deliveries"), F.expr("count(*) AS n_records"), F.expr("count_if(is_buy) AS n_buys"))
-        )
-
-    run_stream(deliveries, output, take_batch, pace)
-    return lateness.read()
+    records = FoldingTable(output / "records", deliveries.schema, "event_date", per_record)
+    run_stream(deliveries, output, lambda batch, batch_id: records.add(per_record(batch), batch_id), pace)
+    return (
+        records.read()
+        .groupBy("event_date", "days_late")
+        .agg(*sums("n_deliveries"), F.expr("count(*) AS n_records"), F.expr("count_if(is_buy) AS n_buys"))
+    )
 
 
 def stream_recommendation_hits(
@@ -75,38 +76,45 @@ def stream_recommendation_hits(
     output_dir: PathName | None = None,
     threshold: float = 0.5,
     pace: Pace = CATCH_UP,
+    time_formats: TimeFormats = (),
 ) -> DataFrame:
     """Follow, hour by hour, how many of a day's catalogue purchases the published scores had predicted.
 
-    A purchase belongs to the hour of its earliest buy, so a late record can move it to another hour.
+    A purchase belongs to the hour of its earliest buy, so a late record can move it to another hour. A batch
+    looks up only its own purchases, and stores by how much it changes each hour's figures.
     """
     output = output_folder(spark, output_dir)
     scores = read_table(spark, data_dir, "pair_scores")
     catalog = open_catalog(spark, data_dir, read_table(spark, data_dir, "behavior_feed"))
-    events = parse_events(stream_table(spark, data_dir, "behavior_feed", pace.files_per_batch))
-    buys = purchases(events).selectExpr(*PAIR_WINDOW, "hour(event_time) AS hour")
-    bought = UpdatableTable(output / "purchases", buys.schema, "label_day")
-    hits = UpdatableTable(
-        output / "hits", "label_day date, hour int, n_bought bigint, n_scored bigint, n_hit bigint", "label_day"
-    )
+    feed = stream_table(spark, data_dir, "behavior_feed", pace.files_per_batch)
+    buys = purchases(parse_events(feed, time_formats=time_formats)).selectExpr(*PAIR_WINDOW, "hour(event_time) AS hour")
 
     def earliest(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*PAIR_WINDOW).agg(F.expr("min(hour) AS hour"))
 
+    def per_hour(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("label_day", "hour").agg(*sums("n_bought", "n_scored", "n_hit"))
+
+    bought = FoldingTable(output / "purchases", buys.schema, "label_day", earliest)
+    figures = "label_day date, hour int, n_bought bigint, n_scored bigint, n_hit bigint"
+    hits = FoldingTable(output / "hits", figures, "label_day", per_hour)
+
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = catalog.restrict(earliest(batch))
-        days = bought.merge(arrived, batch_id, lambda old, new: earliest(old.unionByName(new)))
-        pairs = bought.read(days)
-        published = scores.where(on_days("label_day", [date.fromisoformat(day) for day in days]))
-        hits.replace_partitions(
-            pairs.join(scored_pairs(prefilter(published, pairs.select(*PAIR_WINDOW))), PAIR_WINDOW, "left")
-            .groupBy("label_day", "hour")
-            .agg(
-                F.expr("count(*) AS n_bought"),
-                F.expr("count(score) AS n_scored"),
-                F.expr(f"count_if(score >= {threshold}D) AS n_hit"),
+        with cached(catalog.restrict(earliest(batch))) as arrived:
+            days, keys = bought.parts.partitions_of(arrived), arrived.select(*PAIR_WINDOW)
+            known = earliest(prefilter(bought.parts_before(batch_id, days), keys))
+            published = scores.where(on_days("label_day", [date.fromisoformat(day) for day in days]))
+            changes = (
+                arrived.join(known.withColumnRenamed("hour", "known_hour"), PAIR_WINDOW, "left")
+                .where("known_hour IS NULL OR hour < known_hour")
+                .join(scored_pairs(prefilter(published, keys)), PAIR_WINDOW, "left")
+                .selectExpr("label_day", "score", "stack(2, hour, 1L, known_hour, -1L) AS (hour, n_bought)")
+                .where("hour IS NOT NULL")
+                .withColumn("n_scored", F.expr("if(score IS NULL, 0, n_bought)"))
+                .withColumn("n_hit", F.expr(f"if(score >= {threshold}D, n_bought, 0)"))
             )
-        )
+            hits.add(per_hour(changes), batch_id)
+            bought.add(arrived, batch_id)
 
     run_stream(buys, output, take_batch, pace)
-    return hits.read()
+    return hits.read().where("n_bought > 0")

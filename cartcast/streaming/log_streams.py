@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from cartcast.columns import FEATURE_TABLE, PAIR, PAIR_WINDOW
 from cartcast.functions.behavior import BUY
-from cartcast.functions.times import cast_time, is_valid_time
+from cartcast.functions.times import TimeFormats, cast_time, is_valid_time
 from cartcast.operators.events import parse_events
 from cartcast.operators.features import add_up_window_counts, derive_features, spread_over_windows, window_counts
+from cartcast.operators.lookup import prefilter
 from cartcast.operators.selection import cart_picks
 from cartcast.operators.windows import shifted
 from cartcast.plans.common import open_catalog
-from cartcast.runtime import small_table
+from cartcast.runtime import cached, small_table
 from cartcast.settings import MAIN, Settings
 from cartcast.sources.locations import PathName, output_folder
-from cartcast.sources.partitioned import AppendOnlyTable, UpdatableTable
+from cartcast.sources.partitioned import AppendOnlyTable, FoldingTable
 from cartcast.sources.sinks import write_table
 from cartcast.sources.tables import read_table, stream_table
 from cartcast.streaming.runner import CATCH_UP, Pace, run_stream
@@ -27,15 +28,19 @@ _FEATURE_COLUMNS = [column for column in FEATURE_TABLE if column != "item_catego
 
 
 def stream_hourly_traffic(
-    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: PathName,
+    output_dir: PathName | None = None,
+    pace: Pace = CATCH_UP,
+    time_formats: TimeFormats = (),
 ) -> DataFrame:
     """Keep the histogram of log rows over the hours of the day current."""
     output = output_folder(spark, output_dir)
     target = output / "hourly_counts"
     histogram = (
         stream_table(spark, data_dir, "behavior_log", pace.files_per_batch)
-        .where(is_valid_time("time_text"))
-        .groupBy(F.hour(cast_time("time_text")).alias("hour"))
+        .where(is_valid_time("time_text", time_formats))
+        .groupBy(F.hour(cast_time("time_text", time_formats)).alias("hour"))
         .count()
     )
     run_stream(histogram, output, lambda counts, _: write_table(counts, target), pace, "complete")
@@ -50,35 +55,33 @@ def stream_pair_features(
     output_dir: PathName | None = None,
     settings: Settings = MAIN,
     pace: Pace = CATCH_UP,
+    time_formats: TimeFormats = (),
 ) -> DataFrame:
-    """Maintain the features of every pair in every window by adding each batch's counts to the stored ones."""
+    """Maintain the features of every pair in every window: each batch stores its counts, which add up on reading."""
     output = output_folder(spark, output_dir)
-    events = parse_events(stream_table(spark, data_dir, "behavior_log", pace.files_per_batch))
+    events = _arriving_events(spark, data_dir, pace, time_formats)
 
-    def with_features(counts: DataFrame) -> DataFrame:
-        return derive_features(counts, settings).select(*_FEATURE_COLUMNS)
+    def counts_of(batch: DataFrame) -> DataFrame:
+        return spread_over_windows(batch, settings.window_days).groupBy(*PAIR_WINDOW).agg(*window_counts())
 
-    def features_of(batch: DataFrame) -> DataFrame:
-        spread = spread_over_windows(batch, settings.window_days)
-        return with_features(spread.groupBy(*PAIR_WINDOW).agg(*window_counts()))
-
-    def add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return with_features(add_up_window_counts(stored.unionByName(arrived)))
-
-    table = UpdatableTable(output / "features", features_of(events).schema, "label_day")
-    run_stream(events, output, lambda batch, batch_id: table.merge(features_of(batch), batch_id, add_up), pace)
-    return table.read()
+    table = FoldingTable(output / "features", counts_of(events).schema, "label_day", add_up_window_counts)
+    run_stream(events, output, lambda batch, batch_id: table.add(counts_of(batch), batch_id), pace)
+    return derive_features(table.read(), settings).select(*_FEATURE_COLUMNS)
 
 
 def stream_cart_rescue(
-    spark: SparkSession, data_dir: PathName, output_dir: PathName | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: PathName,
+    output_dir: PathName | None = None,
+    pace: Pace = CATCH_UP,
+    time_formats: TimeFormats = (),
 ) -> DataFrame:
     """Recommend a catalogue item for tomorrow as soon as a user carts it, once per pair and day."""
     output = output_folder(spark, output_dir)
     catalog = open_catalog(spark, data_dir, read_table(spark, data_dir, "behavior_log"))
-    picks = cart_picks(parse_events(stream_table(spark, data_dir, "behavior_log", pace.files_per_batch)))
+    picks = cart_picks(_arriving_events(spark, data_dir, pace, time_formats))
     table = AppendOnlyTable(output / "recommendations", picks.schema, "label_day")
-    run_stream(picks, output, lambda batch, _: table.append_new(catalog.restrict(batch), PAIR_WINDOW), pace)
+    run_stream(picks, output, lambda batch, _: table.append_new(catalog.restrict(batch), [*PAIR, "label_day"]), pace)
     return table.read()
 
 
@@ -88,42 +91,45 @@ def stream_positive_labels(
     output_dir: PathName | None = None,
     settings: Settings = MAIN,
     pace: Pace = CATCH_UP,
+    time_formats: TimeFormats = (),
 ) -> DataFrame:
     """Collect positive examples by matching purchases with earlier interest, whichever arrives first.
 
-    A stream-stream join would hold and pair up every event of a busy pair. Instead each batch appends two
-    times per pair and day to ``activity``, from which the label days that it can reach are matched anew.
+    A stream-stream join would hold and pair up every event of a busy pair. Instead each batch adds two times per
+    pair and day to ``activity``, and only the batch's own pairs are looked up there and matched.
     """
     output = output_folder(spark, output_dir)
     times = "user_id bigint, item_id bigint, first_buy_time timestamp_ntz, last_time timestamp_ntz"
-    activity = AppendOnlyTable(output / "activity", f"event_date date, {times}", "event_date")
-    labels = UpdatableTable(output / "positive_labels", f"label_day date, {times}", "label_day")
-
-    def matches_on(label_days: list[date]) -> DataFrame:
-        buys = (
-            activity.read(label_days)
-            .where("first_buy_time IS NOT NULL")
-            .groupBy(F.col("event_date").alias("label_day"), *PAIR)
-            .agg(F.expr("min(first_buy_time) AS first_buy_time"))
-        )
-        before = activity.read(shifted(label_days, range(-settings.window_days, 0))).drop("first_buy_time")
-        return (
-            spread_over_windows(before, settings.window_days)
-            .join(buys, PAIR_WINDOW)
-            .groupBy(*buys.columns)
-            .agg(F.expr("max(last_time) AS last_time"))
-        )
+
+    def table_by(day: str, name: str) -> FoldingTable:
+        return FoldingTable(output / name, f"{day} date, {times}", day, lambda rows: _extreme_times(rows, day))
+
+    activity, labels = table_by("event_date", "activity"), table_by("label_day", "positive_labels")
+
+    def matches_in(pair_days: DataFrame) -> DataFrame:
+        buys = pair_days.where("first_buy_time IS NOT NULL").withColumn("label_day", F.col("event_date"))
+        interest = spread_over_windows(pair_days, settings.window_days).select(*PAIR_WINDOW, "last_time")
+        both = buys.select(*PAIR_WINDOW, "first_buy_time").unionByName(interest, allowMissingColumns=True)
+        return _extreme_times(both, "label_day").dropna()
 
     def take_batch(events: DataFrame, batch_id: int) -> None:
-        pair_days = events.groupBy("event_date", *PAIR).agg(
-            F.expr(f"min(if(behavior_type = {BUY}, event_time, NULL)) AS first_buy_time"),
-            F.expr("max(event_time) AS last_time"),
-        )
-        load_id = f"batch-{batch_id}"
-        activity.put(pair_days, load_id)
-        days = map(date.fromisoformat, activity.partitions_with(load_id))
-        labels.replace_partitions(matches_on(shifted(days, range(settings.window_days + 1))))
-
-    rows = stream_table(spark, data_dir, "behavior_log", pace.files_per_batch)
-    run_stream(parse_events(rows), output, take_batch, pace)
+        buy_time = F.expr(f"if(behavior_type = {BUY}, event_time, NULL)")
+        timed = events.withColumns({"first_buy_time": buy_time, "last_time": F.col("event_time")})
+        with cached(_extreme_times(timed, "event_date")) as arrived:
+            days = map(date.fromisoformat, activity.parts.partitions_of(arrived))
+            within_reach = shifted(days, range(-settings.window_days, settings.window_days + 1))
+            near = activity.parts_before(batch_id, within_reach)
+            labels.add(matches_in(prefilter(near, arrived.select(*PAIR)).unionByName(arrived)), batch_id)
+            activity.add(arrived, batch_id)
+
+    run_stream(_arriving_events(spark, data_dir, pace, time_formats), output, take_batch, pace)
     return labels.read()
+
+
+def _extreme_times(rows: DataFrame, day: str) -> DataFrame:
+    times = F.expr("min(first_buy_time) AS first_buy_time"), F.expr("max(last_time) AS last_time")
+    return rows.groupBy(day, *PAIR).agg(*times)
+
+
+def _arriving_events(spark: SparkSession, data_dir: PathName, pace: Pace, time_formats: TimeFormats) -> DataFrame:
+    return parse_events(stream_table(spark, data_dir, "behavior_log", pace.files_per_batch), time_formats=time_formats)

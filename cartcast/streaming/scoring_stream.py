@@ -5,20 +5,23 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartcast.columns import PAIR, PAIR_WINDOW
+from cartcast.columns import COUNTS, PAIR, PAIR_WINDOW
+from cartcast.functions.times import TimeFormats
 from cartcast.operators.boosting import PurchaseModel
 from cartcast.operators.event_store import EventStore
-from cartcast.operators.events import CombinedLog, EventLog, ParsedLog, parse_events
-from cartcast.operators.features import candidate_pairs
+from cartcast.operators.events import ParsedLog, RawLog, parse_events
+from cartcast.operators.features import add_up_window_counts, as_candidates, pair_counts
 from cartcast.operators.lookup import prefilter
 from cartcast.operators.tuning import fit_latest_model
 from cartcast.operators.windows import shifted
 from cartcast.plans.common import open_log
-from cartcast.runtime import small_table
-from cartcast.settings import QUICK_MAIN, Settings
-from cartcast.sources.locations import Location, PathName, existing_input, output_folder
-from cartcast.sources.partitioned import UpdatableTable
+from cartcast.runtime import cached, small_table
+from cartcast.settings import MAIN, Settings
+from cartcast.sources.locations import Figures, Location, PathName, existing_input, output_folder
+from cartcast.sources.partitioned import FoldingTable
+from cartcast.sources.sinks import write_table
 from cartcast.sources.stages import Stage
 from cartcast.sources.tables import stream_table
 from cartcast.streaming.runner import CATCH_UP, Pace, run_stream
@@ -28,74 +31,108 @@ _SCORES_SCHEMA = (
     "view_cnt bigint, fav_cnt bigint, cart_cnt bigint, buy_cnt bigint, score double"
 )
 
+_BEFORE_ANY_BATCH = -1
+
 
 class LiveScores:
-    """The model's scores for the day after the latest event of a fixed history and a growing feed."""
+    """The model's scores for the day after the latest event of a fixed history and a growing feed.
+
+    The history is counted once per label day. After that a batch adds the feed's counts for its own pairs, and stores
+    their scores with its id; of a pair's scores the latest counts.
+    """
 
-    def __init__(self, history: EventLog, model: PurchaseModel, output: Location) -> None:
+    def __init__(
+        self, history: RawLog | ParsedLog, model: PurchaseModel, output: Location, time_formats: TimeFormats = ()
+    ) -> None:
         self.history = history
         self.model = model
         self.output = output
-        self.arrivals = EventStore(output / "arrivals")
-        self.table = UpdatableTable(output / "scores", _SCORES_SCHEMA, "label_day")
+        self.arrivals = EventStore(output / "arrivals", time_formats=time_formats)
+        self.table = FoldingTable(output / "scores", f"{_SCORES_SCHEMA}, batch_id bigint", "label_day", _latest)
+        self._origin = {"n_rows": history.rows.count(), "time_formats": time_formats}
 
     def take_batch(self, records: DataFrame, batch_id: int) -> None:
         """Store the records and rescore the pairs they concern, or all pairs if they begin a new day."""
         self.arrivals.add(records)
+        self.table.compact(batch_id)
         label_days = self._label_days()
-        if not self._score_new_day(label_days):
-            changed = parse_events(records).select(*PAIR).distinct()
-            events = prefilter(self._window_events(label_days), changed)
-            self.table.upsert(self._score(events, label_days), batch_id, PAIR_WINDOW)
+        if not self._score_all(label_days):
+            events = parse_events(records, time_formats=self.arrivals.time_formats)
+            with cached(events.select(*PAIR).distinct()) as changed:
+                self.table.add(self._scored(self._counts(label_days, changed), batch_id), batch_id)
 
     def current(self) -> DataFrame:
         """Tomorrow's scores, also if no record has arrived yet."""
         label_days = self._label_days()
-        self._score_new_day(label_days)
-        return self.table.read(label_days)
+        self._score_all(label_days)
+        return self.table.read(label_days).drop("batch_id")
 
     def _label_days(self) -> list[date]:
         """Tomorrow, or no day at all while there are no events."""
-        days = sorted([*self.history.days, *map(date.fromisoformat, self.arrivals.events.partitions())])
+
+        def history_days() -> Figures:
+            return {"days": [str(day) for day in self.history.days]}
+
+        known = Stage(self.output / "history.json", self._origin).run_once(history_days)["days"]
+        days = sorted(map(date.fromisoformat, [*known, *self.arrivals.events.partitions()]))
         return shifted(days[-1:], range(1, 2))
 
-    def _score_new_day(self, label_days: list[date]) -> bool:
-        """Score all of tomorrow's pairs unless that was done before, and tell whether it was needed."""
-        stage = Stage(self.output / "scored_day.json", {"label_days": [str(day) for day in label_days]})
-        if stage.figures() is not None:
-            return False
-        stage.run(lambda: self.table.replace_partitions(self._score(self._window_events(label_days), label_days)))
-        return True
+    def _score_all(self, label_days: list[date]) -> bool:
+        """Score all pairs if the day, the model or the history is new, and tell whether that was so."""
 
-    def _window_events(self, label_days: list[date]) -> DataFrame:
-        days = shifted(label_days, range(-self.model.settings.window_days, 0))
-        return CombinedLog(self.history, ParsedLog(self.arrivals.events.read(days))).events(days)
+        def score() -> None:
+            write_table(pair_counts(self.history, self.model.settings, label_days), self.output / "history_counts")
+            for day in label_days:
+                self.table.reset(day, self._scored(self._counts([day]), _BEFORE_ANY_BATCH))
 
-    def _score(self, events: DataFrame, label_days: list[date]) -> DataFrame:
-        return self.model.score(candidate_pairs(ParsedLog(events), self.model.settings, label_days))
+        inputs = self._origin | {"label_days": [str(day) for day in label_days], "model": self.model.identity}
+        stage = Stage(self.output / "scored_day.json", inputs)
+        is_due = stage.figures() is None
+        if is_due:
+            stage.run(score)
+        return is_due
+
+    def _counts(self, label_days: list[date], pairs: DataFrame | None = None) -> DataFrame:
+        """The counts of all or these ``pairs`` in the history and, in rows of their own, in the feed."""
+        settings = self.model.settings
+        known = self.output.spark.read.parquet((self.output / "history_counts").path)
+        arrived = self.arrivals.events.read(shifted(label_days, range(-settings.window_days, 0)))
+        if pairs is not None:
+            known, arrived = prefilter(known, pairs), prefilter(arrived, pairs)
+        return known.unionByName(pair_counts(ParsedLog(arrived), settings, label_days))
+
+    def _scored(self, counts: DataFrame, batch_id: int) -> DataFrame:
+        candidates = as_candidates(add_up_window_counts(counts), self.model.settings)
+        return self.model.score_pairs(candidates).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
 def stream_candidate_scores(
     spark: SparkSession,
     data_dir: PathName,
     output_dir: PathName | None = None,
-    settings: Settings = QUICK_MAIN,
+    settings: Settings = MAIN,
     pace: Pace = CATCH_UP,
     model_dir: PathName | None = None,
+    time_formats: TimeFormats = (),
 ) -> DataFrame:
     """Rescore tomorrow's pairs with a saved model whenever live actions change their features.
 
     Without a ``model_dir``, the first run fits the production model on the log and saves it in the output.
     """
-    history = open_log(spark, data_dir)
+    history = open_log(spark, data_dir, time_formats)
     records = stream_table(spark, data_dir, "behavior_feed", pace.files_per_batch)
     output = output_folder(spark, output_dir)
     model_folder = output / "model" if model_dir is None else existing_input(spark, model_dir)
     if model_dir is None and not PurchaseModel.is_saved_in(model_folder):
-        model = fit_latest_model(history, settings)
+        model = fit_latest_model(history, settings, output)
         if model is None:
             return small_table(spark, _SCORES_SCHEMA)
         model.save(model_folder)
-    scores = LiveScores(history, PurchaseModel.load(model_folder), output)
+    scores = LiveScores(history, PurchaseModel.load(model_folder), output, time_formats)
     run_stream(records, output, scores.take_batch, pace)
     return scores.current()
+
+
+def _latest(scores: DataFrame) -> DataFrame:
+    values = (F.max_by(name, "batch_id").alias(name) for name in (*COUNTS, "score"))
+    return scores.groupBy(*PAIR_WINDOW).agg(*values, F.max("batch_id").alias("batch_id"))

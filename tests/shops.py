@@ -41,6 +41,10 @@ BAD_TIMES = [
     "2014-12-03 24",
     "2014-12-03 009",
     "2014-12-03 9:00",
+    "2014-12-03 09:30",
+    "2014-12-04 23:59:59",
+    "2014-12-03 09:60",
+    "2014-12-03 24:00:00",
     "2014-12-03T09",
     "2014-12-03  9",
     " 2014-12-03 9",

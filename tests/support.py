@@ -8,8 +8,13 @@ from contextlib import contextmanager
 import duckdb
 import pytest
 
+from cartcast import MAIN, VARIANT
 from tests.shops import COLUMNS
 
+# The presets with models small enough for the tests' shops.
+QUICK_MAIN = MAIN.with_trees(n_trees=10, min_leaf_rows=5)
+QUICK_VARIANT = VARIANT.with_trees(n_trees=10, min_leaf_rows=5)
+
 
 class Stopped(Exception):
     """Stands for the application being killed at a chosen point."""
@@ -108,10 +113,10 @@ def stopped_at(owner, method, when=lambda *arguments: True):
     """Expect the block to be stopped just before a call of ``method`` whose arguments satisfy ``when``."""
     original = getattr(owner, method)
 
-    def stopping(*arguments):
+    def stopping(*arguments, **options):
         if when(*arguments):
             raise Stopped("stopped on purpose")
-        return original(*arguments)
+        return original(*arguments, **options)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(owner, method, stopping)

@@ -30,6 +30,7 @@ def test_settings_reach_the_saved_model(predictable_shop, tmp_path):
     assert run("run", "train_latest_model", "--data", predictable_shop, "--output", tmp_path, *options) == 0
     settings = json.loads((tmp_path / "model" / "manifest.json").read_text())["settings"]
     assert (settings["trees"]["n_trees"], settings["window_days"], settings["seed"]) == (1, 3, 0)
+    assert settings["trees"]["min_leaf_rows"] == 50
 
 
 def test_a_report_is_stored_when_an_output_is_given(spark, tiny_shop, tmp_path):

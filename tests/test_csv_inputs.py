@@ -5,6 +5,7 @@ import gzip
 import pytest
 
 from cartcast.operators.catalog import latest_lines
+from cartcast.operators.events import RawLog
 from cartcast.plans.ingestion import ingest_behavior_csv, ingest_lines, run_ingestion
 from cartcast.plans.profiles import run_score_profile
 from cartcast.plans.traffic import run_hourly_traffic
@@ -61,6 +62,24 @@ def test_real_files_are_ingested_like_their_lines(spark, odd_shop, tmp_path, kin
     assert from_files.count() == from_table.count() > 0 and from_files.exceptAll(from_table).isEmpty()
 
 
+def test_the_main_job_and_ingestion_accept_the_same_lines(spark, tmp_path):
+    lines = [*ODD_FILES[1, "behavior"], "2014-12-03 12,,9,u12, 1,", "2014-12-03 12,,9,u13,4.0,"]
+    (tmp_path / "log.csv").write_text("\n".join(lines), encoding="utf-8")
+    log, ingested = RawLog(read_log(spark, tmp_path)), run_ingestion(spark, tmp_path, "behavior").drop("file_id")
+    assert rows_of(log.events(), *ingested.columns) == rows_of(ingested)
+    assert (log.extent()["n_events"], log.extent()["n_dropped"]) == (5, 11)
+
+
+def test_finding_the_headers_of_many_files_reads_only_their_start(spark, tmp_path):
+    # Each file is cut off, so reading one to its end would fail.
+    content = gzip.compress(b"score\n" + b"".join(b"%d\n" % number for number in range(200_000)))[:-1000]
+    for number in range(20):
+        (tmp_path / f"{number}.csv.gz").write_bytes(content)
+    scores = read_scores(spark, tmp_path)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        scores.count()
+
+
 def test_refused_files_and_rejected_lines_are_accounted_for(spark, odd_shop, tmp_path):
     actions = ingest_behavior_csv(spark, odd_shop, tmp_path)
     assert rows_of(actions, "user_id", "item_id", "behavior_type") == [

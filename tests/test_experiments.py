@@ -12,10 +12,9 @@ from cartcast.plans import experiments
 from cartcast.plans.common import open_log
 from cartcast.plans.common_sql import PAIRS
 from cartcast.plans.training import window_backtest
-from cartcast.settings import QUICK_MAIN, QUICK_VARIANT
 from cartcast.sources.locations import Location
 from tests.shops import day, predictable_tables, write_shop
-from tests.support import auc, confusion, query, report_of, rows_of
+from tests.support import QUICK_MAIN, QUICK_VARIANT, auc, confusion, query, report_of, rows_of
 
 TWO_TREES = QUICK_MAIN.with_trees(n_trees=2)
 
@@ -36,7 +35,7 @@ def test_holdout_uses_the_previous_model_and_earlier_thresholds(spark, odd_shop)
 
 
 def test_the_pooled_model_ranks_the_held_out_window_well(spark, month_shop, tmp_path):
-    scored = rows_of(experiments.pooled_windows_model(spark, month_shop, tmp_path))
+    scored = rows_of(experiments.pooled_windows_model(spark, month_shop, tmp_path, QUICK_MAIN))
     latest = query(month_shop, f"WITH {PAIRS} SELECT label_day, user_id, item_id, label FROM latest ORDER BY ALL")
     assert [row[:4] for row in scored] == latest
     assert auc([(score, label) for *_, label, score in scored]) > 0.75
@@ -54,14 +53,27 @@ def test_held_out_labels_do_not_reach_the_pooled_model(spark, predictable_shop,
 
 
 def test_importance_finds_the_feature_that_decides(spark, predictable_shop):
-    rows = rows_of(experiments.feature_importance(spark, predictable_shop), "feature_no", "feature", "importance")
+    importances = experiments.feature_importance(spark, predictable_shop, QUICK_MAIN)
+    rows = rows_of(importances, "feature_no", "feature", "importance")
     assert [row[:2] for row in rows] == list(enumerate(FEATURES, start=1))
     assert sum(row[2] for row in rows) == pytest.approx(1)
     assert max(rows, key=lambda row: row[2])[1] == "last_day_cart_cnt"
 
 
+def test_on_real_traffic_carts_matter_more_than_views(spark, month_shop):
+    share = dict(rows_of(experiments.feature_importance(spark, month_shop, QUICK_MAIN), "feature", "importance"))
+    of_carts = sum(share[name] for name in ("cart_cnt", "last_day_cart_cnt", "cart_ratio", "script_b_score"))
+    assert of_carts > share["view_cnt"] + share["last_day_view_cnt"]
+
+
+def test_on_real_traffic_yesterdays_model_ranks_todays_buys_well(spark, month_shop):
+    last_week = replace(QUICK_MAIN, first_window_start=day(11))
+    rows = sorted(experiments.holdout_backtest(spark, month_shop, settings=last_week).collect())
+    assert len(rows) > 2 and all(row.auc > 0.6 for row in rows)
+
+
 def test_every_tree_lowers_the_loss_where_buys_are_predictable(spark, predictable_shop):
-    curve = sorted(experiments.boosting_curve(spark, predictable_shop).collect())
+    curve = sorted(experiments.boosting_curve(spark, predictable_shop, QUICK_MAIN).collect())
     assert [row[:3] for row in curve] == [(n_trees, day(5), day(6)) for n_trees in range(1, 11)]
     for before, after in zip(curve, curve[1:]):
         assert 0 < after.train_loss < before.train_loss and 0 < after.test_loss < before.test_loss

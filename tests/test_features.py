@@ -70,11 +70,11 @@ def test_the_label_day_and_later_never_reach_the_features(spark, tiny_shop, tmp_
     assert rows_of(after, "user_id", "label") == [(1, 1), (2, 1)]
 
 
-def test_finer_times_are_accepted_by_pattern_and_keep_their_minutes(spark, tmp_path):
+def test_finer_times_are_accepted_by_format_and_keep_their_minutes(spark, tmp_path):
     log = [(1, 10, 3, "2014-12-01 22:30:00"), (2, 10, 3, "2014-12-01 25:00:00"), (3, 10, 3, "2015")]
     path, output = write_shop(tmp_path, behavior_log=log) / "behavior_log.parquet", output_folder(spark)
     assert open_log_at(path, output).n_events == 0
-    candidates = candidate_pairs(open_log_at(path, output, time_pattern=r" \d\d:\d\d:\d\d$"), MAIN)
+    candidates = candidate_pairs(open_log_at(path, output, ("yyyy-MM-dd HH:mm:ss",)), MAIN)
     assert rows_of(candidates, "label_day", "user_id", "hours_to_pred") == [(day(2), 1, 1.5)]
 
 

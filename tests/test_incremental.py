@@ -6,14 +6,28 @@ from cartcast.columns import PAIR
 from cartcast.operators.event_store import delivery_batches
 from cartcast.plans import incremental
 from cartcast.plans.feature_tables import training_features
-from cartcast.plans.incremental import append_feed_to_log, daily_recommendation_refresh, upsert_features_from_feed
-from cartcast.plans.incremental_sql import STORED_LOG_BY_DAY
+from cartcast.plans.feature_tables_sql import TRAINING_FEATURES
+from cartcast.plans.incremental import (
+    append_feed_to_log,
+    daily_recommendation_refresh,
+    recover_quarantined_events,
+    upsert_features_from_feed,
+)
+from cartcast.plans.incremental_sql import FEATURE_CHANGES, RECOVERED_EVENTS, STORED_LOG_BY_DAY
 from cartcast.plans.recommendation import recommend_next_day
-from cartcast.settings import QUICK_MAIN
 from cartcast.sources.partitioned import AppendOnlyTable, UpdatableTable
 from cartcast.sources.tables import read_table
 from tests.shops import NON_EVENTS, day, odd_tables, write_shop
-from tests.support import Stopped, assert_matches_sql, files_in, report_of, rows_of, stopped_at, submitted_pairs
+from tests.support import (
+    QUICK_MAIN,
+    Stopped,
+    assert_matches_sql,
+    files_in,
+    report_of,
+    rows_of,
+    stopped_at,
+    submitted_pairs,
+)
 
 TWO_TREES = QUICK_MAIN.with_trees(n_trees=2)
 
@@ -74,10 +88,53 @@ def test_the_upserted_table_equals_a_full_rebuild(spark, odd_shop, log_only_shop
     assert untouched and all(files_in(table / name) == before[name] for name in untouched)
 
     finished = files_in(table)
-    assert upsert_features_from_feed(spark, odd_shop, tmp_path).isEmpty()
+    assert upsert_features_from_feed(spark, odd_shop, tmp_path).count() == n_changes
     assert files_in(table) == finished
 
 
+@pytest.mark.parametrize(
+    ("stop", "has_moved_on"),
+    [((UpdatableTable, "replace_partitions"), True), ((incremental, "report"), True), ((incremental, "report"), False)],
+    ids=["before the swap, next feed", "after the swap, next feed", "after the swap, same feed"],
+)
+def test_a_stopped_upsert_loses_no_row_and_no_change(spark, odd_shop, merged_shop, tmp_path, stop, has_moved_on):
+    feed = odd_tables()["behavior_feed"]
+    newest = [record for record in feed if (record[-1] or "").startswith(str(day(13)))]
+    feeds = ([record for record in feed if record not in newest], newest) if has_moved_on else (feed, feed)
+    first, second = (
+        write_shop(tmp_path / str(number), **odd_tables() | {"behavior_feed": records})
+        for number, records in enumerate(feeds)
+    )
+    with stopped_at(*stop):
+        upsert_features_from_feed(spark, first, tmp_path)
+    assert_matches_sql(upsert_features_from_feed(spark, second, tmp_path), odd_shop, FEATURE_CHANGES)
+    stored = spark.read.parquet(str(tmp_path / "features"))
+    assert_matches_sql(stored, merged_shop, f"SELECT {', '.join(stored.columns)} FROM ({TRAINING_FEATURES})")
+
+
+def test_a_grown_log_is_taken_in_and_a_shrunk_one_refused(spark, odd_shop, tmp_path):
+    tables = odd_tables()
+    shorter = write_shop(tmp_path / "shorter", **tables | {"behavior_log": tables["behavior_log"][:500]})
+    for job, statement in ((upsert_features_from_feed, FEATURE_CHANGES), (append_feed_to_log, STORED_LOG_BY_DAY)):
+        job(spark, shorter, tmp_path / job.__name__)
+        assert_matches_sql(job(spark, odd_shop, tmp_path / job.__name__), odd_shop, statement)
+    with pytest.raises(ValueError, match="fewer rows"):
+        append_feed_to_log(spark, shorter, tmp_path / "append_feed_to_log")
+
+
+def test_recovery_empties_an_earlier_quarantine_once_even_if_stopped(spark, odd_shop, log_only_shop, tmp_path):
+    append_feed_to_log(spark, odd_shop, tmp_path, n_batches=1)
+    stored = {path for path in files_in(tmp_path / "events").items() if path[0].suffix == ".parquet"}
+    n_clean = spark.read.parquet(str(tmp_path / "events")).count()
+    with stopped_at(AppendOnlyTable, "replace_all"):
+        recover_quarantined_events(spark, log_only_shop, tmp_path)
+    for shop in (log_only_shop, odd_shop):
+        assert_matches_sql(recover_quarantined_events(spark, shop, tmp_path), odd_shop, RECOVERED_EVENTS)
+        assert report_of(tmp_path) == {"n_clean": n_clean, "n_recovered": 4, "n_quarantined": 2 * len(NON_EVENTS) - 4}
+    assert spark.read.parquet(str(tmp_path / "events")).count() == n_clean + 4
+    assert stored <= files_in(tmp_path / "events").items()
+
+
 def test_the_daily_run_resumes_repeats_and_moves_on(spark, odd_shop, merged_shop, tmp_path):
     output = tmp_path / "output"
     today = output / "days" / str(day(14))
@@ -95,7 +152,20 @@ def test_the_daily_run_resumes_repeats_and_moves_on(spark, odd_shop, merged_shop
     assert rows_of(daily_recommendation_refresh(spark, odd_shop, output, TWO_TREES)) == expected
     assert files_in(today) == published and sorted((output / "events").rglob("*.parquet")) == events
 
+    even_items = [line for line in odd_tables()["item_catalog"] if line[1] is not None and line[1] % 2 == 0]
+    delisted = write_shop(tmp_path / "delisted", **odd_tables() | {"item_catalog": even_items})
+    still_listed = [row for row in expected if row[2] % 2 == 0]
+    assert rows_of(daily_recommendation_refresh(spark, delisted, output, TWO_TREES)) == still_listed != expected
+    assert files_in(today / "model") == model
+    published = files_in(today)
+
     next_feed = [(10**6, datetime(2014, 12, 14, 9), 5, 12, 3, f"{day(14)} 09")]
     next_shop = write_shop(tmp_path / "next", **odd_tables() | {"behavior_feed": next_feed})
     daily_recommendation_refresh(spark, next_shop, output, TWO_TREES)
     assert (5, 12) in submitted_pairs(output / "days" / str(day(15))) and files_in(today) == published
+
+
+def test_on_real_traffic_the_daily_run_scores_carted_pairs_higher(spark, month_shop):
+    decisions = daily_recommendation_refresh(spark, month_shop, settings=TWO_TREES)
+    means = dict(decisions.groupBy("carted").avg("score").collect())
+    assert means[True] > means[False]

@@ -25,7 +25,9 @@ STATEMENTS = {
     "cart_rescue_submission": recommendation_sql.CART_RESCUE_SUBMISSION,
     "selection_funnel": recommendation_sql.SELECTION_FUNNEL,
     "top_items_per_user": recommendation_sql.TOP_ITEMS_PER_USER,
+    "recommend_related_items": recommendation_sql.RELATED_ITEMS,
     "append_feed_to_log": incremental_sql.STORED_LOG_BY_DAY,
+    "recover_quarantined_events": incremental_sql.RECOVERED_EVENTS,
     "upsert_features_from_feed": incremental_sql.FEATURE_CHANGES,
     "ingest_behavior_csv": ingestion_sql.INGEST_BEHAVIOR_CSV,
     "ingest_catalog_csv": ingestion_sql.INGEST_CATALOG_CSV,
@@ -41,6 +43,7 @@ STATEMENTS = {
     "single_window_features": feature_tables_sql.SINGLE_WINDOW_FEATURES,
     "prediction_candidates": feature_tables_sql.PREDICTION_CANDIDATES,
     "purchase_labels": feature_tables_sql.PURCHASE_LABELS,
+    "user_item_context": feature_tables_sql.USER_ITEM_CONTEXT,
     "window_eligibility": training_sets_sql.WINDOW_ELIGIBILITY,
     "balance_plan": training_sets_sql.BALANCE_PLAN,
     "design_matrix": training_sets_sql.DESIGN_MATRIX,

@@ -66,6 +66,12 @@ def test_ranking_only_the_bands_is_still_exact(spark, size, value):
     assert_rows(rows_of(describe_column(column, percents)), [expected])
 
 
+def test_percentiles_stay_exact_when_the_sketch_misses_them(spark, monkeypatch):
+    monkeypatch.setattr("cartcast.operators.ranking._SKETCH_ACCURACY", 5)
+    column = spark.range(20_001).selectExpr("double(id) AS value")
+    assert rows_of(describe_column(column, [33, 77]), "p33", "p77") == [(6600, 15_400)]
+
+
 def test_ranking_quality_equals_its_definition(spark, groups):
     expected = []
     for part, scored in groups.items():

@@ -9,11 +9,22 @@ from cartcast.operators.scores import score_by_interest
 from cartcast.plans import recommendation
 from cartcast.plans.common import open_catalog, open_log
 from cartcast.plans.common_sql import FEED_EVENTS, IN_CATALOG, PAIRS
+from cartcast.plans.recommendation_sql import RELATED_ITEMS
 from cartcast.plans.training import window_backtest
-from cartcast.settings import MAIN, QUICK_MAIN, QUICK_VARIANT
+from cartcast.settings import MAIN
 from cartcast.sources.locations import Location
 from tests.shops import day, odd_tables, predictable_tables
-from tests.support import assert_rows, query, report_of, rows_of, stopped_at, submitted_pairs
+from tests.support import (
+    QUICK_MAIN,
+    QUICK_VARIANT,
+    assert_matches_sql,
+    assert_rows,
+    query,
+    report_of,
+    rows_of,
+    stopped_at,
+    submitted_pairs,
+)
 
 TWO_TREES = QUICK_MAIN.with_trees(n_trees=2)
 
@@ -28,7 +39,10 @@ def test_the_two_rules_and_the_catalogue_worked_by_hand(spark, tiny_shop, tmp_pa
         "first_day": "2014-12-15",
         "last_day": "2014-12-18",
         "n_events": 13,
+        "n_rows": 14,
+        "n_dropped": 1,
         "published": True,
+        "submission_day": "2014-12-19",
         "threshold": 0.5,
         "n_candidates": 5,
         "n_unscored": 0,
@@ -52,7 +66,9 @@ def test_training_three_windows_gives_what_training_all_would(spark, odd_shop, t
         WHERE {IN_CATALOG} ORDER BY ALL""",
     )
 
-    window_backtest(spark, odd_shop, tmp_path / "backtest", settings)
+    windows = rows_of(window_backtest(spark, odd_shop, tmp_path / "backtest", settings), "label_day", "threshold", "f1")
+    reported = [tuple(window.values()) for window in report_of(tmp_path / "new" / "output")["windows"]]
+    assert reported == [(str(label_day), *figures) for label_day, *figures in windows[-3:]]
     backtest = report_of(tmp_path / "backtest")
     model = PurchaseModel.load(Location(spark, str(tmp_path / "backtest" / "models" / backtest["model_day"])))
     scored = rows_of(model.score(candidate_pairs(open_log(spark, odd_shop), settings)), *PAIR, "score")
@@ -63,7 +79,7 @@ def test_training_three_windows_gives_what_training_all_would(spark, odd_shop, t
 
 
 def test_predictable_purchases_are_all_found(spark, predictable_shop, tmp_path):
-    recommendation.recommend_next_day(spark, predictable_shop, tmp_path)
+    recommendation.recommend_next_day(spark, predictable_shop, tmp_path, QUICK_MAIN)
     tomorrow = predictable_tables()["behavior_feed"]
     bought = [(user, item) for *_, user, item, code, _ in tomorrow if code == 4 and item < 10]
     assert submitted_pairs(tmp_path) == sorted(bought)
@@ -72,7 +88,7 @@ def test_predictable_purchases_are_all_found(spark, predictable_shop, tmp_path):
 def test_csv_inputs_give_the_same_recommendations_as_parquet(spark, odd_shop, tmp_path):
     tables = odd_tables()
     with open(tmp_path / "log.csv", "w", newline="", encoding="utf-8") as file:
-        rows = [row[::-1] for row in tables["behavior_log"] if "\n" not in (row[-1] or "")]
+        rows = [(time and time.replace("\n", " "), *row[::-1]) for *row, time in tables["behavior_log"]]
         csv.writer(file).writerows([("time", "behavior_type", "item_id", "user_id"), *rows])
     with open(tmp_path / "items.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([("position", "item_id", "item_category"), *sorted(tables["item_catalog"])])
@@ -132,6 +148,17 @@ def test_no_eligible_window_means_no_submission(spark, tiny_shop, tmp_path):
     assert not (tmp_path / "submission").exists() and report_of(tmp_path)["published"] is False
 
 
+def test_the_report_dates_a_submission_that_an_earlier_run_left(spark, predictable_shop, tiny_shop, tmp_path):
+    recommendation.recommend_by_weighted_score(spark, predictable_shop, tmp_path)
+    recommendation.recommend_by_weighted_score(spark, tiny_shop, tmp_path)
+    assert (report_of(tmp_path)["published"], report_of(tmp_path)["submission_day"]) == (False, str(day(7)))
+
+
+def test_related_items_are_the_same_whoever_counts_as_a_heavy_user(spark, test_data):
+    shop = test_data / "sf0.001"
+    assert_matches_sql(recommendation.recommend_related_items(spark, shop, light_user_items=8), shop, RELATED_ITEMS)
+
+
 def test_a_missing_input_fails_before_anything_is_written(spark, tiny_shop, tmp_path):
     with pytest.raises(FileNotFoundError, match="items.csv"):
         recommendation.run_recommendation(spark, tiny_shop / "behavior_log.parquet", tmp_path / "items.csv", tmp_path)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartcast import MAIN, VARIANT, Settings
-from cartcast.operators.sampling import balanced_sample
+from cartcast.operators.sampling import balanced_sample, bucket_bits
 from cartcast.plans.common_sql import PAIRS
 from cartcast.plans.training_sets import balanced_training_sample
 from cartcast.plans.training_sets_sql import BALANCE_PLAN
@@ -42,6 +42,11 @@ def test_every_window_gets_exactly_its_quota(pairs, settings, column):
     assert [counts[1:] for counts in rows_of(kept)] == [(quota[0], quota[column]) for quota in QUOTAS]
 
 
+@pytest.mark.parametrize("neg_n", [100, 10**6, 10**12])
+def test_the_histogram_and_the_sorted_bucket_both_hold_the_root_of_the_negatives(neg_n):
+    assert math.sqrt(neg_n) <= 2 ** bucket_bits(neg_n) <= 2 * math.sqrt(neg_n)
+
+
 def test_the_sample_depends_on_the_seed_alone(pairs):
     sample = rows_of(balanced_sample(pairs, MAIN))
     assert rows_of(balanced_sample(pairs.repartition(5).sortWithinPartitions(F.desc("user_id")), MAIN)) == sample

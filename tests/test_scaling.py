@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cartcast import MAIN
 from cartcast.jobs import JOBS
+from cartcast.operators.catalog import Catalog
 from cartcast.operators.events import ParsedLog
 from cartcast.operators.features import candidate_pairs, labelled_pairs
-from cartcast.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, fits_broadcast, prefilter
+from cartcast.operators.lookup import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup_join, prefilter
 from cartcast.operators.windows import prediction_days
 from cartcast.plans.common import open_log
 from tests.support import assert_matches_sql, rows_of, session_settings
@@ -41,6 +42,7 @@ def plan_of(spark, capsys):
         "recommend_from_scores",
         "fusion_backtest",
         "top_items_per_user",
+        "user_item_context",
         "csv_file_audit",
         "ingest_catalog_csv",
         "stream_clean_feed",
@@ -56,13 +58,22 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffled_lookup(spark):
     rows = spark.range(90_000, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id % 5000) AS item_id")
     table = spark.range(4000).selectExpr("id AS item_id", "id + 1 AS category")
     with session_settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "32"}):
-        joined = Lookup(table, ["item_id"], rows, small=False).join(rows, "left")
+        joined = lookup_join(rows, table, ["item_id"], "left")
         task_sizes = rows_of(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
         assert max(task_sizes)[0] < 9_000
         plain = rows.join(table, "item_id", "left")
         assert joined.count() == 90_000 and joined.exceptAll(plain).isEmpty()
 
 
+def test_an_item_that_is_hot_only_on_the_last_day_is_split(spark):
+    month = spark.range(3_000_000).selectExpr("id", "if(id < 9000 AND id % 3 = 0, 0, id) AS item_id")
+    lines = spark.range(100).selectExpr("id AS line_no", "id AS item_id", "id AS item_category")
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "32"}):
+        joined = Catalog(lines, month).flag(month.where("id < 9000"))
+        task_sizes = rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("in_catalog")), "count(1)")
+    assert max(task_sizes)[0] < 900
+
+
 def test_the_broadcast_check_measures_long_texts(spark):
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
         assert fits_broadcast(spark.range(10).selectExpr("'short' AS name", "array('a') AS names"))
@@ -92,15 +103,21 @@ def test_a_few_wanted_pairs_are_picked_before_their_features_are_built(spark, od
 
     plan, everything = plan_of(candidates()), candidate_pairs(log, MAIN)
     assert plan.index("partial_count") < plan.index("LeftSemi")
-    assert rows_of(candidates()) == rows_of(everything.where("user_id = 2 AND item_id = 11")) != []
+    expected = rows_of(everything.where("user_id = 2 AND item_id = 11"))
+    assert rows_of(candidates()) == expected != []
     with session_settings(spark, AS_IF_LARGE):
-        assert rows_of(candidates()) == rows_of(everything)
+        assert rows_of(candidates()) == expected
 
 
 def test_top_items_are_cut_down_before_the_shuffle(spark, month_shop, plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(JOBS["top_items_per_user"](spark, month_shop)))
 
 
+def test_top_items_are_the_same_when_spark_cannot_cut_them_down(spark, odd_shop):
+    with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "1"}):
+        assert_matches_sql(JOBS["top_items_per_user"](spark, odd_shop), odd_shop, STATEMENTS["top_items_per_user"])
+
+
 @pytest.mark.parametrize(
     "job",
     [

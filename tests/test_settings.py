@@ -1,3 +1,4 @@
+import inspect
 import json
 from dataclasses import replace
 from datetime import date
@@ -5,6 +6,7 @@ from datetime import date
 import pytest
 
 from cartcast import MAIN, VARIANT, Settings
+from cartcast.jobs import JOBS
 
 
 @pytest.mark.parametrize("settings", [MAIN, VARIANT, VARIANT.with_trees(max_leaves=8)])
@@ -18,6 +20,12 @@ def test_presets():
     assert VARIANT.first_label_day == date(2014, 12, 3)
 
 
+def test_every_job_defaults_to_a_full_preset():
+    for name, job in JOBS.items():
+        if parameter := inspect.signature(job).parameters.get("settings"):
+            assert parameter.default == (VARIANT if name.endswith("_variant") else MAIN)
+
+
 def test_depth_never_allows_too_many_leaves():
     assert [MAIN.with_trees(max_leaves=leaves).trees.max_depth for leaves in (2, 8, 31, 32)] == [1, 3, 4, 5]
 

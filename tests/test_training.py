@@ -10,10 +10,9 @@ from cartcast.plans.profiles import model_score_profile, run_score_profile
 from cartcast.plans.training import train_latest_model, window_backtest, window_backtest_variant
 from cartcast.plans.training_sets_sql import BALANCE_PLAN
 from cartcast.runtime import map_concurrently
-from cartcast.settings import QUICK_MAIN, QUICK_VARIANT
 from cartcast.sources.locations import Location
 from tests.shops import day, predictable_tables, write_shop
-from tests.support import assert_rows, auc, query, report_of, rows_of, stopped_at
+from tests.support import QUICK_MAIN, QUICK_VARIANT, assert_rows, auc, files_in, query, report_of, rows_of, stopped_at
 
 TWO_TREES = QUICK_MAIN.with_trees(n_trees=2)
 
@@ -48,7 +47,7 @@ def test_a_restarted_backtest_fits_only_unfinished_and_changed_windows(spark, tm
     with stopped_at(training, "fit_window", lambda _, label_day, __: label_day == day(4)):
         window_backtest(spark, shop, output, TWO_TREES)
 
-    fitted, fit_window = [], training.fit_window
+    fitted, fit_window, patterns = [], training.fit_window, files_in(output / "patterns")
 
     def recording(windows, label_day, settings):
         fitted.append(label_day)
@@ -57,7 +56,7 @@ def test_a_restarted_backtest_fits_only_unfinished_and_changed_windows(spark, tm
     monkeypatch.setattr(training, "fit_window", recording)
     metrics = rows_of(window_backtest(spark, shop, output, TWO_TREES), "label_day", "f1")
     assert metrics == [(day(number), 1.0) for number in (3, 4, 5, 6)]
-    assert fitted == [day(4)]
+    assert fitted == [day(4)] and files_in(output / "patterns") == patterns != {}
 
     write_shop(shop, behavior_log=[*log, (0, 0, 2, f"{day(1)} 10")])
     window_backtest(spark, shop, output, TWO_TREES)
@@ -69,7 +68,7 @@ def test_a_restarted_backtest_fits_only_unfinished_and_changed_windows(spark, tm
 
 
 def test_the_latest_model_ranks_tomorrows_buys_first(spark, month_shop, tmp_path):
-    scores = rows_of(train_latest_model(spark, month_shop, tmp_path))
+    scores = rows_of(train_latest_model(spark, month_shop, tmp_path, QUICK_MAIN))
     outcomes = query(
         month_shop,
         f"""WITH {PAIRS}, {FEED_EVENTS}
