@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartcast.llm.arrays import code_points, mixed, offsets
 from cartcast.llm.edit_distance import edit_distance
 from cartcast.llm.edit_fingerprints import Walk, as_hex, likeness, near_copy_groups, verified_edits, with_fingerprints
-from tests.llm.corpora import ODD_ROWS, assert_carries_columns, bag, documents, numbered, prose
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_carries_columns, bag, documents, numbered, prose
 
 
 def compared(spark, pairs):
@@ -69,7 +69,10 @@ def test_odd_rows(odd_documents):
     assert_carries_columns(result, replaced=["fingerprint"])
     prints = bag(result, F.coalesce("text", F.lit("")), as_hex("fingerprint"))
     assert prints.total() == len(ODD_ROWS) and {len(value) for _, value in prints} == {192}
-    assert len(prints) == len({text for text, _ in prints}) == len({value for _, value in prints})
+    assert len(prints) == len({text for text, _ in prints})
+    # The two long texts differ in one word, which a sample of the walks need not meet.
+    unrelated = [value for text, value in prints if text != LONG_TEXT]
+    assert len(unrelated) == len(set(unrelated))
 
 
 def test_groups_of_odd_rows(odd_documents):
