@@ -1,4 +1,4 @@
-"""From raw documents to token ids in training order: filter, deduplicate, mix and encode.
+"""From raw documents to the token ids of a training mix: filter, deduplicate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
 columns that they were given, whatever their names. Every stage takes a null text as the empty one and gives no rows
@@ -16,7 +16,7 @@ from cartcast.llm.queries import default_tokenizer, standard_plan
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model trained on the folder's documents and labels rejects. Each row is judged by its text alone."""
+    """Drop what a model trained on the folder's documents and labels rejects. Each row is scored by its text alone."""
     documents, labels = (read_corpus_table(spark, sf_dir, table) for table in ("documents", "labels"))
     return toxicity.drop_toxic(docs, toxicity.train_from_labels(documents, labels))
 
@@ -32,7 +32,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row as often as the curriculum takes it, in training order. Texts without words are not taken."""
+    """Give each row as often as the curriculum takes it, sorted by position, so its files are in training order.
+
+    A null source is a source of its own, repeated rows are separate documents, and texts without words are not taken.
+    """
     return curriculum.training_order(standard_plan(curriculum.Curriculum(docs))).select("document.*")
 
 
