@@ -89,7 +89,7 @@ def scan_licences(
     """
 
     def finding(features: Column, paragraph_no: Column) -> Column:
-        def judged(logits: Column, family_no: Column) -> Column:
+        def described(logits: Column, family_no: Column) -> Column:
             probability = _probability(logits, family_no, F.lit(model.scale))
             fields = {
                 "paragraph": paragraph_no,
@@ -101,7 +101,7 @@ def scan_licences(
 
         def classified(logits: Column) -> Column:
             likeliest = F.array_position(logits, F.array_max(logits)).cast("int") - 1
-            return let(likeliest, lambda family_no: judged(logits, family_no))
+            return let(likeliest, lambda family_no: described(logits, family_no))
 
         return let(model.logits(features), classified)
 

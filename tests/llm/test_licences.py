@@ -50,7 +50,7 @@ def test_the_model_is_sparse(model):
     assert len(weights) < 0.3 * len(model.ngrams) * len(model.families)
 
 
-def test_every_paragraph_of_a_long_text_is_judged(spark, model):
+def test_every_paragraph_of_a_long_text_is_classified(spark, model):
     buried = f"{prose(40, seed=1)} Released under the MIT License. {prose(40, seed=2)}"
     text = f"All rights reserved.\n\n{LONG_TEXT}\n{buried}"
     (findings,) = by_id(scan_licences(numbered(spark, [text]), model), "findings").values()
