@@ -74,7 +74,7 @@ def train_toxicity_model(
     """Fit on the documents whose ``doc_id`` is in ``toxic_ids``, against all ``documents`` as unlabelled text.
 
     ``prior`` is the share of toxic documents in the corpus. Both sets are sampled up to the bounds of the settings,
-    and the classifiers are fitted on the executors. Rows with a null id are not sampled, and an id counts once.
+    and each classifier is fitted in a task of its own. Rows with a null id are not sampled, and an id counts once.
     Without toxic examples, or with no term that marks them, the model gives every text the score zero.
     """
     if not 0 <= prior <= 1:
@@ -101,7 +101,8 @@ def train_toxicity_model(
     folds = folds.withColumn("fold", F.explode(F.lit(list(range(settings.n_classifiers)))))
     in_bag = F.pmod(F.xxhash64("doc_id"), F.lit(settings.n_classifiers + 1)) != F.col("fold")
     bags = folds.withColumn("unlabelled", F.col("unlabelled") & in_bag).where("toxic OR unlabelled")
-    fitted = bags.groupBy("fold").applyInArrow(fit_classifier, "fold int, parameters array<double>").collect()
+    bags = bags.repartitionById(settings.n_classifiers, "fold").groupBy("fold")
+    fitted = bags.applyInArrow(fit_classifier, "fold int, parameters array<double>").collect()
     parameters = np.mean([parameters for _, parameters in sorted(fitted)], axis=0)
     return ToxicityModel(terms, parameters[:-1], parameters[-1])
 
