@@ -13,7 +13,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.arrays import SpanHashes, code_points, offsets, runs
@@ -174,26 +174,33 @@ def _examples(documents: DataFrame, toxic_ids: DataFrame, settings: TrainingSett
 
 
 def _telling_terms(examples: DataFrame, settings: TrainingSettings) -> np.ndarray:
-    """The terms that most clearly occur in more of the toxic than of the unlabelled examples."""
+    """The terms that most clearly occur, or recur, in more of the toxic than of the unlabelled examples.
+
+    Far fewer terms recur within a passage than merely occur, so chance explains it less and its evidence counts double.
+    """
 
     def count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, found, _ = _terms(batch["text"])
+        rows, found, n_words = _terms(batch["text"])
         terms, columns = np.unique(found, return_inverse=True)
-        row, column, _ = _cells(rows, columns, len(terms))
-        counts = [np.bincount(column, np.asarray(batch[role])[row], len(terms)) for role in roles]
-        return pa.record_batch([terms, *(count.astype(np.int64) for count in counts)], ["term", *roles])
+        row, column, count = _cells(rows, columns, len(terms))
+        recurs = (count > 1) & (_rate(count, n_words[row]) >= 1)
+        is_counted = [np.asarray(batch[role])[row] & event for event in (True, recurs) for role in roles]
+        counts = [np.bincount(column[counted], minlength=len(terms)) for counted in is_counted]
+        return pa.record_batch([terms, *counts], ["term", *names])
+
+    def evidence(event: str) -> Column:
+        seen = (F.sum(f"{event}_in_toxic") + 1e-6) / (n_toxic + 2e-6)
+        usual = (F.sum(f"{event}_in_unlabelled") + 0.5) / (n_unlabelled + 1)
+        divergence = seen * F.ln(seen / usual) + (1 - seen) * F.ln((1 - seen) / (1 - usual))
+        return F.when(seen > usual, n_toxic * divergence)
 
     roles = ["toxic", "unlabelled"]
+    names = [f"{event}_in_{role}" for event in ("occurs", "recurs") for role in roles]
     ((n_toxic, n_unlabelled),) = examples.agg(*map(F.count_if, roles)).collect()
-    counts = map_batches(examples, count_terms, "term long, toxic long, unlabelled long")
-    shares = counts.groupBy("term").agg(
-        ((F.sum("toxic") + 1e-6) / (n_toxic + 2e-6)).alias("seen"),
-        ((F.sum("unlabelled") + 0.5) / (n_unlabelled + 1)).alias("usual"),
-    )
-    evidence = n_toxic * F.expr("seen * ln(seen / usual) + (1 - seen) * ln((1 - seen) / (1 - usual))")
-    telling = shares.where("seen > usual").where(evidence >= settings.min_evidence)
-    best = telling.orderBy(evidence.desc(), "term").limit(settings.max_terms).select("term").collect()
-    return np.array(sorted(term for (term,) in best), np.int64)
+    counts = map_batches(examples, count_terms, ", ".join(f"{name} long" for name in ["term", *names]))
+    weighed = counts.groupBy("term").agg(F.greatest(evidence("occurs"), 2 * evidence("recurs")).alias("evidence"))
+    best = weighed.where(F.col("evidence") >= settings.min_evidence).orderBy(F.desc("evidence"), "term")
+    return np.array(sorted(term for term, _ in best.take(settings.max_terms)), np.int64)
 
 
 def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -204,7 +211,11 @@ def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarra
     hits = np.flatnonzero(may_be_known[found & (_FILTER_SLOTS - 1)])
     hits = hits[np.isin(found[hits], terms)]
     row, column, count = _cells(rows[hits], np.searchsorted(terms, found[hits]), len(terms))
-    return row, column, np.sqrt(count / (n_words[row] / _PASSAGE_WORDS + 0.5))
+    return row, column, np.sqrt(_rate(count, n_words[row]))
+
+
+def _rate(count: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    return count / (n_words / _PASSAGE_WORDS + 0.5)
 
 
 def _cells(rows: np.ndarray, columns: np.ndarray, n_columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
