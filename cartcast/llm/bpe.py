@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import struct
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 from cartcast.llm.arrays import offsets
 from cartcast.llm.corpus import text_or_empty, utf8_texts
 from cartcast.llm.execution import batch_function
-from cartcast.llm.prefix_encoder import Memo, PrefixEncoder
+from cartcast.llm.prefix_encoder import PrefixEncoder
 from cartcast.sources.locations import PathName
 
 # How ids are stored in ``token_ids``; ``numpy.frombuffer(value, TOKEN_ID)`` reads them.
@@ -30,6 +31,9 @@ _REMEMBERED_WORDS = 340_000
 # A tokenizer that keeps white space starts a new piece at any space after a visible character.
 _WORD_END = re.compile(rb"(?<=[!-~])(?= )")
 
+# The commonest kind of word. Its letters are normalised one by one and form a single piece.
+_LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+
 
 def encode_texts(documents: DataFrame, tokenizer_path: PathName) -> DataFrame:
     """Add each whole text's ``token_ids``, as little-endian 32-bit integers, and ``n_tokens``.
@@ -74,6 +78,19 @@ def _shared_spec(spark: SparkSession, path: PathName) -> Broadcast[str]:
     return spark.sparkContext.broadcast(content)
 
 
+class _Memo(dict):
+    """The encodings of the words seen so far. It starts afresh when it is full."""
+
+    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
+        self._encode = encode
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        ids = self[word] = self._encode(word)
+        return ids
+
+
 class _Codec:
     """A tokenizer on one worker, which encodes each distinct word once.
 
@@ -85,7 +102,8 @@ class _Codec:
         self._content = content
         spec = json.loads(content)
         model, special = spec["model"], {token["content"]: token["id"] for token in spec["added_tokens"]}
-        rules = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}))
+        without_vocabulary = spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
+        rules = Tokenizer.from_str(json.dumps(without_vocabulary))
         self._normalize = rules.normalizer.normalize_str if rules.normalizer is not None else str
         self._pre_tokenize = rules.pre_tokenizer.pre_tokenize_str
         self._decoder = rules.decoder
@@ -95,7 +113,8 @@ class _Codec:
         self._special_tokens = re.compile(b"(%s)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
         names = {number: name for name, number in (model["vocab"] | special).items()}
         self._names = pa.array([names.get(number) for number in range(max(names) + 2)], pa.large_string())
-        self._word_ids = Memo(self._encode_word, _REMEMBERED_WORDS)
+        self._latin_spelling = ["".join(self._pieces(chr(point))) for point in range(256)]
+        self._word_ids = _Memo(self._encode_word)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         ids_of = self._word_ids.__getitem__
@@ -120,14 +139,14 @@ class _Codec:
         return words
 
     def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
         if word in self._special_ids:
-            ids = [self._special_ids[word]]
-        elif word.isalpha() and word.islower():
-            ids = self._encoder.encode(word.decode())
-        else:
-            pieces = self._pieces(word.decode(errors="replace"))
-            ids = [token for piece in pieces for token in self._encoder.encode(piece)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+            return _packed([self._special_ids[word]])
+        if not (latin := _LATIN_WORD.fullmatch(text)):
+            return _packed([token for piece in self._pieces(text) for token in self._encoder.encode(piece)])
+        if n_marks := len(latin[2]):
+            return self._word_ids[word[:-n_marks]] + self._word_ids[word[-n_marks:]]
+        return _packed(self._encoder.encode(text.translate(self._latin_spelling)))
 
     def _pieces(self, word: str) -> list[str]:
         return [piece for piece, _ in self._pre_tokenize(self._normalize(word))]
@@ -142,3 +161,7 @@ class _Codec:
 @lru_cache(maxsize=1)
 def _codec(content: str) -> _Codec:
     return _Codec(content)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -8,33 +8,38 @@ end there, the only one compatible with the last token of what precedes it (Berg
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
-from typing import Any
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-import ahocorasick
-
-_REMEMBERED_PAIRS = 300_000
+# Steps of the automaton and compatibility tests that are remembered before all are forgotten.
+_MAX_REMEMBERED = 1_000_000
 
 # A letter at the end of a word is another symbol than the same letter inside; it is spelt this much higher.
 _WORD_END_SHIFT = 0x1000
 
+# The last token of the empty prefix, which any token may follow.
+_NO_TOKEN = -1
+
 
-class Memo(dict):
-    """The results of ``compute`` by argument. It starts afresh when it is full."""
+@dataclass(slots=True)
+class _State:
+    """The longest ``suffix`` of what has been read that some token starts with.
 
-    def __init__(self, compute: Callable[[Any], Any], capacity: int) -> None:
-        self._compute = compute
-        self._capacity = capacity
+    ``matches`` has the tokens that end here, longest first, each with its negated length and with what is known
+    about the tokens that it may follow.
+    """
 
-    def __missing__(self, argument: Hashable) -> Any:
-        if len(self) >= self._capacity:
-            self.clear()
-        result = self[argument] = self._compute(argument)
-        return result
+    suffix: str
+    matches: list[tuple[int, int, dict[int, bool]]]
+    steps: dict[str, _State] = field(default_factory=dict)
 
 
 class PrefixEncoder:
-    """Encodes pieces of text spelt in the vocabulary's byte alphabet. ``merges`` are in their order of rank."""
+    """Encodes pieces of text spelt in the vocabulary's byte alphabet. ``merges`` are in their order of rank.
+
+    The suffix automaton is built as far as the texts lead into it.
+    """
 
     def __init__(self, ids: Mapping[str, int], merges: Iterable[Sequence[str]], word_end: str = "") -> None:
         self._end_shift = _WORD_END_SHIFT if word_end else 0
@@ -43,34 +48,58 @@ class PrefixEncoder:
         self._origin = dict.fromkeys(spelling, (-1, None, None))
         self._ranks: dict[tuple[int, int], int] = {}
         for rank, (first, second) in enumerate(merges):
-            pair, token = (ids[first], ids[second]), ids[first + second]
+            left, right, token = ids[first], ids[second], ids[first + second]
             # A token whose own text encodes differently can never be emitted.
-            if token not in spelling and all(part in spelling for part in pair) and self._are_compatible(pair):
-                spelling[token] = spelling[pair[0]] + spelling[pair[1]]
-                self._origin[token] = (rank, *pair)
-            self._ranks.setdefault(pair, rank)
+            if token not in spelling and left in spelling and right in spelling and self._are_compatible(left, right):
+                spelling[token] = spelling[left] + spelling[right]
+                self._origin[token] = rank, left, right
+            self._ranks.setdefault((left, right), rank)
+        self._tokens = {letters: token for token, letters in spelling.items()}
         self._lengths = {token: len(letters) for token, letters in spelling.items()}
-        self._suffixes = ahocorasick.Automaton()
-        for token, letters in spelling.items():
-            self._suffixes.add_word(letters, (token, len(letters)))
-        self._suffixes.make_automaton()
-        self._compatible = Memo(self._are_compatible, _REMEMBERED_PAIRS)
+        self._openings = {letters[:end] for letters in self._tokens for end in range(len(letters) + 1)}
+        self._forget()
 
     def encode(self, piece: str) -> list[int]:
-        compatible = self._compatible
-        last: list[int | None] = [None] * len(piece)
-        for end, (token, length) in self._suffixes.iter(piece[:-1] + chr(ord(piece[-1]) + self._end_shift)):
-            if last[end] is None and (length > end or compatible[last[end - length], token]):
-                last[end] = token
-        tokens, end = [], len(piece) - 1
-        while end >= 0:
+        if self._n_remembered > _MAX_REMEMBERED:
+            self._forget()
+        state, last = self._states[""], [_NO_TOKEN]
+        for letter in piece[:-1] + chr(ord(piece[-1]) + self._end_shift):
+            state = state.steps.get(letter) or self._step(state, letter)
+            for token, back, may_follow in state.matches:
+                fits = may_follow.get(last[back])
+                if fits is None:
+                    fits = may_follow[last[back]] = self._are_compatible(last[back], token)
+                    self._n_remembered += 1
+                if fits:
+                    last.append(token)
+                    break
+        tokens, end = [], len(piece)
+        while end:
             tokens.append(last[end])
             end -= self._lengths[last[end]]
         return tokens[::-1]
 
-    def _are_compatible(self, pair: tuple[int, int]) -> bool:
+    def _forget(self) -> None:
+        self._states = {"": _State("", [])}
+        self._may_follow: dict[int, dict[int, bool]] = defaultdict(lambda: {_NO_TOKEN: True})
+        self._n_remembered = 0
+
+    def _step(self, state: _State, letter: str) -> _State:
+        if letter not in self._tokens:
+            raise ValueError(f"the vocabulary lacks the byte {letter!r}")
+        suffix = state.suffix + letter
+        while suffix not in self._openings:
+            suffix = suffix[1:]
+        if suffix not in self._states:
+            endings = (self._tokens.get(suffix[start:]) for start in range(len(suffix)))
+            tokens = [token for token in endings if token is not None]
+            self._states[suffix] = _State(suffix, [(t, -self._lengths[t], self._may_follow[t]) for t in tokens])
+        state.steps[letter] = self._states[suffix]
+        self._n_remembered += 1
+        return state.steps[letter]
+
+    def _are_compatible(self, left: int, right: int) -> bool:
         """Undo the merges along the seam, latest first, and see whether one across it would have come earlier."""
-        left, right = pair
         limit = math.inf
         while self._ranks.get((left, right), math.inf) >= limit:
             left_rank, _, left_tail = self._origin[left]
