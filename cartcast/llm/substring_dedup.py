@@ -3,7 +3,8 @@
 Every window of ``min_words`` words picks the short word run with the lowest hash in it as its *anchor*
 (winnowing: Schleimer et al., 2003). Equal windows pick equal anchors, so each repeat contains one. A *site* is one
 occurrence of an anchor, and its *context* is the words of all windows that picked it. A *seed* pairs a site with a
-site of an earlier document, and is extended both ways on the real words.
+site of an earlier document, and is extended both ways on the real words. So a collision of the 64-bit hashes could
+hide a repeat, but never remove a word wrongly.
 """
 
 from __future__ import annotations
@@ -28,12 +29,15 @@ from cartcast.runtime import shuffle_partitions
 
 _KEY = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
 _SPAN = {"start": pa.int32(), "end": pa.int32()}
+_PLACES = pa.list_(pa.int32())
 
-# ``at`` is where the anchor starts, ``start`` and ``end`` delimit the context; all count words from zero.
-_SITES = pa.schema({"key": _KEY, "anchor": pa.int64(), "context": pa.int64(), "at": pa.int32(), **_SPAN})
-_WINDOWS = pa.schema({"key": _KEY, "context": pa.int64(), "start": pa.int32()})
+# ``at`` is where the anchor starts, ``start`` and ``end`` delimit the context; all count words from zero. A context
+# that a document has several times is one row, whose ``repeats`` tell how far after the first each occurrence lies.
+_SITES = pa.schema(
+    {"key": _KEY, "anchor": pa.int64(), "context": pa.int64(), "at": pa.int32(), **_SPAN, "repeats": _PLACES}
+)
 # Words of an earlier document, to be laid over those of the document ``key`` from word ``start`` on.
-_EXCERPTS = pa.schema({"key": _KEY, "start": pa.int32(), "seeds": pa.list_(pa.int32()), "words": pa.binary()})
+_EXCERPTS = pa.schema({"key": _KEY, "start": pa.int32(), "seeds": _PLACES, "words": pa.binary()})
 _RESULT = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -80,9 +84,9 @@ def remove_repeated_passages(
     def texts_with(rows: DataFrame, name: str, item: Column, how: str = "inner") -> DataFrame:
         return texts.join(rows.groupBy("key").agg(F.collect_set(item).alias(name)).hint("merge"), "key", how)
 
-    crowded = texts_with(forks.where(F.col("n_partners") > max_partners), "contexts", F.struct("start", "end"))
-    windows = map_batches(crowded, matcher.hash_windows, from_arrow_schema(_WINDOWS))
-    windows = _with_predecessor(windows.withColumns({"at": F.col("start"), "end": F.col("start") + min_words}))
+    crowded = _occurrences(forks.where(F.col("n_partners") > max_partners))
+    crowded = texts_with(crowded, "contexts", F.struct("start", "end"))
+    windows = _with_predecessor(map_batches(crowded, matcher.hash_windows, from_arrow_schema(_SITES)))
 
     seeds = _seeds(shared).unionByName(_seeds(sparse)).unionByName(_seeds(windows))
     seeds = seeds.where(F.col("seed.end") - F.col("seed.start") >= min_words)
@@ -96,6 +100,11 @@ def _site() -> Column:
     return F.struct("key", "at", "start", "end")
 
 
+def _occurrences(sites: DataFrame) -> DataFrame:
+    each = sites.withColumn("repeats", F.explode(F.coalesce("repeats", F.lit([0]))))
+    return each.withColumns({place: F.col(place) + F.col("repeats") for place in ("at", "start", "end")})
+
+
 def _earlier_documents(*group: Column | str) -> WindowSpec:
     # As a decimal, one less than the smallest id does not overflow.
     by_id = Window.partitionBy(*group).orderBy(F.col("key.doc_id").cast("decimal(20)"))
@@ -126,7 +135,7 @@ def _seeds(paired: DataFrame) -> DataFrame:
         F.least("partner.end", F.col("end") - shift).alias("end"),
         "partner.at",
     )
-    return paired.where(F.col("partner").isNotNull()).select("partner.key", seed.alias("seed"))
+    return _occurrences(paired.where(F.col("partner").isNotNull())).select("partner.key", seed.alias("seed"))
 
 
 def _cut_excerpts(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -172,17 +181,18 @@ class _Matcher:
         first = np.flatnonzero(np.diff(picks, prepend=-1))
         last = np.flatnonzero(np.diff(picks, append=-1))
         at, start, end, row = picks[first], windows[first], windows[last] + self.min_words, rows[first]
-        columns = [batch["key"].take(row), anchors[at].view(np.int64), hashes.of(start, end).view(np.int64)]
-        return pa.record_batch([*columns, *(place - bounds[row] for place in (at, start, end))], schema=_SITES)
+        in_text = (place - bounds[row] for place in (at, start, end))
+        return _sites(batch["key"], row, anchors[at], hashes.of(start, end), *in_text)
 
     def hash_windows(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Each window in the given contexts as a site whose anchor and context are the whole window."""
         hashes, bounds = _hashed_words(batch["text"])
         start, end = (field.to_numpy() for field in batch["contexts"].flatten().flatten())
         windows, context = expand(start, end - start - self.min_words + 1)
         row = batch["contexts"].value_parent_indices().to_numpy()[context]
         places = bounds[row] + windows
-        window_hashes = hashes.of(places, places + self.min_words).view(np.int64)
-        return pa.record_batch([batch["key"].take(row), window_hashes, windows], schema=_WINDOWS)
+        whole = hashes.of(places, places + self.min_words)
+        return _sites(batch["key"], row, whole, whole, windows, windows, windows + self.min_words)
 
     def extend_and_remove(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         results = []
@@ -209,6 +219,19 @@ class _Matcher:
                 yield offset + start, offset + end
 
 
+def _sites(
+    keys: pa.Array, row: np.ndarray, anchor: np.ndarray, context: np.ndarray, *places: np.ndarray
+) -> pa.RecordBatch:
+    """Gather occurrences, whose ``places`` are at, start and end, into a row for each document and context."""
+    order = np.lexsort([context, row])
+    firsts = np.flatnonzero(np.diff(row[order], prepend=-1) | np.diff(context[order].view(np.int64), prepend=0))
+    bounds, first = np.append(firsts, len(order)), order[firsts]
+    after_first = places[0][order] - np.repeat(places[0][first], np.diff(bounds))
+    repeats = pa.ListArray.from_arrays(bounds, after_first.astype(np.int32), mask=pa.array(np.diff(bounds) == 1))
+    columns = [column[first] for column in (anchor.view(np.int64), context.view(np.int64), *places)]
+    return pa.record_batch([keys.take(row[first]), *columns, repeats], schema=_SITES)
+
+
 def _hashed_words(texts: pa.Array) -> tuple[SpanHashes, np.ndarray]:
     """Hashes for the word runs of texts that lie end to end, and the word at which each text starts."""
     per_text = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in utf8_texts(texts)]
