@@ -115,10 +115,15 @@ class _Codec:
         self._names = pa.array([names.get(number) for number in range(max(names) + 2)], pa.large_string())
         self._latin_spelling = ["".join(self._pieces(chr(point))) for point in range(256)]
         self._word_ids = _Memo(self._encode_word)
+        self._latest = pa.nulls(0), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        ids_of = self._word_ids.__getitem__
-        return pa.array([b"".join(map(ids_of, self._words(text))) for text in utf8_texts(texts)], pa.binary())
+        # If the ids are both returned and decoded, Spark asks for the same batch twice.
+        if not texts.equals(self._latest[0]):
+            ids_of = self._word_ids.__getitem__
+            rows = [b"".join(map(ids_of, self._words(text))) for text in utf8_texts(texts)]
+            self._latest = texts, pa.array(rows, pa.binary())
+        return self._latest[1]
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         rows = utf8_texts(token_ids)
