@@ -20,6 +20,7 @@ from cartcast.operators.events import (
     summed_totals,
 )
 from cartcast.runtime import map_concurrently, run_concurrently
+from cartcast.sources.identity import content_identity
 from cartcast.sources.locations import Figures, Location
 from cartcast.sources.partitioned import AppendOnlyTable
 from cartcast.sources.sinks import checkpointed, write_table
@@ -47,22 +48,24 @@ class EventStore:
         self.events = AppendOnlyTable(folder / "events", schema, "event_date")
         self.quarantine = AppendOnlyTable(folder / "quarantine", _QUARANTINE_SCHEMA, "sent_date")
 
-    def seed(self, raw_log: DataFrame) -> None:
-        """Store the log's events, unless an earlier run has done so and the log has not grown since.
+    def seed(self, raw_log: DataFrame) -> Figures:
+        """Store the log's events, unless an earlier run has stored the same rows, and return the log's identity.
 
         Events in further time formats are a load of their own, so admitting a format leaves the others' files alone.
         """
-        n_rows = raw_log.count()
+        identity = content_identity(raw_log, self.folder / "log_identity.json")
+        n_rows = identity["n_rows"]
         if n_rows < ((self.folder / "log_size.json").read_json() or {}).get("n_rows", 0):
             raise ValueError(f"the log has fewer rows than the one stored in {self.folder.path}")
         (self.folder / "log_size.json").write_json({"n_rows": n_rows})
         rows = raw_log.withColumn("record_id", F.lit(None).cast("bigint"))
-        hourly = Stage(self.folder / "log_stored.json", {"n_rows": n_rows})
+        hourly = Stage(self.folder / "log_stored.json", identity)
         hourly.run_once(lambda: self._replace_load(self._events_of(rows, ()), "initial"))
         if self.time_formats:
             further = self._events_of(recoverable_rows(rows, self.time_formats), self.time_formats)
-            stage = Stage(self.folder / "log_recovered.json", {"n_rows": n_rows, "time_formats": self.time_formats})
+            stage = Stage(self.folder / "log_recovered.json", identity | {"time_formats": self.time_formats})
             stage.run_once(lambda: self._replace_load(further, "recovered"))
+        return identity
 
     def add(self, records: DataFrame) -> None:
         """Take in feed records, however late; those that are already stored are passed over."""

@@ -21,6 +21,7 @@ from cartcast.plans.common import open_catalog, open_log, open_raw_log
 from cartcast.plans.recommendation import DECISIONS_SCHEMA, publish, publish_nothing
 from cartcast.runtime import cached, run_concurrently
 from cartcast.settings import MAIN, Settings
+from cartcast.sources.identity import content_identity
 from cartcast.sources.locations import Figures, PathName, output_folder, report
 from cartcast.sources.partitioned import AppendOnlyTable, UpdatableTable
 from cartcast.sources.sinks import write_table
@@ -130,7 +131,8 @@ def upsert_features_from_feed(
         table.overwrite(rows_of(history))
 
     table = UpdatableTable(output / "features", rows_of(history, []).schema, "label_day")
-    origin = {"n_rows": history.rows.count(), "time_formats": time_formats, "settings": settings.to_json()}
+    log_identity = content_identity(history.rows, output / "log_identity.json")
+    origin = {"log": log_identity, "time_formats": time_formats, "settings": settings.to_json()}
     run_concurrently(
         spark, lambda: Stage(output / "table_built.json", origin).run_once(start_table), lambda: arrivals.add(feed)
     )
@@ -178,7 +180,7 @@ def daily_recommendation_refresh(
     catalog = open_catalog(spark, data_dir, feed)
     output = output_folder(spark, output_dir)
     store = EventStore(output, time_formats=time_formats)
-    store.seed(history.rows)
+    log_identity = store.seed(history.rows)
     store.add(feed)
     log = store.log()
     if not log.totals:
@@ -186,8 +188,8 @@ def daily_recommendation_refresh(
 
     (label_day,) = prediction_days(log)
     folder = output / "days" / label_day
-    # The store only grows, so its size tells whether it has changed.
-    inputs = {"n_events": log.n_events, "settings": settings.to_json()}
+    # The feed only adds events, so their number tells whether it has brought any.
+    inputs = {"log": log_identity, "n_events": log.n_events, "settings": settings.to_json()}
 
     def train() -> Figures:
         fitted = fit_production_model(log, settings, folder)

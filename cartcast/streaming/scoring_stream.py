@@ -19,6 +19,7 @@ from cartcast.operators.windows import shifted
 from cartcast.plans.common import open_log
 from cartcast.runtime import cached, small_table
 from cartcast.settings import MAIN, Settings
+from cartcast.sources.identity import file_identity
 from cartcast.sources.locations import Figures, Location, PathName, existing_input, output_folder
 from cartcast.sources.partitioned import FoldingTable
 from cartcast.sources.sinks import write_table
@@ -49,7 +50,7 @@ class LiveScores:
         self.output = output
         self.arrivals = EventStore(output / "arrivals", time_formats=time_formats)
         self.table = FoldingTable(output / "scores", f"{_SCORES_SCHEMA}, batch_id bigint", "label_day", _latest)
-        self._origin = {"n_rows": history.rows.count(), "time_formats": time_formats}
+        self._origin = {"log": file_identity(history.rows), "time_formats": time_formats}
 
     def take_batch(self, records: DataFrame, batch_id: int) -> None:
         """Store the records and rescore the pairs they concern, or all pairs if they begin a new day."""

@@ -122,6 +122,24 @@ def test_a_grown_log_is_taken_in_and_a_shrunk_one_refused(spark, odd_shop, tmp_p
         append_feed_to_log(spark, shorter, tmp_path / "append_feed_to_log")
 
 
+@pytest.fixture(scope="module")
+def miscoded_shop(tmp_path_factory):
+    """The odd shop before a correction: as many rows, but with every cart recorded as a view."""
+    log = [(user, item, 1 if code == 3 else code, time) for user, item, code, time in odd_tables()["behavior_log"]]
+    return write_shop(tmp_path_factory.mktemp("miscoded"), **odd_tables() | {"behavior_log": log})
+
+
+def test_a_corrected_log_of_the_same_size_renews_the_training_table(spark, odd_shop, miscoded_shop, tmp_path):
+    upsert_features_from_feed(spark, miscoded_shop, tmp_path)
+    assert_matches_sql(upsert_features_from_feed(spark, odd_shop, tmp_path), odd_shop, FEATURE_CHANGES)
+
+
+def test_a_corrected_log_of_the_same_size_renews_the_daily_run(spark, odd_shop, miscoded_shop, merged_shop, tmp_path):
+    stale = rows_of(daily_recommendation_refresh(spark, miscoded_shop, tmp_path, TWO_TREES))
+    renewed = rows_of(daily_recommendation_refresh(spark, odd_shop, tmp_path, TWO_TREES))
+    assert renewed == rows_of(recommend_next_day(spark, merged_shop, settings=TWO_TREES)) != stale
+
+
 def test_recovery_empties_an_earlier_quarantine_once_even_if_stopped(spark, odd_shop, log_only_shop, tmp_path):
     append_feed_to_log(spark, odd_shop, tmp_path, n_batches=1)
     stored = {path for path in files_in(tmp_path / "events").items() if path[0].suffix == ".parquet"}
