@@ -6,11 +6,13 @@ spaced points of progress, with straight lines in between; a single weight holds
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.llm.corpus import WORD, text_or_empty
 from cartcast.llm.execution import stored
+from cartcast.operators.lookup import lookup_join
 from cartcast.runtime import shuffle_partitions
 
 _BUCKETS_PER_TASK = 4
@@ -84,6 +86,27 @@ def training_order(plan: DataFrame) -> DataFrame:
     return plan.select(F.explode("positions").alias("position"), "document").orderBy("position", "document.source")
 
 
+def with_sequence_numbers(table: DataFrame) -> DataFrame:
+    """Add ``sequence_no``: each row's place, from zero, in a sorted table that has just been read from Parquet.
+
+    Spark reads files by size and not by name, so later steps need this number to keep a training order. Only each
+    file's row count is brought together. Rows that come from no file are numbered as they lie. Every row is kept
+    with its columns, null or repeated; an earlier ``sequence_no`` is replaced. An empty table gives no rows.
+    """
+    try:
+        origin = table.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_sequence_numbers(stored(table))
+    rows = table.drop("sequence_no").select(
+        origin["file_path"].alias("file"), origin["row_index"].alias("row_no"), F.struct("*").alias("row")
+    )
+    files = rows.groupBy("file").agg((F.max("row_no") + 1).alias("n_rows"))
+    # Part numbers can outgrow their five digits, so shorter names come first.
+    earlier = F.sum("n_rows").over(Window.orderBy(F.length("file"), "file")) - F.col("n_rows")
+    rows = lookup_join(rows, stored(files.select("file", earlier.alias("start"))), ["file"], "inner")
+    return rows.select("row.*", (F.col("start") + F.col("row_no")).alias("sequence_no"))
+
+
 def rotating_schedules(sources: DataFrame, rotation: list[list[float]]) -> DataFrame:
     """Deal the schedules of ``rotation`` in turn to the sources, ordered by code point with null last."""
     by_name = F.asc_nulls_last("source")

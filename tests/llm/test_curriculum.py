@@ -5,9 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from cartcast.llm import queries
-from cartcast.llm.curriculum import Curriculum, training_order
+from cartcast.llm.curriculum import Curriculum, training_order, with_sequence_numbers
 from cartcast.runtime import small_table
-from tests.llm.corpora import ODD_ROWS, documents
+from tests.llm.corpora import ODD_ROWS, assert_carries_columns, bag, documents
 from tests.support import session_settings
 
 
@@ -89,3 +89,27 @@ def test_the_order_follows_the_integrals_of_the_schedules(spark, even_sources):
 def test_a_bad_schedule_is_refused(spark, even_sources, entries):
     with pytest.raises(Exception, match="one schedule"):
         Curriculum(even_sources).plan(schedules(spark, *entries))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_a_sorted_table_is_numbered_in_order_however_its_files_are_read(spark, tmp_path, broadcast_limit):
+    """Later files are larger and so are read first, and each is cut into several splits."""
+    rows = spark.range(3000, numPartitions=4).selectExpr("id", "repeat(sha2(string(id), 256), int(id / 500)) AS text")
+    folder = str(tmp_path / "sorted")
+    rows.write.options(maxRecordsPerFile=500, compression="none").option("parquet.block.size", 4096).parquet(folder)
+    settings = {"spark.sql.files.maxPartitionBytes": "64k", "spark.cartcast.broadcastLimitBytes": broadcast_limit}
+    with session_settings(spark, settings):
+        numbered = with_sequence_numbers(spark.read.parquet(folder))
+        assert bag(numbered, "id", "sequence_no") == Counter(enumerate(range(3000)))
+
+
+def test_odd_rows_are_numbered_as_they_lie(odd_documents, no_documents):
+    numbered = with_sequence_numbers(odd_documents.selectExpr("*", "'earlier' AS sequence_no"))
+    assert_carries_columns(numbered.drop("sequence_no"))
+    assert bag(numbered, "sequence_no", "doc_id") == Counter(enumerate(row[0] for row in ODD_ROWS))
+    assert with_sequence_numbers(no_documents).collect() == []
+
+
+def test_a_column_named_like_the_file_metadata_is_carried(spark):
+    numbered = with_sequence_numbers(spark.range(3).selectExpr("id AS _metadata"))
+    assert bag(numbered, "_metadata", "sequence_no") == Counter(enumerate(range(3)))
