@@ -40,8 +40,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``source``, ``n_tokens`` and ``token_ids``; a repeated row is encoded each time."""
-    return bpe.encode_texts(docs, default_tokenizer()).select("doc_id", "source", "n_tokens", "token_ids")
+    """Each row's ``doc_id``, ``source``, ``n_tokens`` and ``token_ids``; a repeated row is encoded each time.
+
+    ``sequence_no`` is the row's place in the training order, which the files of ``docs`` hold.
+    """
+    encoded = bpe.encode_texts(curriculum.with_sequence_numbers(docs), default_tokenizer())
+    return encoded.select("doc_id", "source", "n_tokens", "token_ids", "sequence_no")
 
 
 STAGES = [
