@@ -5,10 +5,13 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from cartcast.llm.queries import default_tokenizer
+from cartcast.llm.curriculum import Curriculum, training_order
+from cartcast.llm.execution import stored
+from cartcast.llm.queries import default_tokenizer, standard_plan
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_carries_columns, bag, by_id, prose
 from tests.llm.test_bpe import packed
 from tests.llm.test_simhash import close_groups, simhash
+from tests.support import session_settings
 
 STAGES = dict(corpus_pipeline.STAGES)
 ALL_ROWS = Counter(row[:2] for row in ODD_ROWS)
@@ -35,6 +38,16 @@ def test_mixing_and_encoding_take_odd_rows(spark, odd_documents, small_corpus):
     assert len(STAGES["bpe"](spark, odd_documents, small_corpus).collect()) == len(ODD_ROWS)
 
 
+def test_the_tokens_keep_the_order_of_the_curriculum(spark, small_corpus):
+    documents = spark.read.parquet(str(small_corpus / "documents.parquet"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = stored(STAGES["mixing"](spark, documents, small_corpus))
+    planned = training_order(standard_plan(Curriculum(documents))).collect()
+    encoded = STAGES["bpe"](spark, mixed, small_corpus)
+    assert len(mixed.inputFiles()) > 1
+    assert bag(encoded, "sequence_no", "doc_id") == Counter(enumerate(row.document.doc_id for row in planned))
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_an_empty_table(spark, no_documents, small_corpus, name):
     assert STAGES[name](spark, no_documents, small_corpus).collect() == []
