@@ -110,7 +110,7 @@ def scan_licences(
         return found.withField("confirmed", is_sure)
 
     paragraphs = F.transform(F.split(text_or_empty(), paragraph_break), _words)
-    features = F.transform(paragraphs, lambda words: model.features(_ngrams(words)))
+    features = F.transform(paragraphs, model.features)
     findings = F.transform(F.array_compact(F.transform(features, finding)), confirm)
     confirmed = F.filter("findings", lambda found: found.confirmed)
     best = F.array_max(F.transform(confirmed, lambda found: F.struct(found.probability, found.family.alias("family"))))
