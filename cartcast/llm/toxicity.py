@@ -10,10 +10,12 @@ import sys
 import unicodedata
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.llm.arrays import SpanHashes, code_points, offsets, runs
@@ -30,25 +32,26 @@ _PASSAGE_WORDS = 200
 
 _FILTER_SLOTS = 2**18
 
+# One entry of a sparse row of features.
+_ENTRY = np.dtype([("column", "<i4"), ("value", "<f4")])
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """How the classifiers are fitted.
 
     Attributes:
-        max_toxic_rows: Bound on the sample of confirmed toxic documents.
-        max_unlabelled_rows: Bound on the sample of unlabelled documents.
+        max_toxic_rows: Bound on the sample of confirmed toxic documents. Nothing else is sampled.
+        bag_rows: About how many unlabelled documents each classifier learns from; a larger corpus gets more of them.
         max_terms: Bound on the number of terms that the classifiers weigh.
         min_evidence: Log-likelihood ratio by which a term must be more common in the toxic sample to be weighed.
-        n_classifiers: Classifiers whose weights are averaged; each leaves out another fold of the unlabelled sample.
         penalty: Strength of the L1 and of the L2 penalty on the weights.
     """
 
     max_toxic_rows: int = 4_000
-    max_unlabelled_rows: int = 12_000
+    bag_rows: int = 12_000
     max_terms: int = 512
     min_evidence: float = 6.0
-    n_classifiers: int = 4
     n_steps: int = 300
     learning_rate: float = 0.2
     penalty: float = 1e-5
@@ -73,37 +76,38 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit on the documents whose ``doc_id`` is in ``toxic_ids``, against all ``documents`` as unlabelled text.
 
-    ``prior`` is the share of toxic documents in the corpus. Both sets are sampled up to the bounds of the settings,
-    and each classifier is fitted in a task of its own. Rows with a null id are not sampled, and an id counts once.
-    Without toxic examples, or with no term that marks them, the model gives every text the score zero.
+    ``prior`` is the share of toxic documents in the corpus. Terms are chosen by their counts in the whole corpus. All
+    documents are then dealt into random bags, a classifier is fitted on each bag, and their weights are averaged.
+
+    A confirmed id counts once, and a null id confirms nothing. As unlabelled text every row counts, null texts as
+    empty ones. Without toxic examples, or with no term that marks them, the model gives every text the score zero.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must be between 0 and 1")
-    examples = _examples(documents, toxic_ids, settings)
-    terms = _telling_terms(examples, settings)
+    corpus = documents.select("doc_id", text_or_empty().alias("text"))
+    toxic = _toxic_sample(corpus, toxic_ids, settings)
+    n_documents = corpus.count()
+    terms = _telling_terms(toxic, corpus, n_documents, settings)
     if len(terms) == 0:
         return ToxicityModel(terms, np.zeros(0), -np.inf)
 
-    def weigh_terms(texts: pa.Array) -> pa.Array:
-        row, column, value = _features(texts, terms)
-        matrix = np.zeros((len(texts), len(terms)), np.float32)
-        matrix[row, column] = value
-        return pa.array([features.tobytes() for features in matrix], pa.binary())
-
-    def fit_classifier(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("doc_id")
-        matrix = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32).reshape(-1, len(terms))
-        fitted = fit_non_negative_pu(matrix, rows["toxic"].to_numpy(), rows["unlabelled"].to_numpy(), prior, settings)
-        return pa.table({"fold": rows["fold"][:1], "parameters": [fitted]})
-
-    features = batch_function(documents.sparkSession, weigh_terms, "binary")("text")
-    folds = examples.withColumn("features", features).drop("text")
-    folds = folds.withColumn("fold", F.explode(F.lit(list(range(settings.n_classifiers)))))
-    in_bag = F.pmod(F.xxhash64("doc_id"), F.lit(settings.n_classifiers + 1)) != F.col("fold")
-    bags = folds.withColumn("unlabelled", F.col("unlabelled") & in_bag).where("toxic OR unlabelled")
-    bags = bags.repartitionById(settings.n_classifiers, "fold").groupBy("fold")
-    fitted = bags.applyInArrow(fit_classifier, "fold int, parameters array<double>").collect()
-    parameters = np.mean([parameters for _, parameters in sorted(fitted)], axis=0)
+    features = _sparse_features(documents.sparkSession, terms).alias("features")
+    examples = sorted(row.features for row in toxic.select(features).collect())
+
+    def fit_classifier(bag: pa.Table) -> pa.Table:
+        bag = bag.sort_by("features")
+        matrix = _dense_matrix(examples + bag["features"].to_pylist(), len(terms))
+        unlabelled = np.append(np.zeros(len(examples)), bag["count"])
+        fitted = fit_non_negative_pu(matrix, unlabelled == 0, unlabelled, prior, settings)
+        return pa.table({"number": np.arange(len(fitted)), "value": fitted})
+
+    # Equal rows fall into the same bag, so they travel as one row with a count.
+    bag_no = F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id", "text"), F.lit(ceil(n_documents / settings.bag_rows)))
+    bags = corpus.select(bag_no.alias("bag_no"), features).groupBy("bag_no", "features").count()
+    fitted = bags.groupBy("bag_no").applyInArrow(fit_classifier, "number long, value double")
+    # Decimals add up to the same mean in any order.
+    means = fitted.groupBy("number").agg(F.avg(F.col("value").cast("decimal(20, 12)")).cast("double"))
+    parameters = np.array([mean for _, mean in sorted(means.collect())])
     return ToxicityModel(terms, parameters[:-1], parameters[-1])
 
 
@@ -136,6 +140,8 @@ def fit_non_negative_pu(
 ) -> np.ndarray:
     """Weights, then bias, that minimise the non-negative positive-unlabelled risk under the sigmoid loss.
 
+    ``toxic`` and ``unlabelled`` say how many documents of each kind a row stands for.
+
     The risk on clean documents is estimated as that on the unlabelled rows less ``prior`` times that on the toxic
     ones. It cannot truly be negative; when the estimate is, the model overfits, and the step raises it instead.
     Weights stay at or above zero, so that no added word can excuse a toxic one.
@@ -161,48 +167,66 @@ def fit_non_negative_pu(
     return parameters
 
 
-def _examples(documents: DataFrame, toxic_ids: DataFrame, settings: TrainingSettings) -> DataFrame:
-    """The sampled texts, each marked as ``toxic``, ``unlabelled`` or both."""
-    known_ids = documents.select("doc_id").dropna()
-    confirmed = toxic_ids.select("doc_id").distinct().join(known_ids, "doc_id", "left_semi")
-    toxic = bounded_sample(confirmed, settings.max_toxic_rows, settings.seed)
-    unlabelled = bounded_sample(known_ids, settings.max_unlabelled_rows, settings.seed)
-    chosen = toxic.withColumn("toxic", F.lit(True)).unionByName(unlabelled.withColumn("toxic", F.lit(False)))
-    sampled = documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
-    roles = F.bool_or("toxic").alias("toxic"), F.bool_or(~F.col("toxic")).alias("unlabelled")
-    return stored(sampled.groupBy("doc_id").agg(F.max("text").alias("text"), *roles))
+def _toxic_sample(corpus: DataFrame, toxic_ids: DataFrame, settings: TrainingSettings) -> DataFrame:
+    """One text for each of at most ``max_toxic_rows`` confirmed ids."""
+    confirmed = toxic_ids.select("doc_id").distinct().join(corpus.select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = bounded_sample(confirmed, settings.max_toxic_rows, settings.seed)
+    return stored(corpus.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.max("text").alias("text")))
 
 
-def _telling_terms(examples: DataFrame, settings: TrainingSettings) -> np.ndarray:
-    """The terms that most clearly occur, or recur, in more of the toxic than of the unlabelled examples.
+def _telling_terms(toxic: DataFrame, corpus: DataFrame, n_documents: int, settings: TrainingSettings) -> np.ndarray:
+    """The terms that most clearly occur, or recur, in a larger share of the toxic texts than of the corpus.
 
     Far fewer terms recur within a passage than merely occur, so chance explains it less and its evidence counts double.
     """
 
-    def count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, found, n_words = _terms(batch["text"])
-        terms, columns = np.unique(found, return_inverse=True)
-        row, column, count = _cells(rows, columns, len(terms))
-        recurs = (count > 1) & (_rate(count, n_words[row]) >= 1)
-        is_counted = [np.asarray(batch[role])[row] & event for event in (True, recurs) for role in roles]
-        counts = [np.bincount(column[counted], minlength=len(terms)) for counted in is_counted]
-        return pa.record_batch([terms, *counts], ["term", *names])
+    def counts(texts: DataFrame, is_toxic: bool) -> DataFrame:
+        counted = map_batches(texts.select("text"), _count_terms, "term long, occurs long, recurs long")
+        return counted.withColumn("toxic", F.lit(is_toxic))
 
     def evidence(event: str) -> Column:
-        seen = (F.sum(f"{event}_in_toxic") + 1e-6) / (n_toxic + 2e-6)
-        usual = (F.sum(f"{event}_in_unlabelled") + 0.5) / (n_unlabelled + 1)
+        seen = (F.sum(F.when(F.col("toxic"), F.col(event)).otherwise(0)) + 1e-6) / (n_toxic + 2e-6)
+        usual = (F.sum(F.when(F.col("toxic"), 0).otherwise(F.col(event))) + 0.5) / (n_documents + 1)
         divergence = seen * F.ln(seen / usual) + (1 - seen) * F.ln((1 - seen) / (1 - usual))
         return F.when(seen > usual, n_toxic * divergence)
 
-    roles = ["toxic", "unlabelled"]
-    names = [f"{event}_in_{role}" for event in ("occurs", "recurs") for role in roles]
-    ((n_toxic, n_unlabelled),) = examples.agg(*map(F.count_if, roles)).collect()
-    counts = map_batches(examples, count_terms, ", ".join(f"{name} long" for name in ["term", *names]))
-    weighed = counts.groupBy("term").agg(F.greatest(evidence("occurs"), 2 * evidence("recurs")).alias("evidence"))
+    n_toxic = toxic.count()
+    per_term = counts(toxic, True).unionByName(counts(corpus, False)).groupBy("term")
+    weighed = per_term.agg(F.greatest(evidence("occurs"), 2 * evidence("recurs")).alias("evidence"))
     best = weighed.where(F.col("evidence") >= settings.min_evidence).orderBy(F.desc("evidence"), "term")
     return np.array(sorted(term for term, _ in best.take(settings.max_terms)), np.int64)
 
 
+def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """For each term of a batch, in how many texts it occurs and in how many it recurs."""
+    rows, found, n_words = _terms(batch["text"])
+    terms, columns = np.unique(found, return_inverse=True)
+    row, column, count = _cells(rows, columns, len(terms))
+    recurs = (count > 1) & (_rate(count, n_words[row]) >= 1)
+    counts = [np.bincount(counted, minlength=len(terms)) for counted in (column, column[recurs])]
+    return pa.record_batch([terms, *counts], ["term", "occurs", "recurs"])
+
+
+def _sparse_features(spark: SparkSession, terms: np.ndarray) -> Column:
+    """The entries of each text's row of ``_features``, packed as bytes."""
+
+    def weigh_terms(texts: pa.Array) -> pa.Array:
+        row, column, value = _features(texts, terms)
+        packed = np.rec.fromarrays([column, value], dtype=_ENTRY).tobytes()
+        bounds = offsets(np.bincount(row, minlength=len(texts))) * _ENTRY.itemsize
+        return pa.array([packed[start:end] for start, end in pairwise(bounds)], pa.binary())
+
+    return batch_function(spark, weigh_terms, "binary")("text")
+
+
+def _dense_matrix(sparse_rows: list[bytes], n_columns: int) -> np.ndarray:
+    entries = np.frombuffer(b"".join(sparse_rows), _ENTRY)
+    rows = np.repeat(np.arange(len(sparse_rows)), [len(row) // _ENTRY.itemsize for row in sparse_rows])
+    matrix = np.zeros((len(sparse_rows), n_columns), np.float32)
+    matrix[rows, entries["column"]] = entries["value"]
+    return matrix
+
+
 def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and value of a sparse matrix with the root of each term's rate in each text."""
     rows, found, n_words = _terms(texts)

@@ -26,6 +26,16 @@ def test_new_documents_are_told_apart_without_any_clean_label(spark, model):
     assert {doc_id for doc_id, score in scores.items() if score >= THRESHOLD} == set(range(0, 100, 5))
 
 
+def test_many_bags_give_one_model_in_any_partitioning_and_with_a_third_of_the_rows_equal(spark):
+    rows = [(doc_id, text_of(doc_id)) for doc_id in range(1000)] + [(None, text_of(1))] * 500
+    corpus = spark.createDataFrame(rows, "doc_id long, text string")
+    confirmed, settings = corpus.where("doc_id % 5 = 0 AND doc_id < 250"), TrainingSettings(bag_rows=400)
+    model, other = (train_toxicity_model(corpus.repartition(n), confirmed, 200 / 1500, settings) for n in (1, 3))
+    assert model.bias == other.bias and np.array_equal(model.weights, other.weights)
+    scores = by_id(score_toxicity(numbered(spark, map(text_of, range(1000, 1100))), model), "score")
+    assert {doc_id for doc_id, score in scores.items() if score >= THRESHOLD} == set(range(0, 100, 5))
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     clean = prose(20_000, seed=1)
     scores = by_id(score_toxicity(numbered(spark, [clean, clean + " GROBNIK," * 400]), model), "score")
