@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.llm.corpus import text_or_empty
+from cartcast.llm.execution import stored
 from cartcast.llm.expressions import let
 from cartcast.operators.lookup import lookup_join
 
@@ -44,8 +45,8 @@ def reply_examples(
 
     Returns ``conv_id``, ``example`` (from zero), ``n_examples``, ``part``, ``text`` and the mask from ``loss_start``
     to before ``loss_end``, in code points from zero. An example is one row, unless its conversation has more than
-    ``part_turns`` turns. Such a conversation is never gathered in one task: it is cut every ``part_turns`` turn
-    numbers, and an example is the texts of its parts in order.
+    ``part_turns`` turns. Such a conversation is never gathered in one task: it is cut every ``part_turns`` turns,
+    however they are numbered, and an example is the texts of its parts in order.
 
     A null text or role is empty, and rows with a null ``conv_id`` form one conversation. A null turn comes last.
     Rows of equal turn, repeated ones too, all stay: replies after the others, then by role and text. Other columns
@@ -108,8 +109,8 @@ def _parts(rows: DataFrame, keep_unanswered: bool, part_turns: int) -> DataFrame
         return whole.withColumns({"part": F.lit(0), "first_example": F.lit(0), "n_examples": F.size("last_turns")})
 
     keyed = lookup_join(keyed, long_ones, ["key"], "left")
-    stretch = F.coalesce(F.expr(f"place.number div {part_turns}"), F.lit(2**63 - 1))
-    stretches = keyed.groupBy("key", F.when(F.col("count").isNull(), 0).otherwise(stretch).alias("stretch"))
+    uncut = keyed.where("count IS NULL").select("key", "place", "written", F.lit(0).alias("stretch"))
+    stretches = uncut.unionByName(_cut(keyed.where("count IS NOT NULL"), part_turns)).groupBy("key", "stretch")
     outline = stretches.agg(F.count_if("place.is_reply").alias("n_replies"), F.max("place").alias("last_place"))
     so_far = Window.partitionBy("key").orderBy("stretch")
     is_open = F.lit(keep_unanswered) & F.lead("stretch").over(so_far).isNull() & ~F.col("last_place.is_reply")
@@ -125,6 +126,18 @@ def _parts(rows: DataFrame, keep_unanswered: bool, part_turns: int) -> DataFrame
     return parts.withColumns({"conv_id": F.col("key.conv_id"), "last_turns": _last_turns(F.col("is_open"))})
 
 
+def _cut(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Each turn with its ``stretch``: its rank in the conversation, found range by range, over ``part_turns``."""
+    order = ["key", "place", "written"]
+    # The input partition lets even equal rows be spread over several ranges.
+    ranges = rows.select(*order, F.spark_partition_id().alias("origin")).repartitionByRange(*order, "origin")
+    ranges = stored(ranges.select(*order, F.spark_partition_id().alias("range_no")))
+    earlier = F.sum("count").over(Window.partitionBy("key").orderBy("range_no")) - F.col("count")
+    starts = ranges.groupBy("key", "range_no").count().select("key", "range_no", earlier.alias("start"))
+    rank = F.col("start") + F.row_number().over(Window.partitionBy("key", "range_no").orderBy("place", "written")) - 1
+    return ranges.join(starts, ["key", "range_no"]).select(*order, F.floor(rank / part_turns).alias("stretch"))
+
+
 def _last_turns(with_final: Column) -> Column:
     final = F.size("turns") - 1
     indexes = F.sequence(F.lit(0), final)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cartcast.llm.chat import CONTROL_STRINGS, escape, parse_turns, reply_examples, trainable_text
 from cartcast.runtime import small_table
 from tests.llm.corpora import LONG_TEXT, bag, null_last, plan_of
+from tests.support import session_settings
 
 # Chat turns made up for the test.
 TURNS = [
@@ -50,19 +51,34 @@ def brute_force(rows, keep_unanswered):
     return examples
 
 
-@pytest.mark.parametrize("part_turns", [512, 2])
-@pytest.mark.parametrize("keep_unanswered", [False, True])
-def test_every_reply_is_one_example_with_all_earlier_turns(spark, keep_unanswered, part_turns):
-    rows = reply_examples(table(spark, TURNS), keep_unanswered, part_turns=part_turns).orderBy("part").collect()
+def joined_parts(rows):
     examples = {}
     for row in rows:
         key = row.conv_id, row.example, row.n_examples
         text, trainable = examples.get(key, ("", ""))
         examples[key] = text + row.text, trainable + row.text[row.loss_start : row.loss_end]
-    assert examples == brute_force(TURNS, keep_unanswered)
+    return examples
+
+
+@pytest.mark.parametrize("part_turns", [512, 2])
+@pytest.mark.parametrize("keep_unanswered", [False, True])
+def test_every_reply_is_one_example_with_all_earlier_turns(spark, keep_unanswered, part_turns):
+    rows = reply_examples(table(spark, TURNS), keep_unanswered, part_turns=part_turns).orderBy("part").collect()
+    assert joined_parts(rows) == brute_force(TURNS, keep_unanswered)
     assert max(row.text.count("</s>") for row in rows if row.conv_id == 4) == min(30, part_turns)
 
 
+def test_a_long_conversation_is_cut_evenly_when_its_turn_numbers_are_tied_missing_or_far_apart(spark):
+    numberings = {1: lambda _: 7, 2: lambda _: None, 3: lambda number: number * 10**9}
+    said = [("assistant" if number % 50 == 49 else "user", f"turn {number % 3}") for number in range(200)]
+    turns = [(conv_id, turn(no), *pair) for conv_id, turn in numberings.items() for no, pair in enumerate(said)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = reply_examples(table(spark, turns).repartition(4), part_turns=20).orderBy("part").collect()
+    assert joined_parts(rows) == brute_force(turns, keep_unanswered=False)
+    assert {(row.conv_id, row.part) for row in rows} == {(conv_id, no) for conv_id in numberings for no in range(10)}
+    assert max(row.text.count("</s>") for row in rows) == 20
+
+
 def test_the_mask_can_cover_the_end_of_the_turn(spark):
     examples = reply_examples(table(spark, [(1, 0, "assistant", "Yes")]), train_turn_end=True)
     assert list(bag(examples, trainable_text())) == [("Yes</s>\n",)]
