@@ -23,7 +23,7 @@ from cartcast.llm.components import component_roots, links_within, star_links
 from cartcast.llm.corpus import ROW_KEY, keyed_texts, text_or_empty, utf8_texts
 from cartcast.llm.edit_distance import edit_distance
 from cartcast.llm.execution import batch_function, stored
-from cartcast.operators.lookup import salted_join
+from cartcast.operators.lookup import prefilter, salted_join
 
 _DIGIT_BITS = 4
 _BAND_DIGITS = 8
@@ -128,15 +128,25 @@ def near_copy_groups(documents: DataFrame, embedding: EditEmbedding = EditEmbedd
     roots = component_roots(links_within(banded, ["band_no", "band"], _PART_ROWS, verify))
     members = salted_join(prints.select(*ROW_KEY, F.xxhash64("fingerprint").alias("node")), roots, ["node"], "left")
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW_KEY).alias("key")
-    members = stored(members.select(key, F.coalesce("root", "node").alias("root")).distinct())
-    texts = texts.select(key, "text")
-    firsts = members.groupBy("root").agg(F.min("key").alias("key"), F.count("*").alias("n_members"))
-    firsts = firsts.where("n_members > 1").join(texts, "key").groupBy("root")
-    firsts = firsts.agg(F.min("key.doc_id").alias("group_id"), F.min("text").alias("first_text"))
-    rows = salted_join(texts, members, ["key"], "inner", traffic=prints.select(key))
-    rows = salted_join(rows, firsts, ["root"], "left", traffic=members)
-    edits = batch_function(documents.sparkSession, embedding.edit_distances, "int")("text", F.nvl("first_text", "text"))
-    return rows.select("key.doc_id", F.coalesce("group_id", "key.doc_id").alias("group_id"), edits.alias("edits"))
+    members = stored(members.select(key, F.coalesce("root", "node").alias("root")))
+    leaders = members.groupBy("root").agg(F.min("key").alias("leader"))
+    members = stored(salted_join(members, leaders, ["root"], "inner").drop("root"))
+    differs = F.col("key.text_hash") != F.col("leader.text_hash")
+    distances = _distances_to_leaders(stored(members.where(differs).distinct()), texts.select(key, "text"), embedding)
+    return salted_join(members, distances, ["key"], "left").select(
+        "key.doc_id",
+        F.col("leader.doc_id").alias("group_id"),
+        F.when(differs, F.col("edits")).otherwise(0).alias("edits"),
+    )
+
+
+def _distances_to_leaders(pairs: DataFrame, texts: DataFrame, embedding: EditEmbedding) -> DataFrame:
+    """The ``edits`` from each ``key`` to its ``leader``. Only the texts of these pairs are brought together."""
+    wanted = pairs.select(F.explode(F.array("key", "leader")).alias("key")).distinct()
+    texts = stored(prefilter(texts, wanted).dropDuplicates(["key"]))
+    both = salted_join(pairs.join(texts, "key"), texts.toDF("leader", "other"), ["leader"], "inner", traffic=pairs)
+    edit_distances = batch_function(pairs.sparkSession, embedding.edit_distances, "int")
+    return both.select("key", edit_distances("text", "other").alias("edits"))
 
 
 def _alike_links(part: pa.Table, other: pa.Table, embedding: EditEmbedding) -> tuple[np.ndarray, np.ndarray]:
