@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,6 +15,12 @@ from cartcast.llm.expressions import let, refill
 _FIRST_DAY = "1900-01-01"
 _DAY_RADICES = (17, 4297)
 
+# The English month names, by the field of a date layout that stands for them.
+_MONTHS = "January February March April May June July August September October November December".split()
+_MONTH_NAMES = {"MMMM": _MONTHS, "MMM": [name[:3] for name in _MONTHS]}
+
+_DATE_FIELD = re.compile("yyyy|M{1,4}|d{1,2}")
+
 # Issued social security numbers: areas 1 to 899 without 666, groups 1 to 99, serials 1 to 9999.
 _SSN_RADICES = (898, 99, 9999)
 _UNUSED_SSN_AREA = 666
@@ -145,24 +152,48 @@ def _write_ip(value: Column, digits: Column) -> Column:
 
 
 def date_format(layout: str) -> Format:
-    """Dates that are written like ``layout``, which consists of ``yyyy``, ``MM``, ``dd`` and separators."""
+    """Dates that are written like ``layout``: a year, a month and a day between separators.
+
+    The year is ``yyyy``. ``MM`` and ``dd`` have two digits, ``M`` and ``d`` are written back without a leading zero,
+    and ``MMM`` and ``MMMM`` are short and full month names.
+    """
+    fields = _DATE_FIELD.findall(layout)
+
+    def field_pattern(field: str) -> str:
+        if field in _MONTH_NAMES:
+            return f"(?=[A-Z])(?:{'|'.join(_MONTH_NAMES[field])})"
+        return _DIGIT + "{1,2}" if len(field) == 1 else _DIGIT * len(field)
 
     def read(value: Column) -> Column:
-        fields = (value.substr(layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd"))
-        day = F.date_diff(F.concat_ws("-", *fields).try_cast("date"), F.lit(_FIRST_DAY).cast("date"))
-        n_high, n_low = _DAY_RADICES
-        digits = F.array(F.floor(day / n_low), day % n_low)
-        return F.when(day.between(0, n_high * n_low - 1), _number(digits, _DAY_RADICES))
+        written = F.regexp_extract_all(value, F.lit(_LETTER_OR_DIGIT + "+"), 0)
+        numbers = {field[0]: _read_date_field(field, written[place]) for place, field in enumerate(fields)}
+        date = F.concat_ws("-", numbers["y"], numbers["M"], numbers["d"]).try_cast("date")
+        return let(F.date_diff(date, F.lit(_FIRST_DAY).cast("date")), _day_number)
 
     def write(_: Column, digits: Column) -> Column:
-        day = F.date_add(F.lit(_FIRST_DAY).cast("date"), digits[0] * _DAY_RADICES[1] + digits[1])
-        in_layout = layout.replace("yyyy", "$1").replace("MM", "$2").replace("dd", "$3")
-        return F.regexp_replace(day.cast("string"), "(.+)-(.+)-(.+)", in_layout)
+        date = F.date_add(F.lit(_FIRST_DAY).cast("date"), digits[0] * _DAY_RADICES[1] + digits[1])
+        return F.format_string(_DATE_FIELD.sub("%s", layout), *(_write_date_field(field, date) for field in fields))
 
-    pattern = "".join(_DIGIT if symbol.isalpha() else f"[{symbol}]" for symbol in layout)
+    pattern = _DATE_FIELD.sub(lambda field: field_pattern(field[0]), re.escape(layout))
     return Format("date", pattern, read, write, after=r"(?![A-SU-Za-z0-9]|[.-][0-9])")
 
 
+def _day_number(day: Column) -> Column:
+    n_high, n_low = _DAY_RADICES
+    return F.when(day.between(0, n_high * n_low - 1), _number(F.array(F.floor(day / n_low), day % n_low), _DAY_RADICES))
+
+
+def _read_date_field(field: str, written: Column) -> Column:
+    return F.array_position(F.lit(_MONTH_NAMES[field]), written).cast("string") if field in _MONTH_NAMES else written
+
+
+def _write_date_field(field: str, date: Column) -> Column:
+    number = {"y": F.year, "M": F.month, "d": F.day}[field[0]](date)
+    if field in _MONTH_NAMES:
+        return F.element_at(F.lit(_MONTH_NAMES[field]), number)
+    return F.format_string(f"%0{len(field)}d", number)
+
+
 def symbol_format(kind: str, pattern: str, varying: str, n_letters: int = 26, before: str = "") -> Format:
     """Values in which each match of ``varying`` becomes another digit, or another of the first letters in its case."""
 
@@ -214,4 +245,10 @@ FORMATS = (
     date_format("yyyy/MM/dd"),
     date_format("MM/dd/yyyy"),
     date_format("dd.MM.yyyy"),
+    date_format("M/d/yyyy"),
+    date_format("d.M.yyyy"),
+    date_format("MMMM d, yyyy"),
+    date_format("MMM d, yyyy"),
+    date_format("d MMMM yyyy"),
+    date_format("d MMM yyyy"),
 )

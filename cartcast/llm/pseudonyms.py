@@ -14,7 +14,7 @@ from cartcast.llm.personal_formats import FORMATS, Format
 
 
 def pseudonymise(documents: DataFrame, secret: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Replace each valid value in ``text`` by another valid value of the same kind, length and layout.
+    """Replace each valid value in ``text`` by another valid value of the same kind and layout.
 
     The replacement is a permutation that only ``secret`` determines. So a value gets the same pseudonym in every
     document and every run, however it is punctuated, and different values get different ones. A match that fails
@@ -29,7 +29,10 @@ def pseudonymise(documents: DataFrame, secret: str, formats: Sequence[Format] =
 
 
 def restore(documents: DataFrame, secret: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Give ``text`` back the values that ``pseudonymise`` replaced with the same secret and formats."""
+    """Give ``text`` back the values that ``pseudonymise`` replaced with the same secret and formats.
+
+    A date whose pseudonym fits two layouts, as ``May`` and ``12/25`` do, comes back as the same day in the first.
+    """
     return documents.withColumn("text", _rewritten(F.col("text").cast("string"), secret, formats, True)["text"])
 
 

@@ -42,6 +42,7 @@ NOT_PERSONAL = [
     "666-05-1120 078-00-1120",
     "192.0.2.256 192.0.02.1 1.2.3.4.5",
     "1983-02-29 13/01/2001 1850-01-01",
+    "February 29, 1983, 31 Apr 2001, 2/30/2001, May 2001, Mayor 3, 2001",
     "version 3.10.2, pi 3.141592653589793, order A4111111111111111, commit " + "0123456789abcdef" * 2,
 ]
 
@@ -104,6 +105,24 @@ def test_a_value_stays_linked_across_its_spellings(pseudonyms):
     assert (pseudonyms["02/29/1984"], pseudonyms["29.02.1984"]) == (f"{day:%m/%d/%Y}", f"{day:%d.%m.%Y}")
 
 
+def test_dates_with_month_names_or_without_padding_are_linked_and_restored(spark):
+    layouts = ["{0}", "{0:%m/%d/%Y}", "{0:%d.%m.%Y}", "{0.month}/{0.day}/{0.year}", "{0.day}.{0.month}.{0.year}"]
+    layouts += ["{0:%B} {0.day}, {0.year}", "{0:%b} {0.day}, {0.year}", "{0.day} {0:%B %Y}", "{0.day} {0:%b %Y}"]
+
+    def respelled(values, day, other):
+        """The other day in the first layout that fits each value."""
+        return [next(one.format(other) for one in layouts if one.format(day) == value) for value in values]
+
+    days = [date(1984, 2, 9) + timedelta(29 * number) for number in range(40)]
+    written = {day: [one.format(day) for one in layouts] for day in days}
+    changed = pseudonymise(numbered(spark, map("; ".join, written.values())), SECRET)
+    for day, row in zip(days, restore(changed, SECRET).orderBy("doc_id").collect(), strict=True):
+        new = [found.value for found in row.pseudonyms]
+        new_day = date.fromisoformat(new[0])
+        assert new_day != day and new == respelled(written[day], day, new_day)
+        assert row.text.split("; ") == respelled(new, new_day, day)
+
+
 def test_another_secret_gives_other_pseudonyms(spark, pseudonyms):
     (row,) = rewritten(spark, ["4111111111111111"], "another secret")
     assert row.text not in ("4111111111111111", pseudonyms["4111111111111111"])
