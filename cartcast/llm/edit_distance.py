@@ -2,12 +2,70 @@
 
 from __future__ import annotations
 
+from math import isqrt
 
-def edit_distance(text: str, other: str, limit: int) -> int | None:
+import numpy as np
+
+from cartcast.llm.arrays import code_points
+
+_MIN_COLUMNS, _MAX_COLUMNS = 16, 1024
+
+
+def edit_distance(text: str, other: str, limit: int, expect_few: bool = True) -> int | None:
     """The fewest insertions, deletions and substitutions that turn one text into the other; None above ``limit``.
 
-    For each number of edits it keeps how far into ``text`` they reach on each diagonal (Ukkonen, 1985).
+    ``expect_few`` changes only the time taken: a method that is fast for few edits in a long text is tried first.
     """
+    if abs(len(text) - len(other)) > limit:
+        return None
+    start = _match_end(text, other, 0, 0)
+    shorter, longer = sorted((text[start:], other[start:]), key=len)
+    few = _along_diagonals(longer, shorter, min(limit, isqrt(len(shorter)) // 16)) if expect_few else None
+    return _by_columns(longer, shorter, limit) if few is None else few
+
+
+def _by_columns(longer: str, shorter: str, limit: int) -> int | None:
+    """Holds a column of the edit table as bits: where it rises and where it falls (Myers, 1999).
+
+    For each stretch of columns it keeps only the rows that a path of at most ``limit`` edits can cross.
+    """
+    n_edits = gap = len(longer) - len(shorter)
+    slack, n_columns = (limit - gap) // 2, min(max(limit // 2, _MIN_COLUMNS), _MAX_COLUMNS)
+    top = bottom = at_top = rises = falls = 0
+
+    def at_row(row: int) -> int:
+        above = (1 << (row - top)) - 1
+        return at_top + (rises & above).bit_count() - (falls & above).bit_count()
+
+    for start in range(0, len(shorter), n_columns):
+        letters = shorter[start : start + n_columns]
+        end = start + len(letters)
+        new_top, new_bottom = max(start - slack, 0), min(end + gap + slack, len(longer))
+        kept, every = (1 << (bottom - new_top)) - 1, (1 << (new_bottom - new_top)) - 1
+        at_top = at_row(new_top) + len(letters)
+        rises, falls = (rises >> (new_top - top)) & kept | (every ^ kept), (falls >> (new_top - top)) & kept
+        top, bottom = new_top, new_bottom
+        for matches in map(_places(letters, longer[top:bottom]).get, letters):
+            level = (((matches & rises) + rises) ^ rises) | matches | falls
+            grows = (falls | ((level | rises) ^ every)) << 1 | 1
+            rises = (rises & level) << 1 | ((level | grows) ^ every)
+            falls = grows & level
+        # The table never falls along the diagonal that ends in its last cell.
+        if (n_edits := at_row(end + gap)) > limit:
+            return None
+    return n_edits
+
+
+def _places(letters: str, text: str) -> dict[str, int]:
+    """For each of the letters, the places where ``text`` has it as the bits of a number."""
+    distinct = "".join(set(letters))
+    bits = np.packbits(code_points(distinct)[:, None] == code_points(text), axis=1, bitorder="little")
+    rows = bits.view(f"V{bits.shape[1]}").ravel().tolist()
+    return {letter: int.from_bytes(row, "little") for letter, row in zip(distinct, rows)}
+
+
+def _along_diagonals(text: str, other: str, limit: int) -> int | None:
+    """For each number of edits it keeps how far into ``text`` they reach on each diagonal (Ukkonen, 1985)."""
     final_diagonal = len(other) - len(text)
     if abs(final_diagonal) > limit:
         return None

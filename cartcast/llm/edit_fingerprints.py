@@ -5,7 +5,10 @@ that character, says whether it moves on. Two walks that an insertion has put ou
 again and then stay together, so few edits change few steps (Chakraborty, Goldenberg and Koucký, 2016).
 
 A fingerprint samples four bits at each of some steps of several walks. Eight such digits form a *band*. Texts with
-an equal band are candidates, and are verified on the whole fingerprint and then by their real edit distance.
+an equal band are candidates, and their real edit distance alone says whether they are near copies.
+
+Edits all through a text keep its walks out of step nearly everywhere, however small a share of it they change. So the
+search for candidates also uses *passage bands*: MinHashes of short passages, which do not depend on their places.
 """
 
 from __future__ import annotations
@@ -18,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.llm.arrays import code_points, mixed, offsets
-from cartcast.llm.components import component_roots, links_within, star_links
-from cartcast.llm.corpus import ROW_KEY, keyed_texts, text_or_empty, utf8_texts
+from cartcast.llm.arrays import SpanHashes, code_points, mixed, offsets
+from cartcast.llm.components import component_roots, links_within
+from cartcast.llm.corpus import text_or_empty, utf8_texts
 from cartcast.llm.edit_distance import edit_distance
 from cartcast.llm.execution import batch_function, stored
-from cartcast.operators.lookup import prefilter, salted_join
+from cartcast.operators.lookup import fits_broadcast, lookup_join, prefilter, salted_join
+from cartcast.runtime import shuffle_partitions
 
 _DIGIT_BITS = 4
 _BAND_DIGITS = 8
@@ -33,6 +37,10 @@ _CHANCE = 2.0**-_DIGIT_BITS
 # The random bits repeat after this many steps and are shared by code points that are equal modulo this number.
 _TABLE_SIDE = 256
 
+_PASSAGE_CHARS = 12
+_BAND_PASSAGES = 4
+_NO_PASSAGE = np.uint64(2**64 - 1)
+
 _PART_ROWS = 512
 
 
@@ -43,8 +51,13 @@ class EditEmbedding:
     n_walks: int = 3
     bands_per_walk: int = 8
     seed: int = 42
-    min_likeness: float = 0.8
+    max_edit_share: float = 0.1
     max_edits: int = 64
+    n_passage_bands: int = 32
+
+    def edit_limit(self, n_chars: int | np.ndarray | Column) -> float | np.ndarray | Column:
+        """The most edits between near copies of which the longer has ``n_chars`` characters."""
+        return n_chars * self.max_edit_share
 
     def fingerprints(self, *columns: pa.Array) -> pa.Array:
         """For each row the fingerprint of each column. A text that occurs several times in the batch is walked once."""
@@ -57,10 +70,38 @@ class EditEmbedding:
         bands = np.bitwise_or.reduce(digits.reshape(len(texts), -1, _BAND_DIGITS) << shifts, axis=2)[which]
         return _in_lists(_in_lists(pa.array(bands.view(np.int32).ravel()), bands.shape[1]), len(columns))
 
-    def edit_distances(self, texts: pa.Array, others: pa.Array) -> pa.Array:
-        """For each row the exact edit distance; null if it exceeds ``max_edits`` or a text is null."""
+    def bands(self, texts: pa.Array) -> pa.Array:
+        """For each text the bands of its fingerprint, followed by its passage bands."""
+        walked = self.fingerprints(texts).flatten().flatten().to_numpy().reshape(len(texts), -1)
+        bands = np.hstack([walked, self._passage_bands([text.decode(errors="replace") for text in utf8_texts(texts)])])
+        return _in_lists(pa.array(bands.ravel()), bands.shape[1])
+
+    def edit_distances(self, texts: pa.Array, others: pa.Array, expect_few: pa.Array | None = None) -> pa.Array:
+        """For each row the exact edit distance; null if it exceeds ``edit_limit`` or ``max_edits``, or a text is null."""
         pairs = zip(texts.to_pylist(), others.to_pylist())
-        return pa.array([None if None in pair else edit_distance(*pair, self.max_edits) for pair in pairs], pa.int32())
+        hints = [True] * len(texts) if expect_few is None else expect_few.to_pylist()
+        distances = [
+            None
+            if None in pair
+            else edit_distance(*pair, min(self.max_edits, int(self.edit_limit(max(map(len, pair))))), hint)
+            for pair, hint in zip(pairs, hints)
+        ]
+        return pa.array(distances, pa.int32())
+
+    def _passage_bands(self, texts: list[str]) -> np.ndarray:
+        """Deals each text's passages into bins by their hashes; the lowest hashes of a few bins form a band."""
+        n_bins = self.n_passage_bands * _BAND_PASSAGES
+        lowest = np.full((len(texts), n_bins), _NO_PASSAGE)
+        for text, bins in zip(texts, lowest):
+            characters = code_points(text.ljust(_PASSAGE_CHARS, "\0"))
+            starts = np.arange(len(characters) - _PASSAGE_CHARS + 1)
+            hashes = SpanHashes(characters + np.uint64(self.seed)).of(starts, starts + _PASSAGE_CHARS)
+            np.minimum.at(bins, hashes.astype(np.uint32) % n_bins, hashes)
+            # An empty bin draws from the filled ones, or all short texts would agree in it.
+            is_empty = bins == _NO_PASSAGE
+            salts = np.flatnonzero(is_empty).astype(np.uint64)
+            bins[is_empty] = mixed(salts[:, None] + bins[~is_empty]).min(axis=1, initial=_NO_PASSAGE)
+        return mixed(lowest).reshape(len(texts), -1, _BAND_PASSAGES).sum(axis=2).astype(np.int32)
 
 
 def with_fingerprints(
@@ -102,62 +143,119 @@ def verified_edits(
     fingerprints: tuple[str, str],
     embedding: EditEmbedding = EditEmbedding(),
 ) -> Column:
-    """The edit distance of two text columns if banding finds them and they verify as near copies; else null."""
+    """The edit distance of two text columns if it is within the embedding's ``edit_limit``; else null.
+
+    The texts of every row are compared. An equal band in their fingerprints only chooses the method tried first.
+    """
     shares_band = F.array_contains(F.zip_with(*fingerprints, lambda band, other: band == other), True)
-    is_candidate = shares_band & (likeness(*fingerprints) >= embedding.min_likeness)
-    edit_distances = batch_function(spark, embedding.edit_distances, "int")
-    return edit_distances(*(F.when(is_candidate, text_or_empty(text)) for text in texts))
+    return batch_function(spark, embedding.edit_distances, "int")(*map(text_or_empty, texts), shares_band)
 
 
 def near_copy_groups(documents: DataFrame, embedding: EditEmbedding = EditEmbedding()) -> DataFrame:
-    """Group the documents that are connected by fingerprints with an equal band and enough likeness.
+    """Group the documents that are connected by texts with an equal band and an edit distance within the limit.
 
     Returns for each row ``doc_id``, ``group_id`` (the group's smallest id) and ``edits``: the exact edit distance to
-    that document, or null if it exceeds the embedding's ``max_edits``. Equal texts are compared once. A null text
-    is empty, and a null id ranks after all others. Repeated rows get repeated results, other columns are ignored,
-    and an empty table gives no rows.
+    that document, or null if it exceeds the embedding's ``edit_limit``, so that only other copies connect the two.
+    Equal texts are compared once. A null text is empty, and a null id ranks after all others. Repeated rows get
+    repeated results, other columns are ignored, and an empty table gives no rows.
     """
-    texts = keyed_texts(documents)
-    prints = stored(with_fingerprints(texts, embedding=embedding).drop("text"))
-    nodes = prints.select(F.xxhash64("fingerprint").alias("node"), "fingerprint").distinct()
-    banded = stored(nodes).select("*", F.posexplode("fingerprint").alias("band_no", "band"))
-
-    def verify(part: pa.Table, other: pa.Table | None) -> tuple[np.ndarray, np.ndarray]:
-        return _alike_links(part, part if other is None else other, embedding)
-
-    roots = component_roots(links_within(banded, ["band_no", "band"], _PART_ROWS, verify))
-    members = salted_join(prints.select(*ROW_KEY, F.xxhash64("fingerprint").alias("node")), roots, ["node"], "left")
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW_KEY).alias("key")
-    members = stored(members.select(key, F.coalesce("root", "node").alias("root")))
-    leaders = members.groupBy("root").agg(F.min("key").alias("leader"))
-    members = stored(salted_join(members, leaders, ["root"], "inner").drop("root"))
-    differs = F.col("key.text_hash") != F.col("leader.text_hash")
-    distances = _distances_to_leaders(stored(members.where(differs).distinct()), texts.select(key, "text"), embedding)
-    return salted_join(members, distances, ["key"], "left").select(
-        "key.doc_id",
-        F.col("leader.doc_id").alias("group_id"),
-        F.when(differs, F.col("edits")).otherwise(0).alias("edits"),
+    texts = _texts_as_nodes(documents)
+    groups = text_groups(documents, embedding).toDF("node", "group_id", "root")
+    differs = F.col("node") != F.col("root")
+    distances = _verified(groups.where(differs).select("node", "root"), texts, embedding)
+    members = lookup_join(stored(texts.drop("text")), groups, ["node"], "inner")
+    return lookup_join(members, distances.drop("root"), ["node"], "left").select(
+        "doc_id", "group_id", F.when(differs, F.col("edits")).otherwise(0).alias("edits")
     )
 
 
-def _distances_to_leaders(pairs: DataFrame, texts: DataFrame, embedding: EditEmbedding) -> DataFrame:
-    """The ``edits`` from each ``key`` to its ``leader``. Only the texts of these pairs are brought together."""
-    wanted = pairs.select(F.explode(F.array("key", "leader")).alias("key")).distinct()
-    texts = stored(prefilter(texts, wanted).dropDuplicates(["key"]))
-    both = salted_join(pairs.join(texts, "key"), texts.toDF("leader", "other"), ["leader"], "inner", traffic=pairs)
-    edit_distances = batch_function(pairs.sparkSession, embedding.edit_distances, "int")
-    return both.select("key", edit_distances("text", "other").alias("edits"))
-
-
-def _alike_links(part: pa.Table, other: pa.Table, embedding: EditEmbedding) -> tuple[np.ndarray, np.ndarray]:
-    n_bands = embedding.n_walks * embedding.bands_per_walk
-    ours, theirs = (side["fingerprint"].combine_chunks().flatten().to_numpy() for side in (part, other))
-    bits = ours.reshape(-1, 1, n_bands) ^ theirs.reshape(-1, n_bands)
-    for shift in (1, 2):
-        bits |= bits >> shift
-    distance = np.bitwise_count(bits & _LOWEST_BIT_OF_EACH_DIGIT).sum(axis=2)
-    here, there = np.nonzero(1 - distance / (n_bands * _BAND_DIGITS * (1 - _CHANCE)) >= embedding.min_likeness)
-    return star_links(part["node"].to_numpy()[here], other["node"].to_numpy()[there])
+def text_groups(documents: DataFrame, embedding: EditEmbedding = EditEmbedding()) -> DataFrame:
+    """The groups of ``near_copy_groups`` without the cost of their ``edits``.
+
+    Returns for each distinct text its ``text_key``, its ``group_id`` and that document's key as ``leader_key``.
+    """
+    texts = _texts_as_nodes(documents)
+    bands = batch_function(documents.sparkSession, embedding.bands, "array<int>")
+    prints = stored(texts.select("doc_id", "node", F.length("text").alias("n_chars"), bands("text").alias("bands")))
+    roots = _verified_roots(_shared_bands(prints.drop("doc_id")), texts, embedding)
+    members = lookup_join(prints.groupBy("node").agg(F.min("doc_id").alias("doc_id")), roots, ["node"], "left")
+    members = stored(members.withColumn("root", F.coalesce("root", "node")))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node")
+    members = salted_join(members, members.groupBy("root").agg(F.min(rank).alias("leader")), ["root"], "inner")
+    return stored(members.select("node", "leader.doc_id", "leader.node").toDF("text_key", "group_id", "leader_key"))
+
+
+def text_key() -> Column:
+    """Names a text by a hash, so that rows find their groups even if their ids are null or repeated."""
+    return F.xxhash64(text_or_empty())
+
+
+def _texts_as_nodes(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), text_key().alias("node"), text_or_empty().alias("text"))
+
+
+def _shared_bands(prints: DataFrame) -> DataFrame:
+    """A row for each distinct text and each ``band`` that another text has too."""
+
+    def banded(rows: DataFrame) -> DataFrame:
+        rows = rows.select("node", "n_chars", F.posexplode("bands").alias("band_no", "band"))
+        band = F.shiftleft(F.col("band_no").cast("long"), 32) + F.col("band").bitwiseAND(0xFFFFFFFF)
+        return rows.select(band.alias("band"), "node", "n_chars")
+
+    shared = banded(prints.distinct()).groupBy("band").count().where("count > 1").select("band")
+    return stored(prefilter(banded(prints), stored(shared)).distinct())
+
+
+def _verified_roots(banded: DataFrame, texts: DataFrame, embedding: EditEmbedding) -> DataFrame:
+    """The components that verifying every pair of texts with an equal band would give.
+
+    Each text is first compared with one text of each of its bands, which connects most copies. Of the other pairs,
+    only those that are still unconnected can change the result, so a large group of copies is not compared pairwise.
+    """
+    firsts = banded.groupBy("band").agg(F.min("node").alias("root"), F.min_by("n_chars", "node").alias("root_chars"))
+    others = lookup_join(banded, stored(firsts), ["band"], "inner").where("node != root")
+    fits = F.abs(F.col("n_chars") - F.col("root_chars")) <= embedding.edit_limit(F.greatest("n_chars", "root_chars"))
+    tried = stored(others.where(fits).select("node", "root").distinct())
+    roots = component_roots(_verified(tried, texts, embedding).drop("edits"))
+
+    others = lookup_join(others.select(*banded.columns), roots, ["node"], "left")
+    others = stored(others.withColumn("root", F.coalesce("root", "node")))
+    unsettled = others.groupBy("band").agg((F.min("root") != F.max("root")).alias("differ")).where("differ")
+
+    def unconnected(part: pa.Table, other: pa.Table | None) -> tuple[np.ndarray, np.ndarray]:
+        return _unconnected_pairs(part, other, embedding)
+
+    pairs = links_within(stored(prefilter(others, unsettled.select("band"))), ["band"], _PART_ROWS, unconnected)
+    links = _verified(stored(pairs.subtract(tried)), texts, embedding).drop("edits")
+    return roots if links.isEmpty() else component_roots(roots.unionByName(links))
+
+
+def _unconnected_pairs(
+    part: pa.Table, other: pa.Table | None, embedding: EditEmbedding
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of nodes with different roots, unless their lengths alone differ by more than the edit limit."""
+    (nodes, roots, lengths), (other_nodes, other_roots, other_lengths) = (
+        [side[name].to_numpy() for name in ("node", "root", "n_chars")]
+        for side in (part, part if other is None else other)
+    )
+    limits = embedding.edit_limit(np.maximum(lengths[:, None], other_lengths))
+    is_open = (roots[:, None] != other_roots) & (np.abs(lengths[:, None] - other_lengths) <= limits)
+    here, there = np.nonzero(np.triu(is_open) if other is None else is_open)
+    return np.maximum(nodes[here], other_nodes[there]), np.minimum(nodes[here], other_nodes[there])
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, embedding: EditEmbedding) -> DataFrame:
+    """The pairs of ``node`` and ``root`` that are near copies, with their ``edits``. Only their texts are moved."""
+    spark = pairs.sparkSession
+    if pairs.isEmpty():
+        return pairs.withColumn("edits", F.lit(None).cast("int"))
+    wanted = pairs.select(F.explode(F.array("node", "root")).alias("node")).distinct()
+    texts = stored(prefilter(texts.select("node", "text"), wanted).dropDuplicates(["node"]))
+    small = fits_broadcast(texts)
+    both = lookup_join(pairs.repartition(shuffle_partitions(spark), "node", "root"), texts, ["node"], "inner", small)
+    both = lookup_join(both, texts.toDF("root", "other"), ["root"], "inner", small)
+    edits = batch_function(spark, embedding.edit_distances, "int")("text", "other")
+    return stored(both.select("node", "root", edits.alias("edits"))).where("edits IS NOT NULL")
 
 
 class Walk:

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,7 +10,17 @@ from pyspark.sql import functions as F
 from cartcast.llm.arrays import code_points, mixed, offsets
 from cartcast.llm.edit_distance import edit_distance
 from cartcast.llm.edit_fingerprints import Walk, as_hex, likeness, near_copy_groups, verified_edits, with_fingerprints
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_carries_columns, bag, documents, numbered, prose
+from tests.llm.corpora import (
+    LONG_TEXT,
+    ODD_ROWS,
+    assert_carries_columns,
+    bag,
+    by_id,
+    components,
+    documents,
+    numbered,
+    prose,
+)
 
 
 def compared(spark, pairs):
@@ -20,6 +31,24 @@ def compared(spark, pairs):
     return rows.select(likeness("ours", "theirs"), edits).collect()
 
 
+def with_word_edits(text, n_edits, seed):
+    """A copy that is made up for the test: words are inserted, deleted and replaced at random places."""
+    generator, words = random.Random(seed), text.split()
+    for _ in range(n_edits):
+        at, (n_out, n_in) = generator.randrange(len(words)), generator.choice([(0, 1), (1, 0), (1, 1)])
+        words[at : at + n_out] = prose(n_in, generator.random()).split()
+    return " ".join(words)
+
+
+def full_table_distance(text, other):
+    row = places = np.arange(len(other) + 1)
+    letters = code_points(other)
+    for letter in code_points(text):
+        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (letters != letter)))
+        row = np.minimum.accumulate(row - places) + places
+    return int(row[-1])
+
+
 @given(st.text("ab東", max_size=14), st.text("ab東", max_size=14), st.integers(0, 14))
 @settings(max_examples=500, deadline=None)
 def test_edit_distance_equals_the_full_table(text, other, limit):
@@ -31,6 +60,16 @@ def test_edit_distance_equals_the_full_table(text, other, limit):
     assert edit_distance(text, other, limit) == (row[-1] if row[-1] <= limit else None)
 
 
+@pytest.mark.parametrize("expect_few", [True, False])
+@pytest.mark.parametrize("n_words, n_edits", [(20, 8), (200, 40), (1500, 1), (1500, 100)])
+def test_edit_distance_of_long_texts_is_exact_up_to_the_limit(n_words, n_edits, expect_few):
+    text = prose(n_words, seed=1)
+    copy = with_word_edits(text, n_edits, seed=2)
+    exact = full_table_distance(text, copy)
+    found = [edit_distance(text, copy, limit, expect_few) for limit in (exact - 1, exact, 9 * exact)]
+    assert found == [None, exact, exact]
+
+
 def test_sampled_digits_equal_a_walk_taken_step_by_step():
     walk = Walk(seed=1, number=0, n_samples=16)
     texts = ["a", "", prose(300, seed=1), "東京 😀 é" * 40, ""]
@@ -93,5 +132,26 @@ def test_near_copies_are_grouped_with_their_exact_distance(spark):
     assert found - linked <= {(number, number, 0) for number in range(60)}
 
 
+def test_copies_with_a_few_changed_words_are_found_at_every_length(spark):
+    sizes, n_each = [(25, 1), (100, 3), (300, 6), (1000, 8)], 20
+    texts = [(prose(n_words, n_words + seed), n_edits) for n_words, n_edits in sizes for seed in range(n_each)]
+    pairs = [(text, with_word_edits(text, n_edits, seed)) for seed, (text, n_edits) in enumerate(texts)]
+    assert [edits for _, edits in compared(spark, pairs)] == [full_table_distance(*pair) for pair in pairs]
+    groups = by_id(near_copy_groups(numbered(spark, [text for pair in pairs for text in pair])), "group_id")
+    assert all(group_id // 2 == doc_id // 2 for doc_id, group_id in groups.items())
+    is_found = [groups[2 * number + 1] == 2 * number for number in range(len(pairs))]
+    assert np.reshape(is_found, (-1, n_each)).mean(axis=1).min() >= 0.9
+
+
+def test_groups_among_texts_that_share_a_long_header_equal_brute_force(spark):
+    texts = [f"{prose(75, seed=0)} {prose(25, seed)}" for seed in range(1, 16)]
+    texts += [with_word_edits(text, 2, seed) for seed, text in enumerate(texts)]
+    numbers = range(len(texts))
+    # Copies are at most 16 edits apart, and the other pairs over 80.
+    links = [(one, other) for one, other in combinations(numbers, 2) if edit_distance(texts[one], texts[other], 80)]
+    expected = {number: min(group) for number, group in components(numbers, links).items()}
+    assert by_id(near_copy_groups(numbered(spark, texts)), "group_id") == expected
+
+
 def test_an_empty_table(no_documents):
     assert near_copy_groups(no_documents).collect() == []
