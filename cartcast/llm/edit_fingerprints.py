@@ -52,7 +52,6 @@ class EditEmbedding:
     bands_per_walk: int = 8
     seed: int = 42
     max_edit_share: float = 0.1
-    max_edits: int = 64
     n_passage_bands: int = 32
 
     def edit_limit(self, n_chars: int | np.ndarray | Column) -> float | np.ndarray | Column:
@@ -77,13 +76,11 @@ class EditEmbedding:
         return _in_lists(pa.array(bands.ravel()), bands.shape[1])
 
     def edit_distances(self, texts: pa.Array, others: pa.Array, expect_few: pa.Array | None = None) -> pa.Array:
-        """For each row the exact edit distance; null if it exceeds ``edit_limit`` or ``max_edits``, or a text is null."""
+        """For each row the exact edit distance; null if it exceeds the ``edit_limit`` or a text is null."""
         pairs = zip(texts.to_pylist(), others.to_pylist())
         hints = [True] * len(texts) if expect_few is None else expect_few.to_pylist()
         distances = [
-            None
-            if None in pair
-            else edit_distance(*pair, min(self.max_edits, int(self.edit_limit(max(map(len, pair))))), hint)
+            None if None in pair else edit_distance(*pair, int(self.edit_limit(max(map(len, pair)))), hint)
             for pair, hint in zip(pairs, hints)
         ]
         return pa.array(distances, pa.int32())

@@ -153,5 +153,20 @@ def test_groups_among_texts_that_share_a_long_header_equal_brute_force(spark):
     assert by_id(near_copy_groups(numbered(spark, texts)), "group_id") == expected
 
 
+def test_the_edit_limit_is_a_tenth_of_the_longer_text(spark):
+    texts = [prose(n_words, seed=n_words) for n_words in range(1600, 1620)]
+    pairs = [(text, with_word_edits(text, 60, seed)) for seed, text in enumerate(texts)]
+    expected = [full_table_distance(*pair) for pair in pairs]
+    for n_chars, n_cut, edits in [(100, 10, 10), (100, 11, None), (9000, 900, 900), (9000, 901, None)]:
+        text = prose(n_chars, seed=n_cut)[:n_chars]
+        pairs.append((text[:-n_cut], text))
+        expected.append(edits)
+    assert [edits for _, edits in compared(spark, pairs)] == expected
+    rows = sorted(bag(near_copy_groups(numbered(spark, [text for pair in pairs for text in pair]))))
+    assert rows[1::2] == [
+        (2 * number + 1, 2 * number + (edits is None), edits or 0) for number, edits in enumerate(expected)
+    ]
+
+
 def test_an_empty_table(no_documents):
     assert near_copy_groups(no_documents).collect() == []
