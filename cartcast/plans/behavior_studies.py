@@ -38,7 +38,7 @@ def category_conversion(spark: SparkSession, data_dir: PathName) -> DataFrame:
     pairs = log.events().groupBy(*PAIR).agg(*behavior_counts())
     return (
         open_catalog(spark, data_dir, log.rows)
-        .categorise(pairs)
+        .categorise(pairs, log.rows)
         .groupBy("item_category")
         .agg(
             *sums(*COUNTS),

@@ -8,11 +8,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.columns import FEATURE_TABLE, PAIR_WINDOW
+from cartcast.columns import FEATURE_TABLE, PAIR, PAIR_WINDOW
 from cartcast.functions.metrics import sums
 from cartcast.operators.context import with_context
 from cartcast.operators.features import candidate_pairs, labelled_pairs, pair_counts, pair_outcomes, spread_over_windows
-from cartcast.operators.windows import calendar, prediction_days, training_days
+from cartcast.operators.lookup import dealt_by
+from cartcast.operators.windows import calendar, prediction_days, shifted, training_days
 from cartcast.plans.common import open_catalog, open_log
 from cartcast.runtime import small_table
 from cartcast.settings import MAIN, VARIANT, Settings
@@ -49,7 +50,12 @@ def training_features(
 ) -> DataFrame:
     """Store the features and labels of the pairs of all sliding windows, by label day."""
     log = open_log(spark, data_dir)
-    pairs = open_catalog(spark, data_dir, log.rows).categorise(labelled_pairs(log, settings))
+    catalog, traffic = open_catalog(spark, data_dir, log.rows), log.rows.dropna(subset=PAIR)
+
+    def categorised(events: DataFrame) -> DataFrame:
+        return dealt_by(catalog.categorise(events, traffic), PAIR, traffic)
+
+    pairs = labelled_pairs(log, settings, enrich=categorised)
     target = output_folder(spark, output_dir) / "training_features"
     return write_partitioned(pairs.select(*FEATURE_TABLE, "label"), target, "label_day")
 
@@ -72,13 +78,16 @@ def single_window_features(
         pairs = labelled_pairs(log, settings, [label_day])
     else:
         pairs = candidate_pairs(log, settings, [label_day]).withColumn("label", F.lit(None).cast("int"))
-    return open_catalog(spark, data_dir, log.rows).categorise(pairs).select(*FEATURE_TABLE, "label")
+    traffic = log.events(shifted([start], range(length)))
+    return open_catalog(spark, data_dir, log.rows).categorise(pairs, traffic).select(*FEATURE_TABLE, "label")
 
 
 def prediction_candidates(spark: SparkSession, data_dir: PathName, settings: Settings = MAIN) -> DataFrame:
     """Features of the pairs to be scored for the day after the log ends, in the catalogue or not."""
     log = open_log(spark, data_dir)
-    return open_catalog(spark, data_dir, log.rows).categorise(candidate_pairs(log, settings)).select(*FEATURE_TABLE)
+    pairs = candidate_pairs(log, settings)
+    traffic = log.events(shifted(prediction_days(log), range(-settings.window_days, 0)))
+    return open_catalog(spark, data_dir, log.rows).categorise(pairs, traffic).select(*FEATURE_TABLE)
 
 
 def purchase_labels(spark: SparkSession, data_dir: PathName, settings: Settings = MAIN) -> DataFrame:
@@ -95,4 +104,4 @@ def user_item_context(spark: SparkSession, data_dir: PathName, settings: Setting
     log = open_log(spark, data_dir)
     pairs = pair_counts(log, settings, [*training_days(log, settings), *prediction_days(log)])
     pairs = pairs.select(*PAIR_WINDOW, "buy_cnt")
-    return with_context(checkpointed(open_catalog(spark, data_dir, log.rows).categorise(pairs)))
+    return with_context(checkpointed(open_catalog(spark, data_dir, log.rows).categorise(pairs, log.rows)))

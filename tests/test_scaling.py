@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from cartcast import MAIN
 from cartcast.jobs import JOBS
+from cartcast.operators import lookup
 from cartcast.operators.catalog import Catalog
 from cartcast.operators.events import ParsedLog
 from cartcast.operators.features import candidate_pairs, labelled_pairs
-from cartcast.operators.lookup import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup_join, prefilter
+from cartcast.operators.lookup import (
+    BROADCAST_LIMIT_SETTING,
+    TASK_ROWS_SETTING,
+    dealt_by,
+    fits_broadcast,
+    lookup_join,
+    prefilter,
+)
 from cartcast.operators.windows import prediction_days
+from cartcast.plans import feature_tables
 from cartcast.plans.common import open_log
 from tests.support import assert_matches_sql, rows_of, session_settings
 from tests.test_jobs_match_sql import STATEMENTS
@@ -89,6 +98,48 @@ def test_all_windows_take_one_scan_and_one_shuffle(spark, month_shop, plan_of):
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint,behavior_type:int,time_text:string>" in plan
 
 
+def test_a_large_catalogue_is_joined_to_events_and_not_to_their_features(spark, odd_shop, plan_of, monkeypatch):
+    monkeypatch.setattr(feature_tables, "write_partitioned", lambda rows, *_: rows)
+    with session_settings(spark, AS_IF_LARGE | {TASK_ROWS_SETTING: "20"}):
+        pairs = JOBS["training_features"](spark, odd_shop)
+        plan = plan_of(pairs)
+        assert plan.index("partial_count") < plan.index("SortMergeJoin")
+        assert_matches_sql(pairs, odd_shop, STATEMENTS["training_features"])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "training_features",
+        "single_window_features",
+        "prediction_candidates",
+        "user_item_context",
+        "category_conversion",
+    ],
+)
+def test_pairs_are_not_built_a_second_time_to_find_hot_items(spark, odd_shop, plan_of, monkeypatch, job):
+    plans, join = [], lookup.salted_join
+
+    def recording(rows, table, key, how, traffic):
+        plans.append(plan_of(traffic))
+        return join(rows, table, key, how, traffic)
+
+    monkeypatch.setattr(lookup, "salted_join", recording)
+    with session_settings(spark, AS_IF_LARGE):
+        assert_matches_sql(JOBS[job](spark, odd_shop), odd_shop, STATEMENTS[job])
+    assert "Exchange hashpartitioning" not in plans[0]
+
+
+@pytest.mark.parametrize("key, n_shuffles", [("id % 50000", 1), ("if(id % 3 = 0, 0, id)", 2)])
+def test_dealt_rows_fill_tasks_evenly_even_with_a_flood_of_one_key(spark, plan_of, key, n_shuffles):
+    rows = spark.range(100_000, numPartitions=32).selectExpr(f"{key} AS key")
+    with session_settings(spark, {TASK_ROWS_SETTING: "5000"}):
+        dealt = dealt_by(rows, ["key"])
+    assert max(rows_of(dealt.groupBy(F.spark_partition_id()).count(), "count"))[0] < 10_000
+    assert plan_of(dealt.groupBy("key").count()).count("Exchange") == n_shuffles
+    assert rows_of(dealt.groupBy("key").count()) == rows_of(rows.groupBy("key").count())
+
+
 def test_the_prediction_window_is_pushed_into_the_scan(spark, month_shop, plan_of):
     (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", plan_of(candidate_pairs(open_log(spark, month_shop), MAIN)))
     assert re.findall(r"StringStartsWith\(time_text,(\S+) \)", pushed) == ["2014-12-17", "2014-12-18"]
