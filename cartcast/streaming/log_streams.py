@@ -12,7 +12,7 @@ from cartcast.functions.behavior import BUY
 from cartcast.functions.times import TimeFormats, cast_time, is_valid_time
 from cartcast.operators.events import parse_events
 from cartcast.operators.features import add_up_window_counts, derive_features, spread_over_windows, window_counts
-from cartcast.operators.lookup import prefilter
+from cartcast.operators.lookup import dealt_by, prefilter
 from cartcast.operators.selection import cart_picks
 from cartcast.operators.windows import shifted
 from cartcast.plans.common import open_catalog
@@ -59,13 +59,21 @@ def stream_pair_features(
 ) -> DataFrame:
     """Maintain the features of every pair in every window: each batch stores its counts, which add up on reading."""
     output = output_folder(spark, output_dir)
-    events = _arriving_events(spark, data_dir, pace, time_formats)
+    rows = stream_table(spark, data_dir, "behavior_log", pace.files_per_batch)
 
-    def counts_of(batch: DataFrame) -> DataFrame:
-        return spread_over_windows(batch, settings.window_days).groupBy(*PAIR_WINDOW).agg(*window_counts())
+    def counts_of(events: DataFrame) -> DataFrame:
+        return spread_over_windows(events, settings.window_days).groupBy(*PAIR_WINDOW).agg(*window_counts())
 
-    table = FoldingTable(output / "features", counts_of(events).schema, "label_day", add_up_window_counts)
-    run_stream(events, output, lambda batch, batch_id: table.add(counts_of(batch), batch_id), pace)
+    def added_up(parts: DataFrame) -> DataFrame:
+        return add_up_window_counts(dealt_by(parts, PAIR_WINDOW))
+
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
+        events = dealt_by(parse_events(batch, time_formats=time_formats), PAIR, batch.dropna(subset=PAIR))
+        table.add(counts_of(events), batch_id)
+
+    schema = counts_of(parse_events(rows, time_formats=time_formats)).schema
+    table = FoldingTable(output / "features", schema, "label_day", added_up)
+    run_stream(rows, output, take_batch, pace)
     return derive_features(table.read(), settings).select(*_FEATURE_COLUMNS)
 
 
