@@ -10,6 +10,8 @@ from cartcast.llm.arrays import code_points
 
 _MIN_COLUMNS, _MAX_COLUMNS = 16, 1024
 
+_ANCHOR_CHARS = 12
+
 
 def edit_distance(text: str, other: str, limit: int, expect_few: bool = True) -> int | None:
     """The fewest insertions, deletions and substitutions that turn one text into the other; None above ``limit``.
@@ -24,6 +26,29 @@ def edit_distance(text: str, other: str, limit: int, expect_few: bool = True) ->
     return _by_columns(longer, shorter, limit) if few is None else few
 
 
+def is_within(text: str, other: str, limit: int) -> bool:
+    """Whether the edit distance is at most ``limit``. Any alignment that cheap proves it, so a quick one goes first."""
+    return _aligns_greedily(text, other, limit) or edit_distance(text, other, limit, expect_few=False) is not None
+
+
+def _aligns_greedily(text: str, other: str, limit: int) -> bool:
+    """Whether ``limit`` edits pay for rewriting everything from each difference to the next common passage."""
+    at = diagonal = 0
+    while limit >= 0:
+        at = _match_end(text, other, at, diagonal)
+        there = at + diagonal
+        for skip in range(0, min(limit + _ANCHOR_CHARS, len(text) - at - _ANCHOR_CHARS + 1), _ANCHOR_CHARS // 2):
+            anchor = text[at + skip : at + skip + _ANCHOR_CHARS]
+            if (other_skip := other.find(anchor, there, there + 4 * (skip + _ANCHOR_CHARS)) - there) >= 0:
+                break
+        else:
+            return max(len(text) - at, len(other) - there) <= limit
+        while skip and other_skip and text[at + skip - 1] == other[there + other_skip - 1]:
+            skip, other_skip = skip - 1, other_skip - 1
+        at, diagonal, limit = at + skip, diagonal + other_skip - skip, limit - max(skip, other_skip)
+    return False
+
+
 def _by_columns(longer: str, shorter: str, limit: int) -> int | None:
     """Holds a column of the edit table as bits: where it rises and where it falls (Myers, 1999).
 

@@ -13,6 +13,7 @@ search for candidates also uses *passage bands*: MinHashes of short passages, wh
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -24,10 +25,9 @@ from pyspark.sql import functions as F
 from cartcast.llm.arrays import SpanHashes, code_points, mixed, offsets
 from cartcast.llm.components import component_roots, links_within
 from cartcast.llm.corpus import text_or_empty, utf8_texts
-from cartcast.llm.edit_distance import edit_distance
-from cartcast.llm.execution import batch_function, stored
-from cartcast.operators.lookup import fits_broadcast, lookup_join, prefilter, salted_join
-from cartcast.runtime import shuffle_partitions
+from cartcast.llm.edit_distance import edit_distance, is_within
+from cartcast.llm.execution import batch_function, short_lived_shuffles, stored
+from cartcast.operators.lookup import prefilter, salted_join
 
 _DIGIT_BITS = 4
 _BAND_DIGITS = 8
@@ -37,6 +37,10 @@ _CHANCE = 2.0**-_DIGIT_BITS
 # The random bits repeat after this many steps and are shared by code points that are equal modulo this number.
 _TABLE_SIDE = 256
 
+# Texts are walked side by side, in pieces of this length, as long as there are enough of them to repay it.
+_PIECE_CHARS = 256
+_MIN_SIDE_BY_SIDE = 4
+
 _PASSAGE_CHARS = 12
 _BAND_PASSAGES = 4
 _NO_PASSAGE = np.uint64(2**64 - 1)
@@ -64,14 +68,18 @@ class EditEmbedding:
         which = [numbers.setdefault(text, len(numbers)) for row in zip(*map(utf8_texts, columns)) for text in row]
         texts = [text.decode(errors="replace") for text in numbers]
         characters, bounds = code_points("".join(texts)), offsets([len(text) for text in texts])
-        digits = np.hstack([walk.sampled_digits(characters, bounds) for walk in _walks(self)])
+        walks = _walks(self)
+        taken = zip(walks, _steps_taken(walks, characters, bounds))
+        digits = np.hstack([walk.sampled_digits(characters, bounds, left_at) for walk, left_at in taken])
         shifts = np.arange(_BAND_DIGITS, dtype=np.uint32) * _DIGIT_BITS
         bands = np.bitwise_or.reduce(digits.reshape(len(texts), -1, _BAND_DIGITS) << shifts, axis=2)[which]
         return _in_lists(_in_lists(pa.array(bands.view(np.int32).ravel()), bands.shape[1]), len(columns))
 
-    def bands(self, texts: pa.Array) -> pa.Array:
-        """For each text the bands of its fingerprint, followed by its passage bands."""
-        walked = self.fingerprints(texts).flatten().flatten().to_numpy().reshape(len(texts), -1)
+    def bands(self, texts: pa.Array, fingerprints: pa.Array | None = None) -> pa.Array:
+        """For each text the bands of its fingerprint, which is made unless given, followed by its passage bands."""
+        if fingerprints is None:
+            fingerprints = self.fingerprints(texts).flatten()
+        walked = fingerprints.flatten().to_numpy().reshape(len(texts), -1)
         bands = np.hstack([walked, self._passage_bands([text.decode(errors="replace") for text in utf8_texts(texts)])])
         return _in_lists(pa.array(bands.ravel()), bands.shape[1])
 
@@ -85,6 +93,11 @@ class EditEmbedding:
         ]
         return pa.array(distances, pa.int32())
 
+    def are_near_copies(self, texts: pa.Array, others: pa.Array) -> pa.Array:
+        """For each row whether the edit distance is within the ``edit_limit``, which costs less than to find it."""
+        pairs = zip(texts.to_pylist(), others.to_pylist())
+        return pa.array([is_within(*pair, int(self.edit_limit(max(map(len, pair))))) for pair in pairs], pa.bool_())
+
     def _passage_bands(self, texts: list[str]) -> np.ndarray:
         """Deals each text's passages into bins by their hashes; the lowest hashes of a few bins form a band."""
         n_bins = self.n_passage_bands * _BAND_PASSAGES
@@ -148,6 +161,16 @@ def verified_edits(
     return batch_function(spark, embedding.edit_distances, "int")(*map(text_or_empty, texts), shares_band)
 
 
+def search_entry(
+    spark: SparkSession, fingerprint: str | None = None, embedding: EditEmbedding = EditEmbedding()
+) -> Column:
+    """What the search for near copies needs of a document. A ``fingerprint`` column saves walking its text again."""
+    text, known = text_or_empty(), [fingerprint] if fingerprint else []
+    bands = batch_function(spark, embedding.bands, "array<int>")(text, *known)
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, text_key().alias("node"), F.length(text).alias("n_chars"), bands.alias("bands"))
+
+
 def near_copy_groups(documents: DataFrame, embedding: EditEmbedding = EditEmbedding()) -> DataFrame:
     """Group the documents that are connected by texts with an equal band and an edit distance within the limit.
 
@@ -159,23 +182,29 @@ def near_copy_groups(documents: DataFrame, embedding: EditEmbedding = EditEmbedd
     texts = _texts_as_nodes(documents)
     groups = text_groups(documents, embedding).toDF("node", "group_id", "root")
     differs = F.col("node") != F.col("root")
-    distances = _verified(groups.where(differs).select("node", "root"), texts, embedding)
-    members = lookup_join(stored(texts.drop("text")), groups, ["node"], "inner")
-    return lookup_join(members, distances.drop("root"), ["node"], "left").select(
+    both = _with_texts(groups.where(differs).select("node", "root"), texts)
+    edits = batch_function(documents.sparkSession, embedding.edit_distances, "int")("text", "other")
+    groups = groups.join(stored(both.select("node", edits.alias("edits"))).hint("merge"), "node", "left")
+    return salted_join(stored(texts.drop("text")), groups, ["node"], "inner").select(
         "doc_id", "group_id", F.when(differs, F.col("edits")).otherwise(0).alias("edits")
     )
 
 
-def text_groups(documents: DataFrame, embedding: EditEmbedding = EditEmbedding()) -> DataFrame:
+def text_groups(
+    documents: DataFrame, embedding: EditEmbedding = EditEmbedding(), entries: DataFrame | None = None
+) -> DataFrame:
     """The groups of ``near_copy_groups`` without the cost of their ``edits``.
 
     Returns for each distinct text its ``text_key``, its ``group_id`` and that document's key as ``leader_key``.
+    A caller that has stored every document's ``search_entry`` can give its fields as ``entries``.
     """
     texts = _texts_as_nodes(documents)
-    bands = batch_function(documents.sparkSession, embedding.bands, "array<int>")
-    prints = stored(texts.select("doc_id", "node", F.length("text").alias("n_chars"), bands("text").alias("bands")))
-    roots = _verified_roots(_shared_bands(prints.drop("doc_id")), texts, embedding)
-    members = lookup_join(prints.groupBy("node").agg(F.min("doc_id").alias("doc_id")), roots, ["node"], "left")
+    if entries is None:
+        entry = search_entry(documents.sparkSession, embedding=embedding)
+        entries = stored(documents.select(entry.alias("entry"))).select("entry.*")
+    with short_lived_shuffles(documents.sparkSession):
+        roots = _verified_roots(_shared_bands(entries.drop("doc_id")), texts, embedding)
+    members = entries.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(roots.hint("merge"), "node", "left")
     members = stored(members.withColumn("root", F.coalesce("root", "node")))
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node")
     members = salted_join(members, members.groupBy("root").agg(F.min(rank).alias("leader")), ["root"], "inner")
@@ -200,7 +229,7 @@ def _shared_bands(prints: DataFrame) -> DataFrame:
         return rows.select(band.alias("band"), "node", "n_chars")
 
     shared = banded(prints.distinct()).groupBy("band").count().where("count > 1").select("band")
-    return stored(prefilter(banded(prints), stored(shared)).distinct())
+    return stored(banded(prints.distinct()).join(stored(shared).hint("merge"), "band", "left_semi"))
 
 
 def _verified_roots(banded: DataFrame, texts: DataFrame, embedding: EditEmbedding) -> DataFrame:
@@ -210,20 +239,21 @@ def _verified_roots(banded: DataFrame, texts: DataFrame, embedding: EditEmbeddin
     only those that are still unconnected can change the result, so a large group of copies is not compared pairwise.
     """
     firsts = banded.groupBy("band").agg(F.min("node").alias("root"), F.min_by("n_chars", "node").alias("root_chars"))
-    others = lookup_join(banded, stored(firsts), ["band"], "inner").where("node != root")
+    others = salted_join(banded, stored(firsts), ["band"], "inner").where("node != root")
     fits = F.abs(F.col("n_chars") - F.col("root_chars")) <= embedding.edit_limit(F.greatest("n_chars", "root_chars"))
     tried = stored(others.where(fits).select("node", "root").distinct())
-    roots = component_roots(_verified(tried, texts, embedding).drop("edits"))
+    roots = component_roots(_verified(tried, texts, embedding))
 
-    others = lookup_join(others.select(*banded.columns), roots, ["node"], "left")
+    others = others.select(*banded.columns).join(roots.hint("merge"), "node", "left")
     others = stored(others.withColumn("root", F.coalesce("root", "node")))
     unsettled = others.groupBy("band").agg((F.min("root") != F.max("root")).alias("differ")).where("differ")
 
     def unconnected(part: pa.Table, other: pa.Table | None) -> tuple[np.ndarray, np.ndarray]:
         return _unconnected_pairs(part, other, embedding)
 
-    pairs = links_within(stored(prefilter(others, unsettled.select("band"))), ["band"], _PART_ROWS, unconnected)
-    links = _verified(stored(pairs.subtract(tried)), texts, embedding).drop("edits")
+    others = stored(others.join(stored(unsettled).hint("merge"), "band", "left_semi"))
+    pairs = links_within(others, ["band"], _PART_ROWS, unconnected)
+    links = _verified(stored(pairs.subtract(tried)), texts, embedding)
     return roots if links.isEmpty() else component_roots(roots.unionByName(links))
 
 
@@ -242,17 +272,20 @@ def _unconnected_pairs(
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, embedding: EditEmbedding) -> DataFrame:
-    """The pairs of ``node`` and ``root`` that are near copies, with their ``edits``. Only their texts are moved."""
-    spark = pairs.sparkSession
+    """The pairs of ``node`` and ``root`` that are near copies."""
     if pairs.isEmpty():
-        return pairs.withColumn("edits", F.lit(None).cast("int"))
+        return pairs
+    is_near = batch_function(pairs.sparkSession, embedding.are_near_copies, "boolean")("text", "other")
+    verdicts = stored(_with_texts(pairs, texts).select("node", "root", is_near.alias("is_near")))
+    return verdicts.where("is_near").drop("is_near")
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``text`` of ``node`` and the ``other`` of ``root``. Only these texts move, never through the driver."""
     wanted = pairs.select(F.explode(F.array("node", "root")).alias("node")).distinct()
-    texts = stored(prefilter(texts.select("node", "text"), wanted).dropDuplicates(["node"]))
-    small = fits_broadcast(texts)
-    both = lookup_join(pairs.repartition(shuffle_partitions(spark), "node", "root"), texts, ["node"], "inner", small)
-    both = lookup_join(both, texts.toDF("root", "other"), ["root"], "inner", small)
-    edits = batch_function(spark, embedding.edit_distances, "int")("text", "other")
-    return stored(both.select("node", "root", edits.alias("edits"))).where("edits IS NOT NULL")
+    texts = prefilter(texts.select("node", "text"), wanted).dropDuplicates(["node"])
+    both = pairs.join(texts.hint("merge"), "node")
+    return salted_join(both, texts.toDF("root", "other"), ["root"], "inner", traffic=pairs)
 
 
 class Walk:
@@ -266,6 +299,7 @@ class Walk:
         self._next_step = []
         for exits in map(np.flatnonzero, self.moves_on):
             self._next_step.append(((exits[np.searchsorted(exits, steps) % len(exits)] + 1) % _TABLE_SIDE).tolist())
+        self.step_table = np.array(self._next_step, np.uint8)
         # Where a one-element reservoir changes its pick. The last of these within a walk is uniform over its steps,
         # and walks of similar length mostly get the same one, so the whole text is covered at any length.
         picks = [np.zeros(n_samples)]
@@ -274,13 +308,17 @@ class Walk:
         self.picks = np.array(picks, np.int64).T
         self.salts = random.randint(2**63, size=n_samples, dtype=np.uint64)
 
-    def sampled_digits(self, characters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """A row of digits for each of the texts that lie end to end; all zero for an empty one."""
-        symbols = characters.astype(np.uint8).tobytes()
-        walked = b"".join([self._walk(symbols[start:end]) for start, end in zip(bounds, bounds[1:])])
+    def sampled_digits(
+        self, characters: np.ndarray, bounds: np.ndarray, left_at: np.ndarray | None = None
+    ) -> np.ndarray:
+        """A row of digits for each of the texts that lie end to end; all zero for an empty one.
+
+        ``left_at`` is this walk's row of ``_steps_taken``, if it was taken together with others.
+        """
+        if left_at is None:
+            (left_at,) = _steps_taken([self], characters, bounds)
         has_text = np.diff(bounds) > 0
         starts, ends = bounds[:-1][has_text], bounds[1:][has_text]
-        left_at = np.frombuffer(walked, np.uint8)
         reached_at = np.roll(left_at, 1)
         reached_at[starts] = 0
         clock = offsets(left_at - reached_at)
@@ -291,9 +329,44 @@ class Walk:
         digits[has_text] = mixed(mixed(steps.astype(np.uint64) + self.salts) + written) >> (64 - _DIGIT_BITS)
         return digits
 
-    def _walk(self, symbols: bytes) -> bytes:
-        next_step, step = self._next_step, 0
-        return bytes([step := next_step[symbol][step] for symbol in symbols])
+    def steps_from(self, step: int, symbols: bytes) -> np.ndarray:
+        next_step = self._next_step
+        return np.frombuffer(bytes([step := next_step[symbol][step] for symbol in symbols]), np.uint8)
+
+
+def _steps_taken(walks: Sequence[Walk], characters: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """For each walk and each character of the texts that lie end to end, the step that reaches the next character."""
+    lengths = np.diff(bounds)
+    n_pieces = -(-lengths // _PIECE_CHARS)
+    firsts = offsets(n_pieces)
+    padded = np.column_stack([lengths, n_pieces * _PIECE_CHARS - lengths])
+    is_text = np.repeat(np.tile([True, False], len(lengths)), padded.ravel())
+    pieces = np.zeros((firsts[-1], _PIECE_CHARS), np.uint8)
+    pieces.ravel()[is_text] = characters.astype(np.uint8)
+
+    tables = np.stack([walk.step_table for walk in walks]).ravel()
+    table_starts = np.arange(len(walks))[:, None] * _TABLE_SIDE**2
+    taken = np.empty((len(walks), *pieces.shape), np.uint8)
+    reached = np.zeros((len(walks), len(lengths)), np.uint8)
+    n_done = 0
+    while len(going := np.flatnonzero(n_pieces > n_done)) >= _MIN_SIDE_BY_SIDE:
+        # A cell is a place in ``tables`` whose lowest byte is the step, so each lookup completes the next row of cells.
+        cells = np.empty((_PIECE_CHARS + 1, len(walks), len(going)), "<i8")
+        symbols = pieces[firsts[going] + n_done].T.astype(np.int64, order="C")
+        np.add(symbols[:, None] * _TABLE_SIDE, table_starts, out=cells[:-1])
+        cells = cells.reshape(len(cells), -1)
+        steps = cells.view(np.uint8)[:, :: cells.itemsize]
+        steps[0] = reached[:, going].ravel()
+        for at, row in enumerate(cells[:-1], 1):
+            steps[at] = tables.take(row)
+        found = steps[1:].reshape(_PIECE_CHARS, len(walks), -1)
+        taken[:, firsts[going] + n_done], reached[:, going] = found.transpose(1, 2, 0), found[-1]
+        n_done += 1
+    for text in going:
+        rest = slice(firsts[text] + n_done, firsts[text + 1])
+        for walk, own, step in zip(walks, taken, reached[:, text].tolist()):
+            own[rest] = walk.steps_from(step, pieces[rest].tobytes()).reshape(-1, _PIECE_CHARS)
+    return [own.ravel()[is_text] for own in taken]
 
 
 @cache

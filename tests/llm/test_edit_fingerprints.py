@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartcast.llm.arrays import code_points, mixed, offsets
-from cartcast.llm.edit_distance import edit_distance
+from cartcast.llm.edit_distance import edit_distance, is_within
 from cartcast.llm.edit_fingerprints import Walk, as_hex, likeness, near_copy_groups, verified_edits, with_fingerprints
 from tests.llm.corpora import (
     LONG_TEXT,
@@ -86,6 +86,44 @@ def test_sampled_digits_equal_a_walk_taken_step_by_step():
         assert list(found) == list(mixed(mixed(steps + walk.salts) + np.array(written, np.uint64)[steps]) >> 60)
 
 
+def test_texts_walked_side_by_side_get_the_digits_that_they_get_alone():
+    walk = Walk(seed=1, number=0, n_samples=16)
+    texts = [prose(3000, seed=n_chars)[:n_chars] for n_chars in (700, 0, 1, 255, 256, 257, 9000, 512, 2000, 1024)]
+    digits = walk.sampled_digits(code_points("".join(texts)), offsets([len(text) for text in texts]))
+    alone = [walk.sampled_digits(code_points(text), offsets([len(text)])) for text in texts]
+    assert digits.tolist() == np.vstack(alone).tolist()
+
+
+@pytest.mark.parametrize("n_words, n_edits", [(5, 1), (20, 8), (200, 3), (200, 40)])
+def test_the_quick_verdict_on_a_limit_equals_the_full_table(n_words, n_edits):
+    for seed in range(10):
+        text = prose(n_words, seed) if seed else "ab " * n_words
+        copy = with_word_edits(text, n_edits, seed)
+        exact = full_table_distance(text, copy)
+        for limit in (0, exact // 2, max(exact - 1, 0), exact, 2 * exact):
+            assert is_within(text, copy, limit) == is_within(copy, text, limit) == (exact <= limit)
+
+
+def test_fingerprints_stay_with_their_rows_over_many_batches(spark):
+    texts = [prose(2000, seed) for seed in range(7)]
+    rows = spark.range(700, numPartitions=1).select(F.lit(texts)[F.col("id") % len(texts)].alias("text"))
+    alone = bag(with_fingerprints(numbered(spark, texts)), F.xxhash64("text"), as_hex("fingerprint"))
+    assert bag(with_fingerprints(rows), F.xxhash64("text"), as_hex("fingerprint")) == dict.fromkeys(alone, 100)
+
+
+def test_grouping_broadcasts_no_texts_and_no_bands(spark, monkeypatch):
+    columns, broadcast = set(), F.broadcast
+
+    def recording(rows):
+        columns.update(rows.columns)
+        return broadcast(rows)
+
+    monkeypatch.setattr(F, "broadcast", recording)
+    texts = [prose(300, seed=1), with_word_edits(prose(300, seed=1), 2, seed=1), prose(300, seed=2)]
+    assert by_id(near_copy_groups(numbered(spark, texts)), "group_id") == {0: 0, 1: 0, 2: 2}
+    assert columns == {"node"}
+
+
 def test_walks_find_each_other_again_after_an_insertion(spark):
     texts = [prose(800, seed) for seed in range(40)]
     rows = compared(spark, [(text, text[:20] + "#" + text[20:]) for text in texts])
