@@ -27,6 +27,16 @@ class SpanHashes:
         return mixed((self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts])
 
 
+def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """The ``SpanHashes`` of all stretches of one width, built by doubling. There must be ``width`` values at least."""
+    sums, covered = values, 1
+    for bit in f"{width:b}"[1:]:
+        sums, covered = sums[:-covered] + sums[covered:] * (_BASE**covered % 2**64), 2 * covered
+        if bit == "1":
+            sums, covered = values[:-covered] + sums[1:] * _BASE, covered + 1
+    return mixed(sums)
+
+
 def offsets(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where each piece starts when pieces of these lengths lie end to end, followed by where the last one ends."""
     return np.cumulative_sum(np.asarray(lengths, np.int64), include_initial=True)

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import isqrt
 
 import numpy as np
 
-from cartcast.llm.arrays import code_points
+from cartcast.llm.arrays import code_points, expand, offsets
 
 _MIN_COLUMNS, _MAX_COLUMNS = 16, 1024
 
 _ANCHOR_CHARS = 12
 
+# A piece fills a machine word. Many are searched side by side, as long as enough pairs are left to repay it.
+_PIECE_CHARS = 64
+_PIECES_AT_ONCE = 8192
+_MIN_PAIRS = 16
+
+# Each pass takes every fourth piece, from this one on, so it meets the whole text wherever a common passage lies.
+_PASSES = (2, 0, 3, 1)
+
 
 def edit_distance(text: str, other: str, limit: int, expect_few: bool = True) -> int | None:
     """The fewest insertions, deletions and substitutions that turn one text into the other; None above ``limit``.
@@ -31,6 +40,53 @@ def is_within(text: str, other: str, limit: int) -> bool:
     return _aligns_greedily(text, other, limit) or edit_distance(text, other, limit, expect_few=False) is not None
 
 
+def surely_beyond(texts: Sequence[str], ones: np.ndarray, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For many pairs of places in ``texts``, whether a lower bound of their edit distance exceeds their limit.
+
+    An alignment within the limit moves no piece of a text far, and pays for each at least what its best match within
+    that reach costs. So no pair within its limit is ever marked.
+    """
+    n_edits = np.zeros(len(ones), np.int64)
+    bounds, symbols = offsets([len(text) for text in texts]), code_points("".join(texts)).astype(np.uint8)
+    lengths = np.diff(bounds)
+    reach_starts = bounds[others] - (limits + lengths[ones] - lengths[others]) // 2
+    stride = len(_PASSES) * _PIECE_CHARS
+    for first in _PASSES:
+        if len(left := np.flatnonzero(n_edits <= limits)) < _MIN_PAIRS:
+            break
+        numbers, owners = expand(np.zeros_like(left), -((first * _PIECE_CHARS - lengths[ones[left]]) // stride))
+        for start in range(0, len(owners), _PIECES_AT_ONCE):
+            chunk = slice(start, start + _PIECES_AT_ONCE)
+            pairs, at = left[owners[chunk]], first * _PIECE_CHARS + numbers[chunk] * stride
+            pieces = bounds[ones[pairs]] + at, bounds[ones[pairs] + 1]
+            reach = reach_starts[pairs] + at, _PIECE_CHARS + limits[pairs].max()
+            np.add.at(n_edits, pairs, _best_matches(symbols, *pieces, *reach))
+    return n_edits > limits
+
+
+def _best_matches(
+    symbols: np.ndarray, starts: np.ndarray, text_ends: np.ndarray, reach_starts: np.ndarray, reach_chars: int
+) -> np.ndarray:
+    """For each piece the fewest edits that make it a passage within its reach. Past its text's end it matches all."""
+    starts, firsts, which = np.unique(starts, return_index=True, return_inverse=True)
+    places = np.zeros((len(starts), 256), np.uint64)
+    at, bits = starts[:, None] + np.arange(_PIECE_CHARS), 1 << np.arange(_PIECE_CHARS, dtype=np.uint64)
+    np.bitwise_or.at(places, (np.arange(len(starts))[:, None], symbols.take(at, mode="clip")), bits)
+    places |= ((at >= text_ends[firsts, None]) * bits).sum(axis=1, keepdims=True)
+
+    rows, falls = which * places.shape[1], np.zeros(len(which), np.uint64)
+    rises, n_edits, fewest = ~falls, falls + _PIECE_CHARS, falls + _PIECE_CHARS
+    for column in range(reach_chars):
+        matches = places.take(rows + symbols.take(reach_starts + column, mode="clip"))
+        level = (((matches & rises) + rises) ^ rises) | matches | falls
+        grows, shrinks = falls | ~(level | rises), rises & level
+        n_edits += (grows >> _PIECE_CHARS - 1) - (shrinks >> _PIECE_CHARS - 1)
+        np.minimum(fewest, n_edits, out=fewest)
+        grows <<= 1
+        rises, falls = shrinks << 1 | ~(level | grows), grows & level
+    return fewest.astype(np.int64)
+
+
 def _aligns_greedily(text: str, other: str, limit: int) -> bool:
     """Whether ``limit`` edits pay for rewriting everything from each difference to the next common passage."""
     at = diagonal = 0
@@ -55,14 +111,16 @@ def _by_columns(longer: str, shorter: str, limit: int) -> int | None:
     For each stretch of columns it keeps only the rows that a path of at most ``limit`` edits can cross.
     """
     n_edits = gap = len(longer) - len(shorter)
-    slack, n_columns = (limit - gap) // 2, min(max(limit // 2, _MIN_COLUMNS), _MAX_COLUMNS)
-    top = bottom = at_top = rises = falls = 0
+    slack = (limit - gap) // 2
+    end = top = bottom = at_top = rises = falls = 0
 
     def at_row(row: int) -> int:
         above = (1 << (row - top)) - 1
         return at_top + (rises & above).bit_count() - (falls & above).bit_count()
 
-    for start in range(0, len(shorter), n_columns):
+    while (start := end) < len(shorter):
+        # Setting up a stretch is costly, so it is long enough for unrelated texts to use up the edits that are left.
+        n_columns = min(max(3 * (limit - n_edits) // 2, start // 4, _MIN_COLUMNS), _MAX_COLUMNS)
         letters = shorter[start : start + n_columns]
         end = start + len(letters)
         new_top, new_bottom = max(start - slack, 0), min(end + gap + slack, len(longer))

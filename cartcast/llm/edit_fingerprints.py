@@ -13,20 +13,21 @@ search for candidates also uses *passage bands*: MinHashes of short passages, wh
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.llm.arrays import SpanHashes, code_points, mixed, offsets
-from cartcast.llm.components import component_roots, links_within
+from cartcast.llm.arrays import code_points, mixed, offsets, window_hashes
+from cartcast.llm.components import LINKS, component_roots
 from cartcast.llm.corpus import text_or_empty, utf8_texts
-from cartcast.llm.edit_distance import edit_distance, is_within
-from cartcast.llm.execution import batch_function, short_lived_shuffles, stored
+from cartcast.llm.edit_distance import edit_distance, is_within, surely_beyond
+from cartcast.llm.execution import batch_function, prepare_workers, short_lived_shuffles, stored
 from cartcast.operators.lookup import prefilter, salted_join
 
 _DIGIT_BITS = 4
@@ -45,7 +46,14 @@ _PASSAGE_CHARS = 12
 _BAND_PASSAGES = 4
 _NO_PASSAGE = np.uint64(2**64 - 1)
 
-_PART_ROWS = 512
+# A band's texts of similar length form small blocks. Past this number of blocks they grow instead, up to a limit.
+_BLOCKS_PER_KIND = 8
+_SMALL_BLOCK_CHARS, _LARGE_BLOCK_CHARS = 2**16, 2**22
+_ROW_OVERHEAD_CHARS = 256
+_SIMILAR_LENGTH_RATIO = 1.5
+
+# A task lists the pairs of this many texts from either block at a time.
+_PART_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -104,13 +112,12 @@ class EditEmbedding:
         lowest = np.full((len(texts), n_bins), _NO_PASSAGE)
         for text, bins in zip(texts, lowest):
             characters = code_points(text.ljust(_PASSAGE_CHARS, "\0"))
-            starts = np.arange(len(characters) - _PASSAGE_CHARS + 1)
-            hashes = SpanHashes(characters + np.uint64(self.seed)).of(starts, starts + _PASSAGE_CHARS)
+            hashes = window_hashes(characters + np.uint64(self.seed), _PASSAGE_CHARS)
             np.minimum.at(bins, hashes.astype(np.uint32) % n_bins, hashes)
             # An empty bin draws from the filled ones, or all short texts would agree in it.
-            is_empty = bins == _NO_PASSAGE
-            salts = np.flatnonzero(is_empty).astype(np.uint64)
-            bins[is_empty] = mixed(salts[:, None] + bins[~is_empty]).min(axis=1, initial=_NO_PASSAGE)
+            if (is_empty := bins == _NO_PASSAGE).any():
+                salts = np.flatnonzero(is_empty).astype(np.uint64)
+                bins[is_empty] = mixed(salts[:, None] + bins[~is_empty]).min(axis=1, initial=_NO_PASSAGE)
         return mixed(lowest).reshape(len(texts), -1, _BAND_PASSAGES).sum(axis=2).astype(np.int32)
 
 
@@ -240,35 +247,111 @@ def _verified_roots(banded: DataFrame, texts: DataFrame, embedding: EditEmbeddin
     """
     firsts = banded.groupBy("band").agg(F.min("node").alias("root"), F.min_by("n_chars", "node").alias("root_chars"))
     others = salted_join(banded, stored(firsts), ["band"], "inner").where("node != root")
-    fits = F.abs(F.col("n_chars") - F.col("root_chars")) <= embedding.edit_limit(F.greatest("n_chars", "root_chars"))
+    fits = _lengths_fit(F.col("n_chars"), F.col("root_chars"), embedding)
     tried = stored(others.where(fits).select("node", "root").distinct())
     roots = component_roots(_verified(tried, texts, embedding))
 
     others = others.select(*banded.columns).join(roots.hint("merge"), "node", "left")
-    others = stored(others.withColumn("root", F.coalesce("root", "node")))
-    unsettled = others.groupBy("band").agg((F.min("root") != F.max("root")).alias("differ")).where("differ")
+    links = _links_between_roots(stored(others.withColumn("root", F.coalesce("root", "node"))), texts, embedding)
+    return roots if links.isEmpty() else component_roots(roots.unionByName(links))
 
-    def unconnected(part: pa.Table, other: pa.Table | None) -> tuple[np.ndarray, np.ndarray]:
-        return _unconnected_pairs(part, other, embedding)
 
-    others = stored(others.join(stored(unsettled).hint("merge"), "band", "left_semi"))
-    pairs = links_within(others, ["band"], _PART_ROWS, unconnected)
-    links = _verified(stored(pairs.subtract(tried)), texts, embedding)
-    return roots if links.isEmpty() else component_roots(roots.unionByName(links))
+def _lengths_fit(n_chars: Column, other_chars: Column, embedding: EditEmbedding) -> Column:
+    return F.abs(n_chars - other_chars) <= embedding.edit_limit(F.greatest(n_chars, other_chars))
+
+
+def _links_between_roots(banded: DataFrame, texts: DataFrame, embedding: EditEmbedding) -> DataFrame:
+    """Links that connect the roots of all near copies with an equal band.
+
+    A common passage gives many unrelated texts an equal band, so their pairs never become rows. Each text lies in one
+    block and is sent once for each block that may hold partners. Two texts thus meet once, whatever bands they share.
+    """
+    nodes = stored(_in_blocks(banded))
+    if nodes.isEmpty():
+        return nodes.select("node", "root")
+    visitors = stored(_with_hosts(nodes, embedding))
+    visits = visitors.join(_texts_of(visitors.select("node"), texts).hint("merge"), "node")
+    visits = visits.select("root", "bands", "text", "block", F.explode("hosts").alias("host"))
+    meetings = visits.withColumns({"low": F.least("block", "host"), "high": F.greatest("block", "host")})
+
+    def compare_blocks(rows: pa.Table) -> pa.Table:
+        links = np.array(list(_links_of_blocks(rows, embedding)), np.int64).reshape(-1, 2)
+        return pa.table(list(links.T), ["node", "root"])
+
+    prepare_workers(texts.sparkSession)
+    return stored(meetings.groupBy("low", "high").applyInArrow(compare_blocks, LINKS))
 
 
-def _unconnected_pairs(
-    part: pa.Table, other: pa.Table | None, embedding: EditEmbedding
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of nodes with different roots, unless their lengths alone differ by more than the edit limit."""
-    (nodes, roots, lengths), (other_nodes, other_roots, other_lengths) = (
-        [side[name].to_numpy() for name in ("node", "root", "n_chars")]
-        for side in (part, part if other is None else other)
+def _in_blocks(banded: DataFrame) -> DataFrame:
+    """A row for each text that has ``bands`` with several roots, and its ``block`` within the fullest of them.
+
+    A full band is cut by length. Linked texts are a kind apart, so a few strangers among many copies share a block.
+    """
+    is_linked = (F.col("node") != F.col("root")).cast("int")
+    banded = banded.withColumn("kind", 2 * F.floor(F.log(_SIMILAR_LENGTH_RATIO, F.col("n_chars") + 1)) + is_linked)
+    size = F.sum(F.col("n_chars") + _ROW_OVERHEAD_CHARS).alias("size")
+    kinds = banded.groupBy("band", "kind").agg(size, F.min("root").alias("lowest"), F.max("root").alias("highest"))
+    bands = kinds.groupBy("band").agg(
+        F.sum("size").alias("band_size"),
+        F.map_from_entries(F.collect_list(F.struct("kind", "size"))).alias("sizes"),
+        (F.min("lowest") != F.max("highest")).alias("is_unsettled"),
+    )
+    unsettled = salted_join(banded, bands.where("is_unsettled"), ["band"], "inner")
+    home = F.struct("band_size", "band", F.col("sizes")[F.col("kind")].alias("size"))
+    nodes = unsettled.groupBy("node", "root", "n_chars", "kind").agg(
+        F.array_sort(F.collect_list("band")).alias("bands"), F.max(home).alias("home")
     )
-    limits = embedding.edit_limit(np.maximum(lengths[:, None], other_lengths))
-    is_open = (roots[:, None] != other_roots) & (np.abs(lengths[:, None] - other_lengths) <= limits)
-    here, there = np.nonzero(np.triu(is_open) if other is None else is_open)
-    return np.maximum(nodes[here], other_nodes[there]), np.minimum(nodes[here], other_nodes[there])
+    n_small, n_large = (F.ceil(F.col("home.size") / size) for size in (_SMALL_BLOCK_CHARS, _LARGE_BLOCK_CHARS))
+    number = F.pmod(F.xxhash64("node"), F.greatest(F.least(n_small, F.lit(_BLOCKS_PER_KIND)), n_large))
+    cut = F.when(F.col("home.band_size") > _SMALL_BLOCK_CHARS, F.struct("kind", number))
+    return nodes.select("node", "root", "n_chars", "bands", F.xxhash64("home.band", cut).alias("block"))
+
+
+def _with_hosts(nodes: DataFrame, embedding: EditEmbedding) -> DataFrame:
+    """The texts that have ``hosts``: blocks with another root and a fitting length in one of the text's bands."""
+    own = ["node", "root", "block"]
+    banded = nodes.select(*own, "n_chars", F.explode("bands").alias("band"))
+    ranges = [end(name).alias(f"{end.__name__}_{name}") for name in ("root", "n_chars") for end in (F.min, F.max)]
+    blocks = banded.groupBy("band", "block").agg(*ranges)
+    blocks = blocks.groupBy("band").agg(F.collect_list(F.struct(*blocks.drop("band").columns)).alias("blocks"))
+
+    def may_hold_partner(block: Column) -> Column:
+        nearest = F.greatest(block["min_n_chars"], F.least(block["max_n_chars"], "n_chars"))
+        has_other_root = (block["min_root"] != F.col("root")) | (block["max_root"] != F.col("root"))
+        return has_other_root & _lengths_fit(F.col("n_chars"), nearest, embedding)
+
+    hosts = F.filter("blocks", may_hold_partner)["block"].alias("hosts")
+    found = salted_join(banded, blocks, ["band"], "inner").select(*own, "band", hosts)
+    visitors = found.groupBy(*own).agg(
+        F.collect_list("band").alias("bands"), F.array_distinct(F.flatten(F.collect_list("hosts"))).alias("hosts")
+    )
+    return visitors.where(F.size("hosts") > 0)
+
+
+def _links_of_blocks(rows: pa.Table, embedding: EditEmbedding) -> Iterator[tuple[int, int]]:
+    """Links for the near copies within one block or across two. Texts that are connected by now are not compared."""
+    texts, bands = rows["text"].to_pylist(), [set(own) for own in rows["bands"].to_pylist()]
+    roots, lengths = rows["root"].to_numpy().copy(), np.array([len(text) for text in texts])
+    is_high = rows["block"].to_numpy() > rows["host"].to_numpy()
+    low, high = (
+        [places[start : start + _PART_ROWS] for start in range(0, len(places), _PART_ROWS)]
+        for places in map(np.flatnonzero, (~is_high, is_high))
+    )
+    is_one_block = rows["low"][0] == rows["high"][0]
+    for part, other in combinations_with_replacement(low, 2) if is_one_block else product(low, high):
+        limits = embedding.edit_limit(np.maximum(lengths[part, None], lengths[other])).astype(np.int64)
+        is_open = (roots[part, None] != roots[other]) & (np.abs(lengths[part, None] - lengths[other]) <= limits)
+        here, there = np.nonzero(np.triu(is_open) if part is other else is_open)
+        shares = [not bands[one].isdisjoint(bands[two]) for one, two in zip(part[here].tolist(), other[there].tolist())]
+        if not any(shares):
+            continue
+        here, there = here[shares], there[shares]
+        both, limits = [texts[at] for at in (*part, *other)], limits[here, there]
+        is_left = ~surely_beyond(both, here, len(part) + there, limits)
+        for one, two, limit in zip(part[here[is_left]], other[there[is_left]], limits[is_left].tolist()):
+            if roots[one] != roots[two] and is_within(texts[one], texts[two], limit):
+                yield roots[one], roots[two]
+                roots[roots == roots[one]] = roots[two]
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, embedding: EditEmbedding) -> DataFrame:
@@ -282,12 +365,15 @@ def _verified(pairs: DataFrame, texts: DataFrame, embedding: EditEmbedding) -> D
 
 def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the ``text`` of ``node`` and the ``other`` of ``root``. Only these texts move, never through the driver."""
-    wanted = pairs.select(F.explode(F.array("node", "root")).alias("node")).distinct()
-    texts = prefilter(texts.select("node", "text"), wanted).dropDuplicates(["node"])
+    texts = _texts_of(pairs.select(F.explode(F.array("node", "root")).alias("node")).distinct(), texts)
     both = pairs.join(texts.hint("merge"), "node")
     return salted_join(both, texts.toDF("root", "other"), ["root"], "inner", traffic=pairs)
 
 
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    return prefilter(texts.select("node", "text"), nodes).dropDuplicates(["node"])
+
+
 class Walk:
     """One table of random bits by character and step, and the steps at which its output is sampled."""
 
@@ -321,10 +407,13 @@ class Walk:
         starts, ends = bounds[:-1][has_text], bounds[1:][has_text]
         reached_at = np.roll(left_at, 1)
         reached_at[starts] = 0
-        clock = offsets(left_at - reached_at)
+        clock = np.zeros(len(left_at) + 1, np.min_scalar_type(_TABLE_SIDE * len(left_at)))
+        clock[1:] = left_at - reached_at
+        np.add.accumulate(clock, dtype=clock.dtype, out=clock)
         n_steps = clock[ends] - clock[starts]
         steps = np.stack([picks[np.searchsorted(picks, n_steps) - 1] for picks in self.picks], axis=1)
-        written = characters[np.searchsorted(clock, clock[starts, None] + steps, side="right") - 1]
+        times = clock[starts, None] + steps.astype(clock.dtype)
+        written = characters[np.searchsorted(clock, times, side="right") - 1]
         digits = np.zeros((len(has_text), len(self.salts)), np.uint32)
         digits[has_text] = mixed(mixed(steps.astype(np.uint64) + self.salts) + written) >> (64 - _DIGIT_BITS)
         return digits
@@ -348,17 +437,17 @@ def _steps_taken(walks: Sequence[Walk], characters: np.ndarray, bounds: np.ndarr
     table_starts = np.arange(len(walks))[:, None] * _TABLE_SIDE**2
     taken = np.empty((len(walks), *pieces.shape), np.uint8)
     reached = np.zeros((len(walks), len(lengths)), np.uint8)
-    n_done = 0
+    room, n_done = np.empty((_PIECE_CHARS + 1) * len(walks) * len(lengths), "<i8"), 0
     while len(going := np.flatnonzero(n_pieces > n_done)) >= _MIN_SIDE_BY_SIDE:
         # A cell is a place in ``tables`` whose lowest byte is the step, so each lookup completes the next row of cells.
-        cells = np.empty((_PIECE_CHARS + 1, len(walks), len(going)), "<i8")
-        symbols = pieces[firsts[going] + n_done].T.astype(np.int64, order="C")
+        cells = room[: (_PIECE_CHARS + 1) * len(walks) * len(going)].reshape(-1, len(walks), len(going))
+        symbols = pieces[firsts[going] + n_done].T.astype(np.uint16, order="C")
         np.add(symbols[:, None] * _TABLE_SIDE, table_starts, out=cells[:-1])
         cells = cells.reshape(len(cells), -1)
         steps = cells.view(np.uint8)[:, :: cells.itemsize]
         steps[0] = reached[:, going].ravel()
         for at, row in enumerate(cells[:-1], 1):
-            steps[at] = tables.take(row)
+            steps[at] = tables[row]
         found = steps[1:].reshape(_PIECE_CHARS, len(walks), -1)
         taken[:, firsts[going] + n_done], reached[:, going] = found.transpose(1, 2, 0), found[-1]
         n_done += 1

@@ -2,13 +2,15 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartcast.llm.arrays import code_points, mixed, offsets
-from cartcast.llm.edit_distance import edit_distance, is_within
+from cartcast.llm import edit_fingerprints
+from cartcast.llm.arrays import SpanHashes, code_points, mixed, offsets, window_hashes
+from cartcast.llm.edit_distance import edit_distance, is_within, surely_beyond
 from cartcast.llm.edit_fingerprints import Walk, as_hex, likeness, near_copy_groups, verified_edits, with_fingerprints
 from tests.llm.corpora import (
     LONG_TEXT,
@@ -104,6 +106,32 @@ def test_the_quick_verdict_on_a_limit_equals_the_full_table(n_words, n_edits):
             assert is_within(text, copy, limit) == is_within(copy, text, limit) == (exact <= limit)
 
 
+@given(st.lists(st.text("abš東", max_size=200), min_size=1, max_size=4), st.randoms(use_true_random=True))
+@settings(max_examples=40, deadline=None)
+def test_the_lower_bound_rules_out_no_pair_within_its_limit(originals, generator):
+    texts = []
+    for text in generator.choices([*originals, prose(60, seed=1)], k=8):
+        start, end = sorted(generator.choices(range(len(text) + 1), k=2))
+        n_added, n_cut = generator.choices(range(9), k=2)
+        texts.append(text[:start] + "東" * n_added + text[start:end] + text[end + n_cut :])
+    ones, others = np.array(list(combinations(range(len(texts)), 2))).T
+    exact = np.array([full_table_distance(texts[one], texts[other]) for one, other in zip(ones, others)])
+    assert not surely_beyond(texts, ones, others, exact).any()
+
+
+def test_the_lower_bound_rules_out_texts_that_share_only_a_header():
+    texts = [f"{prose(60, seed=0)} {prose(90, seed)}"[:700] for seed in range(1, 21)]
+    ones, others = np.array(list(combinations(range(len(texts)), 2))).T
+    assert surely_beyond(texts, ones, others, np.full(len(ones), 70)).mean() > 0.9
+
+
+@pytest.mark.parametrize("width", [1, 2, 7, 12, 40])
+def test_hashes_of_all_windows_equal_those_of_single_spans(width):
+    values = code_points(prose(40, seed=1)[:40]).astype(np.uint64)
+    starts = np.arange(len(values) - width + 1)
+    assert window_hashes(values, width).tolist() == SpanHashes(values).of(starts, starts + width).tolist()
+
+
 def test_fingerprints_stay_with_their_rows_over_many_batches(spark):
     texts = [prose(2000, seed) for seed in range(7)]
     rows = spark.range(700, numPartitions=1).select(F.lit(texts)[F.col("id") % len(texts)].alias("text"))
@@ -191,6 +219,28 @@ def test_groups_among_texts_that_share_a_long_header_equal_brute_force(spark):
     assert by_id(near_copy_groups(numbered(spark, texts)), "group_id") == expected
 
 
+def test_a_crowded_band_loses_no_link_and_stores_no_row_per_pair(spark, monkeypatch):
+    sizes, stored = [], edit_fingerprints.stored
+
+    def recording(rows):
+        rows = stored(rows)
+        sizes.append(rows.count())
+        return rows
+
+    # Made up for the test: every ninth letter after the header is spoilt, so a copy shares only crowded bands.
+    header, bodies = prose(200, seed=0)[:450], [prose(90, seed)[: 200 + seed % 40] for seed in range(1, 401)]
+    bodies += ["".join(letter if at % 9 else "#" for at, letter in enumerate(body[12:])) for body in bodies[:100]]
+    texts = [header + body for body in bodies]
+    bands = np.array(edit_fingerprints.EditEmbedding().bands(pa.array(texts)).to_pylist())
+    linked = {400 + number: number for number in range(100) if (bands[number] == bands[400 + number]).any()}
+    assert len(linked) >= 90
+
+    monkeypatch.setattr(edit_fingerprints, "stored", recording)
+    groups = by_id(near_copy_groups(numbered(spark, texts)), "group_id")
+    assert groups == {number: linked.get(number, number) for number in range(len(texts))}
+    assert max(sizes) <= bands.size
+
+
 def test_the_edit_limit_is_a_tenth_of_the_longer_text(spark):
     texts = [prose(n_words, seed=n_words) for n_words in range(1600, 1620)]
     pairs = [(text, with_word_edits(text, 60, seed)) for seed, text in enumerate(texts)]
